@@ -15,7 +15,6 @@ from tallyglass.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear on very long cells.
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_INTEGER_WITH_ZERO_FRACTION = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -49,18 +48,11 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     Wholeness is decided on the digits, so nothing is lost to floating-point rounding.
     """
     text = F.trim(as_column(text))
-    digits = F.translate(F.regexp_extract(text, "[0-9.]+", 0), ".", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
-    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
-    exponent = F.coalesce(parse_number(F.regexp_extract(text, "[eE](.*)", 1)), F.lit(0.0))
-    is_whole = decimals - (F.length(digits) - significant) <= exponent
-    integer_part = F.substring_index(text, ".", 1).try_cast("bigint")
-    return (
-        F.when(text.rlike(_INTEGER_WITH_ZERO_FRACTION), integer_part)
-        .when(~is_decimal_number(text), None)
-        .when(significant == 0, 0)
-        .when(is_whole, text.try_cast("decimal(19,0)").try_cast("bigint"))
-    )
+    nearest = F.coalesce(text.try_cast("decimal(19,0)").try_cast("bigint"), F.lit(0))
+    # The cast rounds. It was exact if it kept the significant digits.
+    digits = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    is_exact = digits == F.btrim(nearest.cast("string"), F.lit("-0"))
+    return F.when(is_decimal_number(text) & is_exact, nearest)
 
 
 def range_midpoint(text: ColumnOrName, number_pattern: str = "[0-9]+") -> Column:

@@ -11,6 +11,8 @@ from tallyglass.functions.columns import ColumnOrName, as_column, flag
 
 # Unicode white space, which includes tabs, line breaks and the no-break space.
 _WHITE_SPACE = r"(?U)\s+"
+# Any white space but a lone ordinary space.
+_IRREGULAR_SPACE = r"(?U)\s(?:\s|(?<! ))"
 
 # Words that stand for a missing value in exported files.
 MISSING_WORDS = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -18,7 +20,10 @@ MISSING_WORDS = ("NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """Trim white space and collapse each inner run of it to one space."""
-    return F.trim(F.regexp_replace(as_column(text), _WHITE_SPACE, " "))
+    text = as_column(text)
+    # Most text is regular, and looking at it costs a quarter of rebuilding it.
+    squeezed = F.when(text.rlike(_IRREGULAR_SPACE), F.regexp_replace(text, _WHITE_SPACE, " "))
+    return F.trim(squeezed.otherwise(text))
 
 
 def normalize_text(text: ColumnOrName) -> Column:

@@ -47,7 +47,8 @@ def top_rows_per_group(
     if count > int(threshold):
         numbered = with_position(rows, order, by, position)
     else:
-        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        # A leading hash settles most comparisons of the sort without a look at long keys.
+        place = F.row_number().over(Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order))
         numbered = rows.select(place.alias(position), "*")
     return numbered.where(F.col(position) <= count)
 

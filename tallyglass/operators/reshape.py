@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyglass.functions.columns import ColumnOrName, aliased, as_column
+from tallyglass.functions.grids import grid_indexes
 
 NamedColumns = Sequence[str] | Mapping[str, ColumnOrName]
 
@@ -57,11 +57,13 @@ def stack_pairs(
     """
     names = sorted(columns)
     values = rows.select(F.array(*(columns[name] for name in names)).alias("values"))
-    places = [{"a": names.index(a), "b": names.index(b)} for a, b in pairs]
-    listed = F.from_json(F.lit(json.dumps(places)), "array<struct<a: int, b: int>>")
-    return values.select("values", F.posexplode(listed).alias("pair", "place")).select(
-        "pair", *(F.get("values", F.col(f"place.{side}")).alias(side) for side in "ab")
-    )
+
+    def member(side: int) -> Column:
+        places = F.lit([names.index(pair[side]) for pair in pairs])
+        return F.get("values", F.get(places, F.col("pair")))
+
+    per_pair = values.withColumn("pair", grid_indexes(len(pairs)))
+    return per_pair.select("pair", member(0).alias("a"), member(1).alias("b"))
 
 
 def overall_and_per(rows: DataFrame, group: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.profiling import profile_missing
 from tallyglass.operators.reshape import labelled_union
-from tallyglass.plans.churn import leavers, profile
+from tallyglass.plans.churn import leavers, profile, risk
 from tallyglass.plans.churn.prepare import SOURCES, prepare_customers, repeats_check
 from tallyglass.plans.reporting import figure, log_check, ranked_feature, winner
 from tallyglass.sources.csv_files import read_source_csv
@@ -48,6 +48,14 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     return write_table(_findings(customers, stored), output_dir, "churn_findings")
 
 
+def run_risk(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store every customer's out-of-sample churn risk, and return how well it ranks leavers."""
+    accounts, clients = (read_source_csv(spark, input_dir, name) for name in SOURCES)
+    scored = risk.score_out_of_sample(prepare_customers(accounts, clients))
+    stored = write_table(scored, output_dir, "churn_risk")
+    return write_table(risk.risk_quality(stored), output_dir, "churn_risk_quality")
+
+
 def _findings(customers: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     findings = {
         "customers": figure(customers, F.count("*")),

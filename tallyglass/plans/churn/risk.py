@@ -7,12 +7,11 @@ row of a customer has any bearing on the model that scores that customer.
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.ranking import with_running_weight
@@ -22,7 +21,7 @@ from tallyglass.plans.churn.profile import DISCRETE_FEATURES
 # Continuous features enter as bands of these widths, so that risk may rise and fall along them.
 _BAND_WIDTHS = {"age": 5, "score": 100, "balance": 50_000, "estimated_salary": 50_000}
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**12
 _RIDGE_PENALTY = 0.01
 _RISK_WITHOUT_EVIDENCE = 0.5
 
@@ -31,11 +30,11 @@ def score_out_of_sample(customers: DataFrame, folds: int = 3) -> DataFrame:
     """``userid``, ``churn`` and ``risk`` for each row. Rows with churn 0 or 1 train the models."""
     encoded = checkpoint(_encode(customers, folds))
     fold = F.col("fold")
-    scored = (
-        _score(encoded.where(fold == held_out), _labelled(encoded).where(fold != held_out))
+    risks = [
+        F.when(fold == held_out, _fitted_risk(_labelled(encoded).where(fold != held_out)))
         for held_out in range(folds)
-    )
-    return reduce(DataFrame.unionByName, scored)
+    ]
+    return encoded.select("userid", "churn", F.coalesce(*risks).alias("risk"))
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
@@ -74,11 +73,15 @@ def _encode(customers: DataFrame, folds: int) -> DataFrame:
     return encoded.select("userid", "churn", fold, "features")
 
 
-def _score(held_out: DataFrame, training: DataFrame) -> DataFrame:
+def _fitted_risk(training: DataFrame) -> Column:
+    """Fit a model and return it as an expression on ``features``, so one scan scores all folds."""
     if training.isEmpty():
-        return held_out.select("userid", "churn", F.lit(_RISK_WITHOUT_EVIDENCE).alias("risk"))
-    regression = LogisticRegression(
+        return F.lit(_RISK_WITHOUT_EVIDENCE)
+    model = LogisticRegression(
         labelCol="churn", family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4
-    )
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return regression.fit(training).transform(held_out).select("userid", "churn", risk)
+    ).fit(training)
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda i, x: weights[i] * x)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))

@@ -34,7 +34,7 @@ _IMPUTED_SALES = ["eu_sales", "jp_sales"]
 
 def type_lines(raw: DataFrame) -> DataFrame:
     """Give the all-text lines their types. No cell fails: what cannot be read becomes null."""
-    return coerce_columns(blank_missing_words(raw, GAME_MISSING_WORDS), NUMERIC_COLUMNS)
+    return blank_missing_words(coerce_columns(raw, NUMERIC_COLUMNS), GAME_MISSING_WORDS)
 
 
 def clean_games(lines: DataFrame) -> DataFrame:
@@ -42,8 +42,12 @@ def clean_games(lines: DataFrame) -> DataFrame:
 
     Gaps are filled before duplicates go, so repeated lines count towards the means.
     """
-    best_scored = [F.desc_nulls_last("critic_score"), F.desc_nulls_last("user_score"), "row_id"]
-    return keep_best(_with_sales_filled(_usable(lines)), RELEASE_KEYS, best_scored)
+    return _best_scored(_with_sales_filled(_usable(lines)))
+
+
+def distinct_releases(lines: DataFrame) -> DataFrame:
+    """The rows of ``clean_games`` without the imputed columns, which takes one scan less."""
+    return _best_scored(_usable(lines).drop(*_IMPUTED_SALES))
 
 
 def repeated_releases(lines: DataFrame) -> DataFrame:
@@ -71,5 +75,10 @@ def _usable(lines: DataFrame) -> DataFrame:
     return complete.withColumns({name: F.lower(name) for name in _REQUIRED})
 
 
+def _best_scored(lines: DataFrame) -> DataFrame:
+    order = [F.desc_nulls_last("critic_score"), F.desc_nulls_last("user_score"), "row_id"]
+    return keep_best(lines, RELEASE_KEYS, order)
+
+
 def _with_sales_filled(lines: DataFrame) -> DataFrame:
     return impute_group_mean(lines, _IMPUTED_SALES, ["platform", "year_of_release"], fallback=0.0)

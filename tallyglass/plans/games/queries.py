@@ -42,12 +42,12 @@ def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games of 2000 to 2013 with low, medium and high user and critic scores."""
-    return reports.score_bands(reports.period_slice(games_clean(spark, data_dir)))
+    return reports.score_bands(_period(spark, data_dir))
 
 
 def games_top_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven platforms with the most releases from 2000 to 2013."""
-    return reports.top_platforms(reports.period_slice(games_clean(spark, data_dir)))
+    return reports.top_platforms(_period(spark, data_dir))
 
 
 def profile_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.type_lines(_raw(spark, data_dir))
+
+
+def _period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.period_slice(clean.distinct_releases(_typed(spark, data_dir)))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.reshape import labelled_union
 from tallyglass.plans.marketplace import audit, reports
 from tallyglass.plans.marketplace.mart import build_mart
+from tallyglass.plans.marketplace.refresh import mart_table, refresh_mart
 from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED, Marketplace, has_status
 from tallyglass.sources.tables import read_tables, write_table, write_tables
 
@@ -45,6 +47,18 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     return labelled_union(totals, "output")
 
 
+def run_refresh(spark: SparkSession, input_dir: str, mart_dir: str, arrived_path: str) -> DataFrame:
+    """Bring a refreshable mart up to date with newly arrived orders, or build it at first.
+
+    The source tables must already hold the orders at ``arrived_path``. Returns the number of
+    ``customers`` per ``action``.
+    """
+    shop = Marketplace.from_folder(spark, input_dir)
+    arrived = spark.read.schema(shop.orders.schema).parquet(arrived_path)
+    changes = refresh_mart(mart_table(spark, mart_dir), shop, arrived)
+    return value_counts(changes, ["action"], "customers")
+
+
 def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store the findings of every check, replacing those of earlier runs, and count them."""
     orders, items, payments, reviews = read_tables(

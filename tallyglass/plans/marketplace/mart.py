@@ -38,6 +38,10 @@ MART_SCHEMA = (
 # Some orders number their payments from 2, so either of these may be an order's first payment.
 _OPENING_PAYMENTS = (1, 2)
 
+# Every number up to 16 divides this one. In such units the mean of up to 16 scores is whole, so
+# ratings add up exactly, and a rerun stores the same bits whatever the row order.
+_UNITS_PER_POINT = 720_720.0
+
 
 def build_mart(shop: Marketplace, region_count: int = REGION_COUNT) -> DataFrame:
     """Activity, ratings, spending and payment habits of each customer in the busiest regions."""
@@ -63,13 +67,14 @@ def customer_features(shop: Marketplace, accounts: DataFrame) -> DataFrame:
     """The mart rows of the given accounts, which must include all accounts of each customer."""
     totals = _roll_up(_order_facts(shop), accounts)
     cents = (F.col("total_order_costs") * 100).cast("double")
+    mean_rating = F.try_divide("rating_units", F.col("rated_orders") * _UNITS_PER_POINT)
     return totals.select(
         *CUSTOMER_KEYS,
         "first_order_ts",
         "last_order_ts",
         lifetime_days().alias("lifetime"),
         "total_orders",
-        F.try_divide("rating_sum", "rated_orders").cast("double").alias("avg_order_rating"),
+        mean_rating.alias("avg_order_rating"),
         F.col("rated_orders").alias("num_orders_with_rating"),
         "num_canceled_orders",
         F.try_divide("num_canceled_orders", "total_orders").alias("canceled_orders_ratio"),
@@ -93,7 +98,7 @@ def _order_facts(shop: Marketplace) -> DataFrame:
     """One row per closed order. A payment flag is null if nothing confirms or refutes it."""
     costs = shop.items.groupBy("order_id").agg(order_cost().alias("cost"))
     ratings = shop.reviews.groupBy("order_id").agg(
-        F.avg(five_point_score(lowest_rescaled=6)).alias("rating")
+        F.avg(five_point_score(lowest_rescaled=6) * _UNITS_PER_POINT).alias("rating_units")
     )
     payment_type = F.col("payment_type")
     opens_order = F.col("payment_sequential").isin(*_OPENING_PAYMENTS)
@@ -115,9 +120,8 @@ def _roll_up(order_facts: DataFrame, accounts: DataFrame) -> DataFrame:
         "last_order_ts": (F.max("order_purchase_ts"), F.max),
         "total_orders": (F.count("*"), F.sum),
         "num_canceled_orders": (F.count_if(has_status(CANCELED)), F.sum),
-        # Summed as decimals, so that a rerun stores the same bits whatever the row order.
-        "rating_sum": (F.sum(F.col("rating").cast("decimal(26,16)")), F.sum),
-        "rated_orders": (F.count("rating"), F.sum),
+        "rating_units": (F.sum("rating_units"), F.sum),
+        "rated_orders": (F.count("rating_units"), F.sum),
         "total_order_costs": (F.sum("delivered_cost"), F.sum),
         "costed_orders": (F.count("delivered_cost"), F.sum),
         "num_installment_orders": (F.count_if("in_installments"), F.sum),
@@ -132,5 +136,4 @@ def _roll_up(order_facts: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(accounts, "buyer_id")
         .groupBy(*CUSTOMER_KEYS)
         .agg(*aliased({name: combine(name) for name, (_, combine) in totals.items()}))
-        .withColumn("rating_sum", F.col("rating_sum").cast("double"))
     )
