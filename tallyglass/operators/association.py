@@ -17,10 +17,9 @@ from tallyglass.functions.numbers import denoised
 from tallyglass.functions.phik import phik
 from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.histograms import equal_width_cells
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import with_totals
 from tallyglass.operators.ranking import top_rows
 from tallyglass.operators.reshape import inline_table, stack_pairs
-from tallyglass.operators.staging import checkpoint
 
 INTERVAL_BINS = 10
 
@@ -45,25 +44,26 @@ def chi_square(
     names = {name for pair in pairs for name in pair}
     levels = {name: as_column(binned.get(name, name)).cast("string") for name in names}
     paired = stack_pairs(rows, levels, pairs).where(all_present(["a", "b"]))
-    cells = checkpoint(value_counts(paired, ["pair", "a", "b"], "observed"))
-
-    with_margins = cells
-    for side, other in (("a", "b"), ("b", "a")):
-        margins = cells.groupBy("pair", side).agg(
-            F.sum("observed").alias(f"total_{side}"), F.min(other).alias(f"first_{other}")
-        )
-        with_margins = lookup(with_margins, margins, ["pair", side], "inner")
-    observed = F.col("observed")
-    tables = with_margins.groupBy("pair").agg(
-        F.sum(observed).alias("n"),
-        # A level is counted at the first of its cells.
-        F.count_if(F.col("b") == F.col("first_b")).cast("int").alias("levels_a"),
-        F.count_if(F.col("a") == F.col("first_a")).cast("int").alias("levels_b"),
-        F.sum(observed / F.col("total_a") * observed / F.col("total_b")).alias("overlap"),
+    cells = with_totals(
+        value_counts(paired, ["pair", "a", "b"], "observed"),
+        "observed",
+        total=["pair"],
+        total_a=["pair", "a"],
+        total_b=["pair", "b"],
+    )
+    observed, total, total_a, total_b = (
+        F.col(name).cast("double") for name in ("observed", "total", "total_a", "total_b")
+    )
+    # Over the occupied cells, observed * (observed - expected) / expected adds up to the same as
+    # (observed - expected)^2 / expected does over all cells.
+    term = observed * (observed * total - total_a * total_b) / (total_a * total_b)
+    tables = cells.groupBy("pair").agg(
+        F.sum("observed").alias("n"),
+        # The cells of each level hold shares of it that add up to one.
+        F.rint(F.sum(observed / total_a)).cast("int").alias("levels_a"),
+        F.rint(F.sum(observed / total_b)).cast("int").alias("levels_b"),
+        F.greatest(F.sum(term), F.lit(0.0)).alias("statistic"),
     )
-
-    # Equal to the sum of (observed - expected)^2 / expected over all cells, the empty ones too.
-    statistic = F.col("n") * F.greatest(F.col("overlap") - 1, F.lit(0.0))
     listed = inline_table(
         rows.sparkSession,
         [(index, *pair) for index, pair in enumerate(pairs)],
@@ -72,7 +72,7 @@ def chi_square(
     sizes = ["n", "levels_a", "levels_b"]
     return (
         listed.join(tables, "pair", "left")
-        .withColumn("chi_square", F.when(F.least("levels_a", "levels_b") > 1, statistic))
+        .withColumn("chi_square", F.when(F.least("levels_a", "levels_b") > 1, F.col("statistic")))
         .fillna(0, sizes)
         .select("col_a", "col_b", *sizes, "chi_square")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName, aliased, all_present, as_column
 from tallyglass.functions.numbers import percent
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import with_totals
 from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.ranking import top_rows
 from tallyglass.operators.reshape import stack
@@ -22,12 +22,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], count: str = "n") -> D
 
 
 def with_share(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add each group's ``total`` of a count column, and every row's ``share`` of it.
-
-    Totals are aggregated and joined back, since a window would read a group in one task.
-    """
-    totals = counts.groupBy(*by).agg(F.sum(count).alias("total"))
-    return lookup(counts, totals, by).withColumn("share", F.try_divide(count, "total"))
+    """Add each group's ``total`` of a count column, and every row's ``share`` of it."""
+    return with_totals(counts, count, total=by).withColumn("share", F.try_divide(count, "total"))
 
 
 def value_shares(

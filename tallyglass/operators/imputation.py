@@ -17,7 +17,7 @@ from tallyglass.functions.numbers import finite
 from tallyglass.operators.joins import attach, lookup
 from tallyglass.operators.quantiles import exact_quantiles
 from tallyglass.operators.ranking import with_running_weight
-from tallyglass.operators.staging import checkpoint
+from tallyglass.operators.staging import stage
 
 
 def impute_group_mean(
@@ -83,7 +83,7 @@ def nearest_label(
     )
     line = values.unionByName(marks, allowMissingColumns=True).where(F.isnotnull("_at"))
     is_mark = F.isnotnull("_label")
-    counted = checkpoint(with_running_weight(line, ["_at", "_label"], flag(is_mark)))
+    counted = with_running_weight(stage(line), ["_at", "_label"], flag(is_mark))
 
     # A mark with running count k borders the gaps k - 1 and k; a value's count is its gap.
     gap = F.col("running_weight")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_present, as_column
@@ -56,6 +56,22 @@ def attach(
     return lookup(rows, table, by, how, nulls_match=nulls_match)
 
 
+def with_totals(counts: DataFrame, column: str, **groupings: Sequence[str]) -> DataFrame:
+    """For each named grouping, add the sum of a column over the row's group.
+
+    A window reads each group in one task, so it serves only rows measured to be few. Otherwise the
+    totals are aggregated and joined back.
+    """
+    staged = stage(counts)
+    if staged.fits_one_task:
+        totals = {name: F.sum(column).over(Window.partitionBy(*by)) for name, by in groupings.items()}
+        return staged.gathered().withColumns(totals)
+    result = staged.rows
+    for name, by in groupings.items():
+        result = attach(result, staged.rows.groupBy(*by).agg(F.sum(column).alias(name)), by)
+    return result
+
+
 def without_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``, whose repeats collapse before the shuffle."""
     return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")

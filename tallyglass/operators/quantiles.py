@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnOrName, aliased, any_of, as_column
+from tallyglass.functions.columns import ColumnOrName, aliased, any_of
 from tallyglass.functions.numbers import finite, sum_or_zero
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import attach, lookup
 from tallyglass.operators.ranking import with_running_weight
 from tallyglass.operators.staging import stage
 
@@ -36,7 +37,7 @@ class Tally:
         numbers = rows.select(*by, *aliased({"value": value, "frequency": weight or F.lit(1)}))
         grouped = numbers.groupBy(*by, finite("value").alias("value"))
         self._staged = stage(grouped.agg(F.sum("frequency").alias("frequency")))
-        self.rows = self._staged.rows
+        self.rows = self._staged.gathered()
 
     def summarize(self, quantiles: Mapping[str, float], **aggregates: Column) -> DataFrame:
         """One row per group with the named quantiles, interpolated linearly, and more aggregates.
@@ -52,6 +53,13 @@ class Tally:
         groups = grouped.agg(F.count("*").alias("_values"), *aliased(aggregates)).drop("_values")
         return lookup(groups, self._quantiles_by_slices(quantiles), self.by)
 
+    def beside(self, summary: DataFrame) -> DataFrame:
+        """``rows``, each with its group's row of a summary of this tally."""
+        if self.by and self._staged.fits_broadcast:
+            # A summary has no more rows than its tally, so it need not be measured itself.
+            return lookup(self.rows, F.broadcast(summary), self.by)
+        return attach(self.rows, summary, self.by)
+
     @staticmethod
     def count(where: Column | None = None) -> Column:
         """Aggregate: how many numbers there are, or how many meet a condition on ``value``."""
@@ -86,7 +94,7 @@ class Tally:
             low, high = value_at(below), value_at(above)
             return F.when(low == high, low).otherwise((above - rank) * low + (rank - below) * high)
 
-        numbers = self.rows.where(F.isnotnull("value"))
+        numbers = replace(self._staged, rows=self.rows.where(F.isnotnull("value")))
         ranked = with_running_weight(numbers, ["value"], "frequency", self.by, holds_a_rank)
         results = {name: interpolated(rank) for name, rank in ranks.items()}
         return ranked.groupBy(*self.by, "total_weight").agg(*aliased(results)).drop("total_weight")

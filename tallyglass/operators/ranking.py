@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.operators.joins import attach
-from tallyglass.operators.staging import checkpoint
+from tallyglass.operators.staging import Staged, checkpoint, stage
 
 _SLICE_COLUMNS = ("_slice", "_sequence", "_first_sequence", "_slice_weight", "_weight_before")
 
@@ -74,8 +74,16 @@ def with_position(
     return placed.select(place.alias(position), "*").drop("total_weight", *_SLICE_COLUMNS)
 
 
+def rank_report(
+    report: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
+) -> DataFrame:
+    """``with_position`` for an aggregate that is probably small, with the position as an int."""
+    counted = with_running_weight(stage(report), order, F.lit(1), by)
+    return counted.select(F.col("running_weight").cast("int").alias("position"), *report.columns)
+
+
 def with_running_weight(
-    rows: DataFrame,
+    staged: Staged,
     order: Sequence[ColumnOrName],
     weight: ColumnOrName,
     by: Sequence[str] = (),
@@ -85,8 +93,11 @@ def with_running_weight(
 
     ``wanted(start, end)`` may tell which stretches of the running weight are of interest, and may
     use ``total_weight``. Slices outside them are then left out instead of being shuffled again.
+    Rows that were measured to fit one task need no slices.
     """
-    sliced = _sorted_slices(rows, order, by)
+    if staged.fits_one_task:
+        return _with_sums(staged.gathered(), order, weight, by)
+    sliced = _sorted_slices(staged.rows, order, by)
     offsets = _slice_offsets(sliced, weight, by)
     before = F.col("_weight_before")
     if wanted:
@@ -107,11 +118,17 @@ def _slice_offsets(sliced: DataFrame, weight: ColumnOrName, by: Sequence[str]) -
     slices = sliced.groupBy(*by, "_slice").agg(
         F.sum(weight).alias("_slice_weight"), F.min("_sequence").alias("_first_sequence")
     )
-    so_far = Window.partitionBy(*by).orderBy("_slice")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.withColumns(
-        {
-            "_weight_before": F.sum("_slice_weight").over(so_far) - F.col("_slice_weight"),
-            "total_weight": F.sum("_slice_weight").over(whole),
-        }
+    summed = _with_sums(slices, ["_slice"], "_slice_weight", by)
+    before = F.col("running_weight") - F.col("_slice_weight")
+    return summed.withColumn("_weight_before", before).drop("running_weight")
+
+
+def _with_sums(
+    few_rows: DataFrame, order: Sequence[ColumnOrName], weight: ColumnOrName, by: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return few_rows.withColumns(
+        {"running_weight": F.sum(weight).over(so_far), "total_weight": F.sum(weight).over(whole)}
     )

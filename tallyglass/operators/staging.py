@@ -44,6 +44,10 @@ class Staged:
         """Whether the rows are small enough to send to every executor."""
         return self.size_bytes <= self._setting(MAX_BROADCAST_BYTES)
 
+    def gathered(self) -> DataFrame:
+        """The rows, in one partition if they fit one task: aggregates then need no shuffle."""
+        return self.rows.coalesce(1) if self.fits_one_task else self.rows
+
     def for_lookup(self) -> DataFrame:
         """The rows, marked for broadcast if they are small and left to a shuffle join if not."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows

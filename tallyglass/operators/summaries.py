@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import finite
-from tallyglass.operators.joins import attach, lookup
+from tallyglass.operators.joins import attach
 from tallyglass.operators.quantiles import QUARTILES, Tally, exact_quantiles
 
 # Fences lie this many interquartile ranges outside the quartiles.
@@ -56,7 +56,7 @@ def describe_numeric(
     outside = _beyond_fence(number).isNotNull()
     squares = F.sum(F.pow(number - F.col("mean"), 2) * F.col("frequency"))
     return (
-        lookup(tally.rows, summary, by)
+        tally.beside(summary)
         .groupBy(*summary.columns)
         .agg(
             F.when(F.col("n") > 1, F.sqrt(F.try_divide(squares, F.col("n") - 1))).alias("std"),

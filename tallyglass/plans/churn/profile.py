@@ -9,7 +9,6 @@ from tallyglass.functions.labels import map_labels
 from tallyglass.operators.frequencies import with_share
 from tallyglass.operators.histograms import histogram
 from tallyglass.operators.reshape import stack, stack_labels, with_null_row
-from tallyglass.operators.staging import checkpoint
 from tallyglass.operators.summaries import describe_numeric
 
 DISCRETE_FEATURES = [
@@ -31,7 +30,7 @@ def discrete_profile(customers: DataFrame) -> DataFrame:
     counts = values.groupBy("feature", "value").agg(
         F.count("*").alias("n"), F.count_distinct("userid").alias("users")
     )
-    return with_share(checkpoint(counts), "n", ["feature"]).drop("total")
+    return with_share(counts, "n", ["feature"]).drop("total")
 
 
 def numeric_profile(customers: DataFrame) -> DataFrame:

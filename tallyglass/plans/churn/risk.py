@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.ranking import with_running_weight
-from tallyglass.operators.staging import checkpoint
+from tallyglass.operators.staging import checkpoint, stage
 from tallyglass.plans.churn.profile import DISCRETE_FEATURES
 
 # Continuous features enter as bands of these widths, so that risk may rise and fall along them.
@@ -51,7 +51,7 @@ def risk_quality(scored: DataFrame) -> DataFrame:
     )
     outranked = F.col("running_weight") - stayed / 2
     labelled, comparisons = F.sum(left + stayed), F.sum(left) * F.sum(stayed).cast("double")
-    return with_running_weight(per_risk, ["risk"], stayed).agg(
+    return with_running_weight(stage(per_risk), ["risk"], stayed).agg(
         F.zeroifnull(labelled).alias("labelled"),
         F.try_divide(F.sum(left), labelled).alias("churn_rate"),
         F.try_divide(F.sum(F.col("risk") * (left + stayed)), labelled).alias("mean_risk"),

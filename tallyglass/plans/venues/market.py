@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import percent
 from tallyglass.operators.frequencies import group_mode, top_values, value_shares
-from tallyglass.operators.joins import lookup
 from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.reshape import overall_and_per, stack_labels
 from tallyglass.operators.staging import checkpoint, stage
@@ -98,8 +97,7 @@ def typical_seats(venues: DataFrame) -> DataFrame:
     ).select("category", "seat_limit", "median_all", "mode_all")
     seats = F.col("value")
     normal_seats = F.when(seats.between(FEWEST_NORMAL_SEATS, F.col("seat_limit")), seats)
-    limited = lookup(tally.rows, everyone, ["category"])
-    normal = Tally(limited, normal_seats, everyone.columns, weight="frequency")
+    normal = Tally(tally.beside(everyone), normal_seats, everyone.columns, weight="frequency")
     return normal.summarize({"median_normal": 0.5}, mode_normal=Tally.mode()).select(
         *everyone.columns, "median_normal", "mode_normal"
     )

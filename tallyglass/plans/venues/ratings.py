@@ -10,7 +10,7 @@ from tallyglass.functions.numbers import denoised
 from tallyglass.operators.association import rank_associations
 from tallyglass.operators.correlation import linear_trend
 from tallyglass.operators.frequencies import crosstab_row_share
-from tallyglass.operators.ranking import with_position
+from tallyglass.operators.ranking import rank_report
 from tallyglass.operators.reshape import stack
 from tallyglass.operators.summaries import describe_numeric
 from tallyglass.plans.venues.repair import RATING_BANDS
@@ -27,7 +27,7 @@ def ratings_by_category(venues: DataFrame) -> DataFrame:
     summary = describe_numeric(venues.where(F.isnotnull("category")), "rating", ["category"])
     statistics = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     best_first = [denoised("mean").desc_nulls_last(), "category"]
-    return _int_position(with_position(summary.select("category", *statistics), best_first))
+    return rank_report(summary.select("category", *statistics), best_first)
 
 
 def rating_drivers(venues: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def rating_by_group(venues: DataFrame) -> DataFrame:
     price_step = map_labels("label", {level: step for step, level in enumerate(PRICE_LEVELS)})
     standing = F.when(F.col("dimension") == "price", price_step).otherwise(-denoised("avg_rating"))
     order = [F.col("label") == NOT_STATED, standing.asc_nulls_last(), "label"]
-    placed = _int_position(with_position(groups, order, ["dimension"]))
+    placed = rank_report(groups, order, ["dimension"])
     return placed.select("dimension", "label", "position", "venues", "avg_rating")
 
 
@@ -59,15 +59,10 @@ def rating_band_shares(venues: DataFrame) -> DataFrame:
     columns = ("share_low", "share_medium", "share_high", "share_very_high")
     bands = dict(zip(columns, RATING_BANDS.labels))
     shares = crosstab_row_share(venues, "category", RATING_BANDS.label("rating"), bands)
-    ranked = with_position(shares, ["share_very_high", "category"])
-    return _int_position(ranked).withColumnRenamed("n", "venues")
+    return rank_report(shares, ["share_very_high", "category"]).withColumnRenamed("n", "venues")
 
 
 def rating_trends(venues: DataFrame) -> DataFrame:
     """The rating as a straight line of the bill, and of the distance from the centre."""
     predictors = stack(venues, ["middle_avg_bill", "distance"], "predictor", keep=["rating"])
     return linear_trend(predictors, "value", "rating", by=["predictor"])
-
-
-def _int_position(report: DataFrame) -> DataFrame:
-    return report.withColumn("position", F.col("position").cast("int"))
