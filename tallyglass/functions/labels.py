@@ -45,6 +45,18 @@ def percent_text(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Co
     return F.concat(rounded_ratio(as_column(part) * 100, whole, places).cast("string"), F.lit("%"))
 
 
+def count_and_share_text(count: ColumnOrName, total: ColumnOrName) -> Column:
+    """A count with its share of a total, written like ``'120 (12.5%)'``; halves round to even."""
+    share = rounded_ratio(as_column(count) * 100, total, 1, half_even=True).cast("string")
+    return F.concat(as_column(count).cast("string"), F.lit(" ("), share, F.lit("%)"))
+
+
+def money_text(amount: ColumnOrName, currency: str = "₽", missing: str = "—") -> Column:
+    """An amount written like ``'1250.00 ₽'``, or a dash for null; halves round to even."""
+    figure = F.bround(as_column(amount), 2).cast("decimal(38,2)").cast("string")
+    return F.coalesce(F.concat(figure, F.lit(f" {currency}")), F.lit(missing))
+
+
 def days_and_hours_text(hours: ColumnOrName) -> Column:
     """A whole number of hours written like ``'3 days 2 hours'``."""
     hours = as_column(hours)

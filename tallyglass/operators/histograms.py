@@ -1,12 +1,12 @@
 """Histograms in one and two dimensions. Only finite numbers count.
 
-Each takes two scans, one for the range and one for the counts, and shuffles nothing but bins.
+Most take two scans, one for the range and one for the counts, and shuffle nothing but bins.
 Store or checkpoint an input that is expensive to compute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tallyglass.functions.grids import grid_cell, grid_indexes, grid_point
 from tallyglass.functions.numbers import finite
 from tallyglass.operators.frequencies import value_counts, with_share
 from tallyglass.operators.joins import attach, lookup
+from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.reshape import stack
 from tallyglass.operators.staging import stage
 
@@ -27,19 +28,27 @@ def finite_values(rows: DataFrame, value: str, keep: Sequence[str]) -> DataFrame
     return numbers.where(F.isnotnull("value"))
 
 
-def histogram(rows: DataFrame, value: str, bins: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    rows: DataFrame,
+    value: str,
+    bins: int | Column,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
     """Equal-width bins between each group's own extremes, empty bins included.
 
     ``bins`` may depend on the group columns. A bin includes its lower edge, and the last one its
     upper edge too. Equal extremes are moved half a unit outward. Returns ``bin`` from 0,
     ``lower_edge``, ``upper_edge``, ``n``, and a ``density`` that gives each group the area 1.
+    A row counts once, or as often as its ``weight`` says.
     """
-    numbers = finite_values(rows, value, by)
+    numbers = finite_values(rows, value, [*by, weight] if weight else by)
+    count = F.sum(weight) if weight else F.count("*")
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     per_group = numbers.groupBy(*by).agg(
         (F.min("value") - margin).alias("_low"),
         (F.max("value") + margin).alias("_high"),
-        F.count("*").alias("_total"),
+        count.alias("_total"),
     )
     ranges = stage(per_group.where(F.isnotnull("_low")).withColumn("_bins", F.lit(bins)))
     number, low, high, steps = map(F.col, ("value", "_low", "_high", "_bins"))
@@ -57,7 +66,7 @@ def histogram(rows: DataFrame, value: str, bins: int | Column, by: Sequence[str]
     keys = [*by, "bin"]
     all_bins = ranges.rows.withColumn("bin", grid_indexes(steps))
     n = F.zeroifnull("n")
-    return lookup(all_bins, value_counts(binned, keys), keys).select(
+    return lookup(all_bins, binned.groupBy(*keys).agg(count.alias("n")), keys).select(
         *keys,
         edge(F.col("bin")).alias("lower_edge"),
         edge(F.col("bin") + 1).alias("upper_edge"),
@@ -66,6 +75,15 @@ def histogram(rows: DataFrame, value: str, bins: int | Column, by: Sequence[str]
     )
 
 
+def histogram_with_quantiles(
+    rows: DataFrame, value: str, bins: int, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``histogram`` of each non-null group with its named quantiles, from a single scan."""
+    tally = Tally(rows.where(all_present(by)), value, by)
+    bars = histogram(tally.rows, "value", bins, by, weight="frequency")
+    return bars.join(tally.summarize(quantiles), list(by))
+
+
 def histogram_all_columns(rows: DataFrame, bins: int = 10) -> DataFrame:
     """The bins and counts of every numeric column, by ``column_name``."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import aliased, as_column, flag
 from tallyglass.functions.numbers import finite, parse_number, percent
+from tallyglass.functions.text import normalize_text
 from tallyglass.operators.frequencies import band_counts, value_counts
 from tallyglass.operators.joins import attach
 from tallyglass.operators.quantiles import Tally, exact_quantiles
@@ -148,6 +149,26 @@ def profile_domain(rows: DataFrame, columns: Sequence[str], preview: int = 150)
     )
 
 
+def profile_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What normalizing case and white space would merge in each text column.
+
+    Counts the distinct ``spellings``, the ``normalized_values`` they stand for, and those
+    ``values_with_variants``. Only distinct spellings are normalized, not every row.
+    """
+    spellings = stack(with_null_row(rows), columns, "column_name", cast="string").distinct()
+    normalized = spellings.withColumn("value", normalize_text("value"))
+    return (
+        normalized.groupBy("column_name", "value")
+        .agg(F.count("value").alias("n"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("spellings"),
+            F.count("value").alias("normalized_values"),
+            F.count_if(F.col("n") > 1).alias("values_with_variants"),
+        )
+    )
+
+
 def profile_numeric_domain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, range, centre and clamped outlier fences of the numbers found in text columns."""
     cells = stack(with_null_row(rows), columns, "column_name", cast="string")

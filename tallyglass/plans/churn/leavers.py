@@ -9,7 +9,11 @@ from tallyglass.functions.labels import map_labels
 from tallyglass.operators.association import all_pairs, chi_square, phik_pairs, rank_associations
 from tallyglass.operators.density import density_curves
 from tallyglass.operators.frequencies import segment_vs_overall
-from tallyglass.operators.histograms import histogram, histogram_shared_bins, scatter_density
+from tallyglass.operators.histograms import (
+    histogram_shared_bins,
+    histogram_with_quantiles,
+    scatter_density,
+)
 from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.reshape import stack
 from tallyglass.plans.churn.prepare import FEATURES, NUMERIC_FEATURES
@@ -67,9 +71,8 @@ def typical_age(customers: DataFrame) -> DataFrame:
 
 def age_histograms(customers: DataFrame) -> DataFrame:
     """An age histogram for each churn value, on its own edges and with the group's median."""
-    bins = histogram(_known_churn(customers), "age", HISTOGRAM_BINS["age"], ["churn"])
-    medians = typical_age(customers).select("churn", F.col("median_age").alias("group_median"))
-    return bins.join(medians, "churn")
+    bins = HISTOGRAM_BINS["age"]
+    return histogram_with_quantiles(customers, "age", bins, ["churn"], {"group_median": 0.5})
 
 
 def age_balance_scatter(customers: DataFrame) -> DataFrame:

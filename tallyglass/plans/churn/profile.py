@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import map_labels
-from tallyglass.operators.frequencies import with_share
+from tallyglass.operators.frequencies import value_counts, with_share
 from tallyglass.operators.histograms import histogram
 from tallyglass.operators.reshape import stack, stack_labels, with_null_row
 from tallyglass.operators.summaries import describe_numeric
@@ -33,6 +33,17 @@ def discrete_profile(customers: DataFrame) -> DataFrame:
     return with_share(counts, "n", ["feature"]).drop("total")
 
 
+def account_codes(accounts: DataFrame) -> DataFrame:
+    """The distinct values of the account columns that should hold a few codes, null included."""
+    columns = ["objects", "products", "credit_card", "loyalty", "churn"]
+    return stack(accounts, columns, "column_name", cast="bigint").distinct()
+
+
+def top_scores(customers: DataFrame, lowest: int = 840) -> DataFrame:
+    """Customers per credit score at the top of the scale, where a cap shows as a pile."""
+    return value_counts(customers.where(F.col("score") >= lowest), ["score"], "customers")
+
+
 def numeric_profile(customers: DataFrame) -> DataFrame:
     """Exact summary and box statistics of the continuous features."""
     values = stack(with_null_row(customers), CONTINUOUS_FEATURES, "feature")

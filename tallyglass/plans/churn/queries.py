@@ -88,7 +88,7 @@ def churn_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """An age histogram for each churn value, each on its own edges."""
-    return leavers.age_histograms(_joined_once(spark, data_dir, "age", "churn"))
+    return leavers.age_histograms(_customers(spark, data_dir))
 
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,26 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def churn_risk_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the out-of-sample risk ranks leavers, and whether it is right on average."""
+    return risk.risk_quality(risk.score_out_of_sample(_customers(spark, data_dir)))
+
+
+def churn_typical_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median age of leavers and stayers."""
+    return leavers.typical_age(_customers(spark, data_dir))
+
+
+def churn_score_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per credit score from 840 up, which shows whether scores are capped."""
+    return profile.top_scores(_customers(spark, data_dir))
+
+
+def churn_account_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that occur in the coded account columns, to catch invalid codes."""
+    return profile.account_codes(read_table(spark, data_dir, "bank_information"))
+
+
 def histogram_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-bin histogram of every account column, for a first look."""
     accounts = read_table(spark, data_dir, "bank_information")

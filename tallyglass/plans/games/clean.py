@@ -13,6 +13,7 @@ from tallyglass.operators.duplicates import keep_best, list_duplicates
 from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.imputation import impute_group_mean
 from tallyglass.operators.profiling import with_loss
+from tallyglass.operators.reshape import stack
 
 # Words that this source writes for a missing value, besides the usual ones.
 GAME_MISSING_WORDS = ("tbd", "unknown", "none", *MISSING_WORDS)
@@ -56,6 +57,15 @@ def repeated_releases(lines: DataFrame) -> DataFrame:
     return list_duplicates(scores, RELEASE_KEYS)
 
 
+def imputed_sales(lines: DataFrame) -> DataFrame:
+    """Each sales figure that cleaning fills in: the line, its group, the column and the value."""
+    gaps = {f"_{name}_missing": F.isnull(name) for name in _IMPUTED_SALES}
+    filled = _with_sales_filled(_usable(lines).withColumns(gaps))
+    fillers = {name: F.when(F.col(gap), F.col(name)) for name, gap in zip(_IMPUTED_SALES, gaps)}
+    cells = stack(filled, fillers, "column_name", keep=["row_id", "platform", "year_of_release"])
+    return cells.where(F.isnotnull("value"))
+
+
 def row_loss_report(lines: DataFrame) -> DataFrame:
     """One row on how many lines ``clean_games`` removes and why, without running it."""
     keys = lines.withColumns({"name": F.lower("name"), "usable": all_present(_REQUIRED)})

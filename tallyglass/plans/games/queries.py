@@ -40,6 +40,16 @@ def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.repeated_releases(_typed(spark, data_dir))
 
 
+def games_imputed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales figure that cleaning fills in, for review."""
+    return clean.imputed_sales(_typed(spark, data_dir))
+
+
+def games_period_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean releases of 2000 to 2013 with their user and critic score bands."""
+    return reports.period_slice(games_clean(spark, data_dir))
+
+
 def games_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games of 2000 to 2013 with low, medium and high user and critic scores."""
     return reports.score_bands(_period(spark, data_dir))

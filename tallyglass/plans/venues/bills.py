@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import map_labels
+from tallyglass.operators.histograms import histogram_with_quantiles
 from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.reshape import stack, stack_labels
 from tallyglass.operators.staging import checkpoint
@@ -25,6 +26,16 @@ def bill_by_location(venues: DataFrame) -> DataFrame:
     return stack(summary, ["mean", "median"], "stat_type", keep=groups)
 
 
+def bill_histograms(venues: DataFrame, bins: int = 60) -> DataFrame:
+    """A histogram of parsed bills per price level, with its median and its 99th percentile.
+
+    It shows whether the levels are far enough apart for bill and level to fill each other.
+    """
+    marks = {"median": 0.5, "p99": 0.99}
+    parsed = with_parsed_bill(venues)
+    return histogram_with_quantiles(parsed, "corrected_avg_bill", bins, ["price"], marks)
+
+
 def bill_boxplots(venues: DataFrame) -> DataFrame:
     """Box statistics of the repaired bill by distance belt, and by category within the centre."""
     bill = "corrected_avg_bill"

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators import duplicates
 from tallyglass.operators.cleaning import normalize_columns
+from tallyglass.operators.frequencies import top_values
 from tallyglass.operators.profiling import validate_flag
 from tallyglass.operators.ranking import top_rows, top_rows_per_group
 from tallyglass.operators.reshape import labelled_union
 from tallyglass.operators.staging import checkpoint
 from tallyglass.plans.venues.prepare import ALWAYS_OPEN, VENUE_KEYS, comparable_listings
+from tallyglass.plans.venues.repair import bill_type, with_parsed_bill
 
 
 def id_uniqueness(listings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -56,10 +58,36 @@ def names_in_several_categories(venues: DataFrame) -> DataFrame:
     return conflicts.toDF("name", "categories", "category_count", "venues")
 
 
+def implausibly_large(venues: DataFrame, seats: int = 1000, count: int = 5) -> DataFrame:
+    """The largest venues above that many seats, which usually belong to a whole building."""
+    huge = venues.where(F.col("seats") > seats).select("row_id", *VENUE_KEYS, "category", "seats")
+    return top_rows(huge, [F.desc("seats"), "row_id"], count)
+
+
+def at_busiest_address(venues: DataFrame) -> DataFrame:
+    """All venues at the address that has the most, to tell a food hall from a placeholder."""
+    located = checkpoint(venues.select("address", "row_id", "name", "category", "seats"))
+    busiest = top_values(located, ["address"], 1)
+    return located.join(F.broadcast(busiest), "address", "left_semi")
+
+
+def bill_parse_check(venues: DataFrame) -> DataFrame:
+    """Per kind of bill text: how our parsed amount compares with the source's own estimate."""
+    ours, theirs = F.col("corrected_avg_bill"), F.coalesce("middle_avg_bill", "middle_coffee_cup")
+    parsed = with_parsed_bill(venues.where(F.isnotnull("avg_bill")))
+    return parsed.groupBy(bill_type().alias("bill_type")).agg(
+        F.count("*").alias("venues"),
+        F.count_if(ours == theirs).alias("agreeing"),
+        F.count_if(ours != theirs).alias("differing"),
+        F.count_if(ours.isNotNull() & theirs.isNull()).alias("recovered"),
+        F.count_if(ours.isNull()).alias("unparsed"),
+    )
+
+
 def bill_text_kinds(prices: DataFrame) -> DataFrame:
     """The labels that bill texts begin with, and how many of each the source made a number of."""
     texts = prices.where(F.isnotnull("avg_bill"))
-    return texts.groupBy(F.substring_index("avg_bill", ":", 1).alias("bill_type")).agg(
+    return texts.groupBy(bill_type().alias("bill_type")).agg(
         F.count("*").alias("n"),
         F.count("middle_avg_bill").alias("with_bill"),
         F.count("middle_coffee_cup").alias("with_cup"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import map_labels
 from tallyglass.operators.density import density_curves
-from tallyglass.operators.histograms import histogram
+from tallyglass.operators.histograms import histogram, histogram_with_quantiles
 from tallyglass.operators.reshape import overall_and_per, stack, with_null_row
 from tallyglass.operators.summaries import describe_numeric, skew_kurtosis
 
@@ -15,6 +15,20 @@ HISTOGRAM_BINS = {"rating": 40, "middle_avg_bill": 30}
 _CURVE_POINTS = 200
 
 
+def numeric_summary(venues: DataFrame) -> DataFrame:
+    """Count, mean, spread and exact quartiles of every numeric column of the sources."""
+    columns = ["rating", "chain", "seats", "middle_avg_bill", "middle_coffee_cup"]
+    values = stack(with_null_row(venues), columns, "column_name")
+    return describe_numeric(values, "value", ["column_name"]).select(
+        "column_name", "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value", "iqr"
+    )
+
+
+def seat_histograms(venues: DataFrame, bins: int = 20) -> DataFrame:
+    """A histogram of seats per category, each on its own edges and with its median."""
+    return histogram_with_quantiles(venues, "seats", bins, ["category"], {"median": 0.5})
+
+
 def histograms(venues: DataFrame) -> DataFrame:
     """Histograms of ratings and bills."""
     values = stack(venues, list(HISTOGRAM_BINS), "measure")

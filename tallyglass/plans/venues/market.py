@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.labels import count_and_share_text, money_text
 from tallyglass.functions.numbers import percent
 from tallyglass.operators.frequencies import group_mode, top_values, value_shares
 from tallyglass.operators.quantiles import Tally
+from tallyglass.operators.ranking import rank_report
 from tallyglass.operators.reshape import overall_and_per, stack_labels
 from tallyglass.operators.staging import checkpoint, stage
 from tallyglass.plans.venues.prepare import is_central
-from tallyglass.plans.venues.repair import FEWEST_NORMAL_SEATS, NORMAL_SEATS_QUANTILE
+from tallyglass.plans.venues.repair import FEWEST_NORMAL_SEATS, NORMAL_SEATS_QUANTILE, repair_seats
 
 # Shown for a chain without any known price level: "no data".
 NO_PRICE = "нет данных"
@@ -34,6 +36,13 @@ def district_mix(venues: DataFrame) -> DataFrame:
     return value_shares(labels, "label", ["breakdown"], "venues").drop("total")
 
 
+def district_labels(venues: DataFrame) -> DataFrame:
+    """The districts from largest to smallest, each with the count and share to print on its bar."""
+    shares = value_shares(venues, "district", count="venues")
+    label = count_and_share_text("venues", "total").alias("label")
+    return rank_report(shares.select("district", "venues", label), [F.desc("venues"), "district"])
+
+
 def chain_share(venues: DataFrame) -> DataFrame:
     """Chain against independent venues, overall and within each category."""
     scoped = overall_and_per(venues.select("category", "chain"), "category")
@@ -69,6 +78,12 @@ def top_chains(
     )
 
 
+def top_brands(venues: DataFrame) -> DataFrame:
+    """``top_chains`` by name alone, so that a chain with several formats counts once."""
+    brands = top_chains(venues, keys=["name"])
+    return brands.withColumn("avg_bill_text", money_text("avg_bill_mean"))
+
+
 def seating(venues: DataFrame) -> DataFrame:
     """Per category: missing, zero, tiny, normal and huge seat numbers, and the typical size."""
     seats = F.col("value")
@@ -89,6 +104,13 @@ def seating(venues: DataFrame) -> DataFrame:
     return summary.select("category", "venues", *bands, *percentages, "seats_median", "seats_mode")
 
 
+def size_classes(venues: DataFrame) -> DataFrame:
+    """Count and share of tiny, normal and large venues per category, once seats are filled."""
+    sized = venues.where(F.isnotnull("category")).select("category", "district", "seats")
+    classified = repair_seats(checkpoint(sized))
+    return value_shares(classified, "seats_type", ["category"], "venues").drop("total")
+
+
 def typical_seats(venues: DataFrame) -> DataFrame:
     """Median and mode of seats per category, for all venues beside normal-sized ones only."""
     tally = Tally(venues.where(F.isnotnull("category")), "seats", ["category"])

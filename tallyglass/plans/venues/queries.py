@@ -17,6 +17,8 @@ from tallyglass.sources.csv_files import export_sources
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table, read_tables
 
+_TEXT_COLUMNS = ["name", "category", "address", "district", "hours"]
+
 
 def venues_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the tables laid out as CSV, into a new folder; returns its findings."""
@@ -48,6 +50,11 @@ def venues_district_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.district_mix(_unpriced(spark, data_dir))
 
 
+def district_bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The districts by size, with a count-and-share label for each."""
+    return market.district_labels(_unpriced(spark, data_dir))
+
+
 def venues_chain_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain against independent venues, overall and per category."""
     return market.chain_share(_unpriced(spark, data_dir))
@@ -58,6 +65,16 @@ def venues_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_chains(_priced(spark, data_dir))
 
 
+def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 largest chains by name, whatever the category of their venues."""
+    return market.top_brands(_priced(spark, data_dir))
+
+
+def seat_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiny, normal and large venues per category, once missing seats are filled."""
+    return market.size_classes(_unpriced(spark, data_dir))
+
+
 def venues_seating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How plausible each category's seat numbers are, and its typical size."""
     return market.seating(_unpriced(spark, data_dir))
@@ -79,6 +96,16 @@ def venues_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_drivers(checkpoint(venues))
 
 
+def repaired_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve original and repaired features ranked by their association with the binned rating."""
+    return ratings.repaired_rating_drivers(_priced(spark, data_dir))
+
+
+def rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features ranked by their linear correlation with the rating."""
+    return ratings.rating_correlations(_priced(spark, data_dir))
+
+
 def venues_rating_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating by price level, district and category, in display order."""
     return ratings.rating_by_group(_priced(spark, data_dir))
@@ -96,7 +123,7 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between the numeric venue columns."""
-    columns = ["rating", "chain", "seats", "middle_avg_bill", "is_24_7"]
+    columns = ["rating", *ratings.NUMERIC_FEATURES]
     return correlation.pearson_matrix(_priced(spark, data_dir), columns)
 
 
@@ -110,6 +137,21 @@ def venues_bill_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.bill_boxplots(_priced(spark, data_dir))
 
 
+def bill_histograms_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of parsed bills for each price level."""
+    return bills.bill_histograms(_priced(spark, data_dir))
+
+
+def seat_histograms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram of seats for each category."""
+    return distributions.seat_histograms(_unpriced(spark, data_dir))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric column."""
+    return distributions.numeric_summary(_priced(spark, data_dir))
+
+
 def venues_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of ratings and bills."""
     venues = _priced(spark, data_dir).select(*distributions.HISTOGRAM_BINS)
@@ -163,6 +205,26 @@ def conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.names_in_several_categories(_unpriced(spark, data_dir))
 
 
+def row_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings de-duplication removes."""
+    return profiling.row_loss(_listings(spark, data_dir), _unpriced(spark, data_dir))
+
+
+def implausibly_large_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest venues that claim more than 1000 seats."""
+    return checks.implausibly_large(_unpriced(spark, data_dir))
+
+
+def busiest_address_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All venues at the address that has the most."""
+    return checks.at_busiest_address(_unpriced(spark, data_dir))
+
+
+def bill_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts parsed from the bill texts against the source's own estimates."""
+    return checks.bill_parse_check(_priced(spark, data_dir))
+
+
 def bill_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of bill text, and how many of each the source turned into numbers."""
     return checks.bill_text_kinds(read_table(spark, data_dir, "rest_price"))
@@ -170,8 +232,12 @@ def bill_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled cells, distinct values and the commonest value of each raw text column."""
-    columns = ["id", "name", "category", "address", "district", "hours"]
-    return profiling.describe_text(_listings(spark, data_dir), columns)
+    return profiling.describe_text(_listings(spark, data_dir), ["id", *_TEXT_COLUMNS])
+
+
+def profile_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many spellings of each raw text column differ only in case or white space."""
+    return profiling.profile_spellings(_listings(spark, data_dir), _TEXT_COLUMNS)
 
 
 def profile_joint_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +257,11 @@ def profile_null_vs_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(scopes, "scope")
 
 
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw listings in file order."""
+    return ranking.top_rows(_listings(spark, data_dir), ["row_id"], 5)
+
+
 def sample_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Thirty raw listings drawn at random, the same for the same seed."""
     columns = ["row_id", "name", "category", "district", "rating", "seats"]

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from tallyglass.functions.labels import map_labels
 from tallyglass.functions.numbers import denoised
 from tallyglass.operators.association import rank_associations
-from tallyglass.operators.correlation import linear_trend
+from tallyglass.operators.correlation import linear_trend, pearson_pairs
 from tallyglass.operators.frequencies import crosstab_row_share
-from tallyglass.operators.ranking import rank_report
+from tallyglass.operators.ranking import rank_report, top_rows
 from tallyglass.operators.reshape import stack
+from tallyglass.operators.staging import checkpoint
 from tallyglass.operators.summaries import describe_numeric
-from tallyglass.plans.venues.repair import RATING_BANDS
+from tallyglass.plans.venues.repair import RATING_BANDS, bill_type, repair_venues
 
 # Price levels from low to high, and the label of a missing value: "not stated".
 PRICE_LEVELS = ("низкие", "средние", "выше среднего", "высокие")
 NOT_STATED = "не указано"
 
 RATING_FEATURES = ["category", "district", "chain", "seats", "price", "is_24_7"]
+NUMERIC_FEATURES = ["chain", "seats", "middle_avg_bill", "is_24_7"]
 
 
 def ratings_by_category(venues: DataFrame) -> DataFrame:
@@ -35,6 +37,24 @@ def rating_drivers(venues: DataFrame) -> DataFrame:
     return rank_associations(venues, RATING_FEATURES, "rating", interval=["seats"])
 
 
+def repaired_rating_drivers(venues: DataFrame) -> DataFrame:
+    """A wider ranking on the repaired venues, with the rating and all amounts cut into bins."""
+    amounts = ["rating", "distance", "middle_avg_bill", "middle_coffee_cup"]
+    labels = ["category", "district", "chain", "is_24_7", "bill_type"]
+    typed = venues.withColumn("bill_type", bill_type())
+    repaired = checkpoint(repair_venues(typed, [*amounts, *labels]).drop("row_id", "rating_cat"))
+    features = [name for name in repaired.columns if name != "rating"]
+    return rank_associations(repaired, features, "rating", [*amounts, "seats", "corrected_avg_bill"])
+
+
+def rating_correlations(venues: DataFrame) -> DataFrame:
+    """The numeric features by their Pearson correlation with the rating, most positive first."""
+    pairs = pearson_pairs(venues, [(feature, "rating") for feature in NUMERIC_FEATURES])
+    named = pairs.select(F.col("col_a").alias("feature"), "n", "correlation")
+    order = [denoised("correlation").desc_nulls_last(), "feature"]
+    return top_rows(named, order, len(NUMERIC_FEATURES))
+
+
 def rating_by_group(venues: DataFrame) -> DataFrame:
     """Mean rating by price level, district and category, with each label's place on a chart.
 

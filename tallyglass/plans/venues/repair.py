@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import Bands
 from tallyglass.functions.numbers import range_midpoint
@@ -21,14 +24,15 @@ FEWEST_NORMAL_SEATS = 5
 NORMAL_SEATS_QUANTILE = 0.75
 
 
-def repair_venues(venues: DataFrame) -> DataFrame:
+def repair_venues(venues: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each venue: filled and classified seats, its rating band, and a filled bill and price.
 
     A missing bill is taken from the price level, and then a missing price level from the bill.
+    The ``keep`` columns pass through.
     """
     needed = ["row_id", "category", "district", "seats", "rating", "price", "corrected_avg_bill"]
     # Every step below scans the rows again for its statistics.
-    parsed = checkpoint(with_parsed_bill(venues).select(*needed))
+    parsed = checkpoint(with_parsed_bill(venues).select(*dict.fromkeys([*needed, *keep])))
     billed = fill_bills(repair_seats(parsed))
     return impute_nearest_category(billed, "price", "corrected_avg_bill").select(
         "row_id",
@@ -37,6 +41,7 @@ def repair_venues(venues: DataFrame) -> DataFrame:
         RATING_BANDS.label("rating").alias("rating_cat"),
         "corrected_avg_bill",
         "price",
+        *keep,
     )
 
 
@@ -48,6 +53,11 @@ def repair_seats(venues: DataFrame) -> DataFrame:
     )
 
 
+def bill_type() -> Column:
+    """What a bill text is about, such as a cup of coffee: the part before its first colon."""
+    return F.substring_index("avg_bill", ":", 1)
+
+
 def with_parsed_bill(venues: DataFrame) -> DataFrame:
     """Add ``corrected_avg_bill``, read from every kind of bill text, coffee and beer included."""
     return venues.withColumn("corrected_avg_bill", range_midpoint("avg_bill"))

@@ -115,7 +115,7 @@ AWKWARD_TABLES = {
         _HOURS,
         [-1.0, 0.0, 2.9, 3.0, 4.0, 4.1, 4.1, 4.3, 4.3, 4.4, 4.5, 5.0, 5.1, nan, inf],
         [0, 1, 1, 2],
-        [None, None, -400, 0, 4, 5, 20, 21, 40, 40, 41, 75, 999, 1000],
+        [None, None, -400, 0, 4, 5, 20, 21, 40, 40, 41, 75, 999, 1000, 1288],
     ),
     "rest_price": _keyed(
         range(400),

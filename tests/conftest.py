@@ -58,6 +58,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[[str, Iterable[Sequence]], DataFrame]:
     """Builds a DataFrame from a schema and rows."""

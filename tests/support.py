@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +46,17 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def sql_records(data_dir: str, name: str) -> list[dict]:
-    """The result of a named SQL statement, one dictionary per row."""
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of a named SQL statement in pandas."""
     columns, rows = run_sql(data_dir, load_sql(name))
-    return [dict(zip(columns, row)) for row in rows]
+    return pd.DataFrame(rows, columns=columns)
+
+
+def true_density(values: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """The Gaussian kernel density with Scott's bandwidth, from every kernel at every point."""
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    kernels = np.exp(-0.5 * ((grid[:, None] - values) / bandwidth) ** 2)
+    return kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:

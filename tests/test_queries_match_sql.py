@@ -12,11 +12,6 @@ from tests.support import QUERIES, assert_rows, run_sql
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The outcome of each selected query. They mostly wait on small jobs, so they run together."""
