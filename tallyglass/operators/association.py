@@ -35,10 +35,10 @@ def chi_square(
     interval: Sequence[str] = (),
     bins: int = INTERVAL_BINS,
 ) -> DataFrame:
-    """Per pair ``col_a``, ``col_b``: ``n``, ``levels_a``, ``levels_b`` and Pearson's ``chi_square``.
+    """Per pair ``col_a``, ``col_b``: ``n``, ``levels_a``, ``levels_b`` and ``chi_square``.
 
-    The statistic is null if either column has fewer than two levels. One scan finds the ranges and
-    one counts all contingency tables. Only occupied cells are ever held, and they stay distributed.
+    Pearson's statistic is null if either column has fewer than two levels. One scan finds the
+    ranges and one counts all contingency tables, of which only the occupied cells are ever held.
     """
     binned = equal_width_cells(rows, interval, bins)
     names = {name for pair in pairs for name in pair}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.grids import grid_indexes, grid_point
 from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.histograms import finite_values
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import attach, lookup
 from tallyglass.operators.staging import stage
 
 # Beyond this many bandwidths a kernel underflows to zero, so leaving it out changes nothing.
@@ -51,7 +51,7 @@ def density_curves(
         # moving a value matters more; the bins narrow to make up for that.
         bin_width = bandwidth / (_BINS_PER_BANDWIDTH * F.greatest(step / bandwidth, F.lit(1.0)))
         kernels = (
-            lookup(numbers, curves.for_lookup(), by)
+            attach(numbers, curves, by)
             .groupBy(*by, F.floor((number - start) / bin_width).alias("_bin"))
             .agg(F.count("*").alias("_weight"), F.avg(number - start).alias("_offset"))
         )
@@ -68,7 +68,7 @@ def density_curves(
     x = grid_point(F.col("point"), start, F.col("_end"), points - 1)
     distance = (x - centre) / bandwidth
     heights = (
-        lookup(kernels, curves.for_lookup(), by)
+        attach(kernels, curves, by)
         .where(bandwidth.isNotNull())
         .withColumn("point", F.explode(nearby))
         .groupBy(*by, "point")

@@ -61,7 +61,7 @@ def histogram(
     guess = F.least(F.floor(F.try_divide(number - low, width)), steps - 1)
     settled = F.when(number < edge(guess), guess - 1).when(number >= edge(guess + 1), guess + 1)
     index = F.least(settled.otherwise(guess), steps - 1).cast("int")
-    binned = lookup(numbers, ranges.for_lookup(), by).withColumn("bin", index)
+    binned = attach(numbers, ranges, by).withColumn("bin", index)
 
     keys = [*by, "bin"]
     all_bins = ranges.rows.withColumn("bin", grid_indexes(steps))
@@ -115,13 +115,14 @@ def histogram_shared_bins(
     else:
         first = low - low % 1
         steps = F.floor((F.rint(high) - first) / width)
-    ranges = numbers.groupBy(*by).agg(first.alias("_first"), (first + steps * width).alias("_last"))
+    edges = {"_first": first, "_last": first + steps * width, "_width": width}
+    ranges = numbers.groupBy(*by).agg(*aliased(edges))
 
-    number, first, last = map(F.col, ("value", "_first", "_last"))
+    number, first, last, step = map(F.col, ("value", *edges))
     covered = attach(numbers, ranges, by).where(
         F.isnotnull(compare) & (first < last) & number.between(first, last)
     )
-    lower_edge = F.least(first + F.floor((F.floor(number) - first) / width) * width, last - width)
+    lower_edge = F.least(first + F.floor((F.floor(number) - first) / step) * step, last - step)
     binned = covered.withColumn("lower_edge", lower_edge.try_cast("bigint"))
     keys = [*by, compare, "lower_edge"]
     return with_share(value_counts(binned, keys), "n", [*by, compare]).select(

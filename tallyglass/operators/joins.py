@@ -1,4 +1,4 @@
-"""Many-to-one joins that withstand hot keys, and checks to run before joining."""
+"""Joins that withstand hot keys, and checks to run before joining."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_present, as_column
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.operators.staging import stage
+from tallyglass.operators.skew import hot_keys, salt_hot_keys
+from tallyglass.operators.staging import Staged, stage
 
 
 def lookup(
@@ -19,20 +20,25 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = True,
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Give each row the other columns of the one ``table`` row that has its keys.
 
-    Without keys, ``table`` is a single row that reaches every task as a scalar subquery.
+    Without keys, ``table`` is a single row that reaches every task as a scalar subquery. ``hot``
+    takes the ``hot_keys`` of ``rows``, or of a source of theirs that is cheaper to scan.
 
     Keys are always compared null-safely. That makes Spark shuffle an aggregated ``table`` afresh
     instead of joining on top of its aggregation, which is the only shape in which adaptive
-    execution will split a hot key of ``rows`` over many tasks.
+    execution will split an oversized partition of ``rows``.
     """
     if not keys:
         only_row = table.select(F.struct("*")).scalar()
         return rows.withColumn("_lookup", only_row).select("*", "_lookup.*").drop("_lookup")
     if not nulls_match:
         table = table.where(all_present(keys))
+    if hot:
+        rows, table = salt_hot_keys(rows, table, keys, hot, "_salt")
+        return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
     table_keys = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     same_keys = [F.equal_null(as_column(key), other) for key, other in table_keys.items()]
     joined = rows.join(table.withColumnsRenamed(table_keys), same_keys, how)
@@ -41,19 +47,36 @@ def lookup(
 
 def attach(
     rows: DataFrame,
-    per_group: DataFrame,
+    per_group: DataFrame | Staged,
     by: Sequence[str],
     how: str = "left",
     *,
     nulls_match: bool = True,
 ) -> DataFrame:
-    """``lookup`` of per-group results, which are measured first.
+    """``lookup`` of per-group results, which are measured first unless they are staged already.
 
     Spark cannot know that an aggregate is small before it has run, and would shuffle ``rows`` in
-    the meantime. Measured as small, the groups are broadcast and ``rows`` never move.
+    the meantime. Measured as small, the groups are broadcast and ``rows`` never move. Otherwise
+    ``rows`` are scanned for hot groups, and those are salted.
     """
-    table = stage(per_group).for_lookup() if by else per_group
-    return lookup(rows, table, by, how, nulls_match=nulls_match)
+    if not by:
+        return lookup(rows, per_group.rows if isinstance(per_group, Staged) else per_group, by)
+    groups = per_group if isinstance(per_group, Staged) else stage(per_group)
+    hot = [] if groups.is_small else hot_keys(rows, by)
+    return lookup(rows, groups.for_lookup(), by, how, nulls_match=nulls_match, hot=hot)
+
+
+def join_all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables whose keys may repeat, and be hot, on either side."""
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    salts = []
+    if hot_left:
+        salts.append("_left_salt")
+        left, right = salt_hot_keys(left, right, keys, hot_left, salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        right, left = salt_hot_keys(right, left, keys, hot_right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def with_totals(counts: DataFrame, column: str, **groupings: Sequence[str]) -> DataFrame:
@@ -62,13 +85,13 @@ def with_totals(counts: DataFrame, column: str, **groupings: Sequence[str]) -> D
     A window reads each group in one task, so it serves only rows measured to be few. Otherwise the
     totals are aggregated and joined back.
     """
-    staged = stage(counts)
-    if staged.fits_one_task:
-        totals = {name: F.sum(column).over(Window.partitionBy(*by)) for name, by in groupings.items()}
-        return staged.gathered().withColumns(totals)
+    staged, total = stage(counts), F.sum(column)
+    if staged.is_small:
+        sums = {name: total.over(Window.partitionBy(*by)) for name, by in groupings.items()}
+        return staged.gathered().withColumns(sums)
     result = staged.rows
     for name, by in groupings.items():
-        result = attach(result, staged.rows.groupBy(*by).agg(F.sum(column).alias(name)), by)
+        result = attach(result, staged.rows.groupBy(*by).agg(total.alias(name)), by)
     return result
 
 

@@ -41,12 +41,13 @@ def profile_schema(rows: DataFrame) -> DataFrame:
 
     def describe(position: int, name: str, kind: str) -> dict[str, Column]:
         cell = as_column(name)
+        filled = F.nanvl(cell, F.lit(None)) if kind in ("float", "double") else cell
         return {
             "column_name": F.lit(name),
             "position": F.lit(position),
             "data_type": F.lit(kind),
             "row_count": F.count("*"),
-            "non_null": F.count(F.nanvl(cell, F.lit(None)) if kind in ("float", "double") else cell),
+            "non_null": F.count(filled),
         }
 
     columns = enumerate(rows.dtypes, start=1)
@@ -113,7 +114,7 @@ def missingness_contrast(
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n`` non-null cells, ``distinct_values``, and the commonest as ``top_value``, ``top_count``."""
+    """``n`` non-null cells, ``distinct_values``, and ``top_value`` with its ``top_count``."""
     cells = stack(with_null_row(rows), columns, "column_name", cast="string")
     return (
         value_counts(cells, cells.columns, "frequency")
@@ -233,6 +234,6 @@ def row_loss(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def with_loss(counts: DataFrame) -> DataFrame:
-    """Add ``rows_removed`` and ``percent_lost`` to the counts ``rows_before`` and ``rows_after``."""
+    """Add ``rows_removed`` and ``percent_lost`` to ``rows_before`` and ``rows_after``."""
     removed = counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
     return removed.withColumn("percent_lost", percent("rows_removed", "rows_before"))

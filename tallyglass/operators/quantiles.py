@@ -46,7 +46,7 @@ class Tally:
         serves only a tally that was measured to be small. A larger one is searched by slices.
         """
         grouped = self.rows.groupBy(*self.by)
-        if self._staged.fits_one_task:
+        if self._staged.is_small:
             at_once = F.percentile("value", list(quantiles.values()), F.col("frequency"))
             named = {name: at_once[index] for index, name in enumerate(quantiles)}
             return grouped.agg(*aliased(aggregates), *aliased(named))
@@ -55,7 +55,7 @@ class Tally:
 
     def beside(self, summary: DataFrame) -> DataFrame:
         """``rows``, each with its group's row of a summary of this tally."""
-        if self.by and self._staged.fits_broadcast:
+        if self.by and self._staged.is_small:
             # A summary has no more rows than its tally, so it need not be measured itself.
             return lookup(self.rows, F.broadcast(summary), self.by)
         return attach(self.rows, summary, self.by)

@@ -89,13 +89,13 @@ def with_running_weight(
     by: Sequence[str] = (),
     wanted: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """Add ``running_weight``, summed up to and including each row, and the group's ``total_weight``.
+    """Add ``running_weight``, summed through each row, and the group's ``total_weight``.
 
     ``wanted(start, end)`` may tell which stretches of the running weight are of interest, and may
     use ``total_weight``. Slices outside them are then left out instead of being shuffled again.
-    Rows that were measured to fit one task need no slices.
+    Rows that were measured to be few need no slices.
     """
-    if staged.fits_one_task:
+    if staged.is_small:
         return _with_sums(staged.gathered(), order, weight, by)
     sliced = _sorted_slices(staged.rows, order, by)
     offsets = _slice_offsets(sliced, weight, by)

@@ -75,7 +75,7 @@ def overall_and_per(rows: DataFrame, group: str) -> DataFrame:
     return scoped.where((F.col("scope") == "all") | F.isnotnull(group))
 
 
-def inline_table(spark: SparkSession, records: Iterable[Sequence[object]], schema: str) -> DataFrame:
+def inline_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A small literal table, such as a list of parameters, held in the plan with its exact size.
 
     ``createDataFrame`` on a Python list would start Python workers to read it back.
@@ -86,7 +86,7 @@ def inline_table(spark: SparkSession, records: Iterable[Sequence[object]], schem
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:
-    """Add a row of nulls, so that statistics which skip nulls list every column of an empty table."""
+    """Add a row of nulls, so that null-skipping statistics list each column of an empty table."""
     blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
     return rows.unionByName(blank, allowMissingColumns=True)
 

@@ -12,11 +12,10 @@ from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.sources.scratch import shared_folder
 
-# Session settings that bound what one task may gather and what every executor may be sent.
-MAX_TASK_ROWS = "spark.tallyglass.maxTaskRows"
-MAX_BROADCAST_BYTES = "spark.tallyglass.maxBroadcastBytes"
-_DEFAULTS = {MAX_TASK_ROWS: 250_000, MAX_BROADCAST_BYTES: 16 * 2**20}
+# The session setting that bounds what may be broadcast or gathered in one task.
+SMALL_TABLE_BYTES = "spark.tallyglass.smallTableBytes"
 
+_DEFAULT_SMALL_TABLE_BYTES = 10 * 2**20
 _BYTES_PER_FIELD = 8
 
 
@@ -28,40 +27,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """Checkpointed rows with their measured size."""
+    """Checkpointed rows, and whether their measured size is within ``SMALL_TABLE_BYTES``."""
 
     rows: DataFrame
-    row_count: int
-    size_bytes: int
-
-    @property
-    def fits_one_task(self) -> bool:
-        """Whether one task could hold all the rows in memory."""
-        return self.row_count <= self._setting(MAX_TASK_ROWS)
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the rows are small enough to send to every executor."""
-        return self.size_bytes <= self._setting(MAX_BROADCAST_BYTES)
+    is_small: bool
 
     def gathered(self) -> DataFrame:
-        """The rows, in one partition if they fit one task: aggregates then need no shuffle."""
-        return self.rows.coalesce(1) if self.fits_one_task else self.rows
+        """The rows, in one partition if they are small: aggregates then need no shuffle."""
+        return self.rows.coalesce(1) if self.is_small else self.rows
 
     def for_lookup(self) -> DataFrame:
         """The rows, marked for broadcast if they are small and left to a shuffle join if not."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
-
-    def _setting(self, key: str) -> int:
-        return int(self.rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def stage(rows: DataFrame) -> Staged:
-    """Checkpoint rows and measure them in the same pass."""
+    """Checkpoint rows and measure their uncompressed size in the same pass."""
     size = Observation()
-    metrics = F.count("*").alias("row_count"), sum_or_zero(_row_bytes(rows)).alias("size_bytes")
-    stored = checkpoint(rows.observe(size, *metrics))
-    return Staged(stored, **size.get)
+    stored = checkpoint(rows.observe(size, sum_or_zero(_row_bytes(rows)).alias("bytes")))
+    return Staged(stored, size.get["bytes"] <= _small_table_bytes(rows))
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate from file sizes is small. Good for skipping tuning, and no more."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _small_table_bytes(rows)
+
+
+def _small_table_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES)))
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import parse_integer
 from tallyglass.functions.text import split_words, squeeze_spaces
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import attach
 from tallyglass.operators.reshape import labelled_union, stack
 from tallyglass.operators.staging import checkpoint
 
@@ -37,7 +37,7 @@ def compare_vocabularies(first: DataFrame, second: DataFrame, text: str) -> Data
 
 
 def split_words_numbers(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``numbers``, the pieces of the text that are unsigned bigints, and ``words``, the rest."""
+    """Add ``numbers``, the text's pieces that are unsigned bigints, and ``words``, the rest."""
 
     def as_number(piece: Column) -> Column:
         return F.when(piece.rlike(r"\A[0-9]++\z"), piece.try_cast("bigint"))
@@ -63,5 +63,5 @@ def distinct_until_sentinel(
     stops = first_seen.where(number < 0).groupBy(*by).agg(F.min("_first").alias("_stop"))
     was_read = F.isnull("_stop") | (F.col("_first") < F.col("_stop"))
     descending = F.sort_array(F.collect_list(F.when(was_read, number)), asc=False)
-    with_stops = lookup(first_seen, stops, by)
+    with_stops = attach(first_seen, stops, by)
     return with_stops.groupBy(*by).agg(F.array_prepend(descending, 0).alias("numbers"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import flag
 from tallyglass.functions.numbers import finite
 from tallyglass.operators.duplicates import count_row_and_key_duplicates
+from tallyglass.operators.joins import join_all_matches
 from tallyglass.operators.reshape import labelled_union
 
 SOURCES = ("bank_information", "clients_information")
@@ -30,10 +31,11 @@ def prepare_customers(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Each account with its client's details and the flag ``is_balance``.
 
     Repeats are for ``repeats_check`` to report and for the owners of the data to fix, so a repeated
-    id gives a row for every match. Adaptive execution splits a hot id over many tasks.
+    id gives a row for every match.
     """
     amounts = accounts.withColumns({name: finite(name) for name in ("balance", "estimated_salary")})
-    return amounts.withColumn("is_balance", flag(F.isnotnull("balance"))).join(clients, "userid")
+    flagged = amounts.withColumn("is_balance", flag(F.isnotnull("balance")))
+    return join_all_matches(flagged, clients, ["userid"])
 
 
 def repeats_check(accounts: DataFrame, clients: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import map_labels
-from tallyglass.operators.frequencies import value_counts, with_share
+from tallyglass.operators.duplicates import list_duplicates
+from tallyglass.operators.frequencies import value_counts, value_shares
 from tallyglass.operators.histograms import histogram
 from tallyglass.operators.reshape import stack, stack_labels, with_null_row
 from tallyglass.operators.summaries import describe_numeric
@@ -25,12 +26,21 @@ CONTINUOUS_FEATURES = list(HISTOGRAM_BINS)
 
 
 def discrete_profile(customers: DataFrame) -> DataFrame:
-    """Rows, distinct ``users`` and ``share`` of each value of churn and the discrete features."""
-    values = stack_labels(customers, [*DISCRETE_FEATURES, "churn"], "feature", keep=["userid"])
-    counts = values.groupBy("feature", "value").agg(
-        F.count("*").alias("n"), F.count_distinct("userid").alias("users")
+    """Rows, distinct ``users`` and ``share`` of each value of churn and the discrete features.
+
+    Counting distinct users outright would shuffle every id once per feature. But users fall short
+    of rows only through repeated ids, so only those are looked at one by one.
+    """
+    features, groups = [*DISCRETE_FEATURES, "churn"], ["feature", "value"]
+    shares = value_shares(stack_labels(customers, features, "feature"), "value", ["feature"])
+    repeated = list_duplicates(customers, ["userid"])
+    surplus = (
+        stack_labels(repeated, features, "feature", keep=["userid"])
+        .groupBy(*groups)
+        .agg((F.count("*") - F.count_distinct("userid")).alias("surplus"))
     )
-    return with_share(counts, "n", ["feature"]).drop("total")
+    users = F.col("n") - F.zeroifnull("surplus")
+    return shares.join(surplus, groups, "left").select(*groups, "n", users.alias("users"), "share")
 
 
 def account_codes(accounts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.concurrency import run_together
 from tallyglass.operators import cleaning, frequencies, histograms, profiling
 from tallyglass.operators.reshape import labelled_union
 from tallyglass.operators.staging import checkpoint
@@ -22,7 +23,7 @@ _INTEGER_COLUMNS = {
 
 
 def churn_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole study on the tables laid out as CSV, into a new folder; returns its findings."""
+    """Run the study on the tables laid out as CSV, into a new folder; returns its findings."""
     csv_dir = export_sources(spark, data_dir, SOURCES)
     return jobs.run_study(spark, csv_dir, new_location(spark, "churn-study"))
 
@@ -36,7 +37,8 @@ def churn_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares of the values of each discrete feature."""
-    return profile.discrete_profile(_customers(spark, data_dir))
+    customers = _joined_once(spark, data_dir, "userid", *profile.DISCRETE_FEATURES, "churn")
+    return profile.discrete_profile(customers)
 
 
 def churn_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's out-of-sample churn risk. Logs the area under the ROC curve."""
-    scored = risk.score_out_of_sample(_customers(spark, data_dir))
+    scored = checkpoint(risk.score_out_of_sample(_customers(spark, data_dir)))
     log_check("churn_risk_quality", risk.risk_quality(scored))
     return scored
 
@@ -151,11 +153,13 @@ def downcast_integers(
 ) -> DataFrame:
     """Store both bank tables with their integers narrowed, and list the ranges and types."""
     output_dir = output_dir or new_location(spark, "bank-narrowed")
-    ranges = {}
-    for name, columns in _INTEGER_COLUMNS.items():
+
+    def narrow(name: str) -> DataFrame:
+        columns = _INTEGER_COLUMNS[name]
         narrowed = cleaning.downcast_integers(read_table(spark, data_dir, name), columns)
-        ranges[name] = cleaning.integer_ranges(write_table(narrowed, output_dir, name), columns)
-    return labelled_union(ranges, "table_name")
+        return cleaning.integer_ranges(write_table(narrowed, output_dir, f"{name}_narrow"), columns)
+
+    return labelled_union(run_together(spark, narrow, _INTEGER_COLUMNS), "table_name")
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:

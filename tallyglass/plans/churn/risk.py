@@ -14,12 +14,16 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.concurrency import run_together
+from tallyglass.functions.columns import aliased
+from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.ranking import with_running_weight
 from tallyglass.operators.staging import checkpoint, stage
 from tallyglass.plans.churn.profile import DISCRETE_FEATURES
 
 # Continuous features enter as bands of these widths, so that risk may rise and fall along them.
 _BAND_WIDTHS = {"age": 5, "score": 100, "balance": 50_000, "estimated_salary": 50_000}
+_FEATURES = [*DISCRETE_FEATURES, *_BAND_WIDTHS]
 
 _HASHED_FEATURES = 2**12
 _RIDGE_PENALTY = 0.01
@@ -27,14 +31,21 @@ _RISK_WITHOUT_EVIDENCE = 0.5
 
 
 def score_out_of_sample(customers: DataFrame, folds: int = 3) -> DataFrame:
-    """``userid``, ``churn`` and ``risk`` for each row. Rows with churn 0 or 1 train the models."""
-    encoded = checkpoint(_encode(customers, folds))
-    fold = F.col("fold")
-    risks = [
-        F.when(fold == held_out, _fitted_risk(_labelled(encoded).where(fold != held_out)))
-        for held_out in range(folds)
-    ]
-    return encoded.select("userid", "churn", F.coalesce(*risks).alias("risk"))
+    """``userid``, ``churn`` and ``risk`` for each row. Rows with churn 0 or 1 train the models.
+
+    Customers who look alike are counted together first. The many passes of a fit then run over
+    these weighted profiles, whose number stops growing with the table.
+    """
+    levels = checkpoint(_feature_levels(customers, folds))
+    profiles = value_counts(_labelled(levels), ["fold", "churn", *_FEATURES], "weight")
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
+    training, fold = hasher.transform(stage(profiles).gathered()), F.col("fold")
+
+    def risk_in(held_out: int) -> Column:
+        return F.when(fold == held_out, _fitted_risk(training.where(fold != held_out)))
+
+    risks = run_together(customers.sparkSession, risk_in, range(folds)).values()
+    return hasher.transform(levels).select("userid", "churn", F.coalesce(*risks).alias("risk"))
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
@@ -63,14 +74,13 @@ def _labelled(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("churn").isin(0, 1))
 
 
-def _encode(customers: DataFrame, folds: int) -> DataFrame:
+def _feature_levels(customers: DataFrame, folds: int) -> DataFrame:
+    """Each customer's fold, and every feature as text; a missing value is a level of its own."""
     levels = {name: F.col(name) for name in DISCRETE_FEATURES}
     levels |= {name: F.floor(F.col(name) / width) for name, width in _BAND_WIDTHS.items()}
     as_text = {name: F.coalesce(level.cast("string"), F.lit("")) for name, level in levels.items()}
-    hasher = FeatureHasher(inputCols=[*levels], outputCol="features", numFeatures=_HASHED_FEATURES)
     fold = F.pmod(F.xxhash64("userid"), F.lit(folds)).alias("fold")
-    encoded = hasher.transform(customers.withColumns(as_text))
-    return encoded.select("userid", "churn", fold, "features")
+    return customers.select("userid", "churn", fold, *aliased(as_text))
 
 
 def _fitted_risk(training: DataFrame) -> Column:
@@ -78,7 +88,7 @@ def _fitted_risk(training: DataFrame) -> Column:
     if training.isEmpty():
         return F.lit(_RISK_WITHOUT_EVIDENCE)
     model = LogisticRegression(
-        labelCol="churn", family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4
+        labelCol="churn", weightCol="weight", family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4
     ).fit(training)
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
     features = F.unwrap_udt("features")

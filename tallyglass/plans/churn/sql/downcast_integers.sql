@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT 'bank_information' AS table_name, column_name, x
     FROM (FROM bank_information UNION ALL BY NAME SELECT NULL AS userid)
-    UNPIVOT INCLUDE NULLS (x FOR column_name IN (score, objects, products, credit_card, loyalty, churn))
+    UNPIVOT INCLUDE NULLS
+        (x FOR column_name IN (score, objects, products, credit_card, loyalty, churn))
     UNION ALL SELECT 'clients_information', 'age', age FROM clients_information
     UNION ALL SELECT 'clients_information', 'age', NULL
 )

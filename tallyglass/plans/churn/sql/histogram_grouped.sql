@@ -1,5 +1,6 @@
 WITH samples AS (
-    SELECT churn AS series, 37 AS bins, age::DOUBLE AS x FROM ${churn_prepare} WHERE churn IS NOT NULL
+    SELECT churn AS series, 37 AS bins, age::DOUBLE AS x
+    FROM ${churn_prepare} WHERE churn IS NOT NULL
 )
 SELECT series AS churn, bin, lower_edge, upper_edge, n, density, group_median
 FROM ${histogram_of_samples}

@@ -9,7 +9,8 @@ numbers AS (
 ),
 levels AS (
     SELECT line, name, CASE
-        WHEN x IS NOT NULL THEN if(low = high, 0, least(9, floor(10 * (x - low) / (high - low))))::INT
+        WHEN x IS NOT NULL
+        THEN if(low = high, 0, least(9, floor(10 * (x - low) / (high - low))))::INT
     END::VARCHAR AS level
     FROM numbers
     UNION ALL
@@ -20,4 +21,5 @@ paired AS (
     FROM levels l JOIN levels r ON l.line = r.line AND l.name < r.name
 )
 SELECT col_a, col_b, coalesce(COLUMNS(['n', 'levels_a', 'levels_b']), 0), chi_square
-FROM (SELECT DISTINCT col_a, col_b FROM paired) LEFT JOIN ${chi_square_of_pairs} USING (col_a, col_b)
+FROM (SELECT DISTINCT col_a, col_b FROM paired)
+LEFT JOIN ${chi_square_of_pairs} USING (col_a, col_b)

@@ -11,7 +11,8 @@ WITH points AS (
 SELECT
     churn,
     if(age_span = 0, 0, least(19, floor(20 * age_offset / age_span)))::INT AS age_bin,
-    if(balance_span = 0, 0, least(19, floor(20 * balance_offset / balance_span)))::INT AS balance_bin,
+    if(balance_span = 0, 0, least(19, floor(20 * balance_offset / balance_span)))::INT
+        AS balance_bin,
     count(*) AS n
 FROM points
 GROUP BY ALL

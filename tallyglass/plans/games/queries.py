@@ -14,7 +14,7 @@ _CATEGORICAL_COLUMNS = ["name", "platform", "year_of_release", "genre", "rating"
 
 
 def games_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole study on the table laid out as CSV, into a new folder; returns its report."""
+    """Run the study on the table laid out as CSV, into a new folder; returns its report."""
     csv_dir = export_sources(spark, data_dir, ["new_games"])
     return jobs.run_study(spark, csv_dir, new_location(spark, "games-study"))
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.concurrency import run_together
 from tallyglass.operators import joins, profiling
 from tallyglass.operators.cleaning import blank_missing_words
 from tallyglass.operators.duplicates import count_row_and_key_duplicates
@@ -27,11 +28,12 @@ FILE_KEYS = {
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the delivered tables out as CSV, and find each column's type from its cells alone."""
     folder = new_location(spark, "csv")
-    kinds = {}
-    for name in FILE_KEYS:
+
+    def scan(name: str) -> DataFrame:
         write_csv(read_table(spark, data_dir, name), csv_path(folder, name))
-        kinds[name] = infer_kinds(blank_missing_words(read_csv(spark, csv_path(folder, name))))
-    return labelled_union(kinds, "table_name")
+        return infer_kinds(blank_missing_words(read_csv(spark, csv_path(folder, name))))
+
+    return labelled_union(run_together(spark, scan, FILE_KEYS), "table_name")
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:

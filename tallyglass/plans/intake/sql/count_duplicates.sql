@@ -1,12 +1,15 @@
 WITH groups(table_name, basis, copies) AS (
-    SELECT 'new_games', 'row', n FROM (SELECT * EXCLUDE row_id, count(*) n FROM new_games GROUP BY ALL)
+    SELECT 'new_games', 'row', n
+    FROM (SELECT * EXCLUDE row_id, count(*) n FROM new_games GROUP BY ALL)
     UNION ALL
-    SELECT 'rest_info', 'row', n FROM (SELECT * EXCLUDE row_id, count(*) n FROM rest_info GROUP BY ALL)
+    SELECT 'rest_info', 'row', n
+    FROM (SELECT * EXCLUDE row_id, count(*) n FROM rest_info GROUP BY ALL)
     UNION ALL
     SELECT 'rest_price', 'row', n
     FROM (SELECT * EXCLUDE row_id, count(*) n FROM rest_price GROUP BY ALL)
     UNION ALL
-    SELECT 'bank_information', 'row', n FROM (SELECT *, count(*) n FROM bank_information GROUP BY ALL)
+    SELECT 'bank_information', 'row', n
+    FROM (SELECT *, count(*) n FROM bank_information GROUP BY ALL)
     UNION ALL
     SELECT 'clients_information', 'row', n
     FROM (SELECT *, count(*) n FROM clients_information GROUP BY ALL)

@@ -14,6 +14,7 @@ from tallyglass.operators.frequencies import top_values, value_counts
 from tallyglass.operators.joins import attach, lookup, without_partner
 from tallyglass.operators.quantiles import Tally, approx_percentiles
 from tallyglass.operators.ranking import with_position
+from tallyglass.operators.skew import hot_keys
 from tallyglass.operators.staging import checkpoint
 from tallyglass.plans.marketplace.tables import (
     DELIVERED,
@@ -96,11 +97,15 @@ def cost_distribution(costs: DataFrame) -> DataFrame:
 
 
 def cost_percentiles_by_region(
-    costs: DataFrame, users: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 99)
+    users: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    percentiles: Sequence[int] = (25, 50, 75, 99),
 ) -> DataFrame:
-    """Approximate percentiles of order cost in each known region, in a single pass."""
+    """Approximate percentiles of order cost in each known region. Hot buyers are salted."""
     located = users.where(F.isnotnull("region")).select("buyer_id", "region")
-    regional = lookup(costs, located, ["buyer_id"], "inner", nulls_match=False)
+    costs, hot_buyers = order_costs(orders, items), hot_keys(orders, ["buyer_id"])
+    regional = lookup(costs, located, ["buyer_id"], "inner", nulls_match=False, hot=hot_buyers)
     return approx_percentiles(regional, "cost", percentiles, ["region"])
 
 

@@ -50,17 +50,20 @@ def build_mart(shop: Marketplace, region_count: int = REGION_COUNT) -> DataFrame
 
 
 def busiest_regions(shop: Marketplace, count: int = REGION_COUNT) -> DataFrame:
-    """The regions with the most closed orders. An unknown region competes, and loses ties."""
+    """The regions with the most closed orders, marked for broadcast as there are only ``count``.
+
+    The unknown region competes too, and loses ties.
+    """
     per_account = value_counts(closed(shop.orders), ["buyer_id"], "orders")
     per_region = per_account.join(shop.users, "buyer_id").groupBy("region")
     totals = per_region.agg(F.sum("orders").alias("orders"))
-    return totals.orderBy(F.desc("orders"), F.asc_nulls_last("region")).limit(count)
+    busiest = totals.orderBy(F.desc("orders"), F.asc_nulls_last("region")).limit(count)
+    return F.broadcast(busiest.select("region"))
 
 
 def accounts_in(users: DataFrame, regions: DataFrame) -> DataFrame:
-    """The accounts of known people in a short list of regions, such as ``busiest_regions``."""
-    known = users.where(all_present(CUSTOMER_KEYS))
-    return known.join(regions.select("region"), "region", "left_semi")
+    """The accounts of known people in the given regions."""
+    return users.where(all_present(CUSTOMER_KEYS)).join(regions, "region", "left_semi")
 
 
 def customer_features(shop: Marketplace, accounts: DataFrame) -> DataFrame:

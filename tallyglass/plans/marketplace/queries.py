@@ -98,8 +98,8 @@ def audit_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of order cost in every region."""
-    users = read_table(spark, data_dir, "shop_users")
-    return audit.cost_percentiles_by_region(_costs(spark, data_dir), users)
+    tables = read_tables(spark, data_dir, "shop_users", "shop_orders", "order_items")
+    return audit.cost_percentiles_by_region(*tables)
 
 
 def audit_payment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.joins import lookup
-from tallyglass.operators.staging import stage
+from tallyglass.operators.joins import attach
+from tallyglass.operators.staging import Staged, checkpoint, stage
 from tallyglass.plans.marketplace.mart import (
     CUSTOMER_KEYS,
     MART_SCHEMA,
@@ -38,14 +38,14 @@ def refresh_mart(
     """
     before = table.read()
     regions = stage(busiest_regions(shop, region_count)).for_lookup()
-    stale = stage(_stale_accounts(accounts_in(shop.users, regions), before, arrived)).for_lookup()
-    recomputed = customer_features(_narrowed(shop, stale), stale)
+    stale = stage(_stale_accounts(shop.users, regions, before, arrived))
+    recomputed = customer_features(_narrowed(shop, stale), stale.for_lookup())
 
     leaving = before.join(regions, "region", "left_anti")
-    outdated = before.join(stale, CUSTOMER_KEYS, "left_semi").unionByName(leaving)
-    changes = stage(_differences(outdated, recomputed))
-    if changes.row_count:
-        table.merge(changes.rows)
+    outdated = before.join(stale.for_lookup(), CUSTOMER_KEYS, "left_semi").unionByName(leaving)
+    changes = checkpoint(_differences(outdated, recomputed))
+    if not changes.isEmpty():
+        table.merge(changes)
     return change_report(before, table.read())
 
 
@@ -68,18 +68,22 @@ def change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _stale_accounts(accounts: DataFrame, mart: DataFrame, arrived: DataFrame) -> DataFrame:
+def _stale_accounts(
+    users: DataFrame, regions: DataFrame, mart: DataFrame, arrived: DataFrame
+) -> DataFrame:
     """All accounts of the customers who have ordered, or whose region is new to the mart."""
+    accounts = accounts_in(users, regions)
+    stored_regions = stage(mart.select("region").distinct()).for_lookup()
+    entering = accounts.join(stored_regions, "region", "left_anti")
     ordering = accounts.join(arrived.select("buyer_id").distinct(), "buyer_id", "left_semi")
-    entering = accounts.join(mart.select("region").distinct(), "region", "left_anti")
     customers = ordering.unionByName(entering).select(*CUSTOMER_KEYS).distinct()
-    return lookup(accounts, customers, CUSTOMER_KEYS, "left_semi")
+    return attach(users, customers, CUSTOMER_KEYS, "left_semi")
 
 
-def _narrowed(shop: Marketplace, accounts: DataFrame) -> Marketplace:
+def _narrowed(shop: Marketplace, accounts: Staged) -> Marketplace:
     """The marketplace with these accounts' orders only, so that a small refresh shuffles little."""
-    orders = stage(closed(shop.orders).join(accounts, "buyer_id", "left_semi"))
-    if not orders.fits_broadcast:
+    orders = stage(attach(closed(shop.orders), accounts, ["buyer_id"], "left_semi"))
+    if not orders.is_small:
         return replace(shop, orders=orders.rows)
     children = (shop.items, shop.payments, shop.reviews)
     filtered = (child.join(orders.for_lookup(), "order_id", "left_semi") for child in children)

@@ -95,5 +95,5 @@ def first_order_cohorts(mart: DataFrame, year: int = 2023) -> DataFrame:
 
 
 def _mean_of_means(column: str) -> Column:
-    """The mean of a column of averages, cleared of their binary error so that halves stay halves."""
+    """The mean of a column of averages, cleared of binary error so that halves stay halves."""
     return denoised(F.avg(F.col(column).cast("decimal(34,14)")))

@@ -1,6 +1,7 @@
 SELECT 'off_scale_scores' AS check_name, count(*) AS findings
 FROM order_reviews WHERE review_score NOT BETWEEN 1 AND 5
-UNION ALL SELECT 'empty_canceled', count(*) FROM ${audit_empty_orders} WHERE order_status = 'Отменено'
+UNION ALL
+SELECT 'empty_canceled', count(*) FROM ${audit_empty_orders} WHERE order_status = 'Отменено'
 UNION ALL
 SELECT 'empty_delivered', count(*) FROM ${audit_empty_orders} WHERE order_status = 'Доставлено'
 UNION ALL SELECT 'multiple_reviews', count(*) FROM ${audit_multiple_reviews}

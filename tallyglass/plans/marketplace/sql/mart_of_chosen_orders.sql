@@ -18,7 +18,8 @@ described AS (
         SELECT
             bool_or(payment_installments > 1) AS in_parts,
             bool_or(payment_type = 'промокод') AS promo,
-            bool_or(payment_sequential BETWEEN 1 AND 2 AND payment_type = 'денежный перевод') AS wired
+            bool_or(payment_sequential BETWEEN 1 AND 2 AND payment_type = 'денежный перевод')
+                AS wired
         FROM order_payments p WHERE p.order_id = placed.order_id
     ) paid
     WHERE user_id IS NOT NULL AND region IN (FROM leading_regions)

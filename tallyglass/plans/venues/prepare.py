@@ -10,6 +10,7 @@ from tallyglass.functions.text import classify_by_substring, contains_flag
 from tallyglass.operators.cleaning import normalize_columns
 from tallyglass.operators.duplicates import keep_best, keep_first
 from tallyglass.operators.joins import lookup
+from tallyglass.operators.skew import hot_keys
 
 VENUE_KEYS = ["name", "address"]
 
@@ -28,7 +29,8 @@ def prepare_venues(listings: DataFrame, prices: DataFrame) -> DataFrame:
     Both sides are reduced before the join, so repeated ids cannot multiply rows.
     """
     first_prices = keep_first(prices, ["id"]).drop("row_id")
-    priced = lookup(_fullest_listings(listings), first_prices, ["id"], nulls_match=False)
+    venues, hot_ids = _fullest_listings(listings), hot_keys(listings, ["id"])
+    priced = lookup(venues, first_prices, ["id"], nulls_match=False, hot=hot_ids)
     return _with_features(normalize_columns(priced, ["price", "avg_bill"]))
 
 

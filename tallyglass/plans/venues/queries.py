@@ -21,7 +21,7 @@ _TEXT_COLUMNS = ["name", "category", "address", "district", "hours"]
 
 
 def venues_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole study on the tables laid out as CSV, into a new folder; returns its findings."""
+    """Run the study on the tables laid out as CSV, into a new folder; returns its findings."""
     csv_dir = export_sources(spark, data_dir, jobs.SOURCES)
     return jobs.run_study(spark, csv_dir, new_location(spark, "venues-study"))
 

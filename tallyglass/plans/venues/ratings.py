@@ -44,7 +44,8 @@ def repaired_rating_drivers(venues: DataFrame) -> DataFrame:
     typed = venues.withColumn("bill_type", bill_type())
     repaired = checkpoint(repair_venues(typed, [*amounts, *labels]).drop("row_id", "rating_cat"))
     features = [name for name in repaired.columns if name != "rating"]
-    return rank_associations(repaired, features, "rating", [*amounts, "seats", "corrected_avg_bill"])
+    interval = [*amounts, "seats", "corrected_avg_bill"]
+    return rank_associations(repaired, features, "rating", interval)
 
 
 def rating_correlations(venues: DataFrame) -> DataFrame:

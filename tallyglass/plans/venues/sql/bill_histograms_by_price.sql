@@ -3,5 +3,6 @@ WITH samples AS (
 )
 SELECT series AS price, bin, lower_edge, upper_edge, n, density, median, p99
 FROM ${histogram_of_samples}
-JOIN (SELECT series, median(x) AS median, quantile_cont(x, 0.99) AS p99 FROM samples GROUP BY series)
-USING (series)
+JOIN (
+    SELECT series, median(x) AS median, quantile_cont(x, 0.99) AS p99 FROM samples GROUP BY series
+) USING (series)

@@ -3,7 +3,8 @@ WITH normalized AS (
         row_id,
         id,
         lower(trim(regexp_replace(
-            COLUMNS(['name', 'category', 'address', 'district', 'hours']), '[\s\v\x{85}\pZ]+', ' ', 'g'
+            COLUMNS(['name', 'category', 'address', 'district', 'hours']),
+            '[\s\v\x{85}\pZ]+', ' ', 'g'
         ), ' ')),
         CASE WHEN isfinite(rating) THEN rating END AS rating,
         chain,

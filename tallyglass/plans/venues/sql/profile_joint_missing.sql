@@ -1,6 +1,7 @@
 WITH gaps AS (
     UNPIVOT (
-        SELECT row_id, COLUMNS(['avg_bill', 'hours', 'price', 'seats']) IS NULL FROM ${venues_prepare}
+        SELECT row_id, COLUMNS(['avg_bill', 'hours', 'price', 'seats']) IS NULL
+        FROM ${venues_prepare}
         UNION ALL SELECT NULL, false, false, false, false
     ) ON COLUMNS(* EXCLUDE row_id) INTO NAME name VALUE gap
 )

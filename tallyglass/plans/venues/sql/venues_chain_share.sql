@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT if(grouping(category) = 1, 'all', 'category') AS scope, category, chain, count(*) AS venues
+    SELECT if(grouping(category) = 1, 'all', 'category') AS scope,
+        category, chain, count(*) AS venues
     FROM ${venues_prepare}
     WHERE chain IS NOT NULL
     GROUP BY chain, ROLLUP (category)

@@ -2,7 +2,9 @@ WITH prices AS (
     SELECT
         row_id AS price_row_id,
         id,
-        lower(trim(regexp_replace(COLUMNS(['price', 'avg_bill']), '[\s\v\x{85}\pZ]+', ' ', 'g'), ' ')),
+        lower(trim(regexp_replace(
+            COLUMNS(['price', 'avg_bill']), '[\s\v\x{85}\pZ]+', ' ', 'g'
+        ), ' ')),
         middle_avg_bill,
         middle_coffee_cup
     FROM rest_price

@@ -1,7 +1,8 @@
 WITH groups AS (
     SELECT dimension, coalesce(value, 'не указано') AS label, count(*) AS venues,
         avg(rating) AS avg_rating
-    FROM ${venues_prepare} UNPIVOT INCLUDE NULLS (value FOR dimension IN (price, district, category))
+    FROM ${venues_prepare}
+    UNPIVOT INCLUDE NULLS (value FOR dimension IN (price, district, category))
     GROUP BY ALL
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT chain, lower(unnest(regexp_extract_all(name, '[^\s\v\x{85}\pZ]+'))) AS word FROM rest_info
+    SELECT chain, lower(unnest(regexp_extract_all(name, '[^\s\v\x{85}\pZ]+'))) AS word
+    FROM rest_info
 ),
 of_chains AS (SELECT word FROM words WHERE chain = 1),
 of_independents AS (SELECT word FROM words WHERE chain = 0)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyglass.concurrency import run_together
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import is_decimal_number, parse_integer, sum_or_zero
 from tallyglass.functions.text import MISSING_WORDS
@@ -72,11 +73,14 @@ def read_source_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def export_sources(spark: SparkSession, table_folder: str, names: Sequence[str]) -> str:
-    """Lay out source tables as CSV under their original headers, in a new folder that is returned."""
+    """Lay out source tables as CSV under their original headers; returns the new folder."""
     folder = new_location(spark, "csv")
-    for name in names:
+
+    def export(name: str) -> None:
         rows = read_table(spark, table_folder, name)
         write_csv(rows.toDF(*_headers(name, rows.columns)), csv_path(folder, name))
+
+    run_together(spark, export, names)
     return folder
 
 
@@ -123,9 +127,9 @@ def read_csv_inferred(
 
 
 def _kind_index(cell: Column) -> Column:
-    return F.when(parse_integer(cell).isNotNull(), 0).otherwise(
-        2 - is_decimal_number(cell).cast("int")
-    )
+    """The place in ``_KINDS`` of the narrowest kind that fits a cell; null for a missing one."""
+    integer, number = parse_integer(cell).isNotNull(), is_decimal_number(cell)
+    return F.when(integer, 0).when(number, 1).when(cell.isNotNull(), 2)
 
 
 def _headers(name: str, columns: Sequence[str]) -> Sequence[str]:

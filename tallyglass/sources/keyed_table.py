@@ -1,14 +1,15 @@
 """Upserts and deletes on plain Parquet, for the jobs that keep a table current.
 
 Each merge adds a numbered folder with the changed rows only, and every so often a full snapshot.
-A folder counts once its marker file exists, and nothing that counts is rewritten or removed. So a
-merge that stops leaves the table as it was, and readers are never disturbed. One writer at a time
-is assumed. Folders older than the latest snapshot are unused and can be left to a retention policy.
+A folder counts once its marker file exists, and nothing is ever rewritten or removed. So a merge
+that stops leaves the table as it was, and readers are never disturbed. One writer at a time is
+assumed. Folders older than the latest snapshot are unused and can be left to a retention policy.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,22 +39,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later merges do not show in the returned DataFrame."""
-        snapshots, merges = self._current_versions()
-        rows = self._load("snapshot", snapshots, self.schema)
+        snapshot, merges = self._current_folders()
+        rows = self.spark.read.schema(self.schema).parquet(*snapshot.values())
         if not merges:
             return rows
-        changes = self._load("changes", merges, f"{self.schema}, {DELETED} boolean, _version long")
+        changes = self.spark.read.schema(self._change_schema).parquet(*merges.values())
         latest = keep_last(changes, self.keys, "_version") if len(merges) > 1 else changes
         upserted = latest.where(~F.col(DELETED)).select(*rows.columns)
-        if not snapshots:
+        if not snapshot:
             return upserted
         untouched = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(upserted)
 
     def next_version(self) -> int:
         """The number that the next write will have; 0 for a table never written."""
-        snapshots, merges = self._current_versions()
-        return max([-1, *snapshots, *merges]) + 1
+        snapshot, merges = self._current_folders()
+        return max(snapshot | merges, default=-1) + 1
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -71,36 +72,36 @@ class KeyedTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamped = changes.withColumns({DELETED: deleted, "_version": F.lit(version)})
-        layout = StructType.fromDDL(f"{self.schema}, {DELETED} boolean, _version long")
-        self._commit(stamped.to(layout), "changes", version)
-        if len(self._current_versions()[1]) >= self.merges_per_snapshot:
+        self._commit(stamped.to(self._change_schema), "changes", version)
+        _, merges = self._current_folders()
+        if len(merges) >= self.merges_per_snapshot:
             self._commit(self.read(), "snapshot", version)
 
-    def _current_versions(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the merges after it."""
-        snapshots = self._committed("snapshot")[-1:]
-        start = snapshots[0] if snapshots else -1
-        return snapshots, [version for version in self._committed("changes") if version > start]
+    @property
+    def _change_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean, _version bigint")
 
-    def _committed(self, kind: str) -> list[int]:
+    def _current_folders(self) -> tuple[dict[int, str], dict[int, str]]:
+        """By version: the latest snapshot, if there is one, and the merges after it."""
+        snapshots, merges = self._committed("snapshot"), self._committed("changes")
+        latest = max(snapshots, default=-1)
+        return (
+            {version: folder for version, folder in snapshots.items() if version == latest},
+            {version: folder for version, folder in merges.items() if version > latest},
+        )
+
+    def _committed(self, kind: str) -> dict[int, str]:
         file_system, pattern = self._resolve(posixpath.join(self.path, f"{kind}-*", _MARKER))
         folders = (found.getPath().getParent() for found in file_system.globStatus(pattern) or [])
-        return sorted(int(folder.getName().removeprefix(f"{kind}-")) for folder in folders)
-
-    def _load(self, kind: str, versions: Sequence[int], schema: str) -> DataFrame:
-        folders = [self._folder(kind, version) for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return {int(folder.getName().split("-")[1]): folder.toString() for folder in folders}
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = self._folder(kind, version)
-        # Whatever is there has no marker: it is what remains of an attempt that stopped.
-        rows.write.mode("overwrite").parquet(folder)
+        # Each attempt has a folder of its own, out of reach of the tasks of one that stopped.
+        folder = posixpath.join(self.path, f"{kind}-{version:010d}-{uuid.uuid4().hex}")
+        rows.write.parquet(folder)
         file_system, marker = self._resolve(posixpath.join(folder, _MARKER))
         file_system.create(marker, False).close()
 
-    def _folder(self, kind: str, version: int) -> str:
-        return posixpath.join(self.path, f"{kind}-{version:010d}")
-
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that serves a path, and the path in its terms."""
         resolved = self.spark._jvm.org.apache.hadoop.fs.Path(path)

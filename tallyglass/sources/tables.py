@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.concurrency import run_together
 from tallyglass.sources.schemas import SCHEMAS
 
-_CONCURRENT_WRITES = 6
-
 
 def table_path(folder: str, name: str) -> str:
     """Where the table of that name lies within a folder."""
@@ -42,15 +39,5 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Compute and store independent tables, and return them as stored.
-
-    A report ends in a few small stages that would leave the cluster idle, so several run at once.
-    """
-
-    def store(name: str) -> DataFrame:
-        return write_table(tables[name](), folder, name)
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        # Wrapped once per table, so that each thread gets its own copy of the job properties.
-        writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in tables]
-    return {name: write.result() for name, write in zip(tables, writes)}
+    """Compute and store independent tables at the same time, and return them as stored."""
+    return run_together(spark, lambda name: write_table(tables[name](), folder, name), tables)

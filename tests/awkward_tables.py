@@ -50,9 +50,9 @@ _TIMES = [
     datetime(2024, 7, 1),
 ]
 _NUMBER_TEXTS = [
-    *["0", "0.0", "3", "8", "10.9", "11", "30", "79", "80.0", "101", "-1", "+2.5", ".5", "7.", "8e1"],
-    *[" 4.25 ", "72.5", "1e999", "1,25", "81d", "80/100", "0x10", "1_0", "Infinity", "5\n", "\t5"],
-    *["tbd", " unknown", "none ", "N/A", "nan", "", "  ", "²", "-", "."],
+    *["0", "0.0", "3", "8", "10.9", "11", "30", "79", "80.0", "101", "-1", "+2.5", ".5", "7."],
+    *["8e1", " 4.25 ", "72.5", "1e999", "1,25", "81d", "80/100", "0x10", "1_0", "Infinity"],
+    *["5\n", "\t5", "tbd", " unknown", "none ", "N/A", "nan", "", "  ", "²", "-", "."],
 ]
 _TEXTS = [
     *["plain", "PLAIN", " plain", "plain ", "Über", "über", 'say "hi", twice', "two\nlines"],

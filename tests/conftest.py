@@ -10,19 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators.reshape import inline_table
-from tallyglass.operators.staging import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from tallyglass.session import build_session
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import settings, write_sources
-
-# With these settings nothing counts as small, so tiny tables take the paths meant for large ones.
-NOTHING_IS_SMALL = {
-    MAX_TASK_ROWS: -1,
-    MAX_BROADCAST_BYTES: -1,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 3,
-}
+from tests.support import NOTHING_IS_SMALL, settings, write_sources
 
 
 @pytest.fixture(scope="session")

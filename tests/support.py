@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyglass.operators.staging import SMALL_TABLE_BYTES
 from tallyglass.plans.churn import queries as churn
 from tallyglass.plans.games import queries as games
 from tallyglass.plans.intake import queries as intake
@@ -34,6 +36,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
 }
 
+# With these settings nothing counts as small, so tiny tables take the paths meant for large ones.
+NOTHING_IS_SMALL = {
+    SMALL_TABLE_BYTES: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
+
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the source tables in a folder."""
@@ -75,6 +85,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def write_sources(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A folder of all source tables with the given rows; tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -108,7 +125,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    rough = [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, rough
 
 
 def _equal(found: object, wanted: object) -> bool:

@@ -34,7 +34,8 @@ def test_snake_case_refuses_colliding_names(table):
 
 def test_normalizing_can_keep_the_case(table):
     rows = table("a string, b string", [(" Two\tWords ", " Two\tWords ")])
-    assert_rows(cleaning.normalize_columns(rows, ["a"], lower=False), [("Two Words", " Two\tWords ")])
+    normalized = cleaning.normalize_columns(rows, ["a"], lower=False)
+    assert_rows(normalized, [("Two Words", " Two\tWords ")])
 
 
 def test_coercion_gives_null_for_what_does_not_fit(table):
@@ -48,7 +49,8 @@ def test_downcast_picks_the_narrowest_type_and_keeps_the_values(table):
     rows = [(-128, -129, 0, 0, None), (127, 0, 32768, 2**31, None), (None, None, None, None, None)]
     wide = table("a long, b long, c long, d long, e long", rows)
     narrow = cleaning.downcast_integers(wide, wide.columns)
-    assert [kind for _, kind in narrow.dtypes] == ["tinyint", "smallint", "int", "bigint", "tinyint"]
+    kinds = [kind for _, kind in narrow.dtypes]
+    assert kinds == ["tinyint", "smallint", "int", "bigint", "tinyint"]
     assert_rows(narrow, rows)
 
 
@@ -132,7 +134,7 @@ def test_lookup_matches_null_keys_on_request(table, either_size, nulls_match, fo
 
 
 def test_a_few_very_long_rows_are_too_large_to_broadcast(spark):
-    assert stage(spark.range(3).select(F.repeat(F.lit("я"), 1000))).fits_broadcast
+    assert stage(spark.range(3).select(F.repeat(F.lit("я"), 1000))).is_small
     long_text = F.repeat(F.lit("я"), F.col("id").cast("int") * 3_000_000)
-    assert not stage(spark.range(3).select(long_text.alias("text"))).fits_broadcast
-    assert not stage(spark.range(3).select(F.array(long_text).alias("texts"))).fits_broadcast
+    assert not stage(spark.range(3).select(long_text.alias("text"))).is_small
+    assert not stage(spark.range(3).select(F.array(long_text).alias("texts"))).is_small

@@ -54,7 +54,7 @@ def test_sampled_listings_are_unchanged_rows_of_the_table(spark, data_dir):
 
 def test_churn_density_curves_are_close_to_the_true_density(spark, data_dir):
     values = sql_frame(data_dir, "continuous_feature_values").dropna()
-    groups = {key: rows.x for key, rows in values.groupby(["series", "churn"]) if rows.x.nunique() > 1}
+    groups = {key: x for key, x in values.groupby(["series", "churn"]).x if x.nunique() > 1}
     curves = churn.churn_density_curves(spark, data_dir).toPandas()
     assert len(curves) == 1000 * len(groups)
     for key, curve in curves.sort_values("point").groupby(["feature", "churn"]):
@@ -92,8 +92,8 @@ def test_a_customers_own_rows_have_no_bearing_on_the_risk(spark, awkward_dir):
     is_hot = F.col("userid") == 0
 
     def risks_with_hot_customer(outcome):
-        relabelled = customers.withColumn("churn", F.when(is_hot, outcome).otherwise(F.col("churn")))
-        scored = risk.score_out_of_sample(relabelled, folds=2)
+        relabelled = F.when(is_hot, outcome).otherwise(F.col("churn"))
+        scored = risk.score_out_of_sample(customers.withColumn("churn", relabelled), folds=2)
         assert scored.where("risk between 0 and 1").count() == customers.count()
         return dict(scored.groupBy(is_hot).avg("risk").collect())
 

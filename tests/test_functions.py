@@ -34,8 +34,8 @@ def check(evaluate, expression, cases, kind="string"):
 
 def test_parse_number_accepts_only_finite_decimal_numbers(evaluate):
     good = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "7.": 7.0, "1E3": 1000.0, "1e-999": 0.0}
-    bad = ["81d", "1f", "1,25", "nan", "Infinity", "1e999", "0x1p3", "5\n", "\t5", "", ".", "٣", None]
-    check(evaluate, numbers.parse_number("x"), good | dict.fromkeys(bad))
+    bad = ["81d", "1f", "1,25", "nan", "Infinity", "1e999", "0x1p3", "5\n", "\t5", "", ".", "٣"]
+    check(evaluate, numbers.parse_number("x"), good | dict.fromkeys([*bad, None]))
 
 
 def test_parse_whole_number_decides_on_the_digits(evaluate):
@@ -68,7 +68,7 @@ def test_number_parsers_agree_with_exact_fractions(evaluate, texts):
 
     values = list(map(exact, texts))
     doubles = [float(v) if v is not None and abs(v) < 1e308 else None for v in values]
-    wholes = [v if v is not None and v.denominator == 1 and abs(v) < 2**63 else None for v in values]
+    wholes = [v if v is not None and v % 1 == 0 and abs(v) < 2**63 else None for v in values]
     assert evaluate(numbers.parse_number("x"), texts) == doubles
     assert evaluate(numbers.parse_whole_number("x"), texts) == wholes
 
@@ -108,7 +108,7 @@ def test_rounded_ratio_rounds_the_exact_quotient_once(table, mode):
 
 
 def test_percentages_as_numbers_and_as_text(table):
-    rows = table("part bigint, whole bigint", [(1, 8), (1, 800), (3, 800), (0, 5), (1, 0), (None, 2)])
+    rows = table("part long, whole long", [(1, 8), (1, 800), (3, 800), (0, 5), (1, 0), (None, 2)])
     found = rows.select(numbers.percent("part", "whole"), labels.percent_text("part", "whole"))
     assert [tuple(row) for row in found.collect()] == [
         (12.5, "12.50%"),
@@ -151,7 +151,8 @@ def test_bands_refuse_inconsistent_edges(edges):
 
 def test_labels(evaluate):
     check(evaluate, labels.map_labels("x", {0: "in", 1: "out"}), {0: "in", 2: None}, "int")
-    check(evaluate, labels.days_and_hours_text("x"), {2: "0 days 2 hours", 25: "1 days 1 hours"}, "int")
+    durations = {2: "0 days 2 hours", 25: "1 days 1 hours"}
+    check(evaluate, labels.days_and_hours_text("x"), durations, "int")
     check(evaluate, labels.money_text("x"), {1250.0: "1250.00 ₽", None: "—"}, "double")
     check(evaluate, labels.count_and_share_text("x", F.lit(16)), {1: "1 (6.2%)"}, "int")
 

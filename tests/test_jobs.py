@@ -21,7 +21,8 @@ from tests.support import QUERIES, assert_matches_sql, assert_rows, sql_frame, w
 
 @pytest.fixture(scope="module")
 def csv_dir(spark, awkward_dir):
-    return export_sources(spark, awkward_dir, ["new_games", *venue_jobs.SOURCES, *churn_jobs.SOURCES])
+    names = ["new_games", *venue_jobs.SOURCES, *churn_jobs.SOURCES]
+    return export_sources(spark, awkward_dir, names)
 
 
 @pytest.fixture
@@ -77,7 +78,8 @@ def test_games_study(run_job, awkward_dir, csv_dir, caplog):
 
 def test_venues_study(run_job, awkward_dir, csv_dir):
     stored = run_job("venues-study", csv_dir, "venues_prepare")
-    assert set(stored) >= {name for name in QUERIES if name.startswith("venues_")} - {"venues_study_job"}
+    reports = {name for name in QUERIES if name.startswith("venues_")} - {"venues_study_job"}
+    assert set(stored) >= reports
     assert [row.is_unique for row in stored["venues_id_uniqueness"].collect()] == [False, False]
     venues = sql_frame(awkward_dir, "venues_prepare")
     assert_rows(
@@ -137,16 +139,17 @@ def test_a_study_of_nothing_has_only_empty_findings(spark, empty_dir, study, row
 
 def test_the_first_refresh_builds_the_whole_mart(spark, awkward_dir, empty_dir, tmp_path):
     nothing_new = table_path(empty_dir, "shop_orders")
-    main(["mart-refresh", "--input", awkward_dir, "--output", str(tmp_path), "--arrived", nothing_new])
-    assert_matches_sql(mart_table(spark, str(tmp_path)).read(), awkward_dir, "customer_feature_mart")
+    output = str(tmp_path)
+    main(["mart-refresh", "--input", awkward_dir, "--output", output, "--arrived", nothing_new])
+    assert_matches_sql(mart_table(spark, output).read(), awkward_dir, "customer_feature_mart")
 
 
 def test_a_stream_catches_up_file_by_file(spark, awkward_dir, tmp_path):
     for part in range(2):
         rows = AWKWARD_TABLES["rest_info"][part::2]
         write_rows(tmp_path / "rest_info.parquet" / f"{part}.parquet", "rest_info", rows)
-    output = str(tmp_path / "directory")
-    main(["venue-directory", "--input", str(tmp_path), "--output", output, "--files-per-batch", "1"])
+    landing, output = str(tmp_path), str(tmp_path / "directory")
+    main(["venue-directory", "--input", landing, "--output", output, "--files-per-batch", "1"])
     directory = directory_table(spark, output)
     assert directory.next_version() == 2
     assert_matches_sql(directory.read(), awkward_dir, "stream_venues_dedup")

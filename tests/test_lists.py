@@ -30,7 +30,8 @@ def test_requested_names_are_answered_once_each(spark, tmp_path):
 
 
 def test_a_zero_wins_over_an_overflowing_product(table):
-    rows = [(1, "huge", [5] * 500), (2, "zeroed", [5] * 500), (3, "zeroed", [0]), (4, "none", [None])]
+    fives = [5] * 500
+    rows = [(1, "huge", fives), (2, "zeroed", fives), (3, "zeroed", [0]), (4, "none", [None])]
     found = keyed_lists.sum_and_product(table(SCHEMAS["grade_book"], rows), "name", "grades")
     assert_rows(found, [("huge", 500, 2500, None), ("zeroed", 501, 2500, 0.0), ("none", 0, 0, 0.0)])
 

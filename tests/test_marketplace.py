@@ -38,7 +38,11 @@ def mart(spark, tmp_path_factory):
             ("f", 1, Decimal("1.00"), Decimal(0)),
             ("g", 1, Decimal("1.01"), Decimal(0)),
         ],
-        order_payments=[("a", 2, MONEY_TRANSFER, 1), ("a", 3, "card", 6), ("f", None, MONEY_TRANSFER, 1)],
+        order_payments=[
+            ("a", 2, MONEY_TRANSFER, 1),
+            ("a", 3, "card", 6),
+            ("f", None, MONEY_TRANSFER, 1),
+        ],
         order_reviews=[("a", 5), ("a", 39), ("b", 2), ("f", None)],
     )
     return queries.customer_feature_mart(spark, folder)
@@ -66,7 +70,8 @@ def test_unknown_costs_and_payment_habits_stay_null(mart):
 def test_lifetime_is_calendar_days_in_the_mart_and_elapsed_time_in_cohorts(mart):
     assert customer(mart, 1).lifetime == 1
     january = reports.first_order_cohorts(mart).where("month_name = 'Jan 2023'").first()
-    assert (january.avg_lifetime, january.used_money_transfer_percent) == ("0 days 2 hours", "100.0%")
+    assert january.avg_lifetime == "0 days 2 hours"
+    assert january.used_money_transfer_percent == "100.0%"
 
 
 def test_cost_less_customers_rank_first_or_last_and_half_cents_round_up(mart):

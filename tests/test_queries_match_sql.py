@@ -1,4 +1,8 @@
-"""Every query that SQL can state gives the same rows as that SQL, on three very different inputs."""
+"""Every query that SQL can state gives the same rows as that SQL.
+
+Each runs on the sample tables, on awkward and on empty ones, and on the awkward ones again as if
+they were too large for any broadcast or single task.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,22 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyglass.plans.sql_statements import has_sql, load_sql
-from tests.support import QUERIES, assert_rows, run_sql
+from tests.support import NOTHING_IS_SMALL, QUERIES, assert_rows, run_sql, settings
 
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
+CASES = {
+    "on_sample": ("sample_dir", {}),
+    "on_awkward": ("awkward_dir", {}),
+    "on_nothing": ("empty_dir", {}),
+    "as_if_large": ("awkward_dir", NOTHING_IS_SMALL),
+}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The outcome of each selected query. They mostly wait on small jobs, so they run together."""
+@pytest.fixture(scope="module", params=CASES)
+def case(request, spark):
+    """A data folder, and the outcome on it of each query that the test run has selected."""
+    folder_fixture, overrides = CASES[request.param]
+    data_dir = request.getfixturevalue(folder_fixture)
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
@@ -22,13 +34,15 @@ def results(request, spark, data_dir):
 
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    # Queries on small tables mostly wait, so they run together.
+    with settings(spark, overrides), ThreadPoolExecutor(8) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(results, data_dir, name):
-    columns, rows = results[name].result()
+def test_query_matches_its_sql(case, name):
+    data_dir, outcomes = case
+    columns, rows = outcomes[name].result()
     expected_columns, expected_rows = run_sql(data_dir, load_sql(name))
     assert columns == expected_columns
     assert_rows(rows, expected_rows)

@@ -22,7 +22,8 @@ CSV_TABLES = ["new_games", "rest_info", "rest_price", "bank_information", "clien
 def test_every_value_survives_a_csv_round_trip(spark, awkward_dir):
     folder = csv_files.export_sources(spark, awkward_dir, CSV_TABLES)
     for name in CSV_TABLES:
-        stored, read = read_table(spark, awkward_dir, name), csv_files.read_source_csv(spark, folder, name)
+        stored = read_table(spark, awkward_dir, name)
+        read = csv_files.read_source_csv(spark, folder, name)
         assert read.dtypes == stored.dtypes
         assert_rows(read, stored.collect())
 
@@ -37,7 +38,8 @@ def test_control_characters_survive_in_the_first_and_the_last_cell(spark, table,
 
 
 def test_files_with_other_headers_are_refused(spark, tmp_path):
-    (tmp_path / "clients_information.csv").write_text("userid,FirstName,LastName,City,Gender,Age\n1")
+    swapped_names = "userid,FirstName,LastName,City,Gender,Age\n1"
+    (tmp_path / "clients_information.csv").write_text(swapped_names)
     with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
         csv_files.read_source_csv(spark, str(tmp_path), "clients_information").collect()
 
@@ -55,7 +57,11 @@ def test_inference_looks_at_every_cell(spark, tmp_path, multi_line):
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "double", "string"]
     assert_rows(
         rows,
-        [(1, 2.5, "80", 1.0, None), (2, None, "81d", 2.0**63, None), (None, 1e3, "a, b", 3.0, None)],
+        [
+            (1, 2.5, "80", 1.0, None),
+            (2, None, "81d", 2.0**63, None),
+            (None, 1e3, "a, b", 3.0, None),
+        ],
     )
 
 
@@ -110,7 +116,8 @@ def test_keyed_table_behaves_like_a_dictionary(table, keyed, merges_per_snapshot
     ]:
         keyed.merge(table(f"key string, value int, {DELETED} boolean", changes))
         expected |= {key: (value, deleted) for key, value, deleted in changes}
-        assert_rows(keyed.read(), [(key, value) for key, (value, gone) in expected.items() if not gone])
+        present = [(key, value) for key, (value, deleted) in expected.items() if not deleted]
+        assert_rows(keyed.read(), present)
 
 
 def test_a_numbered_merge_takes_effect_once(table, keyed):

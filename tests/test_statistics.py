@@ -84,7 +84,7 @@ def test_fences_whiskers_and_outliers_are_three_things(table, either_size):
 
 
 def test_skew_and_kurtosis_match_pandas(samples):
-    found = {row.g: tuple(row)[1:] for row in summaries.skew_kurtosis(samples, "x", ["g"]).collect()}
+    found = {row.g: row[1:] for row in summaries.skew_kurtosis(samples, "x", ["g"]).collect()}
     assert found["constant"] == (7, 0.0, 0.0)
     assert found["single"] == (1, None, None)
     for group in ("normal", "tailed", "clustered", None):
@@ -104,14 +104,16 @@ def test_histograms_match_numpy(samples, either_size):
 
 def test_ungrouped_histogram(table):
     rows = table("x int", zip([0, 1, 4, None]))
-    assert_rows(histograms.histogram(rows, "x", 2).drop("density"), [(0, 0.0, 2.0, 2), (1, 2.0, 4.0, 1)])
+    bars = histograms.histogram(rows, "x", 2)
+    assert_rows(bars, [(0, 0.0, 2.0, 2, 1 / 3), (1, 2.0, 4.0, 1, 1 / 6)])
     assert histograms.histogram(rows.where("x is null"), "x", 2).isEmpty()
 
 
 def test_shared_bins_leave_out_what_lies_past_the_last_edge(table, either_size):
     rows = table("x double, c int", [(0, 1), (2, 1), (4, 1), (5, 1), (3, None)])
     assert_rows(
-        histograms.histogram_shared_bins(rows, "x", 2, "c"), [(1, 0, 2, 1, 1 / 6), (1, 2, 4, 2, 1 / 3)]
+        histograms.histogram_shared_bins(rows, "x", 2, "c"),
+        [(1, 0, 2, 1, 1 / 6), (1, 2, 4, 2, 1 / 3)],
     )
     assert_rows(
         histograms.histogram_shared_bins(rows, "x", 2, "c", cover_max=True),
@@ -208,7 +210,8 @@ def test_sample_is_uniform_and_independent_of_partitioning(spark):
 
 
 def test_shares_are_taken_within_groups(table, either_size):
-    rows = table("g string, v string", [("a", "x"), ("a", "x"), ("a", "y"), ("a", None), (None, "x")])
+    pairs = [("a", "x"), ("a", "x"), ("a", "y"), ("a", None), (None, "x")]
+    rows = table("g string, v string", pairs)
     assert_rows(
         frequencies.value_shares(rows, "v", ["g"]),
         [("a", "x", 2, 3, 2 / 3), ("a", "y", 1, 3, 1 / 3), (None, "x", 1, 1, 1.0)],

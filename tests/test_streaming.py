@@ -83,8 +83,8 @@ def test_crashes_around_the_write_neither_lose_nor_double_rows(
 def test_an_order_is_listed_exactly_while_it_is_unpaid(spark, tmp_path):
     def arrive(step, order_ids, payments):
         orders = [(order_id, 1, "Доставлено", None) for order_id in order_ids]
-        write_rows(tmp_path / "shop_orders.parquet" / f"{step}.parquet", "shop_orders", orders)
-        write_rows(tmp_path / "order_payments.parquet" / f"{step}.parquet", "order_payments", payments)
+        for name, rows in (("shop_orders", orders), ("order_payments", payments)):
+            write_rows(tmp_path / f"{name}.parquet" / f"{step}.parquet", name, rows)
         table, query = unpaid_job(spark, str(tmp_path), str(tmp_path / "table"), None)
         query.awaitTermination()
         return table.read().select("order_id")
