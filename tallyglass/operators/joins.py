@@ -95,11 +95,6 @@ def with_totals(counts: DataFrame, column: str, **groupings: Sequence[str]) -> D
     return result
 
 
-def without_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``others``, whose repeats collapse before the shuffle."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def join_coverage(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row on how well two tables match, and on the size of their left join.
 

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.sources.scratch import shared_folder
+from tallyglass.sources.scratch import new_location, shared_folder
+from tallyglass.sources.tables import write_table
 
 # The session setting that bounds what may be broadcast or gathered in one task.
 SMALL_TABLE_BYTES = "spark.tallyglass.smallTableBytes"
@@ -25,6 +26,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` as Parquet, for table-sized rows: later scans read only what they need."""
+    return write_table(rows, new_location(rows.sparkSession, "materialized"), "rows")
+
+
 @dataclass(frozen=True)
 class Staged:
     """Checkpointed rows, and whether their measured size is within ``SMALL_TABLE_BYTES``."""

@@ -13,7 +13,7 @@ from tallyglass.operators.reshape import labelled_union
 from tallyglass.plans.churn import leavers, profile, risk
 from tallyglass.plans.churn.prepare import SOURCES, prepare_customers, repeats_check
 from tallyglass.plans.reporting import figure, log_check, ranked_feature, winner
-from tallyglass.sources.csv_files import read_source_csv
+from tallyglass.sources.csv_files import load_source_csvs
 from tallyglass.sources.tables import write_table, write_tables
 
 # The slowest reports come first, so that the others run alongside them.
@@ -34,7 +34,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 
     Returns the stored headline findings.
     """
-    accounts, clients = (read_source_csv(spark, input_dir, name) for name in SOURCES)
+    accounts, clients = load_source_csvs(spark, input_dir, SOURCES)
     customers = write_table(prepare_customers(accounts, clients), output_dir, "churn_prepare")
     checks = {
         "churn_repeats": lambda: repeats_check(accounts, clients),
@@ -50,7 +50,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 
 def run_risk(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store every customer's out-of-sample churn risk, and return how well it ranks leavers."""
-    accounts, clients = (read_source_csv(spark, input_dir, name) for name in SOURCES)
+    accounts, clients = load_source_csvs(spark, input_dir, SOURCES)
     scored = risk.score_out_of_sample(prepare_customers(accounts, clients))
     stored = write_table(scored, output_dir, "churn_risk")
     return write_table(risk.risk_quality(stored), output_dir, "churn_risk_quality")

@@ -1,6 +1,8 @@
 """Data-quality checks on the marketplace tables. Findings are rows, never errors.
 
-Items, payments and reviews are reduced to one row per order before any join.
+``with_items``, ``with_payments`` and ``with_reviews`` each reduce a child table to one row per
+order and join it on; their columns are null for an order without such rows. The checks are filters
+on those columns, so one pass of joins can serve all of them.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.frequencies import top_values, value_counts
-from tallyglass.operators.joins import attach, lookup, without_partner
+from tallyglass.operators.joins import attach, lookup
 from tallyglass.operators.quantiles import Tally, approx_percentiles
 from tallyglass.operators.ranking import with_position
 from tallyglass.operators.skew import hot_keys
@@ -35,36 +37,76 @@ def score_scale(reviews: DataFrame) -> DataFrame:
     return counts.select("review_score", rescaled, "reviews")
 
 
-def empty_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Closed orders without a numbered item, each with the number of such orders in its status."""
-    numbered = items.where(F.isnotnull("order_item_id"))
-    candidates = closed(orders).select("order_id", "order_status")
-    empty = checkpoint(without_partner(candidates, numbered, ["order_id"]))
-    return attach(empty, value_counts(empty, ["order_status"], "status_total"), ["order_status"])
+def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's ``cost`` and the count of its ``numbered_items``."""
+    per_order = items.groupBy("order_id").agg(
+        order_cost().alias("cost"), F.count("order_item_id").alias("numbered_items")
+    )
+    return orders.join(per_order, "order_id", "left")
+
+
+def with_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the count of each order's ``payments`` and the range of their sequence numbers."""
+    per_order = payments.groupBy("order_id").agg(
+        F.min("payment_sequential").alias("min_sequential"),
+        F.max("payment_sequential").alias("max_sequential"),
+        F.count("*").alias("payments"),
+    )
+    return orders.join(per_order, "order_id", "left")
 
 
-def multiple_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Closed orders with more than one review, and the range of their raw scores."""
+def with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the count of each order's ``reviews`` and the range of their raw scores."""
     per_order = reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.min("review_score").alias("min_score"),
         F.max("review_score").alias("max_score"),
     )
-    return per_order.where(F.col("reviews") > 1).join(_closed_ids(orders), "order_id")
+    return orders.join(per_order, "order_id", "left")
 
 
-def unreviewed_orders(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Orders of any status that have no review."""
-    return without_partner(orders.select("order_id", "order_status"), reviews, ["order_id"])
+def multiple_reviews(reviewed: DataFrame) -> DataFrame:
+    """Of orders ``with_reviews``, the closed ones that have more than one."""
+    repeated = closed(reviewed).where(F.col("reviews") > 1)
+    return repeated.select("order_id", "reviews", "min_score", "max_score")
 
 
-def order_costs(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every closed order that has a numbered item, with its buyer and ``cost``."""
-    per_order = items.groupBy("order_id").agg(
-        order_cost().alias("cost"), F.count("order_item_id").alias("numbered_items")
+def unreviewed_orders(reviewed: DataFrame) -> DataFrame:
+    """Of orders ``with_reviews``, those of any status that have none."""
+    return reviewed.where(F.isnull("reviews")).select("order_id", "order_status")
+
+
+def payment_sequences(paid: DataFrame, many: int = 5) -> DataFrame:
+    """Of orders ``with_payments``, the closed ones with over ``many``, or several but no first."""
+    count = F.col("payments")
+    many_payments, late_start = count > many, (count > 1) & (F.col("min_sequential") > 1)
+    suspicious = closed(paid).where(many_payments | late_start)
+    return suspicious.select(
+        "order_id",
+        "min_sequential",
+        "max_sequential",
+        "payments",
+        many_payments.alias("many_payments"),
+        F.coalesce(late_start, F.lit(False)).alias("late_start"),
     )
-    non_empty = per_order.where(F.col("numbered_items") > 0)
-    return closed(orders).join(non_empty, "order_id").select("order_id", "buyer_id", "cost")
+
+
+def unpaid_orders(paid: DataFrame) -> DataFrame:
+    """Of orders ``with_payments``, the delivered ones without a numbered payment."""
+    return paid.where(has_status(DELIVERED) & F.isnull("min_sequential")).select("order_id")
+
+
+def empty_orders(itemized: DataFrame) -> DataFrame:
+    """Of orders ``with_items``, the closed ones without a numbered item, counted per status."""
+    has_none = F.zeroifnull("numbered_items") == 0
+    empty = checkpoint(closed(itemized).where(has_none).select("order_id", "order_status"))
+    return attach(empty, value_counts(empty, ["order_status"], "status_total"), ["order_status"])
+
+
+def order_costs(itemized: DataFrame) -> DataFrame:
+    """Of orders ``with_items``, buyer and ``cost`` of the closed ones that have a numbered item."""
+    non_empty = closed(itemized).where(F.col("numbered_items") > 0)
+    return non_empty.select("order_id", "buyer_id", "cost")
 
 
 def ranked_costs(costs: DataFrame) -> DataFrame:
@@ -104,36 +146,11 @@ def cost_percentiles_by_region(
 ) -> DataFrame:
     """Approximate percentiles of order cost in each known region. Hot buyers are salted."""
     located = users.where(F.isnotnull("region")).select("buyer_id", "region")
-    costs, hot_buyers = order_costs(orders, items), hot_keys(orders, ["buyer_id"])
+    costs, hot_buyers = order_costs(with_items(orders, items)), hot_keys(orders, ["buyer_id"])
     regional = lookup(costs, located, ["buyer_id"], "inner", nulls_match=False, hot=hot_buyers)
     return approx_percentiles(regional, "cost", percentiles, ["region"])
 
 
-def payment_sequences(orders: DataFrame, payments: DataFrame, many: int = 5) -> DataFrame:
-    """Closed orders with more than ``many`` payments, or several whose numbers start above 1."""
-    count, lowest = F.count("*"), F.min("payment_sequential")
-    per_order = payments.groupBy("order_id").agg(
-        lowest.alias("min_sequential"),
-        F.max("payment_sequential").alias("max_sequential"),
-        count.alias("payments"),
-        (count > many).alias("many_payments"),
-        ((count > 1) & (F.zeroifnull(lowest) > 1)).alias("late_start"),
-    )
-    suspicious = per_order.where(F.col("many_payments") | F.col("late_start"))
-    return suspicious.join(_closed_ids(orders), "order_id")
-
-
-def numbered_payments(payments: DataFrame) -> DataFrame:
-    """The payments that settle an order: one without a sequence number does not count."""
-    return payments.where(F.isnotnull("payment_sequential"))
-
-
-def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Delivered orders without a numbered payment."""
-    delivered = orders.where(has_status(DELIVERED)).select("order_id")
-    return without_partner(delivered, numbered_payments(payments), ["order_id"])
-
-
 def payments_of(payments: DataFrame, order_ids: Sequence[str]) -> DataFrame:
     """All payment rows of the named orders. The filter reaches the scan."""
     return payments.where(F.col("order_id").isin(list(order_ids)))
@@ -143,7 +160,3 @@ def payments_of_busiest_orders(payments: DataFrame, count: int = 3) -> DataFrame
     """All payment rows of the orders that have the most of them."""
     busiest = top_values(payments, ["order_id"], count).select("order_id")
     return payments.join(F.broadcast(busiest), "order_id", "left_semi")
-
-
-def _closed_ids(orders: DataFrame) -> DataFrame:
-    return closed(orders).select("order_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.reshape import labelled_union
+from tallyglass.operators.staging import materialize
 from tallyglass.plans.marketplace import audit, reports
 from tallyglass.plans.marketplace.mart import build_mart
 from tallyglass.plans.marketplace.refresh import mart_table, refresh_mart
@@ -64,19 +65,21 @@ def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     orders, items, payments, reviews = read_tables(
         spark, input_dir, "shop_orders", "order_items", "order_payments", "order_reviews"
     )
-    ranked_costs = audit.ranked_costs(audit.order_costs(orders, items))
-    costs = write_table(ranked_costs, output_dir, "audit_order_costs")
+    joined = audit.with_reviews(audit.with_payments(orders, payments), reviews)
+    facts = materialize(audit.with_items(joined, items).drop("order_purchase_ts"))
+    costs = audit.order_costs(facts)
     stored = write_tables(
         spark,
         output_dir,
         {
+            "audit_order_costs": lambda: audit.ranked_costs(costs),
             "audit_cost_distribution": lambda: audit.cost_distribution(costs),
+            "audit_empty_orders": lambda: audit.empty_orders(facts),
             "audit_score_scale": lambda: audit.score_scale(reviews),
-            "audit_empty_orders": lambda: audit.empty_orders(orders, items),
-            "audit_multiple_reviews": lambda: audit.multiple_reviews(orders, reviews),
-            "audit_unreviewed_orders": lambda: audit.unreviewed_orders(orders, reviews),
-            "audit_payment_sequences": lambda: audit.payment_sequences(orders, payments),
-            "audit_unpaid_orders": lambda: audit.unpaid_orders(orders, payments),
+            "audit_multiple_reviews": lambda: audit.multiple_reviews(facts),
+            "audit_unreviewed_orders": lambda: audit.unreviewed_orders(facts),
+            "audit_payment_sequences": lambda: audit.payment_sequences(facts),
+            "audit_unpaid_orders": lambda: audit.unpaid_orders(facts),
         },
     )
     off_scale = F.when(~F.col("review_score").between(1, 5), F.col("reviews"))

@@ -73,27 +73,27 @@ def audit_score_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_empty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered and canceled orders that have no items."""
-    return audit.empty_orders(*read_tables(spark, data_dir, "shop_orders", "order_items"))
+    return audit.empty_orders(_itemized(spark, data_dir))
 
 
 def audit_multiple_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered and canceled orders reviewed more than once."""
-    return audit.multiple_reviews(*read_tables(spark, data_dir, "shop_orders", "order_reviews"))
+    return audit.multiple_reviews(_reviewed(spark, data_dir))
 
 
 def audit_unreviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without a review."""
-    return audit.unreviewed_orders(*read_tables(spark, data_dir, "shop_orders", "order_reviews"))
+    return audit.unreviewed_orders(_reviewed(spark, data_dir))
 
 
 def audit_order_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of every non-empty delivered or canceled order, numbered from the dearest."""
-    return audit.ranked_costs(_costs(spark, data_dir))
+    return audit.ranked_costs(audit.order_costs(_itemized(spark, data_dir)))
 
 
 def audit_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary and bands of the order costs, which expose extreme orders."""
-    return audit.cost_distribution(_costs(spark, data_dir))
+    return audit.cost_distribution(audit.order_costs(_itemized(spark, data_dir)))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,12 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_payment_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with unusually many payments, or whose payment numbers do not start at 1."""
-    return audit.payment_sequences(*read_tables(spark, data_dir, "shop_orders", "order_payments"))
+    return audit.payment_sequences(_paid(spark, data_dir))
 
 
 def audit_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders without a payment."""
-    return audit.unpaid_orders(*read_tables(spark, data_dir, "shop_orders", "order_payments"))
+    return audit.unpaid_orders(_paid(spark, data_dir))
 
 
 def order_payment_lookup(
@@ -126,5 +126,13 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_mart(Marketplace.from_folder(spark, data_dir))
 
 
-def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.order_costs(*read_tables(spark, data_dir, "shop_orders", "order_items"))
+def _itemized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.with_items(*read_tables(spark, data_dir, "shop_orders", "order_items"))
+
+
+def _paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.with_payments(*read_tables(spark, data_dir, "shop_orders", "order_payments"))
+
+
+def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.with_reviews(*read_tables(spark, data_dir, "shop_orders", "order_reviews"))

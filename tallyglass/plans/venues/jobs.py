@@ -16,7 +16,7 @@ from tallyglass.plans.venues import bills, distributions, market, ratings
 from tallyglass.plans.venues.checks import id_uniqueness
 from tallyglass.plans.venues.prepare import prepare_venues
 from tallyglass.plans.venues.repair import repair_venues
-from tallyglass.sources.csv_files import read_source_csv
+from tallyglass.sources.csv_files import load_source_csvs
 from tallyglass.sources.tables import write_table, write_tables
 
 SOURCES = ("rest_info", "rest_price")
@@ -43,7 +43,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
 
     Returns the stored headline findings.
     """
-    listings, prices = (read_source_csv(spark, input_dir, name) for name in SOURCES)
+    listings, prices = load_source_csvs(spark, input_dir, SOURCES)
     venues = write_table(prepare_venues(listings, prices), output_dir, "venues_prepare")
     checks = {
         "venues_id_uniqueness": lambda: id_uniqueness(listings, prices),

@@ -19,6 +19,7 @@ from tallyglass.functions.numbers import is_decimal_number, parse_integer, sum_o
 from tallyglass.functions.text import MISSING_WORDS
 from tallyglass.operators.cleaning import blank_missing_words, snake_case_columns
 from tallyglass.operators.reshape import aggregate_to_rows
+from tallyglass.operators.staging import materialize
 from tallyglass.sources.schemas import CSV_HEADERS, SCHEMAS
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table
@@ -72,6 +73,15 @@ def read_source_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return snake_case_columns(read_csv(spark, csv_path(folder, name), StructType(fields)))
 
 
+def load_source_csvs(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """Parse source files once, for a job that will scan them many times."""
+
+    def load(name: str) -> DataFrame:
+        return materialize(read_source_csv(spark, folder, name))
+
+    return list(run_together(spark, load, names).values())
+
+
 def export_sources(spark: SparkSession, table_folder: str, names: Sequence[str]) -> str:
     """Lay out source tables as CSV under their original headers; returns the new folder."""
     folder = new_location(spark, "csv")

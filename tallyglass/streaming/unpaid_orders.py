@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.plans.marketplace.audit import numbered_payments
 from tallyglass.plans.marketplace.tables import DELIVERED, has_status
 from tallyglass.sources.keyed_table import DELETED, KeyedTable
 from tallyglass.streaming.runner import start_upserts
@@ -22,13 +21,14 @@ def unpaid_table(spark: SparkSession, path: str) -> KeyedTable:
 def start(
     orders: DataFrame, payments: DataFrame, table: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """List each delivered order until a payment for it arrives, which may also come first.
+    """List each delivered order until a numbered payment for it arrives, even an early one.
 
     A stream-stream outer join would need a deadline for payments. Both streams are instead folded
     into one fixed-size state per order, however many payments it has.
     """
     deliveries = orders.where(has_status(DELIVERED)).withColumn("paid", F.lit(False))
-    settlements = numbered_payments(payments).select("order_id", F.lit(True).alias("paid"))
+    numbered = payments.where(F.isnotnull("payment_sequential"))
+    settlements = numbered.select("order_id", F.lit(True).alias("paid"))
     events = deliveries.unionByName(settlements, allowMissingColumns=True)
     per_order = events.groupBy("order_id").agg(
         F.max("buyer_id").alias("buyer_id"),
