@@ -1,4 +1,4 @@
-"""The command line: run a job from an input folder to an output folder."""
+"""Run a job or a single query from an input folder to an output folder."""
 
 from __future__ import annotations
 
@@ -9,16 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.catalog import QUERIES
 from tallyglass.plans.churn import jobs as churn
 from tallyglass.plans.games import jobs as games
+from tallyglass.plans.intake import jobs as intake
 from tallyglass.plans.marketplace import jobs as marketplace
 from tallyglass.plans.venues import jobs as venues
 from tallyglass.session import build_session
-from tallyglass.sources.tables import read_table
+from tallyglass.sources.tables import read_table, write_table
 from tallyglass.streaming import customer_activity, unpaid_orders, venue_directory
 from tallyglass.streaming.runner import read_stream
 
 BATCH_JOBS = {
+    "profile": intake.run_profile,
     "marketplace-reports": marketplace.run_reports,
     "marketplace-audit": marketplace.run_audit,
     "games-study": games.run_study,
@@ -32,7 +35,7 @@ STREAMS = {
     "venue-directory": venue_directory,
 }
 
-_SUMMARY_ROWS = 50
+_PRINTED_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,12 +46,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tallyglass {args.job}", args.master)
     if args.job in STREAMS:
         _start_stream(spark, args).awaitTermination()
-        return
-    if args.job == "mart-refresh":
-        summary = marketplace.run_refresh(spark, args.input, args.output, args.arrived)
     else:
-        summary = BATCH_JOBS[args.job](spark, args.input, args.output)
-    summary.show(_SUMMARY_ROWS, truncate=False)
+        _run_batch(spark, args).show(_PRINTED_ROWS, truncate=False)
+
+
+def _run_batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.job == "query":
+        return write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
+    if args.job == "mart-refresh":
+        return marketplace.run_refresh(spark, args.input, args.output, args.arrived)
+    return BATCH_JOBS[args.job](spark, args.input, args.output)
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -71,19 +78,27 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyglass", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
-    def add_job(name: str, documentation: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=documentation.splitlines()[0])
-        job.add_argument("--input", required=True, help="folder with the source tables or files")
+    def add_job(name: str, summary: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=summary, description=summary)
+        job.add_argument("--input", required=True, help="where the source tables or files are")
         job.add_argument("--output", required=True, help="folder for the results")
         job.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return job
 
     for name, run in BATCH_JOBS.items():
-        add_job(name, run.__doc__)
-    refresh = add_job("mart-refresh", marketplace.run_refresh.__doc__)
+        add_job(name, _summary(run))
+    refresh = add_job("mart-refresh", _summary(marketplace.run_refresh))
     refresh.add_argument("--arrived", required=True, help="Parquet path of the new orders")
     for name, module in STREAMS.items():
-        job = add_job(name, module.__doc__)
+        job = add_job(name, _summary(module))
         job.add_argument("--interval", help="keep running, e.g. '1 minute'; default: catch up, end")
         job.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    query = add_job("query", "Store the result of one query on the Parquet source tables.")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28} {_summary(run)}" for name, run in QUERIES.items())
     return parser
+
+
+def _summary(documented: object) -> str:
+    return documented.__doc__.splitlines()[0]

@@ -27,7 +27,7 @@ from tallyglass.operators.reshape import (
     with_null_row,
 )
 from tallyglass.operators.staging import checkpoint
-from tallyglass.operators.summaries import iqr_fences
+from tallyglass.operators.summaries import describe_numeric, iqr_fences
 
 # Distinct-count sketches have 2^15 registers, for a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -113,6 +113,12 @@ def missingness_contrast(
     return contrast.select(present, "n", *(f"{kind}_{name}" for name, kind in statistics.items()))
 
 
+def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``describe_numeric`` of each column: count, mean, spread, quartiles and box statistics."""
+    values = stack(with_null_row(rows), columns, "column_name")
+    return describe_numeric(values, "value", ["column_name"])
+
+
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` non-null cells, ``distinct_values``, and ``top_value`` with its ``top_count``."""
     cells = stack(with_null_row(rows), columns, "column_name", cast="string")

@@ -9,8 +9,8 @@ from tallyglass.functions.labels import map_labels
 from tallyglass.operators.duplicates import list_duplicates
 from tallyglass.operators.frequencies import value_counts, value_shares
 from tallyglass.operators.histograms import histogram
-from tallyglass.operators.reshape import stack, stack_labels, with_null_row
-from tallyglass.operators.summaries import describe_numeric
+from tallyglass.operators.profiling import describe_numbers
+from tallyglass.operators.reshape import stack, stack_labels
 
 DISCRETE_FEATURES = [
     "objects",
@@ -56,10 +56,10 @@ def top_scores(customers: DataFrame, lowest: int = 840) -> DataFrame:
 
 def numeric_profile(customers: DataFrame) -> DataFrame:
     """Exact summary and box statistics of the continuous features."""
-    values = stack(with_null_row(customers), CONTINUOUS_FEATURES, "feature")
+    described = describe_numbers(customers, CONTINUOUS_FEATURES)
     summary = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     box = ["iqr", "lower_whisker", "upper_whisker"]
-    return describe_numeric(values, "value", ["feature"]).select("feature", *summary, *box)
+    return described.select(F.col("column_name").alias("feature"), *summary, *box)
 
 
 def histograms(customers: DataFrame) -> DataFrame:

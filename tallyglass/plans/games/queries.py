@@ -41,7 +41,7 @@ def list_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_imputed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales figure that cleaning fills in, for review."""
+    """Every sales figure that cleaning fills in, to check by eye."""
     return clean.imputed_sales(_typed(spark, data_dir))
 
 

@@ -21,16 +21,17 @@ _MONEY = "decimal(28,2)"
 
 
 def order_count_segments(mart: DataFrame, segments: Bands = ORDER_COUNT_SEGMENTS) -> DataFrame:
-    """Size, mean orders and order cost of each segment.
+    """Size, mean orders and order cost of each segment, dearest first.
 
     The cost is weighted by orders: all delivered spending over all orders, canceled ones included.
     """
     orders = F.sum("total_orders")
-    return mart.groupBy(segments.label("total_orders").alias("segment")).agg(
+    report = mart.groupBy(segments.label("total_orders").alias("segment")).agg(
         F.count_distinct("user_id").alias("users_in_segment"),
         rounded_ratio(orders, F.count("*"), 1).cast("decimal(20,1)").alias("avg_orders"),
         rounded_ratio(F.sum("total_order_costs"), orders, 2).cast(_MONEY).alias("avg_order_cost"),
     )
+    return report.orderBy(F.desc_nulls_first("avg_order_cost"), "segment")
 
 
 def top_customers(
@@ -62,7 +63,7 @@ def top_customers_both_ways(mart: DataFrame) -> DataFrame:
 def region_summary(mart: DataFrame) -> DataFrame:
     """Customers, orders, mean customer order cost and payment habits of each region."""
     customers, orders = F.count("*"), F.sum("total_orders")
-    return mart.groupBy("region").agg(
+    report = mart.groupBy("region").agg(
         customers.alias("users_count"),
         orders.alias("orders_count"),
         _mean_of_means("avg_order_cost").cast(_MONEY).alias("avg_order_cost"),
@@ -70,6 +71,7 @@ def region_summary(mart: DataFrame) -> DataFrame:
         percent_text(F.sum("num_orders_with_promo"), orders).alias("promo_orders_percent"),
         percent_text(F.sum("used_cancel"), customers).alias("cancelled_users_percent"),
     )
+    return report.orderBy("region")
 
 
 def first_order_cohorts(mart: DataFrame, year: int = 2023) -> DataFrame:
@@ -83,7 +85,7 @@ def first_order_cohorts(mart: DataFrame, year: int = 2023) -> DataFrame:
     users = F.count_distinct("user_id")
     month_start = F.make_date(F.lit(year), "month_num", F.lit(1))
     by_month = gained.withColumn("month_num", F.month(first_order)).groupBy("month_num")
-    return by_month.agg(
+    report = by_month.agg(
         F.date_format(month_start, "MMM yyyy").alias("month_name"),
         users.alias("users_count"),
         F.sum("total_orders").alias("orders_count"),
@@ -92,6 +94,7 @@ def first_order_cohorts(mart: DataFrame, year: int = 2023) -> DataFrame:
         percent_text(F.sum("used_money_transfer"), users, 1).alias("used_money_transfer_percent"),
         days_and_hours_text(hours).alias("avg_lifetime"),
     )
+    return report.orderBy("month_num")
 
 
 def _mean_of_means(column: str) -> Column:

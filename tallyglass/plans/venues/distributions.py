@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.labels import map_labels
 from tallyglass.operators.density import density_curves
 from tallyglass.operators.histograms import histogram, histogram_with_quantiles
+from tallyglass.operators.profiling import describe_numbers
 from tallyglass.operators.reshape import overall_and_per, stack, with_null_row
 from tallyglass.operators.summaries import describe_numeric, skew_kurtosis
 
@@ -18,8 +19,7 @@ _CURVE_POINTS = 200
 def numeric_summary(venues: DataFrame) -> DataFrame:
     """Count, mean, spread and exact quartiles of every numeric column of the sources."""
     columns = ["rating", "chain", "seats", "middle_avg_bill", "middle_coffee_cup"]
-    values = stack(with_null_row(venues), columns, "column_name")
-    return describe_numeric(values, "value", ["column_name"]).select(
+    return describe_numbers(venues, columns).select(
         "column_name", "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value", "iqr"
     )
 

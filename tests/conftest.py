@@ -20,6 +20,10 @@ def spark() -> Iterator[SparkSession]:
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, on which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[*]", overrides)

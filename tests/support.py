@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -19,22 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyglass.operators.staging import SMALL_TABLE_BYTES
-from tallyglass.plans.churn import queries as churn
-from tallyglass.plans.games import queries as games
-from tallyglass.plans.intake import queries as intake
-from tallyglass.plans.lists import queries as lists
-from tallyglass.plans.marketplace import queries as marketplace
 from tallyglass.plans.sql_statements import load_sql
-from tallyglass.plans.venues import queries as venues
 from tallyglass.sources.schemas import SCHEMAS
-from tallyglass.streaming import queries as streams
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (marketplace, games, venues, churn, intake, lists, streams)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
-}
 
 # With these settings nothing counts as small, so tiny tables take the paths meant for large ones.
 NOTHING_IS_SMALL = {

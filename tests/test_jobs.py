@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from tallyglass.catalog import QUERIES
 from tallyglass.cli import main
 from tallyglass.plans.churn import jobs as churn_jobs
 from tallyglass.plans.churn.queries import churn_study_job
@@ -16,7 +17,7 @@ from tallyglass.sources.csv_files import export_sources
 from tallyglass.sources.tables import table_path
 from tallyglass.streaming.venue_directory import directory_table
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import QUERIES, assert_matches_sql, assert_rows, sql_frame, write_rows
+from tests.support import assert_matches_sql, assert_rows, sql_frame, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def run_job(spark, awkward_dir, tmp_path):
         leftover.parent.mkdir()
         # Made-up bytes that stand for a file cut short.
         leftover.write_bytes(b"PAR1")
-        main([job, "--input", input_dir, "--output", str(tmp_path)])
+        main([*job.split(), "--input", input_dir, "--output", str(tmp_path)])
         stored = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
         for name in filter(has_sql, stored):
             assert_matches_sql(stored[name], awkward_dir, name)
@@ -52,6 +53,27 @@ def feature_at(ranking, position):
     return ranking.where(ranking.position == position).first().feature
 
 
+def test_a_single_query(run_job, awkward_dir):
+    assert list(run_job("query pivot_counts", awkward_dir, "pivot_counts")) == ["pivot_counts"]
+
+
+def test_profile_of_a_file_whose_headers_clash_with_everything(spark, tmp_path):
+    lines = ["Unit.Price,value,n,Column Name", "1.5,a,1,x", "1.5,a,1,x", "NA, A ,3,"]
+    (tmp_path / "unknown.csv").write_text("\n".join(lines))
+    main(["profile", "--input", str(tmp_path / "unknown.csv"), "--output", str(tmp_path)])
+
+    def stored(name):
+        return spark.read.parquet(table_path(str(tmp_path), name))
+
+    assert_rows(stored("repeated_rows"), [(1, 1, False)])
+    gaps = [("column_name", 1, 1, 33.33), ("unit.price", 2, 1, 33.33)]
+    assert_rows(stored("missing_values"), gaps)
+    assert_rows(stored("spellings"), [("value", 2, 1, 1), ("column_name", 1, 1, 0)])
+    medians = stored("numeric_summary").select("column_name", "median")
+    assert_rows(medians, [("unit.price", 1.5), ("n", 1.0)])
+    assert stored("histograms").count() == 20
+
+
 def test_marketplace_reports(run_job, awkward_dir):
     assert len(run_job("marketplace-reports", awkward_dir, "customer_feature_mart")) == 5
 

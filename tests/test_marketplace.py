@@ -14,7 +14,14 @@ from tallyglass.plans.marketplace.mart import build_mart
 from tallyglass.plans.marketplace.refresh import mart_table, refresh_mart
 from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED, MONEY_TRANSFER, Marketplace
 from tallyglass.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, settings, write_sources
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    settings,
+    write_sources,
+)
 
 NOON = datetime(2023, 5, 10, 12)
 
@@ -100,11 +107,16 @@ def test_cohorts_ignore_the_session_time_zone(spark, awkward_dir):
         assert_matches_sql(cohorts, awkward_dir, "first_order_cohorts")
 
 
-def test_the_mart_can_be_built_from_a_catalog(spark, awkward_dir):
-    for name in ("shop_users", "shop_orders", "order_items", "order_payments", "order_reviews"):
-        read_table(spark, awkward_dir, name).createOrReplaceGlobalTempView(name)
-    built = build_mart(Marketplace.from_catalog(spark, "global_temp"))
-    assert_matches_sql(built, awkward_dir, "customer_feature_mart")
+def test_catalog_tables_bucketed_by_order_need_no_shuffle_by_order(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    read_table(spark, awkward_dir, "shop_users").write.saveAsTable("bucketed.shop_users")
+    for name in ("shop_orders", "order_items", "order_payments", "order_reviews"):
+        writer = read_table(spark, awkward_dir, name).write
+        writer.bucketBy(4, "order_id").saveAsTable(f"bucketed.{name}")
+    with settings(spark, NOTHING_IS_SMALL):
+        built = build_mart(Marketplace.from_catalog(spark, "bucketed"))
+        assert "hashpartitioning(order_id" not in plan_of(built)
+        assert_matches_sql(built, awkward_dir, "customer_feature_mart")
 
 
 def test_lookup_ignores_unknown_and_repeated_keys(spark, awkward_dir):

@@ -10,8 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyglass.catalog import QUERIES
 from tallyglass.plans.sql_statements import has_sql, load_sql
-from tests.support import NOTHING_IS_SMALL, QUERIES, assert_rows, run_sql, settings
+from tests.support import NOTHING_IS_SMALL, assert_rows, run_sql, settings
 
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
 CASES = {
