@@ -15,6 +15,7 @@ from tallyglass.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear on very long cells.
 _INTEGER = r"\A[+-]?[0-9]++\z"
+_PLAIN_WHOLE = r"\A[+-]?[0-9]++(?:\.0)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -52,7 +53,9 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     # The cast rounds. It was exact if it kept the significant digits.
     digits = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
     is_exact = digits == F.btrim(nearest.cast("string"), F.lit("-0"))
-    return F.when(is_decimal_number(text) & is_exact, nearest)
+    # Nearly all cells are plain, and one cheap look spares them the rest.
+    plain = F.when(text.rlike(_PLAIN_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return plain.when(is_decimal_number(text) & is_exact, nearest)
 
 
 def range_midpoint(text: ColumnOrName, number_pattern: str = "[0-9]+") -> Column:

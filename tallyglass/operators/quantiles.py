@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,10 @@ from tallyglass.operators.staging import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# Buckets are about 0.3% wide, starting below the smallest positive double.
+_BUCKETS_PER_DOUBLING = 256
+_LOWEST_EXPONENT = -1075
+
 
 class Tally:
     """How often each number occurs in each group: all that order statistics need to know.
@@ -43,7 +46,7 @@ class Tally:
         """One row per group with the named quantiles, interpolated linearly, and more aggregates.
 
         Spark's ``percentile`` keeps all distinct values of a group in one task's memory, so it
-        serves only a tally that was measured to be small. A larger one is searched by slices.
+        serves only a tally that was measured to be small. A larger one is searched in parallel.
         """
         grouped = self.rows.groupBy(*self.by)
         if self._staged.is_small:
@@ -51,7 +54,7 @@ class Tally:
             named = {name: at_once[index] for index, name in enumerate(quantiles)}
             return grouped.agg(*aliased(aggregates), *aliased(named))
         groups = grouped.agg(F.count("*").alias("_values"), *aliased(aggregates)).drop("_values")
-        return lookup(groups, self._quantiles_by_slices(quantiles), self.by)
+        return lookup(groups, self._selected_quantiles(quantiles), self.by)
 
     def beside(self, summary: DataFrame) -> DataFrame:
         """``rows``, each with its group's row of a summary of this tally."""
@@ -79,25 +82,40 @@ class Tally:
         preference = F.struct(F.negative("frequency"), "value")
         return F.min(F.when(F.isnotnull("value"), preference))["value"]
 
-    def _quantiles_by_slices(self, quantiles: Mapping[str, float]) -> DataFrame:
-        last_rank = F.col("total_weight") - 1
-        ranks = {name: last_rank * fraction for name, fraction in quantiles.items()}
-
-        def holds_a_rank(start: Column, end: Column) -> Column:
-            return any_of((start <= F.ceil(r)) & (F.floor(r) < end) for r in ranks.values())
+    def _selected_quantiles(self, quantiles: Mapping[str, float]) -> DataFrame:
+        """Count by narrow buckets, and put in order only the buckets that hold a wanted rank."""
+        ranks = {name: (F.col("_total") - 1) * fraction for name, fraction in quantiles.items()}
+        bucket_keys, before = [*self.by, "_bucket"], F.col("_before")
+        through = F.col("running_weight")
+
+        numbers = self.rows.where(F.isnotnull("value")).withColumn("_bucket", _bucket("value"))
+        sizes = numbers.groupBy(*bucket_keys).agg(F.sum("frequency").alias("_size"))
+        wanted = (
+            with_running_weight(stage(sizes), ["_bucket"], "_size", self.by)
+            .withColumns({"_before": through - F.col("_size"), "_total": F.col("total_weight")})
+            .where(any_of((before <= F.ceil(r)) & (F.floor(r) < through) for r in ranks.values()))
+            .select(*bucket_keys, "_before", "_total")
+        )
+        candidates = stage(attach(numbers, wanted, bucket_keys, "inner"))
+        ranked = with_running_weight(candidates, ["value"], "frequency", bucket_keys)
 
         def value_at(rank: Column) -> Column:
-            return F.min(F.when(F.col("running_weight") > rank, F.col("value").cast("double")))
+            return F.min(F.when(before + through > rank, F.col("value").cast("double")))
 
         def interpolated(rank: Column) -> Column:
             below, above = F.floor(rank), F.ceil(rank)
             low, high = value_at(below), value_at(above)
             return F.when(low == high, low).otherwise((above - rank) * low + (rank - below) * high)
 
-        numbers = replace(self._staged, rows=self.rows.where(F.isnotnull("value")))
-        ranked = with_running_weight(numbers, ["value"], "frequency", self.by, holds_a_rank)
         results = {name: interpolated(rank) for name, rank in ranks.items()}
-        return ranked.groupBy(*self.by, "total_weight").agg(*aliased(results)).drop("total_weight")
+        return ranked.groupBy(*self.by, "_total").agg(*aliased(results)).drop("_total")
+
+
+def _bucket(value: str) -> Column:
+    """A number that never falls as the value rises, on a logarithmic scale that needs no range."""
+    number = F.col(value).cast("double")
+    steps = F.floor((F.log2(F.abs(number)) - _LOWEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
+    return F.when(number > 0, steps).when(number < 0, -steps).otherwise(0)
 
 
 def exact_quantiles(

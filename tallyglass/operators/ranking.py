@@ -7,9 +7,9 @@ slices before it. Only those totals, one per slice, ever meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnOrName
@@ -83,28 +83,19 @@ def rank_report(
 
 
 def with_running_weight(
-    staged: Staged,
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-    by: Sequence[str] = (),
-    wanted: Callable[[Column, Column], Column] | None = None,
+    staged: Staged, order: Sequence[ColumnOrName], weight: ColumnOrName, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_weight``, summed through each row, and the group's ``total_weight``.
 
-    ``wanted(start, end)`` may tell which stretches of the running weight are of interest, and may
-    use ``total_weight``. Slices outside them are then left out instead of being shuffled again.
     Rows that were measured to be few need no slices.
     """
     if staged.is_small:
         return _with_sums(staged.gathered(), order, weight, by)
     sliced = _sorted_slices(staged.rows, order, by)
-    offsets = _slice_offsets(sliced, weight, by)
-    before = F.col("_weight_before")
-    if wanted:
-        offsets = offsets.where(wanted(before, before + F.col("_slice_weight")))
+    placed = attach(sliced, _slice_offsets(sliced, weight, by), [*by, "_slice"], "inner")
     in_slice = F.sum(weight).over(Window.partitionBy(*by, "_slice").orderBy("_sequence"))
-    placed = attach(sliced, offsets, [*by, "_slice"], "inner")
-    return placed.withColumn("running_weight", before + in_slice).drop(*_SLICE_COLUMNS)
+    running = F.col("_weight_before") + in_slice
+    return placed.withColumn("running_weight", running).drop(*_SLICE_COLUMNS)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:

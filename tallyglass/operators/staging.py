@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,9 +49,12 @@ class Staged:
 
 def stage(rows: DataFrame) -> Staged:
     """Checkpoint rows and measure their uncompressed size in the same pass."""
-    size = Observation()
-    stored = checkpoint(rows.observe(size, sum_or_zero(_row_bytes(rows)).alias("bytes")))
-    return Staged(stored, size.get["bytes"] <= _small_table_bytes(rows))
+    measured = rows.observe("staged_bytes", sum_or_zero(_row_bytes(rows)))
+    stored = checkpoint(measured)
+    # Read off the finished plan. An ``Observation`` would wait for a listener event, which a busy
+    # cluster may drop, and leaves the session unable to ship fitted MLlib models to executors.
+    size = measured._jdf.queryExecution().observedMetrics().apply("staged_bytes").getLong(0)
+    return Staged(stored, size <= _small_table_bytes(rows))
 
 
 def looks_small(rows: DataFrame) -> bool:

@@ -7,11 +7,12 @@ row of a customer has any bearing on the model that scores that customer.
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.concurrency import run_together
@@ -25,7 +26,7 @@ from tallyglass.plans.churn.profile import DISCRETE_FEATURES
 _BAND_WIDTHS = {"age": 5, "score": 100, "balance": 50_000, "estimated_salary": 50_000}
 _FEATURES = [*DISCRETE_FEATURES, *_BAND_WIDTHS]
 
-_HASHED_FEATURES = 2**12
+_HASHED_FEATURES = 2**14
 _RIDGE_PENALTY = 0.01
 _RISK_WITHOUT_EVIDENCE = 0.5
 
@@ -41,11 +42,12 @@ def score_out_of_sample(customers: DataFrame, folds: int = 3) -> DataFrame:
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     training, fold = hasher.transform(stage(profiles).gathered()), F.col("fold")
 
-    def risk_in(held_out: int) -> Column:
-        return F.when(fold == held_out, _fitted_risk(training.where(fold != held_out)))
+    def score(number: int) -> DataFrame:
+        held_out = hasher.transform(levels.where(fold == number))
+        return _fit_and_score(training.where(fold != number), held_out)
 
-    risks = run_together(customers.sparkSession, risk_in, range(folds)).values()
-    return hasher.transform(levels).select("userid", "churn", F.coalesce(*risks).alias("risk"))
+    scored = run_together(customers.sparkSession, score, range(folds))
+    return reduce(DataFrame.unionByName, scored.values())
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
@@ -83,15 +85,11 @@ def _feature_levels(customers: DataFrame, folds: int) -> DataFrame:
     return customers.select("userid", "churn", fold, *aliased(as_text))
 
 
-def _fitted_risk(training: DataFrame) -> Column:
-    """Fit a model and return it as an expression on ``features``, so one scan scores all folds."""
+def _fit_and_score(training: DataFrame, held_out: DataFrame) -> DataFrame:
     if training.isEmpty():
-        return F.lit(_RISK_WITHOUT_EVIDENCE)
-    model = LogisticRegression(
+        return held_out.select("userid", "churn", F.lit(_RISK_WITHOUT_EVIDENCE).alias("risk"))
+    regression = LogisticRegression(
         labelCol="churn", weightCol="weight", family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4
-    ).fit(training)
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    features = F.unwrap_udt("features")
-    terms = F.zip_with(features["indices"], features["values"], lambda i, x: weights[i] * x)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return 1 / (1 + F.exp(-log_odds))
+    )
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return regression.fit(training).transform(held_out).select("userid", "churn", risk)

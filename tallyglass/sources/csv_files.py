@@ -11,13 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tallyglass.concurrency import run_together
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import is_decimal_number, parse_integer, sum_or_zero
 from tallyglass.functions.text import MISSING_WORDS
-from tallyglass.operators.cleaning import blank_missing_words, snake_case_columns
+from tallyglass.operators.cleaning import (
+    blank_missing_words,
+    coerce_columns,
+    snake_case,
+    snake_case_columns,
+)
+from tallyglass.operators.ranking import with_position
 from tallyglass.operators.reshape import aggregate_to_rows
 from tallyglass.operators.staging import materialize
 from tallyglass.sources.schemas import CSV_HEADERS, SCHEMAS
@@ -66,11 +72,24 @@ def read_csv(
 
 
 def read_source_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A source table from its CSV files, with its declared types and snake-case column names."""
-    declared = StructType.fromDDL(SCHEMAS[name])
-    headers = _headers(name, declared.names)
-    fields = [StructField(header, field.dataType) for header, field in zip(headers, declared)]
-    return snake_case_columns(read_csv(spark, csv_path(folder, name), StructType(fields)))
+    """A source table from its CSV files, with its declared types and snake-case column names.
+
+    Columns may come in any order, and integers may be written like ``80.0``, as many exports do in
+    a column with gaps. Files that lack a declared ``row_id`` get their line numbers for it.
+    """
+    declared, path = StructType.fromDDL(SCHEMAS[name]), csv_path(folder, name)
+    headers = read_csv(spark, path).columns
+    absent = set(declared.names) - set(map(snake_case, headers))
+    if absent - {"row_id"}:
+        raise ValueError(f"{path} lacks the columns {sorted(absent)}")
+
+    types = {field.name: field.dataType for field in declared if field.name not in absent}
+    integers = {c: t.simpleString() for c, t in types.items() if isinstance(t, IntegralType)}
+    layout = StructType()
+    for header, column in zip(headers, map(snake_case, headers)):
+        layout.add(header, StringType() if column in integers else types.get(column, StringType()))
+    rows = coerce_columns(snake_case_columns(read_csv(spark, path, layout)), integers)
+    return (_with_line_numbers(rows) if absent else rows).select(*declared.names)
 
 
 def load_source_csvs(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
@@ -136,6 +155,12 @@ def read_csv_inferred(
     return cells.withColumns({name: as_column(name).cast(_KINDS[kind]) for name, kind in kinds})
 
 
+def _with_line_numbers(scanned: DataFrame) -> DataFrame:
+    """Add ``row_id`` in order of file name and line, given that one task reads each file."""
+    places = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    return with_position(scanned.withColumns(places), list(places), position="row_id").drop(*places)
+
+
 def _kind_index(cell: Column) -> Column:
     """The place in ``_KINDS`` of the narrowest kind that fits a cell; null for a missing one."""
     integer, number = parse_integer(cell).isNotNull(), is_decimal_number(cell)

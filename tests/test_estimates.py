@@ -5,8 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tallyglass.operators.staging import stage
 from tallyglass.plans.churn import queries as churn
 from tallyglass.plans.churn import risk
 from tallyglass.plans.intake import queries as intake
@@ -109,5 +112,11 @@ def test_risk_without_both_outcomes_to_learn_from(spark, awkward_dir, outcome, e
     assert_rows(scored.select("risk").distinct(), [(expected,)])
 
 
+def test_staging_leaves_the_session_usable_for_other_models(spark):
+    rows = stage(spark.range(20).withColumn("label", F.col("id") % 2)).rows
+    training = VectorAssembler(inputCols=["id"], outputCol="features").transform(rows)
+    assert len(LogisticRegression(maxIter=1).fit(training).transform(training).collect()) == 20
+
+
 def test_no_customers_no_risks(spark, empty_dir):
     assert churn.churn_risk_model(spark, empty_dir).isEmpty()

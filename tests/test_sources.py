@@ -37,9 +37,33 @@ def test_control_characters_survive_in_the_first_and_the_last_cell(spark, table,
     assert_rows(csv_files.read_csv(spark, path, schema), rows)
 
 
-def test_files_with_other_headers_are_refused(spark, tmp_path):
-    swapped_names = "userid,FirstName,LastName,City,Gender,Age\n1"
-    (tmp_path / "clients_information.csv").write_text(swapped_names)
+def test_plain_exports_get_line_numbers_and_whole_numbers(spark, tmp_path):
+    header = "price,id,Unused,AvgBill,middle_avg_bill,middle_coffee_cup\n"
+    folder = tmp_path / "rest_price.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text(header + "low,z,,,80.0,\n")
+    (folder / "2.csv").write_text(header + 'high,y,,"two\nlines", 1250,80.5\n,x,,,,60\n')
+    assert_rows(
+        csv_files.read_source_csv(spark, str(tmp_path), "rest_price"),
+        [
+            (1, "z", "low", None, 80, None),
+            (2, "y", "high", "two\nlines", 1250, None),
+            (3, "x", None, None, None, 60),
+        ],
+    )
+
+
+def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
+    (tmp_path / "clients_information.csv").write_text("userid,LastName,FirstName,City,Age\n1")
+    with pytest.raises(ValueError, match="gender"):
+        csv_files.read_source_csv(spark, str(tmp_path), "clients_information")
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    folder = tmp_path / "clients_information.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("userid,LastName,FirstName,City,Gender,Age\n1")
+    (folder / "2.csv").write_text("userid,FirstName,LastName,City,Gender,Age\n2")
     with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
         csv_files.read_source_csv(spark, str(tmp_path), "clients_information").collect()
 

@@ -42,6 +42,13 @@ def test_quantiles_are_exact(samples, either_size):
     assert_rows(exact_quantiles(samples, "x", quantiles, ["g"]), [*expected, ("void", *[None] * 5)])
 
 
+def test_every_order_statistic_across_signs_and_magnitudes(table, either_size):
+    magnitudes = [5e-324, 1e-300, 0.999, 1.0, math.nextafter(1, 2), 1.002, 2.0, 1e300]
+    values = [*(-x for x in reversed(magnitudes)), 0.0, *magnitudes]
+    quantiles = {f"rank_{rank}": rank / 16 for rank in range(17)}
+    assert list(exact_quantiles(table("x double", zip(values)), "x", quantiles).first()) == values
+
+
 def test_ungrouped_quantiles_give_one_row_even_without_input(samples, either_size):
     median = float(np.median(np.concatenate(list(GROUPS.values()))))
     assert_rows(exact_quantiles(samples, "x", {"median": 0.5}), [(median,)])
