@@ -24,16 +24,7 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     """
     shop = Marketplace.from_folder(spark, input_dir)
     mart = write_table(build_mart(shop), output_dir, "customer_feature_mart")
-    stored = {"customer_feature_mart": mart} | write_tables(
-        spark,
-        output_dir,
-        {
-            "order_count_segments": lambda: reports.order_count_segments(mart),
-            "top_customers": lambda: reports.top_customers_both_ways(mart),
-            "region_summary": lambda: reports.region_summary(mart),
-            "first_order_cohorts": lambda: reports.first_order_cohorts(mart),
-        },
-    )
+    stored = {"customer_feature_mart": mart} | _store_reports(mart, output_dir)
     users = {
         "customer_feature_mart": F.count_distinct("user_id"),
         "order_count_segments": sum_or_zero("users_in_segment"),
@@ -48,15 +39,19 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     return labelled_union(totals, "output")
 
 
-def run_refresh(spark: SparkSession, input_dir: str, mart_dir: str, arrived_path: str) -> DataFrame:
-    """Bring a refreshable mart up to date with newly arrived orders, or build it at first.
+def run_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str, arrived_path: str
+) -> DataFrame:
+    """Bring a refreshable mart and its reports up to date with new orders, or build it at first.
 
-    The source tables must already hold the orders at ``arrived_path``. Returns the number of
-    ``customers`` per ``action``.
+    The source tables must already hold the orders at ``arrived_path``. An older order whose items,
+    payments or reviews have changed belongs there too. Returns the ``customers`` per ``action``.
     """
     shop = Marketplace.from_folder(spark, input_dir)
     arrived = spark.read.schema(shop.orders.schema).parquet(arrived_path)
-    changes = refresh_mart(mart_table(spark, mart_dir), shop, arrived)
+    table = mart_table(spark, output_dir)
+    changes = refresh_mart(table, shop, arrived)
+    _store_reports(table.read(), output_dir)
     return value_counts(changes, ["action"], "customers")
 
 
@@ -96,3 +91,13 @@ def run_audit(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     }
     counts = {name: table.agg(count.alias("findings")) for name, (table, count) in checks.items()}
     return labelled_union(counts, "check_name")
+
+
+def _store_reports(mart: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    tables = {
+        "order_count_segments": lambda: reports.order_count_segments(mart),
+        "top_customers": lambda: reports.top_customers_both_ways(mart),
+        "region_summary": lambda: reports.region_summary(mart),
+        "first_order_cohorts": lambda: reports.first_order_cohorts(mart),
+    }
+    return write_tables(mart.sparkSession, output_dir, tables)

@@ -38,8 +38,9 @@ def refresh_mart(
     """
     before = table.read()
     regions = stage(busiest_regions(shop, region_count)).for_lookup()
-    stale = stage(_stale_accounts(shop.users, regions, before, arrived))
-    recomputed = customer_features(_narrowed(shop, stale), stale.for_lookup())
+    stale = stage(_stale_customers(accounts_in(shop.users, regions), before, arrived))
+    accounts = stage(attach(shop.users, stale, CUSTOMER_KEYS, "left_semi"))
+    recomputed = customer_features(_narrowed(shop, accounts), accounts.for_lookup())
 
     leaving = before.join(regions, "region", "left_anti")
     outdated = before.join(stale.for_lookup(), CUSTOMER_KEYS, "left_semi").unionByName(leaving)
@@ -68,16 +69,12 @@ def change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _stale_accounts(
-    users: DataFrame, regions: DataFrame, mart: DataFrame, arrived: DataFrame
-) -> DataFrame:
-    """All accounts of the customers who have ordered, or whose region is new to the mart."""
-    accounts = accounts_in(users, regions)
+def _stale_customers(accounts: DataFrame, mart: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The customers who have ordered, and those whose region is new to the mart."""
     stored_regions = stage(mart.select("region").distinct()).for_lookup()
     entering = accounts.join(stored_regions, "region", "left_anti")
     ordering = accounts.join(arrived.select("buyer_id").distinct(), "buyer_id", "left_semi")
-    customers = ordering.unionByName(entering).select(*CUSTOMER_KEYS).distinct()
-    return attach(users, customers, CUSTOMER_KEYS, "left_semi")
+    return ordering.unionByName(entering).select(*CUSTOMER_KEYS).distinct()
 
 
 def _narrowed(shop: Marketplace, accounts: Staged) -> Marketplace:

@@ -109,9 +109,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 
 def _sort_key(row: tuple) -> tuple:
+    """Lines rows up by their exact values first, and by the last digits of floats only at need."""
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     rough = [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
-    return exact, rough
+    return exact, rough, [value for value in row if isinstance(value, float)]
 
 
 def _equal(found: object, wanted: object) -> bool:

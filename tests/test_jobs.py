@@ -15,6 +15,8 @@ from tallyglass.plans.venues import jobs as venue_jobs
 from tallyglass.plans.venues.queries import venues_study_job
 from tallyglass.sources.csv_files import export_sources
 from tallyglass.sources.tables import table_path
+from tallyglass.streaming.customer_activity import activity_table
+from tallyglass.streaming.unpaid_orders import unpaid_table
 from tallyglass.streaming.venue_directory import directory_table
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import assert_matches_sql, assert_rows, sql_frame, write_rows
@@ -164,14 +166,25 @@ def test_the_first_refresh_builds_the_whole_mart(spark, awkward_dir, empty_dir,
     output = str(tmp_path)
     main(["mart-refresh", "--input", awkward_dir, "--output", output, "--arrived", nothing_new])
     assert_matches_sql(mart_table(spark, output).read(), awkward_dir, "customer_feature_mart")
+    regions = spark.read.parquet(table_path(output, "region_summary"))
+    assert_matches_sql(regions, awkward_dir, "region_summary")
 
 
-def test_a_stream_catches_up_file_by_file(spark, awkward_dir, tmp_path):
-    for part in range(2):
-        rows = AWKWARD_TABLES["rest_info"][part::2]
-        write_rows(tmp_path / "rest_info.parquet" / f"{part}.parquet", "rest_info", rows)
-    landing, output = str(tmp_path), str(tmp_path / "directory")
-    main(["venue-directory", "--input", landing, "--output", output, "--files-per-batch", "1"])
-    directory = directory_table(spark, output)
-    assert directory.next_version() == 2
-    assert_matches_sql(directory.read(), awkward_dir, "stream_venues_dedup")
+@pytest.mark.parametrize(
+    ("job", "open_table", "result"),
+    [
+        ("customer-activity", activity_table, "stream_customer_activity"),
+        ("unpaid-orders", unpaid_table, "stream_unpaid_orders"),
+        ("venue-directory", directory_table, "stream_venues_dedup"),
+    ],
+)
+def test_a_stream_catches_up_file_by_file(spark, awkward_dir, tmp_path, job, open_table, result):
+    for name in ("shop_users", "shop_orders", "order_payments", "rest_info"):
+        for part in range(2):
+            rows = AWKWARD_TABLES[name][part::2]
+            write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, rows)
+    output = str(tmp_path / "table")
+    main([job, "--input", str(tmp_path), "--output", output, "--files-per-batch", "1"])
+    table = open_table(spark, output)
+    assert table.next_version() == 2
+    assert_matches_sql(table.read(), awkward_dir, result)

@@ -23,6 +23,13 @@ def test_a_repeated_batch_is_appended_once(spark, table, tmp_path):
     assert_rows(book.read(), [("a", 1, [5, 3, None, 5]), ("b", 3, [])])
 
 
+def test_a_hot_keys_lists_keep_their_order_across_runs(table, either_size):
+    rows = [(step * 100_000, "hot", [step, None]) for step in range(-20, 20)]
+    batches = table(SCHEMAS["grade_book"], reversed(rows)).repartition(3)
+    book = keyed_lists.concatenate_lists(batches, "name", "grades", "row_id")
+    assert_rows(book, [("hot", -2_000_000, [grade for row in rows for grade in row[2]])])
+
+
 def test_requested_names_are_answered_once_each(spark, tmp_path):
     folder = write_sources(tmp_path, grade_book=[(1, "a", [2]), (2, "a", [5, 5]), (3, "b", [])])
     found = queries.keyed_average(spark, folder, ["a", "a", "b", "A"])
