@@ -4,5 +4,6 @@ Statistics take the name of a value column and an optional ``by``, the columns t
 key is a group like any other unless the operator says otherwise. To cover several columns in one
 pass, put them into long form with ``reshape.stack`` and group by the column name.
 
-No operator assumes that groups are few or small.
+No operator assumes that groups are few or small. Group columns must not be called ``value``,
+``frequency`` or like a result column, and names that start with an underscore are for internal use.
 """

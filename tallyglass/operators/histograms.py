@@ -43,7 +43,7 @@ def histogram(
     A row counts once, or as often as its ``weight`` says.
     """
     numbers = finite_values(rows, value, [*by, weight] if weight else by)
-    count = F.sum(weight) if weight else F.count("*")
+    count = F.sum(weight or F.lit(1))
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     per_group = numbers.groupBy(*by).agg(
         (F.min("value") - margin).alias("_low"),
@@ -122,7 +122,9 @@ def histogram_shared_bins(
     covered = attach(numbers, ranges, by).where(
         F.isnotnull(compare) & (first < last) & number.between(first, last)
     )
-    lower_edge = F.least(first + F.floor((F.floor(number) - first) / step) * step, last - step)
+    # Between whole numbers the division is exact. The last edge belongs to the bin below it.
+    steps_taken = F.floor((F.floor(number) - first) / step)
+    lower_edge = F.least(first + steps_taken * step, last - step)
     binned = covered.withColumn("lower_edge", lower_edge.try_cast("bigint"))
     keys = [*by, compare, "lower_edge"]
     return with_share(value_counts(binned, keys), "n", [*by, compare]).select(

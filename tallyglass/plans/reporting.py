@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnOrName, all_present, as_column
 from tallyglass.functions.numbers import denoised
 
-logger = logging.getLogger("tallyglass")
+logger = logging.getLogger(__name__)
 
 
 def log_check(title: str, check: DataFrame) -> None:

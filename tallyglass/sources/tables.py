@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Callable, Mapping
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyglass.concurrency import run_together
 from tallyglass.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table of that name lies within a folder."""
@@ -33,6 +36,7 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     path = table_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
+    logger.info("stored %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
