@@ -83,21 +83,22 @@ class KeyedTable:
 
     def _current_folders(self) -> tuple[dict[int, str], dict[int, str]]:
         """By version: the latest snapshot, if there is one, and the merges after it."""
-        snapshots, merges = self._committed("snapshot"), self._committed("changes")
-        latest = max(snapshots, default=-1)
-        return (
-            {version: folder for version, folder in snapshots.items() if version == latest},
-            {version: folder for version, folder in merges.items() if version > latest},
-        )
-
-    def _committed(self, kind: str) -> dict[int, str]:
-        file_system, pattern = self._resolve(posixpath.join(self.path, f"{kind}-*", _MARKER))
-        folders = (found.getPath().getParent() for found in file_system.globStatus(pattern) or [])
-        return {int(folder.getName().split("-")[1]): folder.toString() for folder in folders}
+        file_system, pattern = self._resolve(posixpath.join(self.path, "version-*"))
+        merges = {}
+        # The listing is sorted by name, so the walk back ends without a look at older history.
+        for status in reversed(file_system.globStatus(pattern) or []):
+            folder = status.getPath()
+            if not file_system.exists(folder.suffix(f"/{_MARKER}")):
+                continue
+            _, version, kind, _ = folder.getName().split("-")
+            if kind == "snapshot":
+                return {int(version): folder.toString()}, merges
+            merges[int(version)] = folder.toString()
+        return {}, merges
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         # Each attempt has a folder of its own, out of reach of the tasks of one that stopped.
-        folder = posixpath.join(self.path, f"{kind}-{version:010d}-{uuid.uuid4().hex}")
+        folder = posixpath.join(self.path, f"version-{version:010d}-{kind}-{uuid.uuid4().hex}")
         rows.write.parquet(folder)
         file_system, marker = self._resolve(posixpath.join(folder, _MARKER))
         file_system.create(marker, False).close()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -40,7 +42,8 @@ def unpaid_job(spark, landing, output, data_dir):
 
 
 def directory_job(spark, landing, output, data_dir):
-    table = venue_directory.directory_table(spark, output)
+    # Frequent snapshots, so that one falls between the restarts.
+    table = replace(venue_directory.directory_table(spark, output), merges_per_snapshot=2)
     return table, venue_directory.start(read_stream(spark, landing, "rest_info"), table)
 
 
@@ -80,15 +83,28 @@ def test_crashes_around_the_write_neither_lose_nor_double_rows(
     assert_matches_sql(table.read(), awkward_dir, result)
 
 
-def test_an_order_is_listed_exactly_while_it_is_unpaid(spark, tmp_path):
+def test_a_running_stream_lists_an_order_exactly_while_it_is_unpaid(spark, tmp_path):
+    names = ("shop_orders", "order_payments")
+    for name in names:
+        (tmp_path / f"{name}.parquet").mkdir()
+    table = unpaid_orders.unpaid_table(spark, str(tmp_path / "table"))
+    streams = (read_stream(spark, str(tmp_path), name) for name in names)
+    query = unpaid_orders.start(*streams, table, interval="200 milliseconds")
+
     def arrive(step, order_ids, payments):
         orders = [(order_id, 1, "Доставлено", None) for order_id in order_ids]
-        for name, rows in (("shop_orders", orders), ("order_payments", payments)):
-            write_rows(tmp_path / f"{name}.parquet" / f"{step}.parquet", name, rows)
-        table, query = unpaid_job(spark, str(tmp_path), str(tmp_path / "table"), None)
-        query.awaitTermination()
+        for name, rows in zip(names, (orders, payments)):
+            # A file has to appear whole.
+            write_rows(tmp_path / "draft", name, rows)
+            (tmp_path / "draft").rename(tmp_path / f"{name}.parquet" / f"{step}.parquet")
+        # The first wait may be answered by a look at the folders that began before the files came.
+        query.processAllAvailable()
+        query.processAllAvailable()
         return table.read().select("order_id")
 
-    listed = arrive(1, ["late", "never"], [("early", 1), ("never", None)])
-    assert_rows(listed, [("late",), ("never",)])
-    assert_rows(arrive(2, ["early"], [("late", 2), ("late", 2)]), [("never",)])
+    try:
+        listed = arrive(1, ["late", "never"], [("early", 1), ("never", None)])
+        assert_rows(listed, [("late",), ("never",)])
+        assert_rows(arrive(2, ["early"], [("late", 2), ("late", 2)]), [("never",)])
+    finally:
+        query.stop()
