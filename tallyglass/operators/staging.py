@@ -18,12 +18,20 @@ SMALL_TABLE_BYTES = "spark.tallyglass.smallTableBytes"
 
 _DEFAULT_SMALL_TABLE_BYTES = 10 * 2**20
 _BYTES_PER_FIELD = 8
+_RUNAWAY_ESTIMATE = 10**100
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if _estimated_bytes(stored) < _RUNAWAY_ESTIMATE:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. So
+    # each statistic joined back to its rows doubles the digits, until planning stalls. Start anew.
+    fresh = spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema())
+    return DataFrame(fresh, spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,8 +67,11 @@ def stage(rows: DataFrame) -> Staged:
 
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate from file sizes is small. Good for skipping tuning, and no more."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _small_table_bytes(rows)
+    return _estimated_bytes(rows) <= _small_table_bytes(rows)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _small_table_bytes(rows: DataFrame) -> int:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators import duplicates, joins, ranking, skew
 from tallyglass.operators.histograms import histogram
+from tallyglass.operators.imputation import impute_group_mean
 from tallyglass.operators.quantiles import exact_quantiles
+from tallyglass.operators.staging import looks_small
 from tallyglass.plans.marketplace import queries as marketplace
 from tallyglass.plans.marketplace import reports
 from tallyglass.plans.venues import queries as venues
@@ -89,12 +91,28 @@ def test_positions_within_a_hot_group_are_assigned_by_many_tasks(skewed, large):
     assert placed.where("key = 0 and position = id / 3 + 1").count() == ROWS // 3
 
 
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, skewed, large):
+    placed = ranking.with_position(duplicates.list_duplicates(skewed, ["key"]), ["id"], ["key"])
+    before = placed.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(placed, before)
+
+
 def test_large_groups_never_reach_the_in_memory_percentile(skewed, large):
     median = exact_quantiles(skewed, "id", {"median": 0.5})
     assert "percentile(" not in plan_of(median)
     assert_rows(median, [((ROWS - 1) / 2,)])
 
 
+def test_size_estimates_stay_manageable_through_a_long_chain_of_operators(spark):
+    rows = spark.range(100).withColumn("g", F.col("id") % 3)
+    for _ in range(14):
+        rows = impute_group_mean(rows, ["id"], ["g"])
+    assert not looks_small(rows)
+    assert rows.count() == 100
+
+
 def test_a_histogram_bins_its_rows_where_they_are(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(histogram(skewed.withColumn("g", F.col("id") % 2), "id", 10, ["g"]))

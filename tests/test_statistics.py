@@ -109,6 +109,15 @@ def test_histograms_match_numpy(samples, either_size):
     assert_rows(histograms.histogram(samples, "x", 40, ["g"]), expected)
 
 
+def test_values_on_an_edge_go_by_the_edge_and_not_by_division(table):
+    tenths = np.arange(10, 51) / 10
+    counts, _ = np.histogram(tenths, 40)
+    by_division = np.bincount(np.minimum((tenths - 1) / 0.1, 39).astype(int))
+    assert list(by_division) != list(counts)
+    bars = histograms.histogram(table("x double", zip(tenths)), "x", 40)
+    assert_rows(bars.select("bin", "n"), enumerate(counts.tolist()))
+
+
 def test_ungrouped_histogram(table):
     rows = table("x int", zip([0, 1, 4, None]))
     bars = histograms.histogram(rows, "x", 2)
