@@ -45,6 +45,7 @@ class Staged:
 
     rows: DataFrame
     is_small: bool
+    is_empty: bool
 
     def gathered(self) -> DataFrame:
         """The rows, in one partition if they are small: aggregates then need no shuffle."""
@@ -62,7 +63,7 @@ def stage(rows: DataFrame) -> Staged:
     # Read off the finished plan. An ``Observation`` would wait for a listener event, which a busy
     # cluster may drop, and leaves the session unable to ship fitted MLlib models to executors.
     size = measured._jdf.queryExecution().observedMetrics().apply("staged_bytes").getLong(0)
-    return Staged(stored, size <= _small_table_bytes(rows))
+    return Staged(stored, size <= _small_table_bytes(rows), size == 0)
 
 
 def looks_small(rows: DataFrame) -> bool:
