@@ -44,7 +44,7 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Newton boosting on the logistic loss."""
         levels = np.quantile(rows, np.linspace(0, 1, _CUTS_PER_FEATURE), axis=0, method="lower")
-        splits = [(feature, cut) for feature, cuts in enumerate(levels.T) for cut in np.unique(cuts)]
+        splits = [(index, cut) for index, cuts in enumerate(levels.T) for cut in np.unique(cuts)]
         above = np.column_stack([rows[:, feature] > cut for feature, cut in splits])
         trees, margins = [], np.zeros(len(rows))
         for _ in range(count):
@@ -86,8 +86,10 @@ class BoostedTrees:
             node = F.aggregate(F.lit(list(range(self.depth))), F.lit(0), descend)
             return F.get(tree["leaves"], node - (2**self.depth - 1))
 
-        margin = let(features, lambda x: F.aggregate(trees, F.lit(0.0), lambda m, t: m + leaf(x, t)))
-        return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
+        def margin(row: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(row, tree))
+
+        return 1 / (1 + F.exp(-(self.slope * let(features, margin) + self.intercept)))
 
     def _margins(self, rows: np.ndarray) -> np.ndarray:
         margins = np.zeros(len(rows))

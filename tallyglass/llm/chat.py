@@ -60,13 +60,13 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     live = log.withColumns({"restart": restart, "role": speaker["role"]}).where(
         "restart is null or (step >= restart and not restart.removes)"
     )
-    return live.groupBy(*keys, F.coalesce("role", F.lit("")).alias("role")).agg(
-        F.array_join(F.sort_array(F.collect_set("step"))["text"], "").alias("text")
-    ).drop("message_id")
+    messages = live.groupBy(*keys, F.coalesce("role", F.lit("")).alias("role"))
+    text = F.array_join(F.sort_array(F.collect_set("step"))["text"], "")
+    return messages.agg(text.alias("text")).drop("message_id")
 
 
 def render_parts(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """Per ``conv_id`` and ``part`` of folded messages: the formatted ``text`` and its ``loss_mask``.
+    """Per ``conv_id`` and ``part`` of folded messages: the formatted ``text`` and ``loss_mask``.
 
     The mask has one range of code points for each text of ``trained_role``, and covers no marker.
     Turns run in order of number, null last, and of role and text where numbers tie. A conversation

@@ -47,12 +47,11 @@ def fit_pii_model(
     which ``precision`` is reached. Raises ``ValueError`` if there are hardly any candidates.
     """
     text, span = whole_text("text"), F.col("span")
-    proposed = annotated.select(
-        F.xxhash64(text).alias("source"), "spans", F.explode_outer(propose_spans(text)).alias("span")
-    )
+    each_span = F.explode_outer(propose_spans(text)).alias("span")
+    proposed = annotated.select(F.xxhash64(text).alias("source"), "spans", each_span)
 
     def is_same(true: Column) -> Column:
-        return F.struct(true.kind, true.start, true.end) == F.struct(span.kind, span.start, span.end)
+        return (true.kind == span.kind) & (true.start == span.start) & (true.end == span.end)
 
     candidates = proposed.where(needs_judging(span)).select(
         F.xxhash64("source", "span").alias("draw"),
@@ -135,8 +134,10 @@ def _sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     return F.sort_array(keyed)["span"]
 
 
-def _without_nested(widest_first: Column) -> Column:
+def _without_nested(spans: Column) -> Column:
+    """The spans that are proven, or that reach beyond all before them."""
+
     def outermost(reach: Column) -> Column:
-        return F.filter(widest_first, lambda s, i: s.proven | (i == 0) | (s.end > F.get(reach, i - 1)))
+        return F.filter(spans, lambda s, i: s.proven | (i == 0) | (s.end > F.get(reach, i - 1)))
 
-    return let(running(widest_first["end"], F.greatest), outermost)
+    return let(running(spans["end"], F.greatest), outermost)

@@ -86,6 +86,6 @@ def score_quality(
 
     Each text is compared with every example, and examples that tie for the last place all vote. A
     text that resembles none, as a null or blank one does, scores 0. A model without examples gives
-    0.5 to all. Repeated rows are each scored, and a column already named like ``score`` is replaced.
+    0.5 to all. Repeated rows are each scored, and a column named like ``score`` is replaced.
     """
     return documents.withColumn(score, per_text(documents, text, model.score, "double"))

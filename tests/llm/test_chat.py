@@ -42,13 +42,15 @@ def test_the_template_and_its_mask(table):
     turns = [(1, "assistant", "🙂 ###"), (0, "user", "hi"), (2, "assistant", None)]
     events = table(EVENTS, [(1, n, 0, 0, "message", role, text) for n, role, text in turns])
     (part,) = chat.render_parts(chat.fold_events(events)).collect()
-    assert part.text == "### user: hi</turn>\n### assistant: 🙂 \\h</turn>\n### assistant: </turn>\n"
+    assert part.text == (
+        "### user: hi</turn>\n### assistant: 🙂 \\h</turn>\n### assistant: </turn>\n"
+    )
     assert [part.text[start:end] for start, end in part.loss_mask] == ["🙂 \\h", ""]
 
 
 def test_hostile_roles_and_texts_come_back_unchanged(table):
     draw = random.Random(0)
-    bits = ["\\", "#", "### ", "</turn>", "</turn", "\n", ": ", *"ehzc", "🙂", "\ufeff", "assistant"]
+    bits = ["### ", "</turn>", "</turn", ": ", "assistant", *"\\#\nehzc🙂\ufeff"]
 
     def hostile():
         return "".join(draw.choices(bits, k=draw.randint(0, 8)))

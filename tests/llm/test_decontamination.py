@@ -33,7 +33,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert_matches_corpus_sql(found, sample_dir, "benchmark_contamination")
 
 
-@pytest.mark.parametrize("window, automaton_bytes", [(13, 10**6), (13, 700), (8, 10**6), (1, 10**6)])
+@pytest.mark.parametrize("window, automaton_bytes", [(13, 9000), (13, 700), (8, 9000), (1, 9000)])
 def test_texts_of_two_words_overlap_in_every_way(table, window, automaton_bytes):
     draw = random.Random(window)
     items = [(i, " ".join(draw.choices(["a", "aa"], k=draw.randint(7, 45)))) for i in range(30)]

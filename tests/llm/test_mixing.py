@@ -66,4 +66,5 @@ def test_each_source_of_the_sample_comes_near_its_target(spark, sample_dir):
     assert (mix["taken"] / mix["size"]).isin([0, 1, 2]).all()
     assert mix.groupby("source")["target"].first().sum() == pytest.approx(1.5 * mix["size"].sum())
     for _, rows in mix.groupby("source"):
-        assert abs(rows["taken"].sum() - rows["target"].max()) < 2 * (rows["size"] ** 2).sum() ** 0.5
+        deviation = (rows["size"] ** 2 / 4).sum() ** 0.5
+        assert abs(rows["taken"].sum() - rows["target"].max()) < 4 * deviation

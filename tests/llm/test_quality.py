@@ -71,7 +71,8 @@ def test_term_frequencies_cover_every_document(documents):
 def test_odd_rows_are_scored_by_their_whole_text(table, documents, labels, model):
     good = documents.join(labels, "doc_id").where("quality = 1 and n_chars > 3000").first().text
     rows = [(1, None), (2, ""), (3, " \n"), (None, good), (4, good), (4, good)]
-    odd = table(TEXTS, [*rows, (5, good + " BUY!! NOW!!" * 200_000)]).withColumn("score", F.lit("x"))
+    rows.append((5, good + " BUY!! NOW!!" * 200_000))
+    odd = table(TEXTS, rows).withColumn("score", F.lit("x"))
     expected = [(1, 0.0), (2, 0.0), (3, 0.0), (None, 1.0), (4, 1.0), (4, 1.0), (5, 0.0)]
     assert_rows(score_quality(odd, model).drop("text"), expected)
 

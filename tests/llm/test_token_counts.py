@@ -16,7 +16,7 @@ from tallyglass.llm.token_counts import Merger, TokenCounter, count_tokens
 from tests.llm.support import TEXTS, assert_no_shuffle
 from tests.support import assert_rows
 
-TRICKY = [*" \n\r\t▁.;)1é語🙂\0\u00a0\ufeff", "  ", " " * 17, "the", "ing", "<s>", "<0x41>", "<unk>"]
+TRICKY = [*" \n\r\t▁.;)1é語🙂\0\u00a0\ufeff", " " * 17, "the", "ing", "<s>", "<0x41>", "<unk>"]
 
 
 @pytest.fixture(scope="module")

@@ -76,7 +76,7 @@ def test_the_language_model_gives_each_context_a_distribution(model):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.text("aoi1$. \n\u2028İ🙂\0", max_size=20) | st.text(), min_size=1, max_size=5))
+@given(st.lists(st.text("aoi1$. \n\u2028İ🙂\0", max_size=20) | st.text(), min_size=1))
 def test_a_text_is_restored_alike_in_any_batch(model, texts):
     alone = [model.deobfuscator.restore(pa.array([text]))[0].as_py() for text in texts]
     assert model.deobfuscator.restore(pa.array(texts)).to_pylist() == alone
