@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_present, as_column
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.operators.skew import hot_keys, salt_hot_keys
+from tallyglass.operators import skew
 from tallyglass.operators.staging import Staged, stage
 
 
@@ -37,7 +37,7 @@ def lookup(
     if not nulls_match:
         table = table.where(all_present(keys))
     if hot:
-        rows, table = salt_hot_keys(rows, table, keys, hot, "_salt")
+        rows, table = skew.salt_hot_keys(rows, table, keys, hot, "_salt")
         return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
     table_keys = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     same_keys = [F.equal_null(as_column(key), other) for key, other in table_keys.items()]
@@ -62,21 +62,20 @@ def attach(
     if not by:
         return lookup(rows, per_group.rows if isinstance(per_group, Staged) else per_group, by)
     groups = per_group if isinstance(per_group, Staged) else stage(per_group)
-    hot = [] if groups.is_small else hot_keys(rows, by)
+    hot = [] if groups.is_small else skew.hot_keys(rows, by, groups.rows)
     return lookup(rows, groups.for_lookup(), by, how, nulls_match=nulls_match, hot=hot)
 
 
 def join_all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of two tables whose keys may repeat, and be hot, on either side."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    salts = []
-    if hot_left:
-        salts.append("_left_salt")
-        left, right = salt_hot_keys(left, right, keys, hot_left, salts[-1])
-    if hot_right:
-        salts.append("_right_salt")
-        right, left = salt_hot_keys(right, left, keys, hot_right, salts[-1])
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    """The inner join of two tables whose keys may repeat, and be hot, on either side.
+
+    The keys are counted first. Those with too many matches for one task are joined in tiles.
+    """
+    on, heavy = list(keys), skew.heavy_keys(left, right, keys)
+    if heavy is None:
+        return left.join(right, on)
+    light = left.join(heavy, on, "left_anti").join(right.join(heavy, on, "left_anti"), on)
+    return light.union(skew.join_in_tiles(left, right, keys, heavy))
 
 
 def with_totals(counts: DataFrame, column: str, **groupings: Sequence[str]) -> DataFrame:
@@ -100,12 +99,7 @@ def join_coverage(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     It works from row counts per key, so it stays cheap even when the join itself would explode.
     """
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_is_left"))
-    )
-    per_key = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")
-    )
+    per_key = skew.rows_per_key(left, right, keys)
     on_left, on_right = F.col("_left"), F.col("_right")
     matched = all_present(keys) & (on_left > 0) & (on_right > 0)
     return per_key.agg(

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyglass.functions.numbers import finite, integer_divide, sum_or_zero
-from tallyglass.operators.skew import hot_keys
 
 _POSITIONS_PER_RUN = 2**18
 
@@ -65,15 +65,16 @@ def concatenate_lists(rows: DataFrame, key: str, values: str, position: str) ->
     """One row per key: its lowest position, and all its lists joined in order of position.
 
     A null list counts as empty, and null elements stay. The result has the shape of the input, so
-    it can be concatenated again with later rows. Where a key is hot, runs of neighbouring rows are
-    joined first, by many tasks, which leaves the last task only its one result row to put together.
+    it can be concatenated again with later rows. Runs of neighbouring rows are joined first, by
+    many tasks, which leaves a hot key's last task only its one result row to put together.
     """
+    if not isinstance(rows.schema[position].dataType, IntegralType):
+        raise TypeError(f"{position} must be an integer; with_position numbers rows in any order")
     pieces = F.collect_list(F.when(F.size(values) > 0, F.struct(position, values)))
     joined = F.min(position).alias(position), F.flatten(F.sort_array(pieces)[values]).alias(values)
     keyed = rows.where(F.isnotnull(key))
-    if hot_keys(keyed, [key]):
-        keyed = keyed.groupBy(key, integer_divide(position, _POSITIONS_PER_RUN)).agg(*joined)
-    return keyed.groupBy(key).agg(*joined)
+    runs = keyed.groupBy(key, integer_divide(position, _POSITIONS_PER_RUN)).agg(*joined)
+    return runs.groupBy(key).agg(*joined)
 
 
 def _elements(rows: DataFrame, key: str, values: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Finding the keys that hold a large share of a table, and spreading them over a join's tasks.
+"""Finding the keys that would overload one task of a join, and spreading them over many.
 
-Only those keys are salted, so the other side of the join hardly grows. Milder skew is left to
-adaptive execution.
+Only those keys are salted, so the rest of the join does not grow. Milder skew is left to adaptive
+execution.
 """
 
 from __future__ import annotations
@@ -12,44 +12,138 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
+from tallyglass.functions.columns import all_present, as_column
 from tallyglass.functions.grids import grid_indexes
-from tallyglass.operators.staging import looks_small
+from tallyglass.functions.numbers import integer_divide
+from tallyglass.operators.staging import checkpoint, stage
 
 _MARKS = 200
+_FRACTIONS = [(mark + 0.5) / _MARKS for mark in range(_MARKS)]
+# A heavy key is cut into tiles: several for each task, but none with fewer matches than this.
+_TILES_PER_TASK = 16
+_FEWEST_MATCHES_PER_TILE = 100
+_COPIES_PER_STEP = 4096
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], partner: DataFrame | None = None) -> list[int]:
     """Hashes of the keys that hold about 1% of the rows or more; a hundred at most.
 
     One scan of the key columns sketches evenly spaced quantiles of their hash, with no shuffle of
-    rows. Only a hot key is wide enough to cover two of them. A small table has no hot keys.
+    rows. Only a hot key is wide enough to cover two of them. Name the join's ``partner`` if its
+    keys may have other types.
     """
-    if looks_small(rows):
-        return []
-    fractions = F.lit([(mark + 0.5) / _MARKS for mark in range(_MARKS)])
-    (marks,) = rows.agg(F.percentile_approx(_key_hash(keys), fractions, 10 * _MARKS)).first()
+    # As one literal, which spares hundreds of calls into the JVM.
+    fractions = F.from_json(F.lit(str(_FRACTIONS)), "array<double>")
+    hashed = _key_hash(keys, rows, rows if partner is None else partner)
+    (marks,) = rows.agg(F.percentile_approx(hashed, fractions, 10 * _MARKS)).first()
     return [key for key, covered in Counter(marks or []).items() if covered > 1]
 
 
 def salt_hot_keys(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with one more key column, ``salt``, that changes no match.
+    """Both sides of a lookup with one more key column, ``salt``, that changes no match.
 
-    A hot key's rows in ``spread`` are salted by the partition they come from, which parts even
-    identical rows and stays the same when a lost task is run again. Its rows in ``copied`` are
-    repeated for every salt.
+    A hot key's rows in ``spread`` are salted by the partition they come from, and its one row in
+    ``copied`` is repeated for every salt. As each row has one match, no task gets more of the key
+    than a scan task had. Joins that multiply rows need ``join_in_tiles`` instead.
     """
-    if spread.select(*map(as_column, keys)).dtypes != copied.select(*map(as_column, keys)).dtypes:
-        raise TypeError(f"the keys {list(keys)} hash alike only if both sides give them one type")
-    partitions = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_key_hash(keys).isin(list(hot)), partitions).otherwise(1)
+    is_hot = _key_hash(keys, spread, copied).isin(list(hot))
+    salts = F.when(is_hot, _partitions(spread)).otherwise(1)
     return (
         spread.withColumn(salt, F.spark_partition_id() % salts),
         copied.withColumn(salt, grid_indexes(salts)),
     )
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.hash(*map(as_column, keys))
+def rows_per_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of either table with its numbers of rows, ``_left`` and ``_right``."""
+    columns, is_left = list(map(as_column, keys)), F.col("_is_left")
+    sides = left.select(*columns, F.lit(True).alias("_is_left")).union(
+        right.select(*columns, F.lit(False))
+    )
+    return sides.groupBy(*columns).agg(
+        F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right")
+    )
+
+
+def heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose matches fill several tiles, each with a grid of ``_across`` by ``_down``.
+
+    A key costs its left rows times its right rows. A tile is a fixed share of the total, so there
+    are at most 16 such keys per shuffle partition, and they come marked for broadcast. Returns
+    None if there is no such key.
+    """
+    on_left, on_right = F.col("_left"), F.col("_right")
+    matches = on_left.cast("double") * on_right
+    per_key = rows_per_key(left, right, keys)
+    repeated = stage(per_key.where(all_present(keys) & (matches > _FEWEST_MATCHES_PER_TILE)))
+    if repeated.is_empty:
+        return None
+    total, largest = repeated.rows.agg(F.sum(matches), F.max(matches)).first()
+    per_tile = max(total / (_TILES_PER_TASK * _partitions(left)), _FEWEST_MATCHES_PER_TILE)
+    if largest <= per_tile:
+        return None
+    # Square tiles copy the fewest rows.
+    tiles = F.ceil(matches / per_tile)
+    across = F.least(F.ceil(F.sqrt(tiles * (on_left / on_right))), tiles, on_left)
+    down = F.least(F.ceil(tiles / across), on_right)
+    grids = repeated.rows.where(matches > per_tile).select(
+        *map(as_column, keys), across.cast("int").alias("_across"), down.cast("int").alias("_down")
+    )
+    return F.broadcast(checkpoint(grids))
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: DataFrame
+) -> DataFrame:
+    """The inner join on the ``heavy_keys`` in ``grids``, with each tile's matches made by one task.
+
+    A left row lies in one column of its key's grid and a right row in one line, so every two meet
+    exactly once. Places follow from content alone, so filters can still be pushed to the scans.
+    """
+    tile = [*keys, "_x", "_y"]
+    in_columns = _dealt_out(left, grids, keys, "_across", "_x", "_left_copies")
+    in_lines = _dealt_out(right, grids, keys, "_down", "_y", "_right_copies")
+    # The inputs of a tile are small, so without a set count Spark would merge them into few tasks.
+    first, second = (
+        side.drop("_across", "_down").repartition(_partitions(left), *map(as_column, tile))
+        for side in (
+            in_columns.withColumn("_y", grid_indexes(F.col("_down"))),
+            in_lines.withColumn("_x", grid_indexes(F.col("_across"))),
+        )
+    )
+    matches = first.join(second, tile).drop("_x", "_y")
+    return _repeated(_repeated(matches, "_left_copies"), "_right_copies")
+
+
+def _dealt_out(
+    rows: DataFrame, grids: DataFrame, keys: Sequence[str], places: str, place: str, copies: str
+) -> DataFrame:
+    """Each distinct row with a ``place`` and its ``copies`` there; equal rows go round in turn."""
+    keyed = rows.join(grids, list(keys))
+    counted = keyed.groupBy(*map(as_column, keyed.columns)).agg(F.count("*").alias(copies))
+    content = F.hash(*(as_column(name).cast("string") for name in rows.columns)).cast("bigint")
+    turn, count, size = F.col("_turn"), F.col(copies), F.col(places)
+    share = integer_divide(count - turn + size - 1, size)
+    turns = counted.withColumn("_turn", grid_indexes(F.least(count, size)))
+    return turns.withColumns({place: F.pmod(content + turn, size), copies: share}).drop("_turn")
+
+
+def _repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row so many times, in two steps so that no array is as long as the count."""
+    steps = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_STEP)))
+    in_step = grid_indexes(F.least("_remaining", F.lit(_COPIES_PER_STEP)))
+    stepped = rows.withColumn("_remaining", steps).withColumn("_copy", in_step)
+    return stepped.drop(copies, "_remaining", "_copy")
+
+
+def _key_hash(keys: Sequence[str], one: DataFrame, other: DataFrame) -> Column:
+    """A hash of the keys in the types that both tables can be compared in."""
+    columns = list(map(as_column, keys))
+    common = one.select(*columns).union(other.select(*columns)).schema
+    return F.hash(*(column.cast(field.dataType) for column, field in zip(columns, common)))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
