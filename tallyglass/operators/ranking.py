@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnOrName
+from tallyglass.functions.columns import ColumnOrName, as_column
 from tallyglass.operators.joins import attach
 from tallyglass.operators.staging import Staged, checkpoint, stage
 
@@ -43,12 +43,13 @@ def top_rows_per_group(
     the hottest group sends ``count`` rows per input task. It does so only for moderate counts;
     larger ones are numbered by slices.
     """
+    keys, order = _columns(by), _columns(order)
     threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if count > int(threshold):
         numbered = with_position(rows, order, by, position)
     else:
         # A leading hash settles most comparisons of the sort without a look at long keys.
-        place = F.row_number().over(Window.partitionBy(F.xxhash64(*by), *by).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
         numbered = rows.select(place.alias(position), "*")
     return numbered.where(F.col(position) <= count)
 
@@ -93,20 +94,25 @@ def with_running_weight(
         return _with_sums(staged.gathered(), order, weight, by)
     sliced = _sorted_slices(staged.rows, order, by)
     placed = attach(sliced, _slice_offsets(sliced, weight, by), [*by, "_slice"], "inner")
-    in_slice = F.sum(weight).over(Window.partitionBy(*by, "_slice").orderBy("_sequence"))
-    running = F.col("_weight_before") + in_slice
+    in_slice = Window.partitionBy(*_columns(by), "_slice").orderBy("_sequence")
+    running = F.col("_weight_before") + F.sum(weight).over(in_slice)
     return placed.withColumn("running_weight", running).drop(*_SLICE_COLUMNS)
 
 
+def _columns(names: Sequence[ColumnOrName]) -> list[Column]:
+    return list(map(as_column, names))
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sort_key = _columns([*by, *order])
+    ordered = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
     labels = {"_slice": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()}
     # Range bounds come from a sample. The checkpoint pins them for everything that follows.
     return checkpoint(ordered.withColumns(labels))
 
 
 def _slice_offsets(sliced: DataFrame, weight: ColumnOrName, by: Sequence[str]) -> DataFrame:
-    slices = sliced.groupBy(*by, "_slice").agg(
+    slices = sliced.groupBy(*_columns(by), "_slice").agg(
         F.sum(weight).alias("_slice_weight"), F.min("_sequence").alias("_first_sequence")
     )
     summed = _with_sums(slices, ["_slice"], "_slice_weight", by)
@@ -117,7 +123,7 @@ def _slice_offsets(sliced: DataFrame, weight: ColumnOrName, by: Sequence[str]) -
 def _with_sums(
     few_rows: DataFrame, order: Sequence[ColumnOrName], weight: ColumnOrName, by: Sequence[str]
 ) -> DataFrame:
-    group = Window.partitionBy(*by).orderBy(*order)
+    group = Window.partitionBy(*_columns(by)).orderBy(*_columns(order))
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return few_rows.withColumns(
