@@ -20,10 +20,12 @@ from tallyglass.sources.tables import read_table, write_table
 from tallyglass.streaming import customer_activity, unpaid_orders, venue_directory
 from tallyglass.streaming.runner import read_stream
 
-BATCH_JOBS = {
-    "profile": intake.run_profile,
+TABLE_JOBS = {
     "marketplace-reports": marketplace.run_reports,
     "marketplace-audit": marketplace.run_audit,
+}
+CSV_JOBS = {
+    "profile": intake.run_profile,
     "games-study": games.run_study,
     "venues-study": venues.run_study,
     "churn-study": churn.run_study,
@@ -55,7 +57,9 @@ def _run_batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
     if args.job == "mart-refresh":
         return marketplace.run_refresh(spark, args.input, args.output, args.arrived)
-    return BATCH_JOBS[args.job](spark, args.input, args.output)
+    if args.job in CSV_JOBS:
+        return CSV_JOBS[args.job](spark, args.input, args.output, multi_line=args.multi_line)
+    return TABLE_JOBS[args.job](spark, args.input, args.output)
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -85,8 +89,15 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return job
 
-    for name, run in BATCH_JOBS.items():
+    for name, run in TABLE_JOBS.items():
         add_job(name, _summary(run))
+    for name, run in CSV_JOBS.items():
+        add_job(name, _summary(run)).add_argument(
+            "--no-line-breaks",
+            dest="multi_line",
+            action="store_false",
+            help="no cell holds a line break, so many tasks can read each file",
+        )
     refresh = add_job("mart-refresh", _summary(marketplace.run_refresh))
     refresh.add_argument("--arrived", required=True, help="Parquet path of the new orders")
     for name, module in STREAMS.items():

@@ -29,12 +29,14 @@ REPORTS = {
 }
 
 
-def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
     """Join the bank's files and store them with all checks and reports, replacing earlier runs.
 
     Returns the stored headline findings.
     """
-    accounts, clients = load_source_csvs(spark, input_dir, SOURCES)
+    accounts, clients = load_source_csvs(spark, input_dir, SOURCES, multi_line=multi_line)
     customers = write_table(prepare_customers(accounts, clients), output_dir, "churn_prepare")
     checks = {
         "churn_repeats": lambda: repeats_check(accounts, clients),
@@ -48,9 +50,11 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     return write_table(_findings(customers, stored), output_dir, "churn_findings")
 
 
-def run_risk(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_risk(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
     """Store every customer's out-of-sample churn risk, and return how well it ranks leavers."""
-    accounts, clients = load_source_csvs(spark, input_dir, SOURCES)
+    accounts, clients = load_source_csvs(spark, input_dir, SOURCES, multi_line=multi_line)
     scored = risk.score_out_of_sample(prepare_customers(accounts, clients))
     stored = write_table(scored, output_dir, "churn_risk")
     return write_table(risk.risk_quality(stored), output_dir, "churn_risk_quality")

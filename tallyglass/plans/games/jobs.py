@@ -14,12 +14,14 @@ from tallyglass.sources.csv_files import read_source_csv
 from tallyglass.sources.tables import write_table, write_tables
 
 
-def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
     """Clean ``new_games.csv`` and store every stage and check, replacing those of earlier runs.
 
     Returns the stored report: rows at each stage, games per score band, and the top platforms.
     """
-    raw = read_source_csv(spark, input_dir, "new_games")
+    raw = read_source_csv(spark, input_dir, "new_games", multi_line=multi_line)
     lines = write_table(clean.type_lines(raw), output_dir, "games_typed")
     games = write_table(clean.clean_games(lines), output_dir, "games_clean")
     period = write_table(reports.period_slice(games), output_dir, "games_period")

@@ -12,12 +12,14 @@ from tallyglass.sources.csv_files import read_csv_inferred
 from tallyglass.sources.tables import write_table, write_tables
 
 
-def run_profile(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def run_profile(
+    spark: SparkSession, csv_path: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
     """Type any CSV file by its content, and store it with its gaps, repeats and distributions.
 
     Returns the stored list of its columns.
     """
-    typed = snake_case_columns(read_csv_inferred(spark, csv_path))
+    typed = snake_case_columns(read_csv_inferred(spark, csv_path, multi_line=multi_line))
     rows = write_table(typed, output_dir, "typed_rows")
     text = [name for name, kind in rows.dtypes if kind == "string"]
     numeric = [name for name in rows.columns if name not in text]

@@ -38,12 +38,14 @@ REPORTS = {
 }
 
 
-def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
     """Prepare the venues and store them with all checks and reports, replacing earlier runs.
 
     Returns the stored headline findings.
     """
-    listings, prices = load_source_csvs(spark, input_dir, SOURCES)
+    listings, prices = load_source_csvs(spark, input_dir, SOURCES, multi_line=multi_line)
     venues = write_table(prepare_venues(listings, prices), output_dir, "venues_prepare")
     checks = {
         "venues_id_uniqueness": lambda: id_uniqueness(listings, prices),

@@ -1,7 +1,8 @@
 """CSV files with a header line, in which any character may occur inside a quoted cell.
 
-A file whose cells may hold line breaks cannot be split, so it is read by one task. Deliver large
-tables as many files, as ``write_csv`` does, or pass ``multi_line=False`` when no cell has a break.
+A file whose cells may hold line breaks cannot be split, so one task parses it. Deliver such tables
+as many files, as ``write_csv`` does. When no cell has a break, say so with ``multi_line=False``,
+and each file is read by as many tasks as its size calls for.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tallyglass.operators.cleaning import (
 )
 from tallyglass.operators.ranking import with_position
 from tallyglass.operators.reshape import aggregate_to_rows
-from tallyglass.operators.staging import materialize
+from tallyglass.operators.staging import looks_small, materialize
 from tallyglass.sources.schemas import CSV_HEADERS, SCHEMAS
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table
@@ -71,14 +72,16 @@ def read_csv(
     )
 
 
-def read_source_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_source_csv(
+    spark: SparkSession, folder: str, name: str, *, multi_line: bool = True
+) -> DataFrame:
     """A source table from its CSV files, with its declared types and snake-case column names.
 
     Columns may come in any order, and integers may be written like ``80.0``, as many exports do in
     a column with gaps. Files that lack a declared ``row_id`` get their line numbers for it.
     """
     declared, path = StructType.fromDDL(SCHEMAS[name]), csv_path(folder, name)
-    headers = read_csv(spark, path).columns
+    headers = read_csv(spark, path, multi_line=multi_line).columns
     absent = set(declared.names) - set(map(snake_case, headers))
     if absent - {"row_id"}:
         raise ValueError(f"{path} lacks the columns {sorted(absent)}")
@@ -88,15 +91,18 @@ def read_source_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     layout = StructType()
     for header, column in zip(headers, map(snake_case, headers)):
         layout.add(header, StringType() if column in integers else types.get(column, StringType()))
-    rows = coerce_columns(snake_case_columns(read_csv(spark, path, layout)), integers)
-    return (_with_line_numbers(rows) if absent else rows).select(*declared.names)
+    rows = snake_case_columns(read_csv(spark, path, layout, multi_line=multi_line))
+    rows = _with_line_numbers(rows) if absent else _spread(rows, multi_line)
+    return coerce_columns(rows, integers).select(*declared.names)
 
 
-def load_source_csvs(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+def load_source_csvs(
+    spark: SparkSession, folder: str, names: Sequence[str], *, multi_line: bool = True
+) -> list[DataFrame]:
     """Parse source files once, for a job that will scan them many times."""
 
     def load(name: str) -> DataFrame:
-        return materialize(read_source_csv(spark, folder, name))
+        return materialize(read_source_csv(spark, folder, name, multi_line=multi_line))
 
     return list(run_together(spark, load, names).values())
 
@@ -150,14 +156,27 @@ def read_csv_inferred(
     Unlike Spark's own inference, this knows several missing-value words and does not take
     ``81d`` for a number.
     """
-    cells = blank_missing_words(read_csv(spark, path, multi_line=multi_line), missing_words)
+    raw = _spread(read_csv(spark, path, multi_line=multi_line), multi_line)
+    cells = blank_missing_words(raw, missing_words)
     kinds = infer_kinds(cells).select("column_name", "kind").collect()
     return cells.withColumns({name: as_column(name).cast(_KINDS[kind]) for name, kind in kinds})
 
 
+def _spread(scanned: DataFrame, multi_line: bool) -> DataFrame:
+    """Deal out the rows of a few unsplittable files, so that all tasks share in typing them."""
+    if not multi_line or looks_small(scanned):
+        return scanned
+    tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return scanned.repartition(tasks) if 2 * len(scanned.inputFiles()) < tasks else scanned
+
+
 def _with_line_numbers(scanned: DataFrame) -> DataFrame:
-    """Add ``row_id`` in order of file name and line, given that one task reads each file."""
-    places = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    """Add ``row_id`` in order of file name and line, which also spreads the rows."""
+    places = {
+        "_file": F.input_file_name(),
+        "_split": F.input_file_block_start(),
+        "_line": F.monotonically_increasing_id(),
+    }
     return with_position(scanned.withColumns(places), list(places), position="row_id").drop(*places)
 
 
