@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # The normal distribution is cut into cells out to this many standard deviations.
 _REACH = 5.0
 _QUADRATURE_NODES = 48
+_CELLS_PER_BAND = 2**13
 _RELATIVE_TOLERANCE = 1e-9
 
 # The solver travels with the task, so executors need not have this package installed.
@@ -25,34 +26,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class _NormalTable:
-    """The standard bivariate normal distribution as a table of equal cells."""
+    """The standard bivariate normal distribution as a table of equal cells.
+
+    It is evaluated a band of rows at a time, so memory does not grow with rows times columns.
+    """
 
     def __init__(self, rows: int, columns: int) -> None:
-        x = np.linspace(-_REACH, _REACH, rows + 1)[:, None]
-        y = np.linspace(-_REACH, _REACH, columns + 1)[None, :]
+        self._x = np.linspace(-_REACH, _REACH, rows + 1)[:, None]
+        self._y = np.linspace(-_REACH, _REACH, columns + 1)[None, :]
         cdf = np.vectorize(lambda edge: math.erfc(-edge / math.sqrt(2)) / 2)
-        below_x, below_y = cdf(x), cdf(y)
-        self._product = x * y
-        self._half_square_gap = (x - y) ** 2 / 2
-        self._independent = np.diff(below_x, axis=0) * np.diff(below_y, axis=1)
+        self._below_x, self._below_y = cdf(self._x), cdf(self._y)
+        height = max(1, _CELLS_PER_BAND // columns)
+        self._bands = [slice(top, top + height + 1) for top in range(0, rows, height)]
         self._quadrature = np.polynomial.legendre.leggauss(_QUADRATURE_NODES)
-        self._ceiling = self._chi_square(np.minimum(below_x, below_y) - below_x * below_y)
+        self._ceiling = sum(self._chi_square(band, self._full_excess(band)) for band in self._bands)
 
     def dependence(self, rho: float) -> float:
         """The table's chi-square at correlation ``rho``, as a share of that at correlation 1."""
+        parts = (self._chi_square(band, self._excess(band, rho)) for band in self._bands)
+        return sum(parts) / self._ceiling
+
+    def _full_excess(self, band: slice) -> np.ndarray:
+        return np.minimum(self._below_x[band], self._below_y) - self._below_x[band] * self._below_y
+
+    def _excess(self, band: slice, rho: float) -> np.ndarray:
         # Plackett's identity gives the excess of the joint distribution function over
         # independence as one smooth integral along the angle whose sine is the correlation.
+        product, half_square_gap = self._x[band] * self._y, (self._x[band] - self._y) ** 2 / 2
         half_angle = math.asin(rho) / 2
-        excess = np.zeros_like(self._product)
+        excess = np.zeros_like(product)
         for node, weight in zip(*self._quadrature):
             angle = half_angle * (node + 1)
-            spread = self._half_square_gap / math.cos(angle) ** 2
-            excess += weight * np.exp(-spread - self._product / (1 + math.sin(angle)))
-        return self._chi_square(excess * half_angle / (2 * math.pi)) / self._ceiling
+            spread = half_square_gap / math.cos(angle) ** 2
+            excess += weight * np.exp(-spread - product / (1 + math.sin(angle)))
+        return excess * half_angle / (2 * math.pi)
 
-    def _chi_square(self, excess_at_corners: np.ndarray) -> float:
+    def _chi_square(self, band: slice, excess_at_corners: np.ndarray) -> float:
         excess_in_cells = np.diff(np.diff(excess_at_corners, axis=0), axis=1)
-        return float(np.sum(excess_in_cells**2 / self._independent))
+        independent = np.diff(self._below_x[band], axis=0) * np.diff(self._below_y, axis=1)
+        return float(np.sum(excess_in_cells**2 / independent))
 
 
 def solve_phik(chi_square: float, n: int, rows: int, columns: int) -> float:

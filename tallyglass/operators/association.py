@@ -38,14 +38,16 @@ def chi_square(
     """Per pair ``col_a``, ``col_b``: ``n``, ``levels_a``, ``levels_b`` and ``chi_square``.
 
     Pearson's statistic is null if either column has fewer than two levels. One scan finds the
-    ranges and one counts all contingency tables, of which only the occupied cells are ever held.
+    ranges and one counts the distinct binned rows. Only those are expanded into pairs, and only the
+    occupied cells of the contingency tables are ever held.
     """
     binned = equal_width_cells(rows, interval, bins)
-    names = {name for pair in pairs for name in pair}
-    levels = {name: as_column(binned.get(name, name)).cast("string") for name in names}
-    paired = stack_pairs(rows, levels, pairs).where(all_present(["a", "b"]))
+    names = sorted({name for pair in pairs for name in pair})
+    patterns = value_counts(rows.withColumns(binned), names, "_rows")
+    levels = {name: as_column(name).cast("string") for name in names}
+    paired = stack_pairs(patterns, levels, pairs, ["_rows"]).where(all_present(["a", "b"]))
     cells = with_totals(
-        value_counts(paired, ["pair", "a", "b"], "observed"),
+        paired.groupBy("pair", "a", "b").agg(F.sum("_rows").alias("observed")),
         "observed",
         total=["pair"],
         total_a=["pair", "a"],

@@ -49,21 +49,24 @@ def stack_labels(
 
 
 def stack_pairs(
-    rows: DataFrame, columns: Mapping[str, Column], pairs: Sequence[tuple[str, str]]
+    rows: DataFrame,
+    columns: Mapping[str, Column],
+    pairs: Sequence[tuple[str, str]],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and listed pair of columns: ``pair``, its index, with ``a`` and ``b``.
 
     The columns share one type. Each is evaluated once, however many pairs it is part of.
     """
     names = sorted(columns)
-    values = rows.select(F.array(*(columns[name] for name in names)).alias("values"))
+    values = rows.select(F.array(*(columns[name] for name in names)).alias("values"), *keep)
 
     def member(side: int) -> Column:
         places = F.lit([names.index(pair[side]) for pair in pairs])
         return F.get("values", F.get(places, F.col("pair")))
 
     per_pair = values.withColumn("pair", grid_indexes(len(pairs)))
-    return per_pair.select("pair", member(0).alias("a"), member(1).alias("b"))
+    return per_pair.select("pair", member(0).alias("a"), member(1).alias("b"), *keep)
 
 
 def overall_and_per(rows: DataFrame, group: str) -> DataFrame:
