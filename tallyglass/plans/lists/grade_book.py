@@ -20,6 +20,6 @@ def append_grades(book: KeyedTable, batch: DataFrame, batch_number: int) -> None
     a load that stopped can simply be repeated.
     """
     handed_in = batch.withColumnRenamed("row_id", "first_row_id")
-    entries = book.read().join(batch.select("name").distinct(), "name", "left_semi")
+    entries = book.read_keys(batch.select("name").distinct())
     extended = concatenate_lists(entries.unionByName(handed_in), "name", "grades", "first_row_id")
     book.merge(extended, batch_number)

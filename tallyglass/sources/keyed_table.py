@@ -1,64 +1,82 @@
 """Upserts and deletes on plain Parquet, for the jobs that keep a table current.
 
-Each merge adds a numbered folder with the changed rows only, and every so often a full snapshot.
-A folder counts once its marker file exists, and nothing is ever rewritten or removed. So a merge
+Keys are hashed into *parts*. A merge writes only the changed rows, and a part that has gathered
+enough merges is compacted by itself, so the cost follows what changed. Each write ends with a
+numbered manifest that names every part's folders. Nothing is ever rewritten or removed, so a merge
 that stops leaves the table as it was, and readers are never disturbed. One writer at a time is
-assumed. Folders older than the latest snapshot are unused and can be left to a retention policy.
+assumed. Folders that the latest manifest does not name can be left to a retention policy.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyglass.functions.columns import as_column
 from tallyglass.operators.duplicates import keep_last
 from tallyglass.operators.joins import lookup
 
 # A boolean column that changes may carry, true for a key that leaves the table.
 DELETED = "_deleted"
 
-_MARKER = "_COMMITTED"
+_PART = "key_part"
+
+
+@dataclass
+class _Manifest:
+    """For each part, the folder of its snapshot if it has one, and those of the merges since."""
+
+    number: int
+    next_version: int
+    snapshots: list[list[str]]
+    merges: list[list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, null keys being equal. It starts out empty."""
+    """A stored table with one row per key, null keys being equal. It starts out empty.
+
+    The first write fixes the number of ``parts``, by default at the session's shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
     merges_per_snapshot: int = 10
+    parts: int | None = None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later merges do not show in the returned DataFrame."""
-        snapshot, merges = self._current_folders()
-        rows = self.spark.read.schema(self.schema).parquet(*snapshot.values())
-        if not merges:
-            return rows
-        changes = self.spark.read.schema(self._change_schema).parquet(*merges.values())
-        latest = keep_last(changes, self.keys, "_version") if len(merges) > 1 else changes
-        upserted = latest.where(~F.col(DELETED)).select(*rows.columns)
-        if not snapshot:
-            return upserted
-        untouched = lookup(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(upserted)
+        manifest = self._manifest()
+        return self._read_parts(manifest, range(len(manifest.merges)))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, from their parts alone. It is scanned twice."""
+        manifest, keys = self._manifest(), wanted.select(*map(as_column, self.keys))
+        if not manifest.next_version:
+            return self._read_parts(manifest, [])
+        (parts,) = keys.agg(F.collect_set(self._part(manifest))).first()
+        return lookup(self._read_parts(manifest, parts), keys, self.keys, "left_semi")
 
     def next_version(self) -> int:
         """The number that the next write will have; 0 for a table never written."""
-        snapshot, merges = self._current_folders()
-        return max(snapshot | merges, default=-1) + 1
+        return self._manifest().next_version
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(rows.to(StructType.fromDDL(self.schema)), "snapshot", self.next_version())
+        manifest = self._manifest()
+        manifest.next_version += 1
+        self._snapshot(manifest, rows, range(len(manifest.merges)))
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert, update or delete one row per key, writing only these rows.
@@ -66,44 +84,97 @@ class KeyedTable:
         Callers that may repeat a merge number it, for instance by its micro-batch. A ``version``
         that the table has reached already is ignored, so each takes effect exactly once.
         """
-        upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version < upcoming:
+        manifest = self._manifest()
+        version = manifest.next_version if version is None else version
+        if version < manifest.next_version:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamped = changes.withColumns({DELETED: deleted, "_version": F.lit(version)})
-        self._commit(stamped.to(self._change_schema), "changes", version)
-        _, merges = self._current_folders()
-        if len(merges) >= self.merges_per_snapshot:
-            self._commit(self.read(), "snapshot", version)
+        for part, folder in self._write(manifest, stamped.to(self._change_schema), "changes"):
+            manifest.merges[part].append(folder)
+        manifest.next_version = version + 1
+        self._commit(manifest)
+        counts = enumerate(map(len, manifest.merges))
+        due = [part for part, count in counts if count >= self.merges_per_snapshot]
+        if due:
+            self._snapshot(manifest, self._read_parts(manifest, due), due)
 
     @property
     def _change_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {DELETED} boolean, _version bigint")
 
-    def _current_folders(self) -> tuple[dict[int, str], dict[int, str]]:
-        """By version: the latest snapshot, if there is one, and the merges after it."""
-        file_system, pattern = self._resolve(posixpath.join(self.path, "version-*"))
-        merges = {}
-        # The listing is sorted by name, so the walk back ends without a look at older history.
-        for status in reversed(file_system.globStatus(pattern) or []):
-            folder = status.getPath()
-            if not file_system.exists(folder.suffix(f"/{_MARKER}")):
-                continue
-            _, version, kind, _ = folder.getName().split("-")
-            if kind == "snapshot":
-                return {int(version): folder.toString()}, merges
-            merges[int(version)] = folder.toString()
-        return {}, merges
-
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _part(self, manifest: _Manifest) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        typed = (as_column(key).cast(fields[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*typed), len(manifest.merges))
+
+    def _read_parts(self, manifest: _Manifest, parts: Sequence[int]) -> DataFrame:
+        snapshots, merges = (
+            [posixpath.join(self.path, folder) for part in parts for folder in folders[part]]
+            for folders in (manifest.snapshots, manifest.merges)
+        )
+        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
+        if not merges:
+            return rows
+        changes = self.spark.read.schema(self._change_schema).parquet(*merges)
+        overwritten = any(len(manifest.merges[part]) > 1 for part in parts)
+        latest = keep_last(changes, self.keys, "_version") if overwritten else changes
+        upserted = latest.where(~F.col(DELETED)).drop(DELETED, "_version")
+        if not snapshots:
+            return upserted
+        changed = changes.select(*map(as_column, self.keys))
+        return lookup(rows, changed, self.keys, "left_anti").unionByName(upserted)
+
+    def _snapshot(self, manifest: _Manifest, rows: DataFrame, parts: Iterable[int]) -> None:
+        written = dict(self._write(manifest, rows.to(StructType.fromDDL(self.schema)), "snapshot"))
+        for part in parts:
+            manifest.snapshots[part] = [written[part]] if part in written else []
+            manifest.merges[part] = []
+        self._commit(manifest)
+
+    def _write(self, manifest: _Manifest, rows: DataFrame, kind: str) -> list[tuple[int, str]]:
+        """Store rows by part, and return each part that got some with its new folder."""
         # Each attempt has a folder of its own, out of reach of the tasks of one that stopped.
-        folder = posixpath.join(self.path, f"version-{version:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(folder)
-        file_system, marker = self._resolve(posixpath.join(folder, _MARKER))
-        file_system.create(marker, False).close()
-
-    def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
-        """The Hadoop file system that serves a path, and the path in its terms."""
-        resolved = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return resolved.getFileSystem(self.spark._jsc.hadoopConfiguration()), resolved
+        folder = f"{kind}-{manifest.number + 1:010d}-{uuid.uuid4().hex}"
+        parted = rows.withColumn(_PART, self._part(manifest)).hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(posixpath.join(self.path, folder))
+        found = self._file_system().globStatus(self._within(f"{folder}/{_PART}=*"))
+        names = [status.getPath().getName() for status in found]
+        return [(int(name.partition("=")[2]), f"{folder}/{name}") for name in names]
+
+    def _manifest(self) -> _Manifest:
+        """The latest manifest. Numbers have no gaps, so bisection finds it without a listing."""
+        files = self._file_system()
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self._within(f"manifests/{number}.json"))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_unused)
+        if not latest:
+            parts = range(self.parts or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            return _Manifest(0, 0, [[] for _ in parts], [[] for _ in parts])
+        stream = files.open(self._within(f"manifests/{latest}.json"))
+        try:
+            return _Manifest(**json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _commit(self, manifest: _Manifest) -> None:
+        manifest.number += 1
+        files, draft = self._file_system(), self._within(f"manifests/draft-{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        try:
+            stream.write(json.dumps(asdict(manifest)).encode())
+        finally:
+            stream.close()
+        if not files.rename(draft, self._within(f"manifests/{manifest.number}.json")):
+            raise OSError(f"another writer has changed {self.path}")
+
+    def _within(self, name: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.path, name))
+
+    def _file_system(self) -> JavaObject:
+        return self._within("manifests").getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -42,7 +42,7 @@ def start(
             F.count_if(has_status(CANCELED)).alias("num_canceled_orders"),
         )
         added = stage(_combined(per_account.join(accounts, "buyer_id")))
-        stored = table.read().join(added.for_lookup(), CUSTOMER_KEYS, "left_semi")
+        stored = table.read_keys(added.for_lookup())
         return _combined(added.rows.unionByName(stored))
 
     return start_upserts(closed(orders), table, to_changes, interval)

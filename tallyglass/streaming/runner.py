@@ -16,10 +16,14 @@ from tallyglass.sources.tables import read_table, table_path
 
 
 def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """The Parquet files that land in a source table's folder, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The Parquet files that land in a table's folder. A source table's schema is known."""
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table_path(folder, name))
@@ -39,11 +43,13 @@ def start_upserts(
     table: KeyedTable,
     to_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     interval: str | None = None,
+    after_merge: Callable[[DataFrame], None] = lambda batch: None,
 ) -> StreamingQuery:
     """Merge each micro-batch into the table, resuming wherever an earlier run stopped.
 
     With an ``interval`` such as ``'1 minute'`` the query keeps running; without, it works through
     what has arrived and ends. Its progress is kept beside the table, so the two cannot part ways.
+    ``after_merge`` gets each batch once it is stored, and may get it again after a stop.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -52,6 +58,7 @@ def start_upserts(
             batch.write.format("noop").mode("append").save()
         else:
             table.merge(to_changes(batch), batch_id)
+        after_merge(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.operators.staging import checkpoint
 from tallyglass.plans.marketplace.tables import DELIVERED, has_status
 from tallyglass.sources.keyed_table import DELETED, KeyedTable
 from tallyglass.streaming.runner import start_upserts
@@ -35,4 +36,11 @@ def start(
         F.max("order_purchase_ts").alias("order_purchase_ts"),
         F.bool_or("paid").alias(DELETED),
     )
-    return start_upserts(per_order, table, interval=interval)
+
+    def to_changes(batch: DataFrame) -> DataFrame:
+        # Most orders are paid before they could be listed, and those leave no trace in the table.
+        updated = checkpoint(batch)
+        settled = table.read_keys(updated.where(DELETED)).withColumn(DELETED, F.lit(True))
+        return updated.where(~F.col(DELETED)).unionByName(settled)
+
+    return start_upserts(per_order, table, to_changes, interval)
