@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnOrName, aliased, all_present, as_column
 from tallyglass.functions.numbers import percent
 from tallyglass.operators.joins import with_totals
-from tallyglass.operators.quantiles import Tally
+from tallyglass.operators.quantiles import FREQUENCY, VALUE, Tally
 from tallyglass.operators.ranking import top_rows
 from tallyglass.operators.reshape import stack
 from tallyglass.operators.staging import checkpoint
@@ -42,8 +42,8 @@ def top_values(rows: DataFrame, columns: Sequence[str], limit: int, count: str =
 
 def group_mode(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's most frequent non-null value as ``mode``, the lowest on ties, null if none."""
-    values = rows.select(*by, as_column(column).alias("value"))
-    counts = value_counts(values, values.columns, "frequency")
+    values = rows.select(*by, as_column(column).alias(VALUE))
+    counts = value_counts(values, values.columns, FREQUENCY)
     return counts.groupBy(*by).agg(Tally.mode().alias("mode"))
 
 

@@ -10,14 +10,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from tallyglass.functions.columns import aliased, all_present
 from tallyglass.functions.grids import grid_cell, grid_indexes, grid_point
 from tallyglass.functions.numbers import finite
 from tallyglass.operators.frequencies import value_counts, with_share
 from tallyglass.operators.joins import attach, lookup
-from tallyglass.operators.quantiles import Tally
+from tallyglass.operators.quantiles import FREQUENCY, VALUE, Tally
 from tallyglass.operators.reshape import stack
 from tallyglass.operators.staging import stage
 
@@ -79,8 +79,8 @@ def histogram_with_quantiles(
     rows: DataFrame, value: str, bins: int, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """``histogram`` of each non-null group with its named quantiles, from a single scan."""
-    tally = Tally(rows.where(all_present(by)), value, by)
-    bars = histogram(tally.rows, "value", bins, by, weight="frequency")
+    tally = Tally.of(rows.where(all_present(by)), value, by)
+    bars = histogram(tally.rows, VALUE, bins, by, weight=FREQUENCY)
     return bars.join(tally.summarize(quantiles), list(by))
 
 
@@ -108,6 +108,8 @@ def histogram_shared_bins(
     """
     numbers = finite_values(rows, value, [*by, compare])
     width = F.lit(width)
+    if not isinstance(numbers.select(width).schema[0].dataType, IntegralType):
+        raise TypeError("the edges are whole numbers, so the width must be an integer")
     low, high = F.min("value"), F.max("value")
     if cover_max:
         first = F.floor(low).cast("double")

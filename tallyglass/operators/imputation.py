@@ -1,7 +1,8 @@
 """Filling gaps and classifying values by the statistics of their group.
 
 A row with a null in any group column belongs to no group and gets no statistic. Each operator
-reads its input twice, so store or checkpoint an input that is expensive to compute.
+reads its input twice, so store or checkpoint an input that is expensive to compute. Passing the
+column's ``tally`` by those groups, where one is at hand, saves the first of the two reads.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from tallyglass.functions.columns import aliased, all_present, as_column, flag
 from tallyglass.functions.numbers import finite
 from tallyglass.operators.joins import attach, lookup
-from tallyglass.operators.quantiles import exact_quantiles
+from tallyglass.operators.quantiles import VALUE, Tally
 from tallyglass.operators.ranking import with_running_weight
 from tallyglass.operators.staging import stage
 
@@ -31,23 +32,33 @@ def impute_group_mean(
 
 
 def impute_group_median(
-    rows: DataFrame, column: str, by: Sequence[str], fallback: float | None = None
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str],
+    fallback: float | None = None,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Fill nulls with the group's exact median, or with ``fallback`` where there is none."""
-    with_medians = with_group_quantile(rows, column, 0.5, by, "_median")
+    with_medians = _with_quantile(rows, tally or Tally.of(rows, column, by), 0.5, "_median")
     filled = _filled(rows, column, "_median", fallback)
     return with_medians.withColumn(column, filled).drop("_median")
 
 
-def with_group_quantile(
-    rows: DataFrame, column: str, fraction: float, by: Sequence[str], name: str
-) -> DataFrame:
-    """Put the exact quantile of each row's group beside it."""
-    return attach(rows, exact_quantiles(rows, column, {name: fraction}, by), by, nulls_match=False)
+def tally_after_median_fill(
+    tally: Tally, by: Sequence[str], fallback: float | None = None
+) -> Tally:
+    """The tally that ``impute_group_median`` will leave, per ``by``, without reading the rows."""
+    return tally.regrouped(impute_group_median(tally.rows, VALUE, tally.by, fallback, tally), by)
 
 
 def classify_by_group_quantile(
-    rows: DataFrame, column: str, by: Sequence[str], name: str, floor: float, fraction: float
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str],
+    name: str,
+    floor: float,
+    fraction: float,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Add a class: 0 below ``floor``, else 2 above the group's quantile, else 1; null for null.
 
@@ -55,17 +66,19 @@ def classify_by_group_quantile(
     """
     value, limit = as_column(column), F.zeroifnull("_limit")
     size_class = F.when(value < floor, 0).when(value > limit, 2).when(value.isNotNull(), 1)
-    with_limits = with_group_quantile(rows, column, fraction, by, "_limit")
+    with_limits = _with_quantile(rows, tally or Tally.of(rows, column, by), fraction, "_limit")
     return with_limits.withColumn(name, size_class).drop("_limit")
 
 
-def impute_nearest_category(rows: DataFrame, category: str, value: str) -> DataFrame:
+def impute_nearest_category(
+    rows: DataFrame, category: str, value: str, tally: Tally | None = None
+) -> DataFrame:
     """Fill a null category with the one whose median value lies nearest to the row's value."""
-    known = rows.where(all_present([category]))
-    medians = exact_quantiles(known, value, {"median": 0.5}, [category])
-    unlabelled = rows.where(F.isnull(category)).select(value)
+    tally = tally or Tally.of(rows, value, [category])
+    medians = tally.summarize({"median": 0.5}).where(all_present([category]))
+    unlabelled = tally.rows.where(F.isnull(category)).select(F.col(VALUE).alias(value))
     nearest = nearest_label(unlabelled, value, medians, "median", category)
-    suggested = attach(rows, nearest.withColumnRenamed(category, "_nearest"), [value])
+    suggested = tally.attach(rows, nearest.withColumnRenamed(category, "_nearest"), [value])
     return suggested.withColumn(category, F.coalesce(category, "_nearest")).drop("_nearest")
 
 
@@ -103,6 +116,10 @@ def nearest_label(
     )
 
 
+def _with_quantile(rows: DataFrame, tally: Tally, fraction: float, name: str) -> DataFrame:
+    return tally.attach(rows, tally.summarize({name: fraction}), tally.by, nulls_match=False)
+
+
 def _filled(rows: DataFrame, column: str, statistic: str, fallback: float | None) -> Column:
     """The column with its gaps filled, in its own type; for integers, halves round to even."""
     kind = rows.schema[column].dataType

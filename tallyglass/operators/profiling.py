@@ -17,7 +17,7 @@ from tallyglass.functions.numbers import finite, parse_number, percent
 from tallyglass.functions.text import normalize_text
 from tallyglass.operators.frequencies import band_counts, value_counts
 from tallyglass.operators.joins import attach
-from tallyglass.operators.quantiles import Tally, exact_quantiles
+from tallyglass.operators.quantiles import FREQUENCY, VALUE, Tally, exact_quantiles
 from tallyglass.operators.ranking import top_rows, top_rows_per_group
 from tallyglass.operators.reshape import (
     aggregate_to_rows,
@@ -113,23 +113,25 @@ def missingness_contrast(
     return contrast.select(present, "n", *(f"{kind}_{name}" for name, kind in statistics.items()))
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numbers(
+    rows: DataFrame, columns: Sequence[str], *, continuous: bool = False
+) -> DataFrame:
     """``describe_numeric`` of each column: count, mean, spread, quartiles and box statistics."""
     values = stack(with_null_row(rows), columns, "column_name")
-    return describe_numeric(values, "value", ["column_name"])
+    return describe_numeric(values, "value", ["column_name"], continuous=continuous)
 
 
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` non-null cells, ``distinct_values``, and ``top_value`` with its ``top_count``."""
-    cells = stack(with_null_row(rows), columns, "column_name", cast="string")
+    cells = stack(with_null_row(rows), columns, "column_name", VALUE, cast="string")
     return (
-        value_counts(cells, cells.columns, "frequency")
+        value_counts(cells, cells.columns, FREQUENCY)
         .groupBy("column_name")
         .agg(
             Tally.count().alias("n"),
-            F.count("value").alias("distinct_values"),
+            F.count(VALUE).alias("distinct_values"),
             Tally.mode().alias("top_value"),
-            F.max(F.when(F.isnotnull("value"), F.col("frequency"))).alias("top_count"),
+            F.max(F.when(F.isnotnull(VALUE), F.col(FREQUENCY))).alias("top_count"),
         )
     )
 
@@ -196,14 +198,14 @@ def profile_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(cells, cells.columns).select("column_name", "n")
     # A null count keeps the column in the summary when the table is empty.
     listed = inline_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    tally = Tally(counts.unionByName(listed, allowMissingColumns=True), "n", ["column_name"])
+    tally = Tally.of(counts.unionByName(listed, allowMissingColumns=True), "n", ["column_name"])
     summary = tally.summarize(
         {"median_count": 0.5},
         distinct_values=Tally.count(),
         mean_count=Tally.mean(),
         mode_count=Tally.mode(),
-        min_count=F.min("value"),
-        max_count=F.max("value"),
+        min_count=F.min(VALUE),
+        max_count=F.max(VALUE),
     )
     statistics = [f"{name}_count" for name in ("mean", "median", "mode", "min", "max")]
     return summary.select("column_name", "distinct_values", *statistics)

@@ -3,44 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyglass.functions.columns import ColumnOrName, aliased, any_of
 from tallyglass.functions.numbers import finite, sum_or_zero
 from tallyglass.operators.joins import attach, lookup
 from tallyglass.operators.ranking import with_running_weight
-from tallyglass.operators.staging import stage
+from tallyglass.operators.staging import looks_small, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# The columns of a tally, named so as not to clash with those of its groups.
+VALUE, FREQUENCY = "_tallied", "_frequency"
+
 # Buckets are about 0.3% wide, starting below the smallest positive double.
 _BUCKETS_PER_DOUBLING = 256
 _LOWEST_EXPONENT = -1075
 
 
+@dataclass(frozen=True)
 class Tally:
     """How often each number occurs in each group: all that order statistics need to know.
 
-    The input is read once and combined before the shuffle. ``rows`` has the group columns,
-    ``value`` and ``frequency``. Null and non-finite numbers are tallied as null and skipped by
-    every statistic, so a group without numbers still has its row in a summary.
+    ``rows`` has the group columns, ``VALUE`` and ``FREQUENCY``. Null and non-finite numbers are
+    tallied as null and skipped by every statistic, so a group without numbers still has its row in
+    a summary.
     """
 
-    def __init__(
-        self,
+    rows: DataFrame
+    by: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(
+        cls,
         rows: DataFrame,
         value: ColumnOrName,
         by: Sequence[str] = (),
         weight: str | None = None,
-    ) -> None:
-        """Count the rows, or add up their ``weight`` if each of them stands for several."""
-        self.by = list(by)
-        numbers = rows.select(*by, *aliased({"value": value, "frequency": weight or F.lit(1)}))
-        grouped = numbers.groupBy(*by, finite("value").alias("value"))
-        self._staged = stage(grouped.agg(F.sum("frequency").alias("frequency")))
-        self.rows = self._staged.gathered()
+        *,
+        continuous: bool = False,
+    ) -> Tally:
+        """Count the rows, or add up their integer ``weight`` if each of them stands for several.
+
+        The input is read once and combined before the shuffle. That gains nothing on
+        ``continuous`` numbers, which hardly repeat. Their rows stay where they are and are scanned
+        for each statistic, so they should be stored ones, and they have no ``mode``.
+        """
+        if weight and not isinstance(rows.schema[weight].dataType, IntegralType):
+            raise TypeError(f"the weight {weight} counts rows, so it must be an integer")
+        numbers = _weighted(rows, value, by, weight or F.lit(1))
+        if continuous and not looks_small(rows):
+            return cls(numbers, by, is_small=False)
+        staged = stage(_combined(numbers))
+        return cls(staged.gathered(), by, staged.is_small)
+
+    def regrouped(self, altered: DataFrame, by: Sequence[str]) -> Tally:
+        """The tally of this one's ``rows`` after their values or groups were ``altered``."""
+        if self.is_small:
+            return Tally(_combined(_weighted(altered, VALUE, by, FREQUENCY)), by, is_small=True)
+        return Tally.of(altered, VALUE, by, FREQUENCY)
 
     def summarize(self, quantiles: Mapping[str, float], **aggregates: Column) -> DataFrame:
         """One row per group with the named quantiles, interpolated linearly, and more aggregates.
@@ -49,8 +75,8 @@ class Tally:
         serves only a tally that was measured to be small. A larger one is searched in parallel.
         """
         grouped = self.rows.groupBy(*self.by)
-        if self._staged.is_small:
-            at_once = F.percentile("value", list(quantiles.values()), F.col("frequency"))
+        if self.is_small:
+            at_once = F.percentile(VALUE, list(quantiles.values()), F.col(FREQUENCY))
             named = {name: at_once[index] for index, name in enumerate(quantiles)}
             return grouped.agg(*aliased(aggregates), *aliased(named))
         groups = grouped.agg(F.count("*").alias("_values"), *aliased(aggregates)).drop("_values")
@@ -58,29 +84,34 @@ class Tally:
 
     def beside(self, summary: DataFrame) -> DataFrame:
         """``rows``, each with its group's row of a summary of this tally."""
-        if self.by and self._staged.is_small:
-            # A summary has no more rows than its tally, so it need not be measured itself.
-            return lookup(self.rows, F.broadcast(summary), self.by)
-        return attach(self.rows, summary, self.by)
+        return self.attach(self.rows, summary, self.by)
+
+    def attach(
+        self, rows: DataFrame, derived: DataFrame, keys: Sequence[str], *, nulls_match: bool = True
+    ) -> DataFrame:
+        """``attach`` of a table with no more rows than this tally, which spares measuring it."""
+        if keys and self.is_small:
+            return lookup(rows, F.broadcast(derived), keys, nulls_match=nulls_match)
+        return attach(rows, derived, keys, nulls_match=nulls_match)
 
     @staticmethod
     def count(where: Column | None = None) -> Column:
-        """Aggregate: how many numbers there are, or how many meet a condition on ``value``."""
-        condition = F.isnotnull("value") if where is None else where
-        return sum_or_zero(F.when(condition, F.col("frequency")))
+        """Aggregate: how many numbers there are, or how many meet a condition on ``VALUE``."""
+        condition = F.isnotnull(VALUE) if where is None else where
+        return sum_or_zero(F.when(condition, F.col(FREQUENCY)))
 
     @staticmethod
     def mean() -> Column:
         """Aggregate: the mean, held within the extremes so that equal numbers give it exactly."""
-        total = F.sum(F.col("value").cast("double") * F.col("frequency"))
+        total = F.sum(F.col(VALUE).cast("double") * F.col(FREQUENCY))
         mean = F.try_divide(total, Tally.count())
-        return F.greatest(F.min("value"), F.least(mean, F.max("value")))
+        return F.greatest(F.min(VALUE), F.least(mean, F.max(VALUE)))
 
     @staticmethod
     def mode() -> Column:
         """Aggregate: the most frequent value, the smallest on ties."""
-        preference = F.struct(F.negative("frequency"), "value")
-        return F.min(F.when(F.isnotnull("value"), preference))["value"]
+        preference = F.struct(F.negative(FREQUENCY), VALUE)
+        return F.min(F.when(F.isnotnull(VALUE), preference))[VALUE]
 
     def _selected_quantiles(self, quantiles: Mapping[str, float]) -> DataFrame:
         """Count by narrow buckets, and put in order only the buckets that hold a wanted rank."""
@@ -88,19 +119,19 @@ class Tally:
         bucket_keys, before = [*self.by, "_bucket"], F.col("_before")
         through = F.col("running_weight")
 
-        numbers = self.rows.where(F.isnotnull("value")).withColumn("_bucket", _bucket("value"))
-        sizes = numbers.groupBy(*bucket_keys).agg(F.sum("frequency").alias("_size"))
+        numbers = self.rows.where(F.isnotnull(VALUE)).withColumn("_bucket", _bucket(VALUE))
+        sizes = numbers.groupBy(*bucket_keys).agg(F.sum(FREQUENCY).alias("_size"))
         wanted = (
             with_running_weight(stage(sizes), ["_bucket"], "_size", self.by)
             .withColumns({"_before": through - F.col("_size"), "_total": F.col("total_weight")})
             .where(any_of((before <= F.ceil(r)) & (F.floor(r) < through) for r in ranks.values()))
             .select(*bucket_keys, "_before", "_total")
         )
-        candidates = stage(attach(numbers, wanted, bucket_keys, "inner"))
-        ranked = with_running_weight(candidates, ["value"], "frequency", bucket_keys)
+        candidates = stage(_combined(attach(numbers, wanted, bucket_keys, "inner")))
+        ranked = with_running_weight(candidates, [VALUE], FREQUENCY, bucket_keys)
 
         def value_at(rank: Column) -> Column:
-            return F.min(F.when(before + through > rank, F.col("value").cast("double")))
+            return F.min(F.when(before + through > rank, F.col(VALUE).cast("double")))
 
         def interpolated(rank: Column) -> Column:
             below, above = F.floor(rank), F.ceil(rank)
@@ -111,6 +142,17 @@ class Tally:
         return ranked.groupBy(*self.by, "_total").agg(*aliased(results)).drop("_total")
 
 
+def _weighted(
+    rows: DataFrame, value: ColumnOrName, by: Sequence[str], weight: ColumnOrName
+) -> DataFrame:
+    numbers = rows.select(*by, *aliased({VALUE: value, FREQUENCY: weight}))
+    return numbers.withColumn(VALUE, finite(VALUE))
+
+
+def _combined(numbers: DataFrame) -> DataFrame:
+    return numbers.groupBy(*numbers.drop(FREQUENCY).columns).agg(F.sum(FREQUENCY).alias(FREQUENCY))
+
+
 def _bucket(value: str) -> Column:
     """A number that never falls as the value rises, on a logarithmic scale that needs no range."""
     number = F.col(value).cast("double")
@@ -122,7 +164,7 @@ def exact_quantiles(
     rows: DataFrame, value: ColumnOrName, quantiles: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and one column per named quantile; null for a group without numbers."""
-    return Tally(rows, value, by).summarize(quantiles)
+    return Tally.of(rows, value, by).summarize(quantiles)
 
 
 def approx_percentiles(

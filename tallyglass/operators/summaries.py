@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnOrName
 from tallyglass.functions.numbers import finite
 from tallyglass.operators.joins import attach
-from tallyglass.operators.quantiles import QUARTILES, Tally, exact_quantiles
+from tallyglass.operators.quantiles import FREQUENCY, QUARTILES, VALUE, Tally, exact_quantiles
 
 # Fences lie this many interquartile ranges outside the quartiles.
 TUKEY_REACH = 1.5
@@ -31,7 +31,7 @@ def iqr_fences(
 
     With ``clamp`` the fences do not go beyond the extremes.
     """
-    summary = _centre_and_fences(Tally(rows, value, by), reach)
+    summary = _centre_and_fences(Tally.of(rows, value, by), reach)
     if not clamp:
         return summary
     return summary.withColumns(
@@ -43,18 +43,23 @@ def iqr_fences(
 
 
 def describe_numeric(
-    rows: DataFrame, value: ColumnOrName, by: Sequence[str] = (), reach: float = TUKEY_REACH
+    rows: DataFrame,
+    value: ColumnOrName,
+    by: Sequence[str] = (),
+    reach: float = TUKEY_REACH,
+    *,
+    continuous: bool = False,
 ) -> DataFrame:
     """Everything in ``iqr_fences``, plus the sample ``std`` and the rest of a box plot.
 
     ``lower_whisker`` and ``upper_whisker`` are the outermost observed values within the fences,
-    and ``outliers`` counts the values beyond them. The input is read once.
+    and ``outliers`` counts the values beyond them. See ``Tally.of`` for ``continuous``.
     """
-    tally = Tally(rows, value, by)
+    tally = Tally.of(rows, value, by, continuous=continuous)
     summary = _centre_and_fences(tally, reach)
-    number = F.col("value").cast("double")
+    number = F.col(VALUE).cast("double")
     outside = _beyond_fence(number).isNotNull()
-    squares = F.sum(F.pow(number - F.col("mean"), 2) * F.col("frequency"))
+    squares = F.sum(F.pow(number - F.col("mean"), 2) * F.col(FREQUENCY))
     return (
         tally.beside(summary)
         .groupBy(*summary.columns)
@@ -105,8 +110,8 @@ def _centre_and_fences(tally: Tally, reach: float) -> DataFrame:
         QUARTILES,
         n=Tally.count(),
         mean=Tally.mean(),
-        min_value=F.min("value").cast("double"),
-        max_value=F.max("value").cast("double"),
+        min_value=F.min(VALUE).cast("double"),
+        max_value=F.max(VALUE).cast("double"),
     )
     return _with_fences(summary, reach)
 

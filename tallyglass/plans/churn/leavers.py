@@ -65,7 +65,7 @@ def curves_by_churn(customers: DataFrame) -> DataFrame:
 
 def typical_age(customers: DataFrame) -> DataFrame:
     """Mean and median age for each churn value."""
-    ages = Tally(_known_churn(customers), "age", ["churn"])
+    ages = Tally.of(_known_churn(customers), "age", ["churn"])
     return ages.summarize({"median_age": 0.5}, mean_age=Tally.mean())
 
 

@@ -55,8 +55,8 @@ def top_scores(customers: DataFrame, lowest: int = 840) -> DataFrame:
 
 
 def numeric_profile(customers: DataFrame) -> DataFrame:
-    """Exact summary and box statistics of the continuous features."""
-    described = describe_numbers(customers, CONTINUOUS_FEATURES)
+    """Exact summary and box statistics of the continuous features of stored customers."""
+    described = describe_numbers(customers, CONTINUOUS_FEATURES, continuous=True)
     summary = ["n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"]
     box = ["iqr", "lower_whisker", "upper_whisker"]
     return described.select(F.col("column_name").alias("feature"), *summary, *box)

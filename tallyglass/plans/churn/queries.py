@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyglass.concurrency import run_together
 from tallyglass.operators import cleaning, frequencies, histograms, profiling
 from tallyglass.operators.reshape import labelled_union
-from tallyglass.operators.staging import checkpoint
+from tallyglass.operators.staging import checkpoint, materialize
 from tallyglass.plans.churn import jobs, leavers, profile, risk
 from tallyglass.plans.churn.prepare import FEATURES, SOURCES, prepare_customers, repeats_check
 from tallyglass.plans.churn.profile import CONTINUOUS_FEATURES
@@ -43,7 +43,8 @@ def churn_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary and box statistics of balance, credit score, salary and age."""
-    return profile.numeric_profile(_customers(spark, data_dir))
+    customers = materialize(_customers(spark, data_dir).select(*CONTINUOUS_FEATURES))
+    return profile.numeric_profile(customers)
 
 
 def churn_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

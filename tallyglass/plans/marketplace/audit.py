@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.frequencies import top_values, value_counts
 from tallyglass.operators.joins import attach, lookup
-from tallyglass.operators.quantiles import Tally, approx_percentiles
+from tallyglass.operators.quantiles import VALUE, Tally, approx_percentiles
 from tallyglass.operators.ranking import with_position
 from tallyglass.operators.skew import hot_keys
 from tallyglass.operators.staging import checkpoint
@@ -119,7 +119,7 @@ def cost_distribution(costs: DataFrame) -> DataFrame:
 
     The very high band includes the extra high one.
     """
-    cost = F.col("value")
+    cost = F.col(VALUE)
     bands = {
         "extra_high_orders": cost > EXTREME_COST,
         "very_high_orders": cost > VERY_HIGH_COST,
@@ -128,7 +128,7 @@ def cost_distribution(costs: DataFrame) -> DataFrame:
         "low_orders": cost.between(LOW_COST, NORMAL_COST),
         "very_low_orders": cost < LOW_COST,
     }
-    summary = Tally(costs, "cost").summarize(
+    summary = Tally.of(costs, "cost").summarize(
         {"median_cost": 0.5},
         avg_cost=Tally.mean(),
         min_cost=F.min(cost),

@@ -22,7 +22,7 @@ def bill_by_location(venues: DataFrame) -> DataFrame:
     """Mean and median of the source's own bill estimate by district and distance, in long form."""
     groups = ["dimension", "label"]
     labels = stack_labels(venues, ["district", "distance"], *groups, keep=["middle_avg_bill"])
-    summary = Tally(labels, "middle_avg_bill", groups).summarize({"median": 0.5}, mean=Tally.mean())
+    summary = Tally.of(labels, "middle_avg_bill", groups).summarize({"median": 0.5}, mean=Tally.mean())
     return stack(summary, ["mean", "median"], "stat_type", keep=groups)
 
 

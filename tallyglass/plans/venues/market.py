@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.labels import count_and_share_text, money_text
 from tallyglass.functions.numbers import percent
 from tallyglass.operators.frequencies import group_mode, top_values, value_shares
-from tallyglass.operators.quantiles import Tally
+from tallyglass.operators.quantiles import FREQUENCY, VALUE, Tally
 from tallyglass.operators.ranking import rank_report
 from tallyglass.operators.reshape import overall_and_per, stack_labels
 from tallyglass.operators.staging import checkpoint, stage
@@ -61,7 +61,7 @@ def top_chains(
     chained = checkpoint(venues.where(F.col("chain") == 1).select(*columns))
     largest = stage(top_values(chained, keys, count, "venues"))
     members = chained.join(largest.for_lookup(), keys, "left_semi")
-    ratings = Tally(members, "rating", keys).summarize(
+    ratings = Tally.of(members, "rating", keys).summarize(
         {"median_rating": 0.5}, avg_rating=Tally.mean()
     )
     bills = members.groupBy(*keys).agg(F.avg("middle_avg_bill").alias("avg_bill_mean"))
@@ -86,7 +86,7 @@ def top_brands(venues: DataFrame) -> DataFrame:
 
 def seating(venues: DataFrame) -> DataFrame:
     """Per category: missing, zero, tiny, normal and huge seat numbers, and the typical size."""
-    seats = F.col("value")
+    seats = F.col(VALUE)
     bands = {
         "seats_na": seats.isNull(),
         "seats_0": seats == 0,
@@ -94,9 +94,9 @@ def seating(venues: DataFrame) -> DataFrame:
         "seats_5_1000": (seats >= 5) & (seats < 1000),
         "seats_ge_1000": seats >= 1000,
     }
-    summary = Tally(venues.where(F.isnotnull("category")), "seats", ["category"]).summarize(
+    summary = Tally.of(venues.where(F.isnotnull("category")), "seats", ["category"]).summarize(
         {"seats_median": 0.5},
-        venues=F.sum("frequency"),
+        venues=F.sum(FREQUENCY),
         seats_mode=Tally.mode(),
         **{name: Tally.count(band) for name, band in bands.items()},
     )
@@ -113,13 +113,13 @@ def size_classes(venues: DataFrame) -> DataFrame:
 
 def typical_seats(venues: DataFrame) -> DataFrame:
     """Median and mode of seats per category, for all venues beside normal-sized ones only."""
-    tally = Tally(venues.where(F.isnotnull("category")), "seats", ["category"])
+    tally = Tally.of(venues.where(F.isnotnull("category")), "seats", ["category"])
     everyone = tally.summarize(
         {"seat_limit": NORMAL_SEATS_QUANTILE, "median_all": 0.5}, mode_all=Tally.mode()
     ).select("category", "seat_limit", "median_all", "mode_all")
-    seats = F.col("value")
-    normal_seats = F.when(seats.between(FEWEST_NORMAL_SEATS, F.col("seat_limit")), seats)
-    normal = Tally(tally.beside(everyone), normal_seats, everyone.columns, weight="frequency")
+    seats = F.col(VALUE)
+    usual = F.when(seats.between(FEWEST_NORMAL_SEATS, F.col("seat_limit")), seats)
+    normal = tally.regrouped(tally.beside(everyone).withColumn(VALUE, usual), everyone.columns)
     return normal.summarize({"median_normal": 0.5}, mode_normal=Tally.mode()).select(
         *everyone.columns, "median_normal", "mode_normal"
     )

@@ -13,7 +13,9 @@ from tallyglass.operators.imputation import (
     classify_by_group_quantile,
     impute_group_median,
     impute_nearest_category,
+    tally_after_median_fill,
 )
+from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.staging import checkpoint
 
 # Low, medium, high and very high ratings.
@@ -28,13 +30,15 @@ def repair_venues(venues: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each venue: filled and classified seats, its rating band, and a filled bill and price.
 
     A missing bill is taken from the price level, and then a missing price level from the bill.
-    The ``keep`` columns pass through.
+    The ``keep`` columns pass through. Seats and bills are tallied once each; the statistics after
+    filling follow from those counts, and one last pass applies them all.
     """
     needed = ["row_id", "category", "district", "seats", "rating", "price", "corrected_avg_bill"]
-    # Every step below scans the rows again for its statistics.
     parsed = checkpoint(with_parsed_bill(venues).select(*dict.fromkeys([*needed, *keep])))
-    billed = fill_bills(repair_seats(parsed))
-    return impute_nearest_category(billed, "price", "corrected_avg_bill").select(
+    bills = Tally.of(parsed, "corrected_avg_bill", ["price"])
+    billed = fill_bills(repair_seats(parsed), bills)
+    filled_bills = tally_after_median_fill(bills, ["price"])
+    return impute_nearest_category(billed, "price", "corrected_avg_bill", filled_bills).select(
         "row_id",
         "seats",
         "seats_type",
@@ -47,9 +51,11 @@ def repair_venues(venues: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def repair_seats(venues: DataFrame) -> DataFrame:
     """Fill seats from similar venues, and add ``seats_type``: 0 tiny, 1 normal, 2 large."""
-    filled = impute_group_median(venues, "seats", ["category", "district"], fallback=0)
+    before = Tally.of(venues, "seats", ["category", "district"])
+    after = tally_after_median_fill(before, ["category"], fallback=0)
+    filled = impute_group_median(venues, "seats", before.by, fallback=0, tally=before)
     return classify_by_group_quantile(
-        filled, "seats", ["category"], "seats_type", FEWEST_NORMAL_SEATS, NORMAL_SEATS_QUANTILE
+        filled, "seats", after.by, "seats_type", FEWEST_NORMAL_SEATS, NORMAL_SEATS_QUANTILE, after
     )
 
 
@@ -63,6 +69,6 @@ def with_parsed_bill(venues: DataFrame) -> DataFrame:
     return venues.withColumn("corrected_avg_bill", range_midpoint("avg_bill"))
 
 
-def fill_bills(parsed: DataFrame) -> DataFrame:
+def fill_bills(parsed: DataFrame, tally: Tally | None = None) -> DataFrame:
     """Fill the bills that could not be parsed with the median of their price level."""
-    return impute_group_median(parsed, "corrected_avg_bill", ["price"])
+    return impute_group_median(parsed, "corrected_avg_bill", ["price"], tally=tally)

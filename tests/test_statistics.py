@@ -57,7 +57,7 @@ def test_ungrouped_quantiles_give_one_row_even_without_input(samples, either_siz
 
 def test_mode_prefers_the_smallest_value_and_skips_nulls(table):
     rows = table("x int", zip([4, 4, 2, 2, 1, None, None, None]))
-    assert_rows(Tally(rows, "x").summarize({"median": 0.5}, mode=Tally.mode()), [(2, 2.0)])
+    assert_rows(Tally.of(rows, "x").summarize({"median": 0.5}, mode=Tally.mode()), [(2, 2.0)])
     assert_rows(frequencies.group_mode(rows, "x"), [(2,)])
 
 
