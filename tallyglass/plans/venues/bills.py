@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import map_labels
+from tallyglass.operators.density import density_curves
+from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.histograms import histogram_with_quantiles
 from tallyglass.operators.quantiles import Tally
 from tallyglass.operators.reshape import stack, stack_labels
@@ -17,6 +19,10 @@ from tallyglass.plans.venues.repair import fill_bills, with_parsed_bill
 # The distance belts as reports name them.
 BELT_NAMES = {CENTRE: "Центр", MIDDLE_BELT: "Средний пояс", OUTSKIRTS: "Окраины"}
 
+_BINS = 60
+_CURVE_POINTS = 200
+_BOX = ["q1", "median", "q3", "lower_whisker", "upper_whisker"]
+
 
 def bill_by_location(venues: DataFrame) -> DataFrame:
     """Mean and median of the source's own bill estimate by district and distance, in long form."""
@@ -26,25 +32,44 @@ def bill_by_location(venues: DataFrame) -> DataFrame:
     return stack(summary, ["mean", "median"], "stat_type", keep=groups)
 
 
-def bill_histograms(venues: DataFrame, bins: int = 60) -> DataFrame:
+def bill_histograms(parsed: DataFrame, bill: str = "corrected_avg_bill") -> DataFrame:
     """A histogram of parsed bills per price level, with its median and its 99th percentile.
 
     It shows whether the levels are far enough apart for bill and level to fill each other.
     """
-    marks = {"median": 0.5, "p99": 0.99}
-    parsed = with_parsed_bill(venues)
-    return histogram_with_quantiles(parsed, "corrected_avg_bill", bins, ["price"], marks)
+    return histogram_with_quantiles(parsed, bill, _BINS, ["price"], {"median": 0.5, "p99": 0.99})
+
+
+def bill_densities(parsed: DataFrame, bill: str = "corrected_avg_bill") -> DataFrame:
+    """An exact density curve of parsed bills per price level, also scaled to its histogram."""
+    curves = density_curves(parsed.where(F.isnotnull("price")), bill, _CURVE_POINTS, ["price"])
+    scaled_count = F.col("density") * F.col("n") * F.col("value_range") / _BINS
+    return curves.select("price", "point", "x", "density", scaled_count.alias("scaled_count"))
+
+
+def with_filled_bills(venues: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the repaired bill, without the work of repairing the rest."""
+    parsed = with_parsed_bill(venues).select(*keep, "price", "corrected_avg_bill")
+    return fill_bills(checkpoint(parsed))
+
+
+def repair_effect(billed: DataFrame) -> DataFrame:
+    """Coverage, mean and box statistics of the source's and the repaired bill, by distance."""
+    located = billed.where(F.isnotnull("distance"))
+    bills = stack(located, ["middle_avg_bill", "corrected_avg_bill"], "measure", keep=["distance"])
+    boxes = describe_numeric(bills, "value", ["distance", "measure"])
+    counted = boxes.join(value_counts(located, ["distance"], "venues"), "distance")
+    return counted.select("distance", "measure", "venues", "n", "mean", *_BOX)
 
 
 def bill_boxplots(venues: DataFrame) -> DataFrame:
     """Box statistics of the repaired bill by distance belt, and by category within the centre."""
     bill = "corrected_avg_bill"
-    parsed = checkpoint(with_parsed_bill(venues).select("distance", "category", "price", bill))
-    billed = fill_bills(parsed).where(F.isnotnull(bill))
+    billed = with_filled_bills(venues, "distance", "category").where(F.isnotnull(bill))
     breakdowns = {
         "distance": map_labels("distance", BELT_NAMES),
         "central_category": F.when(is_central(), F.col("category")),
     }
     groups = ["breakdown", "label"]
     boxes = describe_numeric(stack_labels(billed, breakdowns, *groups, keep=[bill]), bill, groups)
-    return boxes.select(*groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker")
+    return boxes.select(*groups, "n", *_BOX)

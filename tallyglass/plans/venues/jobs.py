@@ -15,7 +15,7 @@ from tallyglass.plans.reporting import figure, log_check, ranked_feature, winner
 from tallyglass.plans.venues import bills, distributions, market, ratings
 from tallyglass.plans.venues.checks import id_uniqueness
 from tallyglass.plans.venues.prepare import prepare_venues
-from tallyglass.plans.venues.repair import repair_venues
+from tallyglass.plans.venues.repair import repair_ledger, repair_venues, unpriced_venues
 from tallyglass.sources.csv_files import load_source_csvs
 from tallyglass.sources.tables import write_table, write_tables
 
@@ -59,6 +59,29 @@ def run_study(
     return write_table(_findings(venues, stored), output_dir, "venues_findings")
 
 
+def run_repair_study(
+    spark: SparkSession, input_dir: str, output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
+    """Repair the venues and store them with reports on what that did, replacing earlier runs.
+
+    Returns the stored ledger of the gaps filled in each category.
+    """
+    venues = prepare_venues(*load_source_csvs(spark, input_dir, SOURCES, multi_line=multi_line))
+    repaired = write_table(ratings.repaired_with_features(venues), output_dir, "repaired_venues")
+    unfilled = repaired.select(F.col("original_price").alias("price"), "parsed_bill")
+    reports = {
+        "repaired_rating_drivers": lambda: ratings.repaired_rating_drivers(repaired),
+        "bill_histograms_by_price": lambda: bills.bill_histograms(unfilled, "parsed_bill"),
+        "bill_density_by_price": lambda: bills.bill_densities(unfilled, "parsed_bill"),
+        "bill_repair_effect": lambda: bills.repair_effect(repaired),
+        "repair_ledger": lambda: repair_ledger(repaired),
+        "unpriced_venues": lambda: unpriced_venues(repaired),
+    }
+    stored = write_tables(spark, output_dir, reports)
+    log_check("unpriced_venues", stored["unpriced_venues"])
+    return stored["repair_ledger"]
+
+
 def _findings(venues: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     districts = stored["venues_district_mix"].where(F.col("breakdown") == "district")
     district_bills = stored["venues_bill_by_location"].where(

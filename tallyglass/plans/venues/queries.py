@@ -12,7 +12,7 @@ from tallyglass.operators.tokens import compare_vocabularies
 from tallyglass.plans.reporting import log_check
 from tallyglass.plans.venues import bills, checks, distributions, jobs, market, ratings
 from tallyglass.plans.venues.prepare import distinct_venues, prepare_venues
-from tallyglass.plans.venues.repair import repair_venues
+from tallyglass.plans.venues.repair import repair_venues, with_parsed_bill
 from tallyglass.sources.csv_files import export_sources
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table, read_tables
@@ -26,6 +26,12 @@ def venues_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_study(spark, csv_dir, new_location(spark, "venues-study"))
 
 
+def repair_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the repair study on the tables laid out as CSV, into a new folder; returns its ledger."""
+    csv_dir = export_sources(spark, data_dir, jobs.SOURCES)
+    return jobs.run_repair_study(spark, csv_dir, new_location(spark, "repair-study"))
+
+
 def venues_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """One priced, normalized row per venue. Logs whether ids are unique and the rows lost."""
     listings, prices = read_tables(spark, data_dir, *jobs.SOURCES)
@@ -98,7 +104,8 @@ def venues_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve original and repaired features ranked by their association with the binned rating."""
-    return ratings.repaired_rating_drivers(_priced(spark, data_dir))
+    repaired = ratings.repaired_with_features(_priced(spark, data_dir))
+    return ratings.repaired_rating_drivers(checkpoint(repaired.drop("avg_bill", "rating_cat")))
 
 
 def rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,16 @@ def venues_rating_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_by_group(_priced(spark, data_dir))
 
 
+def rating_spread_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many venues have each rating, by price level, district and category."""
+    return ratings.rating_spread(_priced(spark, data_dir))
+
+
+def rating_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings against bills and against distance from the centre, as counted points."""
+    return ratings.rating_scatter(_priced(spark, data_dir))
+
+
 def crosstab_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each rating band within each category."""
     return ratings.rating_band_shares(_unpriced(spark, data_dir))
@@ -139,7 +156,19 @@ def venues_bill_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_histograms_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of parsed bills for each price level."""
-    return bills.bill_histograms(_priced(spark, data_dir))
+    return bills.bill_histograms(with_parsed_bill(_priced(spark, data_dir)))
+
+
+def bill_density_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A density curve of parsed bills for each price level, to overlay its histogram."""
+    parsed = with_parsed_bill(_priced(spark, data_dir)).select("price", "corrected_avg_bill")
+    return bills.bill_densities(checkpoint(parsed))
+
+
+def bill_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's bills beside the repaired ones, by distance belt."""
+    billed = bills.with_filled_bills(_priced(spark, data_dir), "distance", "middle_avg_bill")
+    return bills.repair_effect(billed)
 
 
 def seat_histograms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

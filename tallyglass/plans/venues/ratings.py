@@ -9,12 +9,13 @@ from tallyglass.functions.labels import map_labels
 from tallyglass.functions.numbers import denoised
 from tallyglass.operators.association import rank_associations
 from tallyglass.operators.correlation import linear_trend, pearson_pairs
-from tallyglass.operators.frequencies import crosstab_row_share
+from tallyglass.operators.frequencies import crosstab_row_share, value_counts
+from tallyglass.operators.joins import attach
 from tallyglass.operators.ranking import rank_report, top_rows
 from tallyglass.operators.reshape import stack
-from tallyglass.operators.staging import checkpoint
+from tallyglass.operators.staging import stage
 from tallyglass.operators.summaries import describe_numeric
-from tallyglass.plans.venues.repair import RATING_BANDS, bill_type, repair_venues
+from tallyglass.plans.venues.repair import RATING_BANDS, bill_type, repair_beside_originals
 
 # Price levels from low to high, and the label of a missing value: "not stated".
 PRICE_LEVELS = ("низкие", "средние", "выше среднего", "высокие")
@@ -23,6 +24,10 @@ NOT_STATED = "не указано"
 RATING_FEATURES = ["category", "district", "chain", "seats", "price", "is_24_7"]
 NUMERIC_FEATURES = ["chain", "seats", "middle_avg_bill", "is_24_7"]
 
+_UNREPAIRED_AMOUNTS = ["distance", "middle_avg_bill", "middle_coffee_cup"]
+_UNREPAIRED_LABELS = ["category", "district", "chain", "is_24_7", "bill_type"]
+UNREPAIRED_FEATURES = [*_UNREPAIRED_AMOUNTS, *_UNREPAIRED_LABELS]
+
 
 def ratings_by_category(venues: DataFrame) -> DataFrame:
     """A summary of each category's ratings, ranked by their mean."""
@@ -37,17 +42,19 @@ def rating_drivers(venues: DataFrame) -> DataFrame:
     return rank_associations(venues, RATING_FEATURES, "rating", interval=["seats"])
 
 
-def repaired_rating_drivers(venues: DataFrame) -> DataFrame:
-    """A wider ranking on the repaired venues, with the rating and all amounts cut into bins."""
-    amounts = ["rating", "distance", "middle_avg_bill", "middle_coffee_cup"]
-    labels = ["category", "district", "chain", "is_24_7", "bill_type"]
-    typed = venues.withColumn("bill_type", bill_type())
-    repaired = checkpoint(repair_venues(typed, [*amounts, *labels]).drop("row_id", "rating_cat"))
-    features = [name for name in repaired.columns if name != "rating"]
-    interval = [*amounts, "seats", "corrected_avg_bill"]
+def repaired_rating_drivers(repaired: DataFrame) -> DataFrame:
+    """A wider ranking on stored repaired venues, with the rating and all amounts cut into bins."""
+    features = ["seats", "seats_type", "corrected_avg_bill", "price", *UNREPAIRED_FEATURES]
+    interval = ["rating", *_UNREPAIRED_AMOUNTS, "seats", "corrected_avg_bill"]
     return rank_associations(repaired, features, "rating", interval)
 
 
+def repaired_with_features(venues: DataFrame) -> DataFrame:
+    """The repaired venues with their original values, their rating and all other features."""
+    typed = venues.withColumn("bill_type", bill_type())
+    return repair_beside_originals(typed, ["rating", *UNREPAIRED_FEATURES])
+
+
 def rating_correlations(venues: DataFrame) -> DataFrame:
     """The numeric features by their Pearson correlation with the rating, most positive first."""
     pairs = pearson_pairs(venues, [(feature, "rating") for feature in NUMERIC_FEATURES])
@@ -61,18 +68,19 @@ def rating_by_group(venues: DataFrame) -> DataFrame:
 
     Price levels run from low to high, the others from best rated down. Missing values come last.
     """
-    dimensions = ["price", "district", "category"]
-    labels = stack(venues, dimensions, "dimension", "label", cast="string", keep=["rating"])
-    groups = (
-        labels.fillna(NOT_STATED, ["label"])
-        .groupBy("dimension", "label")
-        .agg(F.count("*").alias("venues"), F.avg("rating").alias("avg_rating"))
-    )
-    price_step = map_labels("label", {level: step for step, level in enumerate(PRICE_LEVELS)})
-    standing = F.when(F.col("dimension") == "price", price_step).otherwise(-denoised("avg_rating"))
-    order = [F.col("label") == NOT_STATED, standing.asc_nulls_last(), "label"]
-    placed = rank_report(groups, order, ["dimension"])
-    return placed.select("dimension", "label", "position", "venues", "avg_rating")
+    groups = _ratings_by_label(venues).groupBy("dimension", "label")
+    means = groups.agg(F.count("*").alias("venues"), F.avg("rating").alias("avg_rating"))
+    return _in_chart_order(means).select("dimension", "label", "position", "venues", "avg_rating")
+
+
+def rating_spread(venues: DataFrame) -> DataFrame:
+    """The points of a strip plot beside each mean of ``rating_by_group``, with their counts."""
+    keys = ["dimension", "label"]
+    points = stage(value_counts(_ratings_by_label(venues), [*keys, "rating"])).gathered()
+    rated = F.isnotnull("rating")
+    mean = F.try_divide(F.sum(F.col("rating") * F.col("n")), F.sum(F.when(rated, F.col("n"))))
+    places = _in_chart_order(points.groupBy(*keys).agg(mean.alias("avg_rating")))
+    return attach(points.where(rated), places, keys).select(*keys, "position", "rating", "n")
 
 
 def rating_band_shares(venues: DataFrame) -> DataFrame:
@@ -85,5 +93,27 @@ def rating_band_shares(venues: DataFrame) -> DataFrame:
 
 def rating_trends(venues: DataFrame) -> DataFrame:
     """The rating as a straight line of the bill, and of the distance from the centre."""
-    predictors = stack(venues, ["middle_avg_bill", "distance"], "predictor", keep=["rating"])
-    return linear_trend(predictors, "value", "rating", by=["predictor"])
+    return linear_trend(_ratings_by_predictor(venues), "value", "rating", by=["predictor"])
+
+
+def rating_scatter(venues: DataFrame) -> DataFrame:
+    """The distinct points that ``rating_trends`` is fitted to, with their counts."""
+    points = _ratings_by_predictor(venues).withColumnRenamed("value", "x").dropna()
+    return value_counts(points, ["predictor", "x", "rating"])
+
+
+def _ratings_by_predictor(venues: DataFrame) -> DataFrame:
+    return stack(venues, ["middle_avg_bill", "distance"], "predictor", keep=["rating"])
+
+
+def _ratings_by_label(venues: DataFrame) -> DataFrame:
+    dimensions = ["price", "district", "category"]
+    labels = stack(venues, dimensions, "dimension", "label", cast="string", keep=["rating"])
+    return labels.fillna(NOT_STATED, ["label"])
+
+
+def _in_chart_order(groups: DataFrame) -> DataFrame:
+    price_step = map_labels("label", {level: step for step, level in enumerate(PRICE_LEVELS)})
+    standing = F.when(F.col("dimension") == "price", price_step).otherwise(-denoised("avg_rating"))
+    order = [F.col("label") == NOT_STATED, standing.asc_nulls_last(), "label"]
+    return rank_report(groups, order, ["dimension"])

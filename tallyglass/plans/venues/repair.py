@@ -15,7 +15,8 @@ from tallyglass.operators.imputation import (
     impute_nearest_category,
     tally_after_median_fill,
 )
-from tallyglass.operators.quantiles import Tally
+from tallyglass.operators.quantiles import FREQUENCY, VALUE, Tally
+from tallyglass.operators.reshape import stack
 from tallyglass.operators.staging import checkpoint
 
 # Low, medium, high and very high ratings.
@@ -49,6 +50,57 @@ def repair_venues(venues: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def repair_beside_originals(venues: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``repair_venues`` with the ``original_seats``, ``original_price`` and ``parsed_bill``."""
+    originals = {
+        "original_seats": F.col("seats"),
+        "original_price": F.col("price"),
+        "parsed_bill": range_midpoint("avg_bill"),
+    }
+    return repair_venues(venues.withColumns(originals), [*originals, "avg_bill", *keep])
+
+
+def repair_ledger(repaired: DataFrame) -> DataFrame:
+    """Per ``field`` and category of ``repair_beside_originals``: gaps and median before and after.
+
+    Price levels are not numbers, so they have no medians.
+    """
+    states = {
+        "seats before": "original_seats",
+        "seats after": "seats",
+        "bill before": "parsed_bill",
+        "bill after": "corrected_avg_bill",
+        "price before": F.when(F.isnotnull("original_price"), 0),
+        "price after": F.when(F.isnotnull("price"), 0),
+    }
+    cells = stack(repaired, states, "state", keep=["category"])
+    summary = Tally.of(cells, "value", ["state", "category"]).summarize(
+        {"median": 0.5}, venues=F.sum(FREQUENCY), missing=Tally.count(F.isnull(VALUE))
+    )
+    field, moment = (F.substring_index("state", " ", side) for side in (1, -1))
+    median = F.when(field != "price", F.col("median"))
+
+    def at(when: str, figure: Column) -> Column:
+        return F.max(F.when(moment == when, figure))
+
+    before, after = at("before", F.col("missing")), at("after", F.col("missing"))
+    return summary.groupBy(field.alias("field"), "category", "venues").agg(
+        before.alias("missing_before"),
+        (before - after).alias("filled"),
+        after.alias("missing_after"),
+        at("before", median).alias("median_before"),
+        at("after", median).alias("median_after"),
+    )
+
+
+def unpriced_venues(repaired: DataFrame) -> DataFrame:
+    """One row: how many venues have neither a bill nor a price level, before and after repair."""
+    return repaired.agg(
+        F.count_if(F.isnull("parsed_bill") & F.isnull("original_price")).alias("before_repair"),
+        F.count_if(F.isnull("corrected_avg_bill") & F.isnull("price")).alias("after_repair"),
+    )
+
+
 def repair_seats(venues: DataFrame) -> DataFrame:
     """Fill seats from similar venues, and add ``seats_type``: 0 tiny, 1 normal, 2 large."""
     before = Tally.of(venues, "seats", ["category", "district"])
