@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import aliased, as_column, flag
+from tallyglass.functions.labels import map_labels
 from tallyglass.functions.numbers import finite, parse_number, percent
 from tallyglass.functions.text import normalize_text
 from tallyglass.operators.frequencies import band_counts, value_counts
@@ -136,6 +137,26 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def count_cells(rows: DataFrame) -> DataFrame:
+    """Every ``value`` of every column as text, null included, with its ``n`` rows.
+
+    Each column has its null row, if need be with 0, and its ``data_type``.
+    """
+
+    def spelled(name: str, kind: str) -> Column:
+        # Adding zero turns a negative zero into a plain one.
+        return as_column(name) + 0.0 if kind == "double" else as_column(name)
+
+    named = {name: spelled(name, kind) for name, kind in rows.dtypes}
+    cells = stack(with_null_row(rows), named, "column_name", cast="string")
+    return value_counts(cells, cells.columns).select(
+        "column_name",
+        map_labels("column_name", dict(rows.dtypes)).alias("data_type"),
+        "value",
+        (F.col("n") - flag(F.isnull("value"))).alias("n"),
+    )
+
+
 def profile_domain(rows: DataFrame, columns: Sequence[str], preview: int = 150) -> DataFrame:
     """Every ``value`` of each column, null included, with its ``n`` rows and their ``percent``.
 

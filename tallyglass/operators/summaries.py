@@ -48,14 +48,15 @@ def describe_numeric(
     by: Sequence[str] = (),
     reach: float = TUKEY_REACH,
     *,
+    weight: str | None = None,
     continuous: bool = False,
 ) -> DataFrame:
     """Everything in ``iqr_fences``, plus the sample ``std`` and the rest of a box plot.
 
     ``lower_whisker`` and ``upper_whisker`` are the outermost observed values within the fences,
-    and ``outliers`` counts the values beyond them. See ``Tally.of`` for ``continuous``.
+    and ``outliers`` counts the values beyond them. The last two options are those of ``Tally.of``.
     """
-    tally = Tally.of(rows, value, by, continuous=continuous)
+    tally = Tally.of(rows, value, by, weight, continuous=continuous)
     summary = _centre_and_fences(tally, reach)
     number = F.col(VALUE).cast("double")
     outside = _beyond_fence(number).isNotNull()

@@ -1,16 +1,28 @@
-"""The first look at a CSV file that nobody has described yet."""
+"""The first look at CSV files that nobody has described yet."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyglass.functions.labels import map_labels
+from tallyglass.functions.numbers import percent
 from tallyglass.operators import profiling
 from tallyglass.operators.cleaning import snake_case_columns
 from tallyglass.operators.duplicates import count_duplicates
 from tallyglass.operators.histograms import histogram_all_columns
-from tallyglass.sources.csv_files import read_csv_inferred
+from tallyglass.operators.reshape import labelled_union
+from tallyglass.operators.staging import materialize
+from tallyglass.operators.summaries import describe_numeric
+from tallyglass.plans.reporting import log_check
+from tallyglass.sources.csv_files import KINDS, read_csv_inferred
 from tallyglass.sources.tables import write_table, write_tables
 
+_COLUMN_KEYS = ["table_name", "column_name"]
+
 
 def run_profile(
     spark: SparkSession, csv_path: str, output_dir: str, *, multi_line: bool = True
@@ -35,3 +47,52 @@ def run_profile(
         profiles["numeric_summary"] = lambda: profiling.describe_numbers(rows, numeric)
         profiles["histograms"] = lambda: histogram_all_columns(rows)
     return write_tables(spark, output_dir, profiles)["columns"]
+
+
+def run_profiles(
+    spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str, *, multi_line: bool = True
+) -> DataFrame:
+    """Type several CSV inputs by their content, and store them with one profile of all columns.
+
+    Also stores the count and percent of every text value, and each input's repeated rows. Earlier
+    results are replaced. Returns the stored profile.
+    """
+    readers = {
+        f"typed_{name}": partial(read_csv_inferred, spark, path, multi_line=multi_line)
+        for name, path in csv_paths.items()
+    }
+    typed = dict(zip(csv_paths, write_tables(spark, output_dir, readers).values()))
+    per_table = {name: profiling.count_cells(rows) for name, rows in typed.items()}
+    kind = map_labels("data_type", {data_type: kind for kind, data_type in KINDS.items()})
+    counts = materialize(labelled_union(per_table, "table_name").withColumn("kind", kind))
+    profile = write_table(_column_profile(counts), output_dir, "column_profile")
+    repeats = {name: count_duplicates(rows, rows.columns) for name, rows in typed.items()}
+    details = {
+        "text_values": lambda: _text_values(counts, profile),
+        "repeated_rows": lambda: labelled_union(repeats, "table_name"),
+    }
+    log_check("repeated_rows", write_tables(spark, output_dir, details)["repeated_rows"])
+    return profile
+
+
+def _column_profile(counts: DataFrame) -> DataFrame:
+    present, is_text, n = F.isnotnull("value"), F.col("kind") == "text", F.col("n")
+    commonest = F.min(F.when(present & is_text, F.struct(-n, "value")))
+    domains = counts.groupBy(*_COLUMN_KEYS, "kind").agg(
+        F.sum(n).alias("row_count"),
+        F.sum(F.when(~present, n)).alias("missing"),
+        F.count("value").alias("distinct_values"),
+        commonest["value"].alias("top_value"),
+        F.zeroifnull(F.max(F.when(present, n))).alias("top_count"),
+    )
+    number = F.col("value").try_cast("double")
+    described = describe_numeric(counts.where(~is_text), number, _COLUMN_KEYS, weight="n")
+    statistics = ["mean", "std", "min_value", "q1", "median", "q3", "max_value"]
+    return domains.join(described.select(*_COLUMN_KEYS, *statistics), _COLUMN_KEYS, "left")
+
+
+def _text_values(counts: DataFrame, profile: DataFrame) -> DataFrame:
+    # The profile has one row per column, so the schemas bound its size.
+    sizes = F.broadcast(profile.select(*_COLUMN_KEYS, "row_count"))
+    texts = counts.where("kind = 'text' and n > 0").join(sizes, _COLUMN_KEYS)
+    return texts.select(*_COLUMN_KEYS, "value", "n", percent("n", "row_count").alias("percent"))

@@ -11,6 +11,7 @@ from tallyglass.operators import joins, profiling
 from tallyglass.operators.cleaning import blank_missing_words
 from tallyglass.operators.duplicates import count_row_and_key_duplicates
 from tallyglass.operators.reshape import labelled_union
+from tallyglass.plans.intake import jobs
 from tallyglass.sources.csv_files import csv_path, infer_kinds, read_csv, write_csv
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table, read_tables
@@ -25,13 +26,17 @@ FILE_KEYS = {
 }
 
 
+def csv_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the delivered tables from CSV alone, into a new folder; returns a row per column."""
+    return jobs.run_profiles(spark, _as_csv(spark, data_dir), new_location(spark, "csv-profile"))
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the delivered tables out as CSV, and find each column's type from its cells alone."""
-    folder = new_location(spark, "csv")
+    paths = _as_csv(spark, data_dir)
 
     def scan(name: str) -> DataFrame:
-        write_csv(read_table(spark, data_dir, name), csv_path(folder, name))
-        return infer_kinds(blank_missing_words(read_csv(spark, csv_path(folder, name))))
+        return infer_kinds(blank_missing_words(read_csv(spark, paths[name])))
 
     return labelled_union(run_together(spark, scan, FILE_KEYS), "table_name")
 
@@ -85,6 +90,17 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(coverage, "join_name")
 
 
+def _as_csv(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write each delivered table as CSV under its own column names, and return the paths."""
+    folder = new_location(spark, "csv")
+
+    def export(name: str) -> str:
+        write_csv(read_table(spark, data_dir, name), csv_path(folder, name))
+        return csv_path(folder, name)
+
+    return run_together(spark, export, FILE_KEYS)
+
+
 def _per_table(
     spark: SparkSession,
     data_dir: str,

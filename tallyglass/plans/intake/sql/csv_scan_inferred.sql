@@ -1,10 +1,3 @@
-WITH cells AS (
-    SELECT *, CASE
-        WHEN ltrim(value, ' ') NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None')
-        THEN if(data_type = 'double', replace(value, 'inf', 'Infinity'), ltrim(value, ' '))
-    END AS cell
-    FROM ${delivered_cells}
-)
 SELECT
     table_name,
     column_name,
@@ -19,5 +12,5 @@ SELECT
     sum(n)::BIGINT AS row_count,
     count(cell) AS present,
     CASE WHEN kind = 'text' THEN coalesce(sum(length(cell)), 0)::BIGINT END AS chars
-FROM cells
+FROM ${present_cells}
 GROUP BY table_name, column_name

@@ -43,7 +43,7 @@ _DIALECT = {
 _NULL_MARKER = chr(0xFFFF) + chr(0xFDD0)
 
 # The kinds of column content, each of which includes those before it, and their types.
-_KINDS = {"integer": "bigint", "float": "double", "text": "string"}
+KINDS = {"integer": "bigint", "float": "double", "text": "string"}
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -134,7 +134,7 @@ def infer_kinds(cells: DataFrame) -> DataFrame:
         }
         for name in cells.columns
     ]
-    kind = F.coalesce(F.get(F.lit(list(_KINDS)), F.col("widest")), F.lit("text"))
+    kind = F.coalesce(F.get(F.lit(list(KINDS)), F.col("widest")), F.lit("text"))
     return aggregate_to_rows(cells, cell_counts).select(
         "column_name",
         kind.alias("kind"),
@@ -159,7 +159,7 @@ def read_csv_inferred(
     raw = _spread(read_csv(spark, path, multi_line=multi_line), multi_line)
     cells = blank_missing_words(raw, missing_words)
     kinds = infer_kinds(cells).select("column_name", "kind").collect()
-    return cells.withColumns({name: as_column(name).cast(_KINDS[kind]) for name, kind in kinds})
+    return cells.withColumns({name: as_column(name).cast(KINDS[kind]) for name, kind in kinds})
 
 
 def _spread(scanned: DataFrame, multi_line: bool) -> DataFrame:
@@ -181,7 +181,7 @@ def _with_line_numbers(scanned: DataFrame) -> DataFrame:
 
 
 def _kind_index(cell: Column) -> Column:
-    """The place in ``_KINDS`` of the narrowest kind that fits a cell; null for a missing one."""
+    """The place in ``KINDS`` of the narrowest kind that fits a cell; null for a missing one."""
     integer, number = parse_integer(cell).isNotNull(), is_decimal_number(cell)
     return F.when(integer, 0).when(number, 1).when(cell.isNotNull(), 2)
 
