@@ -14,10 +14,13 @@ from tallyglass.plans.churn import jobs as churn
 from tallyglass.plans.games import jobs as games
 from tallyglass.plans.intake import jobs as intake
 from tallyglass.plans.marketplace import jobs as marketplace
+from tallyglass.plans.marketplace.refresh import mart_table
+from tallyglass.plans.marketplace.tables import Marketplace
 from tallyglass.plans.venues import jobs as venues
 from tallyglass.session import build_session
+from tallyglass.sources.csv_files import csv_path
 from tallyglass.sources.tables import read_table, write_table
-from tallyglass.streaming import customer_activity, unpaid_orders, venue_directory
+from tallyglass.streaming import customer_activity, order_status, unpaid_orders, venue_directory
 from tallyglass.streaming.runner import read_stream
 
 TABLE_JOBS = {
@@ -28,11 +31,13 @@ CSV_JOBS = {
     "profile": intake.run_profile,
     "games-study": games.run_study,
     "venues-study": venues.run_study,
+    "repair-study": venues.run_repair_study,
     "churn-study": churn.run_study,
     "churn-risk": churn.run_risk,
 }
 STREAMS = {
     "customer-activity": customer_activity,
+    "order-status": order_status,
     "unpaid-orders": unpaid_orders,
     "venue-directory": venue_directory,
 }
@@ -57,19 +62,26 @@ def _run_batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
     if args.job == "mart-refresh":
         return marketplace.run_refresh(spark, args.input, args.output, args.arrived)
+    if args.job == "profile-tables":
+        paths = {name: csv_path(args.input, name) for name in args.names}
+        return intake.run_profiles(spark, paths, args.output, multi_line=args.multi_line)
     if args.job in CSV_JOBS:
         return CSV_JOBS[args.job](spark, args.input, args.output, multi_line=args.multi_line)
     return TABLE_JOBS[args.job](spark, args.input, args.output)
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    def stream(name: str) -> DataFrame:
-        return read_stream(spark, args.input, name, args.files_per_batch)
+    def stream(name: str, schema: str | None = None) -> DataFrame:
+        return read_stream(spark, args.input, name, args.files_per_batch, schema)
 
     if args.job == "customer-activity":
         table = customer_activity.activity_table(spark, args.output)
         users = read_table(spark, args.input, "shop_users")
         return customer_activity.start(stream("shop_orders"), users, table, args.interval)
+    if args.job == "order-status":
+        versions = stream(order_status.FEED, order_status.FEED_SCHEMA)
+        shop, mart = Marketplace.from_folder(spark, args.input), mart_table(spark, args.output)
+        return order_status.start(versions, shop, mart, args.interval)
     if args.job == "unpaid-orders":
         table = unpaid_orders.unpaid_table(spark, args.output)
         orders, payments = stream("shop_orders"), stream("order_payments")
@@ -89,15 +101,22 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return job
 
-    for name, run in TABLE_JOBS.items():
-        add_job(name, _summary(run))
-    for name, run in CSV_JOBS.items():
-        add_job(name, _summary(run)).add_argument(
+    def add_csv_job(name: str, summary: str) -> argparse.ArgumentParser:
+        job = add_job(name, summary)
+        job.add_argument(
             "--no-line-breaks",
             dest="multi_line",
             action="store_false",
             help="no cell holds a line break, so many tasks can read each file",
         )
+        return job
+
+    for name, run in TABLE_JOBS.items():
+        add_job(name, _summary(run))
+    for name, run in CSV_JOBS.items():
+        add_csv_job(name, _summary(run))
+    profiles = add_csv_job("profile-tables", _summary(intake.run_profiles))
+    profiles.add_argument("names", nargs="+", metavar="NAME", help="read NAME.csv from the input")
     refresh = add_job("mart-refresh", _summary(marketplace.run_refresh))
     refresh.add_argument("--arrived", required=True, help="Parquet path of the new orders")
     for name, module in STREAMS.items():
