@@ -70,6 +70,12 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def result_types() -> dict[str, list[str]]:
+    """The column types that users of each query rely on, from ``result_types.txt``."""
+    lines = Path(__file__).with_name("result_types.txt").read_text().splitlines()
+    return {name: types for name, *types in map(str.split, lines)}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -122,6 +122,39 @@ def test_venues_study(run_job, awkward_dir, csv_dir):
     )
 
 
+def test_repair_study(run_job, awkward_dir, csv_dir, caplog):
+    stored = run_job("repair-study", csv_dir, "repaired_venues")
+    assert len(stored) == 7
+    assert_matches_sql(stored["repair_ledger"], awkward_dir, "repair_study_job")
+    repaired = stored["repaired_venues"]
+    assert_matches_sql(repaired.select(repaired.columns[:6]), awkward_dir, "venues_repair")
+    assert {"original_seats", "original_price", "avg_bill", "parsed_bill"} < set(repaired.columns)
+    assert "before_repair" in caplog.text
+
+
+def test_profile_of_several_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("value,n\nx,2006\nx,2006.0\nX,-0.0\nNA,0")
+    (tmp_path / "b.csv").write_text("only.header")
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    main(["profile-tables", "a", "b", "--no-line-breaks", *folders])
+
+    def stored(name):
+        return spark.read.parquet(table_path(str(tmp_path), name))
+
+    assert_rows(
+        stored("column_profile").drop("std", "min_value", "q1", "q3", "max_value"),
+        [
+            ("a", "value", "text", 4, 1, 2, "x", 2, None, None),
+            ("a", "n", "float", 4, 0, 2, None, 2, 1003.0, 1003.0),
+            ("b", "only.header", "text", 0, 0, 0, None, 0, None, None),
+        ],
+    )
+    shares = stored("text_values").select("value", "n", "percent")
+    assert_rows(shares, [("x", 2, 50.0), ("X", 1, 25.0), (None, 1, 25.0)])
+    assert_rows(stored("repeated_rows"), [("a", 1, 1, False), ("b", 0, 0, True)])
+    assert stored("typed_a").dtypes == [("value", "string"), ("n", "double")]
+
+
 def test_churn_study(run_job, awkward_dir, csv_dir):
     stored = run_job("churn-study", csv_dir, "churn_histograms")
     assert set(stored) >= {"churn_prepare", "churn_repeats", *churn_jobs.REPORTS}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyglass.operators import keyed_lists, tokens
 from tallyglass.plans.lists import queries
 from tallyglass.plans.lists.grade_book import append_grades, book_table
@@ -57,3 +59,9 @@ def test_reading_stops_at_the_first_negative_integer(table, either_size):
     entries = table(SCHEMAS["typed_entries"], reversed(rows))
     found = tokens.distinct_until_sentinel(entries, "entry", "row_id", ["session_id"])
     assert_rows(found, [(1, [0, 7, 3, 0]), (2, [0]), (3, [0])])
+
+
+def test_positions_must_be_integers_at_any_size(table, either_size):
+    rows = table("at timestamp, name string, grades array<int>", [(None, "a", [1])])
+    with pytest.raises(TypeError, match="integer"):
+        keyed_lists.concatenate_lists(rows, "name", "grades", "at")

@@ -12,7 +12,7 @@ import pytest
 
 from tallyglass.catalog import QUERIES
 from tallyglass.plans.sql_statements import has_sql, load_sql
-from tests.support import NOTHING_IS_SMALL, assert_rows, run_sql, settings
+from tests.support import NOTHING_IS_SMALL, assert_rows, result_types, run_sql, settings
 
 STATED_IN_SQL = [name for name in QUERIES if has_sql(name)]
 CASES = {
@@ -31,7 +31,7 @@ def case(request, spark):
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
@@ -43,7 +43,8 @@ def case(request, spark):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(case, name):
     data_dir, outcomes = case
-    columns, rows = outcomes[name].result()
+    types, rows = outcomes[name].result()
     expected_columns, expected_rows = run_sql(data_dir, load_sql(name))
-    assert columns == expected_columns
+    assert [column for column, _ in types] == expected_columns
+    assert [kind for _, kind in types] == result_types()[name]
     assert_rows(rows, expected_rows)

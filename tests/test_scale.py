@@ -7,11 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.operators import duplicates, joins, ranking, skew
+from tallyglass.operators import association, duplicates, joins, ranking, skew
 from tallyglass.operators.histograms import histogram
 from tallyglass.operators.imputation import impute_group_mean
-from tallyglass.operators.quantiles import exact_quantiles
-from tallyglass.operators.staging import looks_small
+from tallyglass.operators.quantiles import Tally, exact_quantiles
+from tallyglass.operators.staging import looks_small, materialize
 from tallyglass.plans.marketplace import queries as marketplace
 from tallyglass.plans.marketplace import reports
 from tallyglass.plans.venues import queries as venues
@@ -59,10 +59,66 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_match_once(skewed, large):
     assert_rows(matches, left.join(right, "key").collect())
 
 
-def test_salting_refuses_keys_that_would_hash_differently(skewed):
-    narrower = skewed.withColumn("key", F.col("key").cast("int"))
-    with pytest.raises(TypeError):
-        skew.salt_hot_keys(skewed, narrower, ["key"], [1], "salt")
+@pytest.mark.parametrize(
+    ("is_heavy", "content"),
+    [("id < 600", "id"), ("id % 250 = 0", "id"), ("id % 250 = 0", "0")],
+    ids=["in one partition", "a small share", "identical rows"],
+)
+def test_the_matches_of_a_heavy_key_come_from_many_tasks(spark, is_heavy, content):
+    left = spark.range(0, ROWS, numPartitions=16).selectExpr(f"if({is_heavy}, -1, id)", content)
+    left, right = left.toDF("key", "a"), left.toDF("key", "b")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        matches = joins.join_all_matches(left, right, ["key"])
+        assert largest_task_share(matches) < 0.15
+        checksum = F.count("*"), F.sum(F.hash("key", "a", "b"))
+        assert matches.agg(*checksum).first() == left.join(right, "key").agg(*checksum).first()
+
+
+def test_a_tiled_join_repeats_equal_rows_and_lets_filters_reach_the_scan(spark, skewed):
+    left = materialize(skewed.selectExpr("key", "if(key = 0, 850, id % 900) as score"))
+    matches = joins.join_all_matches(left, spark.range(2).toDF("key"), ["key"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        scans = re.findall("FileScan.*", plan_of(matches.where("score >= 840")))
+    assert len(scans) == 2 and all("GreaterThanOrEqual(score,840)" in scan for scan in scans)
+    assert_rows(matches.groupBy("key", "score").count(), [(0, 850, ROWS // 3), (1, 1, 1)])
+
+
+def test_hot_keys_of_different_types_join_at_any_size(spark, skewed, either_size):
+    names = spark.range(-5, 5).selectExpr("int(id) as key", "hex(id) as name")
+    negative = skewed.withColumn("key", F.col("key") - 1)
+    expected = negative.join(names, "key").count()
+    assert skew.hot_keys(negative, ["key"], names)
+    assert joins.join_all_matches(negative, names, ["key"]).count() == expected
+    assert joins.attach(negative, names, ["key"], "inner").count() == expected
+
+
+def test_a_continuous_column_is_not_shuffled_whole(spark, skewed, large):
+    tally = Tally.of(skewed, F.col("id") / 7, continuous=True)
+    assert "Exchange" not in plan_of(tally.rows) and "Range" in plan_of(tally.rows)
+    summary = tally.summarize({"q1": 0.25}, n=Tally.count())
+    assert_rows(summary, [(ROWS, (ROWS - 1) / 4 / 7)])
+
+
+def test_rows_are_counted_before_they_are_expanded_into_pairs(skewed, monkeypatch):
+    expanded, stack_pairs = [], association.stack_pairs
+
+    def watched(rows, *arguments):
+        expanded.append(rows.count())
+        return stack_pairs(rows, *arguments)
+
+    monkeypatch.setattr(association, "stack_pairs", watched)
+    association.chi_square(skewed.withColumn("odd", F.col("id") % 2), [("id", "odd")], ["id"])
+    assert expanded == [20]
+
+
+def test_repairing_the_venues_takes_few_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setJobGroup("repair", "venues_repair")
+    try:
+        venues.venues_repair(spark, sample_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("repair")) <= 17
 
 
 def test_members_of_a_hot_group_are_listed_by_many_tasks(skewed, large):

@@ -14,7 +14,7 @@ from tallyglass.sources import csv_files
 from tallyglass.sources.keyed_table import DELETED, KeyedTable
 from tallyglass.sources.scratch import CHECKPOINT_DIR, shared_folder
 from tallyglass.sources.tables import read_table, write_table, write_tables
-from tests.support import assert_rows
+from tests.support import NOTHING_IS_SMALL, assert_rows, settings
 
 CSV_TABLES = ["new_games", "rest_info", "rest_price", "bank_information", "clients_information"]
 
@@ -53,6 +53,26 @@ def test_plain_exports_get_line_numbers_and_whole_numbers(spark, tmp_path):
     )
 
 
+def test_one_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    header = "id,price,avg_bill,middle_avg_bill,middle_coffee_cup,"
+    lines = "".join(f"\nv{number},low,,1,2,{number}" for number in range(1, 3001))
+    expected = [(number, f"v{number}", "low", None, 1, 2) for number in range(1, 3001)]
+    for last_column in ("row_id", "unused"):
+        (tmp_path / "rest_price.csv").write_text(header + last_column + lines)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
+            rows = csv_files.read_source_csv(spark, str(tmp_path), "rest_price", multi_line=False)
+            assert_rows(rows, expected)
+            assert last_column == "unused" or rows.rdd.getNumPartitions() > 5
+
+
+def test_the_rows_of_one_unsplittable_file_are_typed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("\n".join(["number", *map(str, range(100))]))
+    with settings(spark, NOTHING_IS_SMALL):
+        rows = csv_files.read_csv_inferred(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() == 3
+        assert_rows(rows, zip(range(100)))
+
+
 def test_a_file_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "clients_information.csv").write_text("userid,LastName,FirstName,City,Age\n1")
     with pytest.raises(ValueError, match="gender"):
@@ -160,3 +180,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, keyed):
     keyed.merge(changes)
     assert_rows(keyed.read(), [("a", 2), ("b", 0)])
     assert_rows(before, [("a", 1)])
+
+
+def test_one_key_is_read_and_compacted_within_its_own_part(spark, table, keyed):
+    keyed = replace(keyed, merges_per_snapshot=2, parts=16)
+    keyed.replace(spark.range(1600).selectExpr("string(id) as key", "0 as value"))
+    before = set(keyed.read().inputFiles())
+    for value in (1, 2):
+        keyed.merge(table(keyed.schema, [("7", value)]))
+    found = replace(keyed, parts=None).read_keys(table("key string", [("7",)]))
+    assert_rows(found, [("7", 2)])
+    after = set(keyed.read().inputFiles())
+    assert len(before & after) == 15 and after - before == set(found.inputFiles())
+    assert len(after) == 16 and keyed.read().count() == 1600

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyglass.cli import main
+from tallyglass.plans.marketplace.refresh import mart_table
+from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED
 from tallyglass.sources.keyed_table import KeyedTable
 from tallyglass.sources.tables import read_table
-from tallyglass.streaming import customer_activity, unpaid_orders, venue_directory
+from tallyglass.streaming import customer_activity, order_status, unpaid_orders, venue_directory
 from tallyglass.streaming.runner import read_stream
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_matches_sql, assert_rows, settings, write_rows
+from tests.support import assert_matches_sql, assert_rows, settings, write_rows, write_sources
 
 PARTS = 3
 
@@ -108,3 +112,29 @@ def test_a_running_stream_lists_an_order_exactly_while_it_is_unpaid(spark, tmp_p
         assert_rows(arrive(2, ["early"], [("late", 2), ("late", 2)]), [("never",)])
     finally:
         query.stop()
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{table.path}/changes-*")
+    assert_rows(written.select("order_id"), [("late",), ("late",), ("never",)])
+
+
+def test_the_mart_follows_each_orders_highest_version(spark, table, tmp_path, monkeypatch):
+    items = [(order, 1, Decimal(price), Decimal(0)) for order, price in [("a", 10), ("b", 5)]]
+    shop = write_sources(tmp_path / "shop", shop_users=[(1, 1, "r"), (2, 2, "r")], order_items=items)
+    output = str(tmp_path / "mart")
+
+    def arrive(*versions):
+        rows = [(order, buyer, status, None, number) for order, buyer, status, number in versions]
+        feed = table(order_status.FEED_SCHEMA, rows).write.mode("append")
+        feed.parquet(f"{shop}/{order_status.FEED}.parquet")
+        main(["order-status", "--input", shop, "--output", output])
+        mart = mart_table(spark, output).read()
+        return mart.select("user_id", "total_orders", "num_canceled_orders", "total_order_costs")
+
+    def crash(*arguments):
+        raise RuntimeError("staged crash")
+
+    first = arrive(("a", 1, DELIVERED, 2), ("b", 1, DELIVERED, 2), ("c", 2, DELIVERED, 1))
+    assert_rows(first, [(1, 2, 0, Decimal("15.00")), (2, 1, 0, None)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
+        patch.setattr(order_status, "refresh_mart", crash)
+        arrive(("a", 1, CANCELED, 3), ("a", 1, CANCELED, 3), ("b", 1, "new", 1), ("c", 2, None, 2))
+    assert_rows(arrive(), [(1, 2, 1, Decimal("5.00"))])
