@@ -94,9 +94,9 @@ def nearest_label(
     marks = anchors.groupBy(finite(anchor).cast("double").alias("_at")).agg(
         F.min(label).alias("_label")
     )
-    line = values.unionByName(marks, allowMissingColumns=True).where(F.isnotnull("_at"))
+    line = stage(values.unionByName(marks, allowMissingColumns=True).where(F.isnotnull("_at")))
     is_mark = F.isnotnull("_label")
-    counted = with_running_weight(stage(line), ["_at", "_label"], flag(is_mark))
+    counted = with_running_weight(line, ["_at", "_label"], flag(is_mark))
 
     # A mark with running count k borders the gaps k - 1 and k; a value's count is its gap.
     gap = F.col("running_weight")
@@ -110,6 +110,7 @@ def nearest_label(
         "_neighbours",
         lambda mark: F.struct(F.abs(mark["_at"] - F.col("_at")), mark["_label"].alias("label")),
     )
+    neighbours = F.broadcast(neighbours) if line.is_small else neighbours
     placed = counted.where(F.isnotnull(value)).select(value, "_at", "running_weight")
     return lookup(placed, neighbours, ["running_weight"]).select(
         value, F.array_min(by_distance)["label"].alias(label)

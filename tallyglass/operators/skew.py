@@ -32,11 +32,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partner: DataFrame | None = N
     rows. Only a hot key is wide enough to cover two of them. Name the join's ``partner`` if its
     keys may have other types.
     """
-    # As one literal, which spares hundreds of calls into the JVM.
-    fractions = F.from_json(F.lit(str(_FRACTIONS)), "array<double>")
     hashed = _key_hash(keys, rows, rows if partner is None else partner)
-    (marks,) = rows.agg(F.percentile_approx(hashed, fractions, 10 * _MARKS)).first()
-    return [key for key, covered in Counter(marks or []).items() if covered > 1]
+    marks = rows.select(hashed.alias("hash")).approxQuantile("hash", _FRACTIONS, 0.1 / _MARKS)
+    return [int(key) for key, covered in Counter(marks).items() if covered > 1]
 
 
 def salt_hot_keys(
