@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import as_column
 from tallyglass.llm.batches import whole_text
 from tallyglass.operators.ranking import sample_rows
+from tallyglass.operators.staging import checkpoint
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,15 @@ class Fold:
         return F.coalesce(checksum % self.count == self.remainder, F.lit(True))
 
 
+def hash_sample(rows: DataFrame, size: int, population: int) -> DataFrame:
+    """At most ``size`` of a ``population`` of rows: those whose ``id`` has the lowest hashes.
+
+    Rows far above the expected cut are passed over first, or every task would send ``size`` rows.
+    """
+    place = F.xxhash64(F.lit(0), "id") / 2.0**64 + 0.5
+    return sample_rows(rows.where(place * population <= 2 * size + 100), "id", size, seed=0)
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, size: int, key: str, text: str
 ) -> DataFrame:
@@ -36,6 +46,6 @@ def labelled_sample(
     marks = labels.select(as_column(key).alias("id"), as_column(label).cast("int").alias("label"))
     known = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     texts = documents.select(as_column(key).alias("id"), as_column(text).alias("text"))
-    drawn = sample_rows(known.join(texts.select("id").distinct(), "id"), "id", size, seed=0)
-    found = texts.join(F.broadcast(drawn), "id")
+    usable = checkpoint(known.join(texts.select("id").distinct(), "id"))
+    found = texts.join(F.broadcast(hash_sample(usable, size, usable.count())), "id")
     return found.groupBy("id", "label").agg(F.max(whole_text("text")).alias("text"))

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import finite, integer_divide
 from tallyglass.llm.arrays import offsets_of, owners_of, ranges, to_lists
+from tallyglass.llm.examples import hash_sample
 from tallyglass.llm.multi_index import MultiIndex, exact_cosines, to_unit
-from tallyglass.operators.ranking import sample_rows, top_rows_per_group
+from tallyglass.operators.ranking import top_rows_per_group
 from tallyglass.operators.staging import checkpoint
 
 _MOST_CENTROIDS = 256
@@ -51,7 +52,7 @@ def fit_multi_index(
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     if not rows:
         return MultiIndex(np.zeros((1, 0)), np.zeros((1, 0)))
-    sample = sample_rows(_one_per_id(usable, length), "id", max_sample, seed=0).toArrow()
+    sample = hash_sample(_one_per_id(usable, length), max_sample, rows).toArrow()
     centroids = centroids or min(_MOST_CENTROIDS, math.ceil(math.sqrt(rows / _ENTRIES_PER_CELL)))
     return MultiIndex.fit(_matrix(sample["vector"].combine_chunks()), centroids, neighbours, recall)
 
