@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,6 +19,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col("`" + column.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def aliased(expressions: Mapping[str, ColumnOrName]) -> list[Column]:
     """Each expression under its key, ready for ``select`` or ``agg``."""
     return [as_column(expression).alias(name) for name, expression in expressions.items()]

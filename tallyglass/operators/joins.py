@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import all_present, as_column
+from tallyglass.functions.columns import all_present, as_column, unused_name
 from tallyglass.functions.numbers import sum_or_zero
 from tallyglass.operators import skew
 from tallyglass.operators.staging import Staged, stage
@@ -37,9 +37,10 @@ def lookup(
     if not nulls_match:
         table = table.where(all_present(keys))
     if hot:
-        rows, table = skew.salt_hot_keys(rows, table, keys, hot, "_salt")
-        return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
-    table_keys = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
+        salt = unused_name(rows, "salt")
+        rows, table = skew.salt_hot_keys(rows, table, keys, hot, salt)
+        return lookup(rows, table, [*keys, salt], how).drop(salt)
+    table_keys = {key: unused_name(rows, f"lookup_{index}") for index, key in enumerate(keys)}
     same_keys = [F.equal_null(as_column(key), other) for key, other in table_keys.items()]
     joined = rows.join(table.withColumnsRenamed(table_keys), same_keys, how)
     return joined.drop(*table_keys.values())

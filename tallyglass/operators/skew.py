@@ -37,6 +37,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partner: DataFrame | None = N
     return [int(key) for key, covered in Counter(marks).items() if covered > 1]
 
 
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """``hot_keys`` from row counts that are at hand: the 1000 largest that outgrow a task's share.
+
+    Unlike the sketch, this finds keys that are hot at far less than 1% of the rows.
+    """
+    fair_share = counts.agg(F.sum(count) / _partitions(counts)).scalar()
+    largest = counts.where(F.col(count) > fair_share).orderBy(F.desc(count)).limit(1000)
+    return [key for (key,) in largest.select(_key_hash(keys, counts, counts)).collect()]
+
+
 def salt_hot_keys(
     spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
 ) -> tuple[DataFrame, DataFrame]:

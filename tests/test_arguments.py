@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.duplicates import keep_best
 from tallyglass.operators.histograms import histogram_shared_bins
+from tallyglass.operators.joins import attach
 from tallyglass.operators.quantiles import Tally, exact_quantiles
 from tallyglass.operators.ranking import with_position
 from tallyglass.operators.summaries import describe_numeric
@@ -26,6 +27,12 @@ def test_keys_may_have_dots(table, either_size):
     assert_rows(with_position(rows, ["c.d"], ["a.b"]), [(1, 1, 3), (2, 1, 5), (1, 2, 4)])
 
 
+def test_a_lookup_leaves_columns_named_like_its_working_ones(table, either_size):
+    rows = table("key int, _salt int, _lookup_0 int", [(1, 2, 3)])
+    found = attach(rows, table("key int, name string", [(1, "a")]), ["key"])
+    assert_rows(found, [(1, 2, 3, "a")])
+
+
 def test_a_fractional_weight_is_refused(table, either_size):
     with pytest.raises(TypeError, match="integer"):
         Tally.of(table("x int, weight double", [(1, 0.5)]), "x", weight="weight")

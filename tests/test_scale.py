@@ -42,6 +42,8 @@ def test_only_hot_keys_are_found_hot(skewed, large):
     hot = skewed.where("key = 0 or key is null").select(F.hash("key")).distinct()
     assert_rows(zip(skew.hot_keys(skewed, ["key"])), hot.collect())
     assert skew.hot_keys(skewed, ["id"]) == []
+    counted = skew.counted_hot_keys(skewed.groupBy("key").count(), ["key"], "count")
+    assert_rows(zip(counted), hot.collect())
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, skewed, large):
