@@ -12,19 +12,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnOrName, as_column
+from tallyglass.functions.columns import ColumnOrName
 from tallyglass.llm.arrays import to_lists
+from tallyglass.llm.expressions import whole_text
 
 _CHUNK_BYTES = 2 * 2**20
 _SLOTS_PER_SHARD = 2**16
 _SHARD_SCHEMA = "shard bigint, slots array<int>, counts array<bigint>"
 
 
-def whole_text(text: ColumnOrName) -> Column:
-    """A text as the operators read it: null is empty, and invalid UTF-8 is replaced."""
-    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
-
-
 def per_text(
     rows: DataFrame,
     text: ColumnOrName,

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
+from tallyglass.functions.columns import as_column, unused_name
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.llm.batches import per_text, whole_text
-from tallyglass.llm.expressions import merged_ranges, total_length, unused_name
+from tallyglass.llm.batches import per_text
+from tallyglass.llm.expressions import merged_ranges, total_length, whole_text
 from tallyglass.operators.staging import checkpoint
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")

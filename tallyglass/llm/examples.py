@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
-from tallyglass.llm.batches import whole_text
+from tallyglass.llm.expressions import whole_text
 from tallyglass.operators.ranking import sample_rows
 from tallyglass.operators.staging import checkpoint
 

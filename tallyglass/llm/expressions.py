@@ -1,21 +1,20 @@
-"""Column expressions over the arrays of one row, none of them quadratic in an array's length."""
+"""Column expressions over the texts and arrays of one row, none quadratic in their length."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import ColumnOrName, as_column
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
-    while name in taken:
-        name = f"_{name}"
-    return name
+def whole_text(text: ColumnOrName) -> Column:
+    """A text as the operators read it: null is empty, and invalid UTF-8 is replaced."""
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -11,9 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnOrName, as_column
+from tallyglass.functions.columns import ColumnOrName, as_column, unused_name
 from tallyglass.functions.numbers import sum_or_zero
-from tallyglass.llm.expressions import unused_name
 from tallyglass.operators.joins import attach
 from tallyglass.operators.ranking import rank_report
 from tallyglass.operators.staging import stage

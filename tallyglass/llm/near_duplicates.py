@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
-from tallyglass.llm.batches import per_text, whole_text
+from tallyglass.functions.columns import as_column, unused_name
+from tallyglass.llm.batches import per_text
 from tallyglass.llm.components import connected_components
-from tallyglass.llm.expressions import unused_name
+from tallyglass.llm.expressions import whole_text
 from tallyglass.llm.minhash import SKETCH, MinHash
 from tallyglass.operators.joins import attach
 from tallyglass.operators.staging import Staged, checkpoint, materialize, stage

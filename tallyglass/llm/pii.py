@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
-from tallyglass.llm.batches import whole_text
 from tallyglass.llm.boosting import BoostedTrees
-from tallyglass.llm.expressions import excerpts, let, merged_ranges, running
+from tallyglass.llm.expressions import excerpts, let, merged_ranges, running, whole_text
 from tallyglass.llm.pii_candidates import KINDS, needs_judging, propose_spans, span_features
 
 _CALIBRATION_EVERY = 3

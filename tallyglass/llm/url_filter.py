@@ -15,9 +15,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnOrName, any_of, as_column
+from tallyglass.functions.columns import ColumnOrName, any_of, as_column, unused_name
 from tallyglass.functions.numbers import denoised
-from tallyglass.llm.expressions import unused_name
 from tallyglass.operators.joins import attach
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"

@@ -12,7 +12,7 @@ from tallyglass.sources.tables import write_table
 from tests.llm.support import made_up_text
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLASHING = ["score", "_score", "id", "kept", "count", "contamination", "spans", "rate", "a.b"]
+CLASHING = ["score", "_score", "id", "kept", "count", "_lookup_0", "spans", "rate", "a.b"]
 
 CLEAN, JUNK = range(100), range(100, 130)
 BLANK, COPY, NEAR_COPY, LEAK, PRIVATE, LONG = range(200, 206)
