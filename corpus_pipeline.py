@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import unused_name
 from tallyglass.llm import corpus
 from tallyglass.llm.decontamination import drop_contaminated
-from tallyglass.llm.expressions import unused_name
 from tallyglass.llm.mixing import mix_sources, word_count
 from tallyglass.llm.near_duplicates import drop_near_duplicates
 from tallyglass.llm.pii import find_pii, fit_pii_model, redacted
