@@ -24,7 +24,8 @@ from tallyglass.llm.batches import per_text
 from tallyglass.llm.components import connected_components
 from tallyglass.llm.expressions import whole_text
 from tallyglass.llm.minhash import SKETCH, MinHash
-from tallyglass.operators.joins import attach
+from tallyglass.operators.joins import attach, lookup
+from tallyglass.operators.skew import counted_hot_keys
 from tallyglass.operators.staging import Staged, checkpoint, materialize, stage
 
 _VISITORS = 16
@@ -118,8 +119,10 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
         for band in range(method.bands)
     ]
     entries = sketches.select("id", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-    shared = attach(entries, buckets.where("head < last").drop("last"), ["bucket"], "inner")
+    sizes = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("size"))
+    buckets = stage(sizes.where("size > 1"))
+    hot = [] if buckets.is_small else counted_hot_keys(buckets.rows, ["bucket"], "size")
+    shared = lookup(entries, buckets.for_lookup(), ["bucket"], "inner", hot=hot)
     stars = checkpoint(shared.select("id", "head").distinct())
     lowest = stars.groupBy("id").agg(F.min("head").alias("lowest"))
     homes = attach(stars, lowest, ["id"]).groupBy("head").agg(F.min("lowest").alias("home"))
