@@ -17,7 +17,6 @@ from tallyglass.llm.arrays import to_lists
 from tallyglass.llm.expressions import whole_text
 
 _CHUNK_BYTES = 2 * 2**20
-_SLOTS_PER_SHARD = 2**16
 _SHARD_SCHEMA = "shard bigint, slots array<int>, counts array<bigint>"
 
 
@@ -52,16 +51,17 @@ def count_over_corpus(
     Each task fills a table of its own. The tables are cut into shards and summed as they stream
     in, so only one finished table is ever collected.
     """
+    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(slots, np.int64)
         for batch in batches:
             for texts in _chunks(batch[0]):
                 tally(texts, table)
-        yield _to_shards(table)
+        yield _to_shards(table, shards)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _to_shards(_sum_shards(batches, slots))
+        yield _to_shards(_sum_shards(batches, slots), shards)
 
     partial = rows.select(whole_text(text).alias("text")).mapInArrow(fill, _SHARD_SCHEMA)
     merged = partial.groupBy("shard").applyInArrow(merge, _SHARD_SCHEMA)
@@ -75,9 +75,9 @@ def _chunks(texts: pa.Array) -> Iterator[pa.StringArray]:
         yield texts[start:end].cast(pa.string())
 
 
-def _to_shards(table: np.ndarray) -> pa.RecordBatch:
+def _to_shards(table: np.ndarray, count: int) -> pa.RecordBatch:
     used = np.flatnonzero(table)
-    shards, starts = np.unique(used // _SLOTS_PER_SHARD, return_index=True)
+    shards, starts = np.unique(used * count // len(table), return_index=True)
     offsets = np.append(starts, len(used))
     columns = [shards, to_lists(used.astype(np.int32), offsets), to_lists(table[used], offsets)]
     return pa.record_batch(columns, ["shard", "slots", "counts"])
