@@ -41,11 +41,12 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     documents = corpus.read(spark, folder, "documents")
-    sized = checkpoint(documents.select("doc_id", "source", word_count("text").alias("size")))
+    row, size = F.monotonically_increasing_id().alias("row"), word_count("text").alias("size")
+    sized = checkpoint(documents.select(row, "doc_id", "source", size))
     plan = corpus.mix_plan(sized, "size")
     mixed = mix_sources(sized, plan, keep_unused=True, details=["source_size", "target"])
-    per_document = mixed.groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((F.count("copy") * F.col("size")).alias("taken"))
+    per_document = mixed.groupBy("row", "doc_id", "size", "source_size", "target")
+    return per_document.agg((F.count("copy") * F.col("size")).alias("taken")).drop("row")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
