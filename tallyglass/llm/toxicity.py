@@ -20,31 +20,24 @@ from tallyglass.llm.batches import count_over_corpus, per_text
 from tallyglass.llm.character_model import NGRAM_SLOTS, CharacterModel, tally_ngrams
 from tallyglass.llm.deobfuscation import Deobfuscator
 from tallyglass.llm.examples import labelled_sample
+from tallyglass.llm.noisy_or import NoisyOr
 from tallyglass.operators.staging import materialize
 
-# So much of a word's blame is put down to chance, which keeps accidental company off the list.
-_DISCOUNT = 0.25
-# Run to the end, the discount would also strike insults that always came together with another.
-_ITERATIONS = 10
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``chances`` that ``words`` make a text toxic, and the ``background`` chance without."""
+    """How to restore a text, and the restored ``words`` that are ``causes`` of toxicity."""
 
     deobfuscator: Deobfuscator
     words: pa.StringArray
-    chances: np.ndarray
-    background: float
+    causes: NoisyOr
 
     def score(self, texts: pa.StringArray) -> pa.DoubleArray:
         """The probability that each text is toxic."""
         restored = Tokens.words(self.deobfuscator.restore(texts))
         entry = pc.index_in(restored.vocabulary, self.words).fill_null(-1).to_numpy()[restored.ids]
         listed = np.stack([owners_of(restored.offsets), entry])[:, entry >= 0]
-        text, word = np.unique(listed, axis=1)
-        harmless = np.exp(np.bincount(text, np.log1p(-self.chances[word]), len(texts)))
-        return pa.array(1 - (1 - self.background) * harmless)
+        return pa.array(self.causes.probabilities(*np.unique(listed, axis=1), len(texts)))
 
 
 def fit_deobfuscator(documents: DataFrame, text: str = "text") -> Deobfuscator:
@@ -72,8 +65,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks toxic (1) or not (0).
 
-    Spark counts their restored words. The ``max_words`` that lean most clearly to the toxic side
-    are collected, and compete to explain the toxic examples.
+    Spark counts their restored words. Of those that at least double the odds of toxicity, the
+    ``max_words`` clearest are collected, and compete to explain the toxic examples.
     """
     deobfuscator = fit_deobfuscator(documents, text)
     sample = labelled_sample(documents, labels, label, max_examples, key, text)
@@ -81,22 +74,23 @@ def fit_toxicity_model(
     examples = materialize(
         restore_texts(sample, deobfuscator).select("id", "label", distinct_words.alias("words"))
     )
-    is_toxic = F.col("label") == 1
-    total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
+    marks = examples.select("id", "label").toArrow().sort_by("id")
+    is_toxic = marks["label"].to_numpy() == 1
+    usual = is_toxic.sum() / max(len(is_toxic), 1)
 
     uses = examples.select("id", "label", F.explode("words").alias("word"))
     counts = uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum("label").alias("toxic"))
-    lean = (F.col("toxic") - F.col("uses") * toxic / max(total, 1)) / F.sqrt("uses")
-    suspects = counts.where((F.col("toxic") > 1) & (lean > 0))
-    shortlist = F.broadcast(suspects.orderBy(lean.desc(), "word").limit(max_words))
-    sightings = uses.where(is_toxic).join(shortlist, "word").groupBy("word", "uses")
-    table = sightings.agg(F.sort_array(F.collect_list("id")).alias("ids")).toArrow().sort_by("word")
-
-    chances, background = _apportion_blame(
-        table["ids"].combine_chunks(), table["uses"].to_numpy(), toxic, total
-    )
-    words = table["word"].combine_chunks().cast(pa.string())
-    return ToxicityModel(deobfuscator, words.filter(chances > 0), chances[chances > 0], background)
+    share = F.col("toxic") / F.col("uses")
+    suspects = counts.where((F.col("toxic") > 1) & (share >= float(2 * usual / (1 + usual))))
+    clearest_first = ((share - float(usual)) * F.sqrt("uses")).desc()
+    shortlist = F.broadcast(suspects.orderBy(clearest_first, "word").limit(max_words))
+    sightings = uses.join(shortlist, "word").select("word", "id").toArrow()
+    sightings = sightings.sort_by([("word", "ascending"), ("id", "ascending")])
+
+    words = sightings["word"].combine_chunks().cast(pa.string()).dictionary_encode()
+    example = pc.index_in(sightings["id"], marks["id"]).to_numpy()
+    causes = NoisyOr.fit(example, words.indices.to_numpy(), is_toxic)
+    return ToxicityModel(deobfuscator, words.dictionary, causes)
 
 
 def score_toxicity(
@@ -109,24 +103,3 @@ def score_toxicity(
     is replaced.
     """
     return documents.withColumn(score, per_text(documents, text, model.score, "double"))
-
-
-def _apportion_blame(
-    toxic_ids: pa.ListArray, uses: np.ndarray, toxic: int, total: int
-) -> tuple[np.ndarray, float]:
-    """Noisy-OR chances by expectation-maximization, from the toxic examples that hold each word.
-
-    Each toxic example is blamed on its words by their present chances. A word's next chance is its
-    blame over all the examples that it occurs in.
-    """
-    word = owners_of(toxic_ids.offsets.to_numpy())
-    _, example = np.unique(toxic_ids.flatten().to_numpy(), return_inverse=True)
-    blame, background_blame = np.bincount(word, minlength=len(uses)), toxic / 2
-    for _ in range(_ITERATIONS):
-        chances = (blame - _DISCOUNT).clip(min=0) / uses
-        background = (background_blame + 1) / (total + 2)
-        harmless = np.exp(np.bincount(example, np.log1p(-chances)[word], toxic))
-        explained = 1 - (1 - background) * harmless
-        blame = np.bincount(word, chances[word] / explained[example], len(uses))
-        background_blame = (background / explained).sum()
-    return chances, float(background)
