@@ -31,12 +31,11 @@ NOTHING_IS_SMALL = {
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a DuckDB statement over the source tables in a folder."""
+    """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

@@ -118,7 +118,8 @@ def test_a_running_stream_lists_an_order_exactly_while_it_is_unpaid(spark, tmp_p
 
 def test_the_mart_follows_each_orders_highest_version(spark, table, tmp_path, monkeypatch):
     items = [(order, 1, Decimal(price), Decimal(0)) for order, price in [("a", 10), ("b", 5)]]
-    shop = write_sources(tmp_path / "shop", shop_users=[(1, 1, "r"), (2, 2, "r")], order_items=items)
+    users = [(1, 1, "north"), (2, 2, "north")]
+    shop = write_sources(tmp_path / "shop", shop_users=users, order_items=items)
     output = str(tmp_path / "mart")
 
     def arrive(*versions):

@@ -76,7 +76,10 @@ def test_repair_fills_seats_then_bills_then_prices(spark, folder):
 
 
 def test_top_chains(spark, folder):
-    expected = [(1, "bean", "cafe", 3, 4.2, 4.0, LOW, 200.0), (2, "tap", "bar", 1, 2.0, 2.0, HIGH, 2e3)]
+    expected = [
+        (1, "bean", "cafe", 3, 4.2, 4.0, LOW, 200.0),
+        (2, "tap", "bar", 1, 2.0, 2.0, HIGH, 2000.0),
+    ]
     assert_rows(venues.venues_top_chains(spark, folder), expected)
 
 
@@ -117,7 +120,11 @@ def test_games_are_filled_before_their_repeats_go(spark, folder):
     clean = games.games_clean(spark, folder)
     assert_rows(
         clean.select("row_id", "name", "genre", "eu_sales", "critic_score"),
-        [(2, "maze", "puzzle", 4.0, 80), (3, "race", "racing", 2.5, None), (4, "solo", "misc", 0.0, None)],
+        [
+            (2, "maze", "puzzle", 4.0, 80),
+            (3, "race", "racing", 2.5, None),
+            (4, "solo", "misc", 0.0, None),
+        ],
     )
 
 
@@ -139,7 +146,8 @@ def test_preparing_venues_reports_ids_and_lost_rows(spark, folder, logged):
 
 def test_preparing_customers_reports_repeats(spark, folder, logged):
     churn.churn_prepare(spark, folder)
-    surplus = {(row["table_name"], row["basis"]): row["surplus_rows"] for row in logged("churn_repeats")}
+    repeats = logged("churn_repeats")
+    surplus = {(row["table_name"], row["basis"]): row["surplus_rows"] for row in repeats}
     assert [surplus[key] for key in sorted(surplus)] == [3, 0, 1, 1]
 
 
@@ -156,8 +164,8 @@ def test_narrowed_tables_are_stored_with_their_narrow_types(spark, folder, tmp_p
         dict(spark.read.parquet(str(tmp_path / f"{name}_information_narrow.parquet")).dtypes)
         for name in ("bank", "clients")
     )
-    assert [accounts[name] for name in ("userid", "score", "churn")] == ["bigint", "smallint", "tinyint"]
-    assert clients["age"] == "tinyint"
+    assert (accounts["userid"], accounts["score"]) == ("bigint", "smallint")
+    assert accounts["churn"] == clients["age"] == "tinyint"
 
 
 def test_nothing_drives_a_target_that_never_varies(table):
