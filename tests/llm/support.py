@@ -5,11 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-import duckdb
 from pyspark.sql import DataFrame
 
-from tallyglass.plans.sql_statements import load_sql
-from tests.support import assert_rows, plan_of
+from tests.support import plan_of
 
 TEXTS = "doc_id bigint, text string"
 
@@ -26,15 +24,6 @@ def made_up_text(count: int, seed: int) -> str:
     return " ".join(made_up_words(count, seed))
 
 
-def assert_matches_corpus_sql(result: DataFrame, folder: str, name: str) -> None:
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        expected = connection.sql(load_sql(name))
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
-
-
 def assert_no_python(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.llm import queries
 from tallyglass.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import TEXTS, assert_matches_corpus_sql, assert_no_shuffle, made_up_text
-from tests.support import assert_rows
+from tests.llm.support import TEXTS, assert_no_shuffle, made_up_text
+from tests.support import assert_matches_sql, assert_rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -30,7 +30,7 @@ def brute_force(text, items, window):
 def test_the_sample_matches_brute_force(spark, sample_dir):
     found = queries.benchmark_contamination(spark, sample_dir)
     assert_no_shuffle(found)
-    assert_matches_corpus_sql(found, sample_dir, "benchmark_contamination")
+    assert_matches_sql(found, sample_dir, "benchmark_contamination")
 
 
 @pytest.mark.parametrize("window, automaton_bytes", [(13, 9000), (13, 700), (8, 9000), (1, 9000)])

@@ -14,8 +14,8 @@ from tallyglass.llm import near_duplicates, queries
 from tallyglass.llm.components import connected_components
 from tallyglass.llm.minhash import MinHash
 from tallyglass.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.llm.support import TEXTS, assert_matches_corpus_sql, made_up_text, made_up_words
-from tests.support import assert_rows
+from tests.llm.support import TEXTS, made_up_text, made_up_words
+from tests.support import assert_matches_sql, assert_rows
 
 
 def shingles(text):
@@ -47,7 +47,7 @@ def edited(words, edits, draw):
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
     groups = queries.near_duplicate_groups(spark, sample_dir)
-    assert_matches_corpus_sql(groups, sample_dir, "near_duplicate_groups")
+    assert_matches_sql(groups, sample_dir, "near_duplicate_groups")
 
 
 def test_crowds_around_the_threshold_lose_no_link_between_blocks(table, either_size):
