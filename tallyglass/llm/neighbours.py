@@ -28,6 +28,7 @@ from tallyglass.operators.staging import checkpoint
 
 _MOST_CENTROIDS = 256
 _ENTRIES_PER_CELL = 8
+_TRAVERSALS_PER_TASK = 100
 # Matrix products may be off in their last digits, so near ties are settled by ``exact_cosines``.
 _ROUNDING = 1e-12
 
@@ -87,10 +88,13 @@ def nearest_neighbours(
     )
 
     asked = checkpoint(_one_per_id(_usable(queries, key, vector), index.dimensions))
-    blocks = max(1, math.ceil(asked.count() / block_queries))
+    total = max(1, asked.count())
+    # A query is small but takes long to traverse, so tasks are sized by queries and not by bytes.
+    most_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = asked.repartition(min(most_tasks, math.ceil(total / _TRAVERSALS_PER_TASK)), "id")
     probes = (
-        _probes(asked, index, sizes, shard_entries, count + 1)
-        .groupBy("shard", F.pmod(F.xxhash64("id"), blocks))
+        _probes(spread, index, sizes, shard_entries, count + 1)
+        .groupBy("shard", F.pmod(F.xxhash64("id"), math.ceil(total / block_queries)))
         .agg(F.collect_list(F.struct("id", "vector", "cells")).alias("probes"))
     )
 
