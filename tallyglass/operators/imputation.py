@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -100,21 +100,20 @@ def nearest_label(
 
     # A mark with running count k borders the gaps k - 1 and k; a value's count is its gap.
     gap = F.col("running_weight")
-    neighbours = (
-        counted.where(is_mark)
-        .select("_at", "_label", F.explode(F.array(gap - 1, gap)).alias("running_weight"))
-        .groupBy("running_weight")
-        .agg(F.collect_list(F.struct("_at", "_label")).alias("_neighbours"))
-    )
+    gaps = F.when(is_mark, F.array(gap - 1, gap)).otherwise(F.array(gap))
+    in_gaps = counted.withColumn("_gap", F.explode(gaps))
+    neighbours = F.collect_list(F.when(is_mark, F.struct("_at", "_label")))
+    if line.is_small:
+        placed = in_gaps.withColumn("_neighbours", neighbours.over(Window.partitionBy("_gap")))
+    else:
+        borders = in_gaps.where(is_mark).groupBy("_gap").agg(neighbours.alias("_neighbours"))
+        placed = lookup(in_gaps, borders, ["_gap"])
     by_distance = F.transform(
         "_neighbours",
         lambda mark: F.struct(F.abs(mark["_at"] - F.col("_at")), mark["_label"].alias("label")),
     )
-    neighbours = F.broadcast(neighbours) if line.is_small else neighbours
-    placed = counted.where(F.isnotnull(value)).select(value, "_at", "running_weight")
-    return lookup(placed, neighbours, ["running_weight"]).select(
-        value, F.array_min(by_distance)["label"].alias(label)
-    )
+    nearest = F.array_min(by_distance)["label"].alias(label)
+    return placed.where(F.isnotnull(value)).select(value, nearest)
 
 
 def _with_quantile(rows: DataFrame, tally: Tally, fraction: float, name: str) -> DataFrame:
