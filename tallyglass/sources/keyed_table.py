@@ -29,6 +29,8 @@ from tallyglass.operators.joins import lookup
 DELETED = "_deleted"
 
 _PART = "key_part"
+_TASKS_PER_PART = 16
+_FEWEST_PARTS = 4
 
 
 @dataclass
@@ -45,7 +47,8 @@ class _Manifest:
 class KeyedTable:
     """A stored table with one row per key, null keys being equal. It starts out empty.
 
-    The first write fixes the number of ``parts``, by default at the session's shuffle partitions.
+    The first write fixes the number of ``parts``, by default at one for every 16 shuffle partitions
+    of the session, and four at least.
     """
 
     spark: SparkSession
@@ -154,7 +157,8 @@ class KeyedTable:
             beyond *= 2
         latest = bisect_left(range(1, beyond), True, key=is_unused)
         if not latest:
-            parts = range(self.parts or int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            parts = range(self.parts or max(_FEWEST_PARTS, tasks // _TASKS_PER_PART))
             return _Manifest(0, 0, [[] for _ in parts], [[] for _ in parts])
         stream = files.open(self._within(f"manifests/{latest}.json"))
         try:
