@@ -15,10 +15,9 @@ from tallyglass.operators.staging import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a two-column table of links: each ``node`` that reaches a smaller one, and the smallest,
-    its ``root``.
+    """Each ``node`` that reaches a smaller one, with the smallest that it reaches as ``root``.
 
-    Repeated links, loops and links with a null end make no difference.
+    ``links`` has two columns. Repeated links, loops and links with a null end make no difference.
     """
     edges = _downward(links)
     while True:

@@ -15,7 +15,7 @@ from tests.support import assert_rows
 PAGES = "url string, html string"
 
 
-def judge(pages, rules, words=()):
+def filter_pages(pages, rules, words=()):
     standing = spread_trust(host_links(pages), seed_hosts(pages, rules, words))
     return judge_urls(pages, rules, standing)
 
@@ -51,7 +51,7 @@ def test_distrust_flows_back_from_blocked_hosts_unless_trust_outweighs_it(table)
         ("http://occasino.test/", "", "allow"),
     ]
     rules = [Rule("block", "bad.test"), Rule("allow", "good.test"), Rule("allow", "test", "/ok/")]
-    judged = judge(table(PAGES, [case[:2] for case in cases]), rules, ["casino"])
+    judged = filter_pages(table(PAGES, [case[:2] for case in cases]), rules, ["casino"])
     assert_no_python(judged)
     assert_rows(judged.select("url", "verdict"), [(url, verdict) for url, _, verdict in cases])
 
@@ -71,12 +71,12 @@ def test_the_longest_rule_decides_on_odd_urls(table):
     ]
     clashing = {name: F.lit("x") for name in ("host", "verdict", "_machine", "trust")}
     pages = table(PAGES, [(case[0], None) for case in cases]).withColumns(clashing)
-    judged = judge(pages, corpus.URL_RULES)
+    judged = filter_pages(pages, corpus.URL_RULES)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
 
 
 def test_an_empty_table_without_rules(table):
-    assert judge(table(PAGES, []), []).collect() == []
+    assert filter_pages(table(PAGES, []), []).collect() == []
 
 
 def test_every_page_of_the_sample_gets_a_verdict(spark, sample_dir):
