@@ -41,7 +41,7 @@ def start(
             F.count("*").alias("total_orders"),
             F.count_if(has_status(CANCELED)).alias("num_canceled_orders"),
         )
-        added = stage(_combined(per_account.join(accounts, "buyer_id")))
+        added = stage(_combined(accounts.join(stage(per_account).for_lookup(), "buyer_id")))
         stored = table.read_keys(added.for_lookup())
         return _combined(added.rows.unionByName(stored))
 
