@@ -1,4 +1,4 @@
-"""Running array code over the texts of a DataFrame, a few megabytes at a time."""
+"""Running array code over the texts of a DataFrame, about a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from tallyglass.functions.columns import ColumnOrName
 from tallyglass.llm.arrays import to_lists
 from tallyglass.llm.expressions import whole_text
 
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**20
 _SHARD_SCHEMA = "shard bigint, slots array<int>, counts array<bigint>"
 
 
