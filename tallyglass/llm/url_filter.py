@@ -34,6 +34,12 @@ class Rule:
     host: str
     path: str = ""
 
+    @classmethod
+    def parse(cls, verdict: Literal["allow", "block"], name: str) -> Rule:
+        """The rule with that ``name``, whose host may be in any case."""
+        host, slash, path = name.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     @property
     def name(self) -> str:
         """The rule as it is reported, such as ``example.net/en/``."""
