@@ -24,9 +24,10 @@ _TEXT_ESCAPES = [("\\", r"\e"), ("###", r"\h"), ("</turn>", r"\z")]
 _ROLE_ESCAPES = [*_TEXT_ESCAPES, (":", r"\c")]
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
+TURNS_PER_PART = 64
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
     An event names its message by ``conv_id``, ``turn`` and ``message_id``, and has a ``seq``, a
@@ -40,7 +41,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     null kind is ignored. A null text or role is empty. A null ``seq`` comes first; at equal ``seq``
     deltas come last and the text decides. Null keys group like any value. No other column is read.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part = _part(turns_per_part).alias("part")
     step = F.struct(
         "seq",
         (F.col("kind") == "delta").alias("appends"),
@@ -113,31 +114,66 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return F.transform(excerpts(formatted, loss_mask), _restored)
 
 
-def conversation_digests(parts: DataFrame) -> DataFrame:
+def sole_parts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``part`` of each conversation that lies within one part.
+
+    Only ids and turn numbers are read. A conversation with a null turn number is not listed.
+    """
+    part = _part(turns_per_part)
+    extents = events.groupBy("conv_id").agg(
+        F.min(part).alias("part"), F.max(part).alias("last"), F.every(part.isNotNull()).alias("all")
+    )
+    return extents.where(F.col("all") & (F.col("part") == F.col("last"))).select("conv_id", "part")
+
+
+def conversation_digests(parts: DataFrame, sole: DataFrame | None = None) -> DataFrame:
     """Sizes and SHA-256 digests of what each conversation's rendered parts read back as.
 
     ``turns_sha256`` covers every role and text, each followed by a line break, and ``loss_sha256``
     all text under the mask. SHA-256 cannot be computed in pieces, so this audit, unlike the
     formatting, brings the finished parts of a conversation together in one row.
+
+    ``sole`` takes the log's ``sole_parts``, for the part size that it was folded with. Those are
+    digested where they were rendered, and only longer conversations move their text again.
     """
+    keys = ["conv_id", "part"]
+    known = parts.limit(0) if sole is None else sole
+    # The parts are partitioned by these keys already, so only the narrow side is shuffled.
+    marks = known.select(*keys, F.lit(True).alias("sole")).hint("shuffle_hash")
     piece = F.struct(F.isnull("part"), "part", "text", "loss_mask")
-    whole = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)).alias("parts"))
-    losses = F.transform("parts", lambda part: masked_texts(part["text"], part["loss_mask"]))
-    read = whole.select(
+    sent = parts.join(marks, keys, "left").select(
         "conv_id",
-        F.flatten(F.transform("parts", lambda part: parse_turns(part["text"]))).alias("turns"),
-        F.array_join(F.flatten(losses), "").alias("loss"),
-        F.length(F.array_join("parts.text", "")).cast("bigint").alias("formatted_chars"),
+        F.when(F.col("sole"), let(F.array(piece), _digest)).alias("digest"),
+        F.when(F.isnull("sole"), piece).alias("piece"),
     )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    whole = sent.groupBy("conv_id").agg(
+        F.max("digest").alias("digest"), F.sort_array(F.collect_list("piece")).alias("pieces")
     )
+    digest = F.coalesce("digest", _digest(F.col("pieces")))
+    return whole.select("conv_id", F.inline_outer(F.array(digest)))
+
+
+def _digest(parts: Column) -> Column:
+    """The sizes and digests of one conversation, from all its rendered parts in order."""
+
+    def summary(turns: Column, loss: Column) -> Column:
+        lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+        return F.struct(
+            F.size(turns).cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length(loss).cast("bigint").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+            F.length(F.array_join(parts["text"], "")).cast("bigint").alias("formatted_chars"),
+        )
+
+    parsed = F.flatten(F.transform(parts, lambda part: parse_turns(part["text"])))
+    masked = F.transform(parts, lambda part: masked_texts(part["text"], part["loss_mask"]))
+    trained = F.array_join(F.flatten(masked), "")
+    return let(parsed, lambda turns: let(trained, lambda loss: summary(turns, loss)))
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
 
 
 def _restored(escaped: Column) -> Column:

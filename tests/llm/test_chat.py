@@ -82,6 +82,23 @@ def test_tied_turns_are_ordered_by_content_and_digests_ignore_the_parts(table):
         assert_rows(checks, [(6, True, True)])
 
 
+def test_digesting_sole_parts_in_place_changes_no_digest(table):
+    turns = {1: [0, 1], 2: [63, 64], 3: [0, None], 4: [None], 5: [200, 200], None: [0, 1]}
+    rows = [
+        (conversation, turn, n, 0, "message", "assistant", f"### {n}")
+        for conversation, numbers in turns.items()
+        for n, turn in enumerate(numbers)
+    ]
+    events = table(EVENTS, rows)
+    parts, sole = chat.render_parts(chat.fold_events(events)), chat.sole_parts(events)
+    assert_rows(sole, [(1, 0), (5, 3), (None, 0)])
+    digests = chat.conversation_digests(parts, sole)
+    # The events, the conversations' extents, the sole parts and the digests.
+    assert plan_of(digests).count("Exchange") <= 4
+    assert_no_python(digests)
+    assert_rows(digests, map(tuple, chat.conversation_digests(parts).collect()))
+
+
 def test_one_shuffle_spreads_an_endless_conversation(spark):
     events = spark.range(30_000).selectExpr(
         "if(id < 10000, 0, id) conv_id", "id turn", "id message_id", "id seq", "hex(id) text"
