@@ -1,10 +1,8 @@
 """Finding benchmark questions and answers in training documents, with an Aho-Corasick automaton.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, compared without ASCII case. A
-*window* is so many consecutive words of an item, or all of a shorter item. Every window of 13 words
-holds one of its item's consecutive 7-word blocks whole. The automaton therefore needs only those
-*anchors*, which keeps it as small as the benchmark instead of 13 times that, and a match is grown
-on both sides to see whether it fills a window.
+*window* is so many consecutive words of an item, or all of a shorter item. Each task searches its
+texts for all windows at once, and maps what it finds back to places in the original.
 """
 
 from __future__ import annotations
@@ -12,19 +10,21 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column, unused_name
 from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.llm import arrays
 from tallyglass.llm.batches import per_text
 from tallyglass.llm.expressions import merged_ranges, total_length, whole_text
+from tallyglass.llm.window_automaton import WindowAutomaton
 from tallyglass.operators.staging import checkpoint
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -40,70 +40,34 @@ _FINDINGS_TYPE = (
 )
 
 
-@dataclass(frozen=True)
-class _Setting:
-    """The item's words on each side of an anchor, nearest first, and how many fill a window."""
-
-    before: tuple[bytes, ...]
-    after: tuple[bytes, ...]
-    needed: int
-
-
 @dataclass(frozen=True)
 class _Scanner:
-    """Benchmark items as pairs of id and text. Each task builds the automaton from them once."""
+    """A table of benchmark ``item`` and ``text``. Each task builds the automaton from it once."""
 
-    items: list[tuple[str | None, str]]
+    items: pa.Table
     window: int
 
     @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        anchors = defaultdict(lambda: defaultdict(set))
-        for item, text in self.items:
-            for anchor, setting in self._anchors(_words(text)):
-                anchors[anchor][setting].add(item)
-        automaton = ahocorasick.Automaton()
-        for anchor, settings in anchors.items():
-            automaton.add_word(_spelled(anchor), (len(anchor), list(settings.items())))
-        automaton.make_automaton()
-        return automaton
+    def automaton(self) -> WindowAutomaton:
+        texts = self.items["text"].combine_chunks().cast(pa.string())
+        return WindowAutomaton(_words(texts), self.window)
+
+    @cached_property
+    def names(self) -> pa.Array:
+        return self.items["item"].combine_chunks()
 
     def scan(self, texts: pa.StringArray) -> pa.StructArray:
-        return pa.array([self._findings(text) for text in texts.to_pylist()], _FINDINGS)
-
-    def _anchors(self, words: list[bytes]) -> Iterator[tuple[tuple[bytes, ...], _Setting]]:
-        if len(words) >= self.window:
-            size, reach = math.ceil(self.window / 2), self.window // 2
-            for start in range(0, len(words) - size + 1, size):
-                end = start + size
-                before, after = words[max(0, start - reach) : start], words[end : end + reach]
-                yield tuple(words[start:end]), _Setting(tuple(before[::-1]), tuple(after), reach)
-        elif words:
-            yield tuple(words), _Setting((), (), 0)
-
-    def _findings(self, text: str) -> tuple:
-        words = _words(text)
-        runs, owners = set(), {}
-        for run, items in self._matches(words):
-            runs.add(run)
-            owners[id(items)] = items
-        places = [word.span() for word in _WORD.finditer(text)] if runs else []
-        spans = [(places[first][0], places[end - 1][1]) for first, end in runs]
-        return len(words), list(runs), spans, list(set().union(*owners.values()) - {None})
-
-    def _matches(self, words: list[bytes]) -> Iterator[tuple[tuple[int, int], set]]:
-        """Each run of words made of whole windows, with the items that it comes from."""
-        if not len(self.automaton):
-            return
-        spelled, end, counted = _spelled(words), 0, 1
-        for last_space, (size, settings) in self.automaton.iter(spelled):
-            end += spelled.count(" ", counted, last_space + 1)
-            counted, start = last_space + 1, end - size
-            for setting, items in settings:
-                left = _agreeing(setting.before, words[max(0, start - self.window) : start][::-1])
-                right = _agreeing(setting.after, words[end : end + self.window])
-                if left + right >= setting.needed:
-                    yield (start - left, end + right), items
+        words, runs, settings = _words(texts), defaultdict(set), defaultdict(set)
+        for row, first, end, setting in self.automaton.search(words):
+            runs[row].add((first, end))
+            settings[row].add(setting)
+        findings = [(count, [], [], []) for count in np.diff(words.offsets).tolist()]
+        for row, found in runs.items():
+            places = [word.span() for word in _WORD.finditer(texts[row].as_py())]
+            spans = [(places[first][0], places[end - 1][1]) for first, end in found]
+            items = self.names.take(self.automaton.items_of(settings[row])).unique().drop_null()
+            findings[row] = (len(places), list(found), spans, items.to_pylist())
+        return pa.array(findings, _FINDINGS)
 
 
 def find_contamination(
@@ -112,7 +76,7 @@ def find_contamination(
     *,
     window: int = 13,
     min_hit_percent: int = 5,
-    automaton_bytes: int = 4 * 2**20,
+    automaton_bytes: int = 24 * 2**20,
     text: str = "text",
     item_key: str = "item_id",
     item_texts: Sequence[str] = ("text",),
@@ -142,7 +106,7 @@ def find_contamination(
     scanned = documents
     for part, name in enumerate(names):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), parts) == part)
-        scanner = _Scanner([tuple(row) for row in chosen.collect()], window)
+        scanner = _Scanner(chosen.toArrow(), window)
         # Finishing one pass before the next keeps a single automaton in memory at a time.
         scanned = checkpoint(scanned) if part else scanned
         scanned = scanned.withColumn(name, per_text(scanned, text, scanner.scan, _FINDINGS_TYPE))
@@ -168,16 +132,7 @@ def _verdict(findings: Column, min_hit_percent: int) -> Column:
     )
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMALIZED_BYTES).split()
-
-
-def _spelled(words: Iterable[bytes]) -> str:
-    """Words with a space on both sides of each, one character for each byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _agreeing(expected: Sequence[bytes], found: Sequence[bytes]) -> int:
-    """How many leading words are the same in both."""
-    differing = (index for index, (a, b) in enumerate(zip(expected, found)) if a != b)
-    return next(differing, min(len(expected), len(found)))
+def _words(texts: pa.StringArray) -> arrays.Tokens:
+    data, offsets = arrays.to_bytes(texts)
+    normalized = np.frombuffer(data.tobytes().translate(_NORMALIZED_BYTES), np.uint8)
+    return arrays.Tokens.words(arrays.from_bytes(normalized, offsets))

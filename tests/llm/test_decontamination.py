@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.llm import queries
+from tallyglass.llm import queries, window_automaton
+from tallyglass.llm.arrays import Tokens
 from tallyglass.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import TEXTS, assert_no_shuffle, made_up_text
 from tests.support import assert_matches_sql, assert_rows
@@ -45,6 +47,28 @@ def test_texts_of_two_words_overlap_in_every_way(table, window, automaton_bytes)
     assert_rows(counts, [(i, *brute_force(text, items, window)) for i, text in rows])
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_words_that_share_a_symbol_and_neighbouring_texts_stay_apart(window, monkeypatch):
+    monkeypatch.setattr(window_automaton, "_SYMBOLS", 2)
+    monkeypatch.setattr(window_automaton, "_MATCHES_PER_STEP", 7)
+    draw = random.Random(window)
+    stream = draw.choices("abcdef", k=600)
+
+    def passages(count):
+        starts = draw.choices(range(len(stream)), k=count)
+        return [" ".join(stream[start : start + draw.randint(0, 30)]) for start in starts]
+
+    items = passages(15) * 2
+    texts = [*(" ".join(stream[i : i + 10]) for i in range(0, 600, 10)), "", "x", *passages(100)]
+    automaton = window_automaton.WindowAutomaton(Tokens.words(pa.array(items)), window)
+    runs = list(automaton.search(Tokens.words(pa.array(texts))))
+    for row, text in enumerate(texts):
+        own = [run[1:] for run in runs if run[0] == row]
+        hit = {place for first, end, _ in own for place in range(first, end)}
+        found = sorted(set(map(str, automaton.items_of(setting for *_, setting in own))))
+        assert (len(hit), found) == brute_force(text, enumerate(items), window)[1:]
+
+
 def test_spans_point_into_the_original_for_questions_and_answers(table):
     text = "🙂 So...  WHAT is\n2+2?! I say: Vier-Äpfel. Not vier äpfel, somewhat is 2 2."
     items = table("name string, q string, a string", [("sum", "What is 2 + 2?", "vier Äpfel")])
