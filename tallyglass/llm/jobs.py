@@ -91,7 +91,10 @@ def keep_allowed_pages(pages: DataFrame, args: argparse.Namespace) -> DataFrame:
         for verdict, names in (("allow", args.allow), ("block", args.block))
         for name in names
     ]
-    standing = spread_trust(url_filter.host_links(pages), url_filter.seed_hosts(pages, rules))
+    seeds = url_filter.seed_hosts(pages, rules)
+    if args.seeds:
+        seeds = seeds.union(pages.sparkSession.read.parquet(args.seeds).select(seeds.columns))
+    standing = spread_trust(url_filter.host_links(pages), seeds)
     return url_filter.judge_urls(pages, rules, standing).where("verdict = 'allow'").drop("verdict")
 
 
@@ -155,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add_job("filter-urls", keep_allowed_pages, "pages")
     option("--allow", nargs="+", default=[], help="hosts with optional paths, e.g. example.org/en/")
     option("--block", nargs="+", default=[], help="likewise; the longest fitting rule decides")
+    option("--seeds", help="Parquet path of host and trusted, for host lists of any length")
 
     option = add_job("format-chats", format_chats, "chat_events", "chats")
     option("--trained-role", default="assistant", help="whose texts the loss mask covers")

@@ -44,6 +44,7 @@ def folder(table, tmp_path_factory):
                 (5, "http://fan.example/shop/", None),
             ],
         ),
+        "seeds": table("trusted boolean, host string", [(False, "bad.example")]),
         "chat_events": table(
             "conv_id long, turn long, message_id long, seq long, kind string, role string,"
             " text string",
@@ -104,6 +105,11 @@ def test_pages_go_by_rule_and_by_link(run):
     assert {row.page_id for row in run("filter-urls", *rules, result="pages")} == {3, 4}
 
 
+def test_a_table_of_blocked_hosts_needs_no_rules(run, folder):
+    kept = run("filter-urls", "--seeds", table_path(folder, "seeds"), result="pages")
+    assert [row.page_id for row in kept] == [4]
+
+
 def test_chats(run):
     (part,) = run("format-chats", "--trained-role", "bot", result="chats")
     assert [part.text[start:end] for start, end in part.loss_mask] == ["hi"]
