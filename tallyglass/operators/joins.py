@@ -21,11 +21,13 @@ def lookup(
     *,
     nulls_match: bool = True,
     hot: Sequence[int] = (),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the other columns of the one ``table`` row that has its keys.
 
     Without keys, ``table`` is a single row that reaches every task as a scalar subquery. ``hot``
-    takes the ``hot_keys`` of ``rows``, or of a source of theirs that is cheaper to scan.
+    takes the ``hot_keys`` of ``rows``, or of a source of theirs that is cheaper to scan. Name in
+    ``spread_by`` columns that tell the rows of a hot key apart, where there are such.
 
     Keys are always compared null-safely. That makes Spark shuffle an aggregated ``table`` afresh
     instead of joining on top of its aggregation, which is the only shape in which adaptive
@@ -38,7 +40,7 @@ def lookup(
         table = table.where(all_present(keys))
     if hot:
         salt = unused_name(rows, "salt")
-        rows, table = skew.salt_hot_keys(rows, table, keys, hot, salt)
+        rows, table = skew.salt_hot_keys(rows, table, keys, hot, salt, spread_by)
         return lookup(rows, table, [*keys, salt], how).drop(salt)
     table_keys = {key: unused_name(rows, f"lookup_{index}") for index, key in enumerate(keys)}
     same_keys = [F.equal_null(as_column(key), other) for key, other in table_keys.items()]

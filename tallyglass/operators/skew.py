@@ -48,18 +48,25 @@ def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> list
 
 
 def salt_hot_keys(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+    spread: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    salt: str,
+    spread_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a lookup with one more key column, ``salt``, that changes no match.
 
-    A hot key's rows in ``spread`` are salted by the partition they come from, and its one row in
-    ``copied`` is repeated for every salt. As each row has one match, no task gets more of the key
-    than a scan task had. Joins that multiply rows need ``join_in_tiles`` instead.
+    A hot key's rows in ``spread`` are salted by a hash of ``spread_by``, and its one row in
+    ``copied`` is repeated for every salt. Rows that no column tells apart are salted by the
+    partition they come from: no task then gets more of the key than a scan task had, but later
+    filters no longer reach the scan. Joins that multiply rows need ``join_in_tiles`` instead.
     """
     is_hot = _key_hash(keys, spread, copied).isin(list(hot))
     salts = F.when(is_hot, _partitions(spread)).otherwise(1)
+    draw = F.hash(*map(as_column, spread_by)) if spread_by else F.spark_partition_id()
     return (
-        spread.withColumn(salt, F.spark_partition_id() % salts),
+        spread.withColumn(salt, F.pmod(draw, salts)),
         copied.withColumn(salt, grid_indexes(salts)),
     )
 

@@ -147,7 +147,15 @@ def cost_percentiles_by_region(
     """Approximate percentiles of order cost in each known region. Hot buyers are salted."""
     located = users.where(F.isnotnull("region")).select("buyer_id", "region")
     costs, hot_buyers = order_costs(with_items(orders, items)), hot_keys(orders, ["buyer_id"])
-    regional = lookup(costs, located, ["buyer_id"], "inner", nulls_match=False, hot=hot_buyers)
+    regional = lookup(
+        costs,
+        located,
+        ["buyer_id"],
+        "inner",
+        nulls_match=False,
+        hot=hot_buyers,
+        spread_by=["order_id"],
+    )
     return approx_percentiles(regional, "cost", percentiles, ["region"])
 
 

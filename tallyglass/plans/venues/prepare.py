@@ -30,7 +30,9 @@ def prepare_venues(listings: DataFrame, prices: DataFrame) -> DataFrame:
     """
     first_prices = keep_first(prices, ["id"]).drop("row_id")
     venues, hot_ids = _fullest_listings(listings), hot_keys(listings, ["id"])
-    priced = lookup(venues, first_prices, ["id"], nulls_match=False, hot=hot_ids)
+    priced = lookup(
+        venues, first_prices, ["id"], nulls_match=False, hot=hot_ids, spread_by=["row_id"]
+    )
     return _with_features(normalize_columns(priced, ["price", "avg_bill"]))
 
 

@@ -54,6 +54,16 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, skewed, large):
     assert found.where("name <=> hex(key)").count() == ROWS
 
 
+def test_a_lookup_salted_by_content_spreads_one_partition_and_keeps_pushdown(spark, skewed, large):
+    rows = materialize(skewed.coalesce(1))
+    names = spark.range(ROWS).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    found = joins.lookup(rows, names, ["key"], hot=skew.hot_keys(rows, ["key"]), spread_by=["id"])
+    assert largest_task_share(found) < 0.15
+    assert found.where("name <=> hex(key)").count() == found.count() == ROWS
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(id,840)" in plan_of(found.where("id >= 840"))
+
+
 def test_a_key_that_is_hot_on_both_sides_gives_each_match_once(skewed, large):
     left, right = skewed.where("id % 100 = 0"), skewed.where("id % 101 = 0").toDF("other", "key")
     matches = joins.join_all_matches(left, right, ["key"])
