@@ -7,6 +7,9 @@ empty table passes through them all.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ from tallyglass.llm.near_duplicates import drop_near_duplicates
 from tallyglass.llm.pii import find_pii, fit_pii_model, redacted
 from tallyglass.llm.pii_examples import practice_examples
 from tallyglass.llm.quality import fit_quality_model, score_quality
+from tallyglass.llm.stages import store_stages
 from tallyglass.operators.staging import materialize
+from tallyglass.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +79,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = materialize(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage under ``--output``. Run it again to go on after a failure."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline", args.master)
+    for stored in store_stages(spark, STAGES, args.input, args.output):
+        place = "found at" if stored.reused else "written to"
+        print(f"{stored.name}: {stored.rows} rows {place} {stored.path}", flush=True)
+
+
+if __name__ == "__main__":
+    main()
