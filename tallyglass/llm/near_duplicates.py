@@ -122,7 +122,7 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("size"))
     buckets = stage(sizes.where("size > 1"))
     hot = [] if buckets.is_small else counted_hot_keys(buckets.rows, ["bucket"], "size")
-    shared = lookup(entries, buckets.for_lookup(), ["bucket"], "inner", hot=hot)
+    shared = lookup(entries, buckets.for_lookup(), ["bucket"], "inner", hot=hot, spread_by=["id"])
     stars = checkpoint(shared.select("id", "head").distinct())
     lowest = stars.groupBy("id").agg(F.min("head").alias("lowest"))
     homes = attach(stars, lowest, ["id"]).groupBy("head").agg(F.min("lowest").alias("home"))
