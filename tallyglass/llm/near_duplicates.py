@@ -29,6 +29,8 @@ from tallyglass.operators.skew import counted_hot_keys
 from tallyglass.operators.staging import Staged, checkpoint, materialize, stage
 
 _VISITORS = 16
+# Among near copies every two are candidates, so a block's work grows with its members squared.
+_MEMBERS_PER_BLOCK = 256
 # What a document costs a task beyond its text, which bounds the rows of a block too.
 _BYTES_PER_MEMBER = 512
 
@@ -63,8 +65,9 @@ def find_near_duplicates(
     crowded = _crowded(members, block_bytes)
     within_blocks = _links(_into_blocks(members, crowded), method)
     roots = connected_components(copies.union(within_blocks))
-    if not crowded.is_empty:
-        undecided = _undecided(attach(members, crowded, ["home"], "inner"), roots, method)
+    divided = _still_divided(members, crowded, roots)
+    if not divided.is_empty:
+        undecided = _undecided(attach(members, divided, ["home"], "inner"), roots, method)
         across_blocks = stage(_links(_into_block_pairs(undecided, block_bytes), method))
         if not across_blocks.is_empty:
             roots = connected_components(roots.union(across_blocks.rows))
@@ -131,7 +134,8 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
 
 def _crowded(members: DataFrame, block_bytes: int) -> Staged:
     """The homes that need more than one block, with their ``blocks`` and their ``population``."""
-    blocks = F.ceil(F.sum(_load()) / block_bytes).cast("int")
+    by_bytes, by_members = F.sum(_load()) / block_bytes, F.count("*") / _MEMBERS_PER_BLOCK
+    blocks = F.ceil(F.greatest(by_bytes, by_members)).cast("int")
     homes = members.groupBy("home").agg(blocks.alias("blocks"), F.count("*").alias("population"))
     return stage(homes.where("blocks > 1"))
 
@@ -148,6 +152,15 @@ def _into_blocks(members: DataFrame, crowded: Staged) -> DataFrame:
     )
 
 
+def _still_divided(members: DataFrame, crowded: Staged, roots: DataFrame) -> Staged:
+    """The crowded homes whose members are not all in one group yet. No text is read."""
+    if crowded.is_empty:
+        return crowded
+    grouped = _with_group(attach(members.select("home", "id"), crowded, ["home"], "inner"), roots)
+    homes = grouped.groupBy("home").agg((F.min("group") < F.max("group")).alias("divided"))
+    return stage(homes.where("divided").select("home"))
+
+
 def _undecided(members: DataFrame, roots: DataFrame, method: MinHash) -> DataFrame:
     """The members that share enough shingles with the rest of their home to have a link at all.
 

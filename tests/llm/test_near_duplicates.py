@@ -77,6 +77,21 @@ def test_a_hot_group_and_a_hot_passage_cost_linear_work_in_small_tasks(table, mo
     assert max(tasks) < 200 and sum(tasks) < 3000
 
 
+def test_a_crowd_of_short_near_copies_is_settled_by_one_pass_of_small_blocks(table, monkeypatch):
+    template = made_up_text(60, 1)
+    passes, link = [], near_duplicates._links
+
+    def watched(members, method):
+        passes.append([row["count"] for row in members.groupBy("home", "task").count().collect()])
+        return link(members, method)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    found = find_near_duplicates(table(TEXTS, [(i, f"{template} {i}") for i in range(3000)]))
+    assert_rows(found.groupBy("component_id").count(), [(0, 3000)])
+    (tasks,) = passes
+    assert max(tasks) < 350 and sum(tasks) < 3400
+
+
 def test_the_threshold_is_exact():
     words = made_up_words(104, 0)
     for length, expected in [(79, [0, 0]), (78, [0, 1])]:
