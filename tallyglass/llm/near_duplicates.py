@@ -14,6 +14,8 @@ the threshold without reaching it, but its tasks stay as small as the others.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -134,8 +136,7 @@ def _neighbourhoods(sketches: DataFrame, method: MinHash) -> DataFrame:
 
 def _crowded(members: DataFrame, block_bytes: int) -> Staged:
     """The homes that need more than one block, with their ``blocks`` and their ``population``."""
-    by_bytes, by_members = F.sum(_load()) / block_bytes, F.count("*") / _MEMBERS_PER_BLOCK
-    blocks = F.ceil(F.greatest(by_bytes, by_members)).cast("int")
+    blocks = _blocks(F.sum(_load()), F.count("*"), block_bytes)
     homes = members.groupBy("home").agg(blocks.alias("blocks"), F.count("*").alias("population"))
     return stage(homes.where("blocks > 1"))
 
@@ -186,13 +187,21 @@ def _undecided(members: DataFrame, roots: DataFrame, method: MinHash) -> DataFra
 def _into_block_pairs(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each member once for every other block that its own has to meet.
 
-    A home's largest group fills the last blocks, and those do not meet each other.
+    A home's largest group fills the last blocks, and those do not meet each other. Each block of
+    the rest costs all members one more copy, so the rest is cut finer than its bytes demand only
+    until there is a pair for every task.
     """
-    groups = members.groupBy("home", "group").agg(F.sum(_load()).alias("load"))
+    groups = members.groupBy("home", "group").agg(
+        F.sum(_load()).alias("load"), F.count("*").alias("population")
+    )
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = F.lit(math.isqrt(2 * tasks) * _MEMBERS_PER_BLOCK)
+    largest = F.max(F.struct("load", "group", "population"))
+    rest_load, rest = (F.sum(name) - largest[name] for name in ("load", "population"))
     homes = groups.groupBy("home").agg(
-        F.max(F.struct("load", "group"))["group"].alias("largest"),
-        F.ceil(F.max("load") / block_bytes).cast("int").alias("settled"),
-        F.ceil((F.sum("load") - F.max("load")) / block_bytes).cast("int").alias("loose"),
+        largest["group"].alias("largest"),
+        _blocks(largest["load"], largest["population"], block_bytes).alias("settled"),
+        _blocks(rest_load, F.least(rest, enough), block_bytes).alias("loose"),
     )
     in_largest, loose = F.col("group") == F.col("largest"), F.col("loose")
     draw = F.hash("id", "text")
@@ -222,5 +231,9 @@ def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("group", F.coalesce("root", "id")).drop("root")
 
 
+def _blocks(load: Column, population: Column, block_bytes: int) -> Column:
+    return F.ceil(F.greatest(load / block_bytes, population / _MEMBERS_PER_BLOCK)).cast("int")
+
+
 def _load() -> Column:
     return F.octet_length("text").cast("bigint") + _BYTES_PER_MEMBER
