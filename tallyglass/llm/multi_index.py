@@ -15,6 +15,10 @@ import numpy as np
 
 _LLOYD_ITERATIONS = 12
 _CALIBRATION_QUERIES = 1000
+# The heap steps over squares of cells with this side, as a Python step per cell would be slow.
+_SQUARE = 32
+# Matrix products differ in their last digits with the shape of the batch.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -66,27 +70,51 @@ class MultiIndex:
         return front.argmin(axis=1) * len(self.back) + back.argmin(axis=1)
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells in order of summed distance, each worked out only when it is asked for."""
-        front, back = (sorted(zip(d.tolist(), range(len(d)))) for d in self.distances(query))
-        frontier = [(front[0][0] + back[0][0], 0, 0)]
+        """All cells in order of summed distance, worked out only as far as they are asked for."""
+        for cells, _ in self._shells(query):
+            yield from cells.tolist()
+
+    def probe(
+        self, query: np.ndarray, cell_sizes: np.ndarray, entries: int
+    ) -> tuple[np.ndarray, float]:
+        """The occupied cells within the depth, and beyond it until they hold enough entries.
+
+        They come with their *reach*: the summed distance that parts them from all other cells.
+        """
+        visited, depth, reach = [], self.depth, np.inf
+        for cells, summed in self._shells(query):
+            sizes = cell_sizes[cells]
+            last = max(depth - 1, np.searchsorted(sizes.cumsum(), entries))
+            if last < len(cells):
+                reach = summed[last] + _ROUNDING
+            visited.append(cells[(sizes > 0) & (summed <= reach)])
+            if reach < np.inf:
+                break
+            depth, entries = depth - len(cells), entries - sizes.sum()
+        return np.concatenate(visited), reach
+
+    def _shells(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of cells with their summed distances, from near to far."""
+        front, back = self.distances(query)
+        rows, columns = np.argsort(front, kind="stable"), np.argsort(back, kind="stable")
+        front, back = front[rows], back[columns]
+        frontier = [(front[0] + back[0], 0, 0)]
+        cells, summed = np.zeros(0, np.int64), np.zeros(0)
         while frontier:
             _, i, j = heapq.heappop(frontier)
-            yield front[i][1] * len(back) + back[j][1]
-            if j + 1 < len(back):
-                heapq.heappush(frontier, (front[i][0] + back[j + 1][0], i, j + 1))
-            if j == 0 and i + 1 < len(front):
-                heapq.heappush(frontier, (front[i + 1][0] + back[0][0], i + 1, 0))
-
-    def probe(self, query: np.ndarray, cell_sizes: list[int], entries: int) -> np.ndarray:
-        """The occupied cells within the depth, and beyond it until they hold enough entries."""
-        visited = []
-        for rank, cell in enumerate(self.traverse(query), 1):
-            if cell_sizes[cell]:
-                visited.append(cell)
-                entries -= cell_sizes[cell]
-            if rank >= self.depth and entries <= 0:
-                break
-        return np.sort(np.array(visited, np.int32))
+            below, beside = i + _SQUARE, j + _SQUARE
+            if beside < len(back):
+                heapq.heappush(frontier, (front[i] + back[beside], i, beside))
+            if j == 0 and below < len(front):
+                heapq.heappush(frontier, (front[below] + back[0], below, 0))
+            cells = np.append(cells, np.add.outer(rows[i:below] * len(back), columns[j:beside]))
+            summed = np.append(summed, np.add.outer(front[i:below], back[j:beside]))
+            # No cell still to come is nearer than the corner of the next square.
+            waiting = summed >= (frontier[0][0] if frontier else np.inf)
+            ready = np.flatnonzero(~waiting)
+            ready = ready[np.argsort(summed[ready])]
+            yield cells[ready], summed[ready]
+            cells, summed = cells[waiting], summed[waiting]
 
 
 def to_unit(vectors: np.ndarray) -> np.ndarray:
@@ -96,9 +124,12 @@ def to_unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def exact_cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Cosines summed in one fixed order, so that equal vectors tie wherever they are stored."""
+    """Cosines summed in one fixed order, so that equal vectors tie wherever they are stored.
+
+    There is one ``query`` for all vectors, or one for each.
+    """
     query, vectors = _rescaled(query), _rescaled(vectors)
-    lengths = np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum())
+    lengths = np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum(axis=-1))
     return (vectors * query).sum(axis=1) / lengths
 
 

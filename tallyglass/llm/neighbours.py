@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through a distributed inverted multi-index.
 
 The inverted lists lie end to end, cut into *shards* of equal size, so a crowded cell just spans
-more shards. Queries travel in blocks to the shards that hold their cells, where every entry of
-those cells is reranked by its exact cosine.
+more shards. A query travels to the shards that hold its cells, with one number that tells which
+cells those are. A task holds one shard, lets its queries stream past, and reranks the entries of
+their cells by exact cosine. Neither side is ever collected or broadcast.
 
 Vectors that are null or zero, hold a null or non-finite number, or differ in length from the index
 take no part, nor do rows without an id. Of rows that share an id, the greatest vector counts.
@@ -15,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.numbers import finite, integer_divide
-from tallyglass.llm.arrays import offsets_of, owners_of, ranges, to_lists
+from tallyglass.llm.arrays import offsets_of, ranges
 from tallyglass.llm.examples import hash_sample
 from tallyglass.llm.multi_index import MultiIndex, exact_cosines, to_unit
 from tallyglass.operators.ranking import top_rows_per_group
@@ -29,8 +30,11 @@ from tallyglass.operators.staging import checkpoint
 _MOST_CENTROIDS = 256
 _ENTRIES_PER_CELL = 8
 _TRAVERSALS_PER_TASK = 100
-# Matrix products may be off in their last digits, so near ties are settled by ``exact_cosines``.
-_ROUNDING = 1e-12
+_SHARDS_PER_CORE = 4
+_FEWEST_SHARD_ENTRIES = 4096
+_MOST_SHARD_NUMBERS = 2**23
+_ENTRIES_PER_STEP = 2048
+_CANDIDATES_PER_RESULT = 4
 
 
 def fit_multi_index(
@@ -64,7 +68,7 @@ def nearest_neighbours(
     index: MultiIndex,
     count: int = 5,
     *,
-    shard_entries: int = 4096,
+    shard_entries: int | None = None,
     block_queries: int = 512,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -73,6 +77,9 @@ def nearest_neighbours(
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never
     finds its own id, and gets fewer rows only if there are no more. No other column is read.
+
+    Unless ``shard_entries`` says otherwise, there are a few shards per core, of at most 8 million
+    numbers each. A task compares ``block_queries`` at a time. Neither changes the result.
     """
     entries = _indexed(_one_per_id(_usable(vectors, key, vector), index.dimensions), index)
     # One row per occupied cell, which the index bounds.
@@ -80,30 +87,38 @@ def nearest_neighbours(
     sizes = np.zeros(index.cells, np.int64)
     sizes[occupied["cell"].to_numpy()] = occupied["count"].to_numpy()
     layout = occupied.append_column("start", [offsets_of(sizes)[occupied["cell"].to_numpy()]])
+    spark, indexed = vectors.sparkSession, max(1, int(sizes.sum()))
+    shard_entries = shard_entries or _shard_size(spark, indexed, index.dimensions)
     place = F.col("start") + F.pmod(F.xxhash64("id"), "count")
-    shards = (
-        entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell")
-        .groupBy(integer_divide(place, shard_entries).alias("shard"))
-        .agg(F.collect_list(F.struct("id", "vector", "cell")).alias("entries"))
+    shards = entries.join(F.broadcast(spark.createDataFrame(layout)), "cell").select(
+        "id", "vector", "cell", integer_divide(place, shard_entries).cast("int").alias("shard")
     )
 
     asked = checkpoint(_one_per_id(_usable(queries, key, vector), index.dimensions))
     total = max(1, asked.count())
     # A query is small but takes long to traverse, so tasks are sized by queries and not by bytes.
-    most_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = asked.repartition(min(most_tasks, math.ceil(total / _TRAVERSALS_PER_TASK)), "id")
-    probes = (
-        _probes(spread, index, sizes, shard_entries, count + 1)
-        .groupBy("shard", F.pmod(F.xxhash64("id"), math.ceil(total / block_queries)))
-        .agg(F.collect_list(F.struct("id", "vector", "cells")).alias("probes"))
-    )
+    probes = _probes(spread, index, sizes, shard_entries, count + 1)
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = [], None
         for batch in batches:
-            for block, shard in zip(batch["probes"], batch["entries"]):
-                yield _nearest_in_shard(block.values, shard.values.sort(by="cell"), count)
-
-    met = probes.join(shards, "shard").select("probes", "entries")
+            first_query = len(batch) - batch["cell"].null_count
+            if first_query:
+                held.append(batch[:first_query])
+            # A shard inside a crowded cell may have drawn no entry.
+            if held:
+                for start in range(first_query, len(batch), block_queries):
+                    shard = shard or _Shard(pa.concat_batches(held), index)
+                    yield shard.nearest(batch.slice(start, block_queries), count)
+
+    # Not a join: Spark takes the probes to be as small as the queries, and would broadcast them.
+    met = (
+        shards.unionByName(probes, allowMissingColumns=True)
+        .repartitionById(math.ceil(indexed / shard_entries), "shard")
+        .sortWithinPartitions(F.asc_nulls_last("cell"))
+    )
     found = met.mapInArrow(rerank, "query_id bigint, id bigint, score double")
     ranked = top_rows_per_group(found, ["query_id"], [F.desc("score"), "id"], count, "rank")
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
@@ -131,46 +146,81 @@ def _indexed(rows: DataFrame, index: MultiIndex) -> DataFrame:
     return checkpoint(rows.withColumn("cell", cell_of("vector")))
 
 
+def _shard_size(spark: SparkSession, entries: int, dimensions: int) -> int:
+    """Large shards, since a query is copied for each, but enough of them to keep all cores busy."""
+    share = math.ceil(entries / (_SHARDS_PER_CORE * spark.sparkContext.defaultParallelism))
+    fitting = math.ceil(_MOST_SHARD_NUMBERS / max(1, dimensions))
+    return min(max(share, _FEWEST_SHARD_ENTRIES), fitting)
+
+
 def _probes(
     queries: DataFrame, index: MultiIndex, sizes: np.ndarray, shard_entries: int, wanted: int
 ) -> DataFrame:
-    """Each query once for every ``shard`` that it has to see, with its ``cells`` there."""
+    """Each query once for every ``shard`` that it has to see, with the ``reach`` of its cells."""
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offsets, cell_sizes = offsets_of(sizes), sizes.tolist()
+        offsets = offsets_of(sizes)
         first, beyond = offsets[:-1] // shard_entries, (offsets[1:] - 1) // shard_entries + 1
         for batch in batches:
-            for row, query in enumerate(_matrix(batch["vector"])):
-                cells = index.probe(query, cell_sizes, wanted)
-                pieces = np.repeat(cells, beyond[cells] - first[cells])
-                shards, starts = np.unique(ranges(first[cells], beyond[cells]), return_index=True)
-                sent = batch.take(np.full(len(shards), row)).append_column("shard", shards)
-                yield sent.append_column("cells", to_lists(pieces, np.append(starts, len(pieces))))
-
-    return queries.mapInArrow(traverse, f"{queries.schema.toDDL()}, shard long, cells array<int>")
-
-
-def _nearest_in_shard(
-    probes: pa.StructArray, entries: pa.StructArray, count: int
-) -> pa.RecordBatch:
-    """Each query's best entries among those of its cells. The entries come in order of cell."""
-    query_ids, ids = probes.field("id").to_numpy(), entries.field("id").to_numpy()
-    queries, vectors = _matrix(probes.field("vector")), _matrix(entries.field("vector"))
-    cells, starts = np.unique(entries.field("cell").to_numpy(), return_index=True)
-    wanted = probes.field("cells").flatten().to_numpy()
-    asker, here = owners_of(probes.field("cells").offsets.to_numpy()), np.isin(wanted, cells)
-    visits = np.zeros((len(cells), len(queries)), bool)
-    visits[np.searchsorted(cells, wanted[here]), asker[here]] = True
-
-    cosines, directions = np.full((len(queries), len(ids)), -np.inf), to_unit(queries)
-    for visitors, start, members in zip(visits, starts, np.split(to_unit(vectors), starts[1:])):
-        cosines[visitors, start : start + len(members)] = directions[visitors] @ members.T
-    cosines[query_ids[:, None] == ids] = -np.inf
-
-    found, last = [], -min(count, len(ids))
-    for query_id, query, rough in zip(query_ids, queries, cosines):
-        close = np.flatnonzero(rough > np.partition(rough, last)[last] - _ROUNDING)
-        scores = exact_cosines(query, vectors[close])
-        best = np.lexsort((ids[close], -scores))[:count]
-        found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "id", "score"])
+            reaches, shards = [], []
+            for query in _matrix(batch["vector"]):
+                cells, reach = index.probe(query, sizes, wanted)
+                reaches.append(reach)
+                shards.append(np.flatnonzero(np.bincount(ranges(first[cells], beyond[cells]))))
+            routes = pa.array(shards, pa.list_(pa.int32()))
+            yield batch.append_column("reach", pa.array(reaches)).append_column("shard", routes)
+
+    schema = f"{queries.schema.toDDL()}, reach double, shard array<int>"
+    return queries.mapInArrow(traverse, schema).withColumn("shard", F.explode("shard"))
+
+
+class _Shard:
+    """The entries of one shard, in order of cell."""
+
+    def __init__(self, entries: pa.RecordBatch, index: MultiIndex) -> None:
+        self.index, self.vectors = index, _matrix(entries["vector"])
+        self.ids, self.cells = entries["id"].to_numpy(), entries["cell"].to_numpy()
+        self.steps = _steps(len(entries))
+        self.directions = [to_unit(self.vectors[step]).astype(np.float32) for step in self.steps]
+
+    def nearest(self, probes: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """Each query's best entries among those of its cells.
+
+        Cosines in single precision rule out the entries that lie below a query's ``floor`` by more
+        than rounding can explain. All others are ranked by their exact cosines.
+        """
+        query_ids, reach = probes["id"].to_numpy(), probes["reach"].to_numpy()
+        queries = _matrix(probes["vector"])
+        front, back = (np.ascontiguousarray(half.T) for half in self.index.distances(queries))
+        asked = to_unit(queries).astype(np.float32).T
+        rounding = 2 * (len(asked) + 2) * np.finfo(np.float32).eps
+        floor = np.full(len(queries), -np.inf, np.float32)
+        askers, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for step, directions in zip(self.steps, self.directions):
+            cells, cell_of = np.unique(self.cells[step], return_inverse=True)
+            visits = front[cells // len(back)] + back[cells % len(back)] <= reach
+            if not visits.any():
+                continue
+            rough = directions @ asked
+            close = visits[cell_of] & (rough >= floor - rounding)
+            if np.count_nonzero(close) > _CANDIDATES_PER_RESULT * count * len(queries):
+                # One more than ``count``, as the query itself may be among them.
+                best = np.partition(np.where(close, rough, -np.inf), -count - 1, axis=0)
+                close &= rough >= best[-count - 1] - rounding
+            rows, by = np.divmod(np.flatnonzero(close), len(queries))
+            others = self.ids[step][rows] != query_ids[by]
+            rows, by = rows[others] + step.start, by[others]
+            exact = [exact_cosines(queries[by[s]], self.vectors[rows[s]]) for s in _steps(len(by))]
+
+            askers, ids = np.append(askers, by), np.append(ids, self.ids[rows])
+            scores = np.concatenate([scores, *exact])
+            order = np.lexsort((ids, -scores, askers))
+            ranks = np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) + 1
+            kept, last = order[ranks <= count], order[ranks == count]
+            floor[askers[last]] = scores[last]
+            askers, ids, scores = askers[kept], ids[kept], scores[kept]
+        return pa.record_batch([query_ids[askers], ids, scores], ["query_id", "id", "score"])
+
+
+def _steps(length: int) -> list[slice]:
+    return [slice(at, at + _ENTRIES_PER_STEP) for at in range(0, length, _ENTRIES_PER_STEP)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyglass.llm import corpus, queries
 from tallyglass.llm.multi_index import MultiIndex
 from tallyglass.llm.neighbours import fit_multi_index, nearest_neighbours
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -76,3 +77,39 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(table):
 def test_without_candidates_there_are_no_rows(table, rows):
     vectors = table(VECTORS, rows)
     assert nearest_neighbours(vectors, vectors, fit_multi_index(vectors)).collect() == []
+
+
+def test_only_the_cell_layout_is_broadcast(spark, table, tmp_path):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(200, 4)).tolist()))
+    table(VECTORS, rows).write.parquet(str(tmp_path / "vectors"))
+    vectors = spark.read.parquet(str(tmp_path / "vectors"))
+    found = nearest_neighbours(vectors.where("vec_id % 10 = 0"), vectors, fit_multi_index(vectors))
+    assert len(found.collect()) == 100
+    broadcast = re.findall(r"BroadcastExchange.*\n[^A-Z]*(\w+)", plan_of(found))
+    assert set(broadcast) == {"LocalTableScan"}
+
+
+@pytest.mark.parametrize(("depth", "entries"), [(1, 1), (1, 3000), (2500, 6), (9, 10**6)])
+def test_the_reach_stands_for_exactly_the_probed_cells(depth, entries):
+    draw = np.random.default_rng(5)
+    index = MultiIndex(draw.normal(size=(70, 3)), draw.normal(size=(90, 3)), depth)
+    query, sizes = draw.normal(size=6), draw.integers(3, size=index.cells)
+    summed = np.add.outer(*index.distances(query)).ravel()
+    order = np.argsort(summed)
+    assert list(index.traverse(query)) == order.tolist()
+    wanted = order[: max(depth, np.count_nonzero(sizes[order].cumsum() < entries) + 1)]
+    cells, reach = index.probe(query, sizes, entries)
+    assert cells.tolist() == wanted[sizes[wanted] > 0].tolist()
+    assert set(np.flatnonzero(summed <= reach)) == set(wanted)
+
+
+@pytest.mark.parametrize("shard_entries", [700, 10_000])
+def test_vectors_too_close_for_single_precision_are_ranked_exactly(spark, shard_entries):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(3, 8)).repeat(1700, axis=0) + draw.normal(size=(5100, 8)) / 10**4
+    rows = list(enumerate(points.tolist()))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    index = fit_multi_index(vectors, max_sample=100)
+    every_cell, asked = replace(index, depth=index.cells), vectors.where("vec_id % 100 = 0")
+    found = nearest_neighbours(asked, vectors, every_cell, shard_entries=shard_entries)
+    assert_rows(found, brute_force(rows, range(0, 5100, 100), 5))
