@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_present, as_column, unused_name
-from tallyglass.functions.numbers import sum_or_zero
+from tallyglass.functions.numbers import integer_divide, sum_or_zero
 from tallyglass.operators import skew
-from tallyglass.operators.staging import Staged, stage
+from tallyglass.operators.staging import Staged, checkpoint, stage
+
+_SIEVE_WORDS = 2**21
+_BITS_PER_KEY = 3
+_KEYS_PER_WORD = 4
+_WORDS_PER_ROW = 64
 
 
 def lookup(
@@ -69,6 +74,40 @@ def attach(
     return lookup(rows, groups.for_lookup(), by, how, nulls_match=nulls_match, hot=hot)
 
 
+def key_sieve(wanted: DataFrame, key: str, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter that lets all rows through whose key is in ``wanted``, and few others.
+
+    It is a Bloom filter for about ``count`` keys, and thins a table before the shuffle of an exact
+    join. Its bits are broadcast and take 16 MiB at most, so beyond 8 million keys more others pass.
+    Keys of another type than in ``wanted`` would hash differently, and all pass.
+    """
+    words = min(_SIEVE_WORDS, count // _KEYS_PER_WORD + 1)
+    word, bits = F.pmod(F.xxhash64(as_column(key)), words), F.lit(0).cast("bigint")
+    for seed in range(_BITS_PER_KEY):
+        place = F.pmod(F.hash(as_column(key), F.lit(seed)), 64)
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    row, column = integer_divide(word, _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
+    in_order = F.transform(
+        F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1)),
+        lambda at: F.zeroifnull(F.try_element_at("_words", at)),
+    )
+    table = checkpoint(
+        wanted.groupBy(row.alias("_row"), column.alias("_column"))
+        .agg(F.bit_or(bits).alias("_bits"))
+        .groupBy("_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_column", "_bits"))).alias("_words"))
+        .withColumn("_words", in_order)
+    )
+    is_marked = (F.col("_row") == row) & (F.get("_words", column).bitwiseAND(bits) == bits)
+
+    def sift(rows: DataFrame) -> DataFrame:
+        if rows.select(as_column(key)).dtypes != wanted.select(as_column(key)).dtypes:
+            return rows
+        return rows.join(F.broadcast(table), is_marked, "left_semi")
+
+    return sift
+
+
 def join_all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two tables whose keys may repeat, and be hot, on either side.
 

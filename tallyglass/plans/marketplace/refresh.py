@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.joins import attach
+from tallyglass.operators.joins import attach, key_sieve
 from tallyglass.operators.staging import Staged, checkpoint, stage
 from tallyglass.plans.marketplace.mart import (
     CUSTOMER_KEYS,
@@ -38,8 +38,9 @@ def refresh_mart(
     """
     before = table.read()
     regions = stage(busiest_regions(shop, region_count)).for_lookup()
-    stale = stage(_stale_customers(accounts_in(shop.users, regions), before, arrived))
-    accounts = stage(attach(shop.users, stale, CUSTOMER_KEYS, "left_semi"))
+    residents = accounts_in(shop.users, regions)
+    stale = stage(_stale_customers(residents, before, arrived))
+    accounts = stage(attach(residents, stale, CUSTOMER_KEYS, "left_semi"))
     recomputed = customer_features(_narrowed(shop, accounts), accounts.for_lookup())
 
     leaving = before.join(regions, "region", "left_anti")
@@ -78,13 +79,21 @@ def _stale_customers(accounts: DataFrame, mart: DataFrame, arrived: DataFrame) -
 
 
 def _narrowed(shop: Marketplace, accounts: Staged) -> Marketplace:
-    """The marketplace with these accounts' orders only, so that a small refresh shuffles little."""
-    orders = stage(attach(closed(shop.orders), accounts, ["buyer_id"], "left_semi"))
-    if not orders.is_small:
-        return replace(shop, orders=orders.rows)
-    children = (shop.items, shop.payments, shop.reviews)
-    filtered = (child.join(orders.for_lookup(), "order_id", "left_semi") for child in children)
-    return Marketplace(shop.users, orders.rows, *filtered)
+    """The marketplace cut down to these accounts' orders, so that a refresh shuffles little else.
+
+    Keys too many to broadcast are sieved. The few strangers that pass drop out of the mart's joins.
+    """
+    orders, children = closed(shop.orders), (shop.items, shop.payments, shop.reviews)
+    if accounts.is_small:
+        orders = attach(orders, accounts, ["buyer_id"], "left_semi")
+    else:
+        orders = key_sieve(accounts.rows, "buyer_id", accounts.rows.count())(orders)
+    own = stage(orders)
+    if own.is_small:
+        filtered = (child.join(own.for_lookup(), "order_id", "left_semi") for child in children)
+    else:
+        filtered = map(key_sieve(own.rows, "order_id", own.rows.count()), children)
+    return Marketplace(shop.users, own.rows, *filtered)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

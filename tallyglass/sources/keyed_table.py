@@ -15,6 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,11 +76,27 @@ class KeyedTable:
         """The number that the next write will have; 0 for a table never written."""
         return self._manifest().next_version
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+    def stored_rows(self) -> int:
+        """How many rows a full read goes through, superseded ones included. No shuffle of rows."""
         manifest = self._manifest()
-        manifest.next_version += 1
-        self._snapshot(manifest, rows, range(len(manifest.merges)))
+        folders = chain(*manifest.snapshots, *manifest.merges)
+        paths = [posixpath.join(self.path, folder) for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths).count()
+
+    def replace(
+        self, rows: DataFrame, version: int | None = None, *, rebalance: bool = True
+    ) -> None:
+        """Make these rows the whole table. ``version`` numbers the write as it does a ``merge``.
+
+        Rows that are evenly spread already need no ``rebalance``. That saves a shuffle, and each
+        task writes a file to every part.
+        """
+        manifest = self._manifest()
+        version = manifest.next_version if version is None else version
+        if version < manifest.next_version:
+            return
+        manifest.next_version = version + 1
+        self._snapshot(manifest, rows, range(len(manifest.merges)), rebalance)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert, update or delete one row per key, writing only these rows.
@@ -128,18 +145,25 @@ class KeyedTable:
         changed = changes.select(*map(as_column, self.keys))
         return lookup(rows, changed, self.keys, "left_anti").unionByName(upserted)
 
-    def _snapshot(self, manifest: _Manifest, rows: DataFrame, parts: Iterable[int]) -> None:
-        written = dict(self._write(manifest, rows.to(StructType.fromDDL(self.schema)), "snapshot"))
+    def _snapshot(
+        self, manifest: _Manifest, rows: DataFrame, parts: Iterable[int], rebalance: bool = True
+    ) -> None:
+        typed = rows.to(StructType.fromDDL(self.schema))
+        written = dict(self._write(manifest, typed, "snapshot", rebalance))
         for part in parts:
             manifest.snapshots[part] = [written[part]] if part in written else []
             manifest.merges[part] = []
         self._commit(manifest)
 
-    def _write(self, manifest: _Manifest, rows: DataFrame, kind: str) -> list[tuple[int, str]]:
+    def _write(
+        self, manifest: _Manifest, rows: DataFrame, kind: str, rebalance: bool = True
+    ) -> list[tuple[int, str]]:
         """Store rows by part, and return each part that got some with its new folder."""
         # Each attempt has a folder of its own, out of reach of the tasks of one that stopped.
         folder = f"{kind}-{manifest.number + 1:010d}-{uuid.uuid4().hex}"
-        parted = rows.withColumn(_PART, self._part(manifest)).hint("rebalance", _PART)
+        parted = rows.withColumn(_PART, self._part(manifest))
+        if rebalance:
+            parted = parted.hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(posixpath.join(self.path, folder))
         found = self._file_system().globStatus(self._within(f"{folder}/{_PART}=*"))
         names = [status.getPath().getName() for status in found]

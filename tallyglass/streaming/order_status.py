@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.operators.duplicates import keep_last
+from tallyglass.operators.duplicates import keep_best, keep_last
 from tallyglass.operators.joins import lookup
 from tallyglass.operators.staging import stage
 from tallyglass.plans.marketplace.refresh import refresh_mart
@@ -22,6 +22,9 @@ from tallyglass.streaming.runner import start_upserts
 FEED = "order_versions"
 FEED_SCHEMA = f"{SCHEMAS['shop_orders']}, version int"
 
+# A batch of at least this share of the stored orders is folded into a new snapshot of them.
+_BULK_SHARE = 0.25
+
 
 def current_orders(mart: KeyedTable) -> KeyedTable:
     """Each order's highest version so far, as stored beside the mart."""
@@ -35,6 +38,9 @@ def start(
 
     A batch first raises the stored versions, and then has its customers recomputed from those. That
     takes back whatever an earlier status added, and is safe to repeat after a stop in between.
+
+    A small batch writes only the versions that rose. A bulky one rewrites the orders in a single
+    shuffle, which spares every later read from sorting out their versions again.
     """
     orders = current_orders(mart)
 
@@ -44,7 +50,19 @@ def start(
         compared = lookup(latest.rows, known.toDF("order_id", "known"), ["order_id"])
         return compared.where(F.isnull("known") | (F.col("version") > F.col("known")))
 
+    def raised_orders(batch: DataFrame) -> DataFrame | None:
+        if batch.count() < _BULK_SHARE * orders.stored_rows():
+            return None
+        stored = orders.read()
+        # A stored version stands against its repeats, unless it has no number.
+        both = stored.withColumn("wins_ties", F.isnotnull("version")).unionByName(
+            batch.to(stored.schema).withColumn("wins_ties", F.isnull("version"))
+        )
+        return keep_best(both, ["order_id"], [F.desc("version"), F.desc("wins_ties")])
+
     def refresh(batch: DataFrame) -> None:
         refresh_mart(mart, replace(shop, orders=orders.read().drop("version")), batch)
 
-    return start_upserts(versions, orders, newer_versions, interval, after_merge=refresh)
+    return start_upserts(
+        versions, orders, newer_versions, interval, after_merge=refresh, to_table=raised_orders
+    )

@@ -44,18 +44,24 @@ def start_upserts(
     to_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     interval: str | None = None,
     after_merge: Callable[[DataFrame], None] = lambda batch: None,
+    to_table: Callable[[DataFrame], DataFrame | None] = lambda batch: None,
 ) -> StreamingQuery:
     """Merge each micro-batch into the table, resuming wherever an earlier run stopped.
 
     With an ``interval`` such as ``'1 minute'`` the query keeps running; without, it works through
     what has arrived and ends. Its progress is kept beside the table, so the two cannot part ways.
     ``after_merge`` gets each batch once it is stored, and may get it again after a stop.
+
+    Where rewriting is cheaper than merging, ``to_table`` gives the whole table as it is after the
+    batch, evenly spread. For all other batches it gives None.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id < table.next_version():
             # Stored just before a stop. The batch must still run, to bring Spark's state along.
             batch.write.format("noop").mode("append").save()
+        elif (whole := to_table(batch)) is not None:
+            table.replace(whole, batch_id, rebalance=False)
         else:
             table.merge(to_changes(batch), batch_id)
         after_merge(batch)

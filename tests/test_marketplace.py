@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.plans.marketplace import queries, reports
-from tallyglass.plans.marketplace.mart import build_mart
+from tallyglass.operators.joins import key_sieve
+from tallyglass.plans.marketplace import queries, refresh, reports
+from tallyglass.plans.marketplace.mart import build_mart, customer_features
 from tallyglass.plans.marketplace.refresh import mart_table, refresh_mart
 from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED, MONEY_TRANSFER, Marketplace
 from tallyglass.sources.tables import read_table
@@ -156,3 +157,32 @@ def test_refresh_equals_a_rebuild_and_repeating_it_writes_nothing(spark, tmp_pat
     again = refresh_mart(table, shop, shop.orders.where(is_new), region_count=2)
     assert {row.action for row in again.collect()} == {"keep"}
     assert table.next_version() == version
+
+
+def test_a_large_refresh_leaves_other_customers_items_behind(spark, tmp_path, monkeypatch):
+    folder = write_sources(
+        tmp_path / "shop",
+        shop_users=[(n, n, "north") for n in range(1000)],
+        shop_orders=[(f"order-{n}", n, DELIVERED, NOON) for n in range(1000)],
+        order_items=[(f"order-{n}", 1, Decimal(n), Decimal(0)) for n in range(1000)],
+    )
+    shop, is_new = Marketplace.from_folder(spark, folder), F.col("buyer_id") < 100
+    table, joined_items = mart_table(spark, str(tmp_path / "mart")), []
+    table.replace(build_mart(replace(shop, orders=shop.orders.where(~is_new))))
+
+    def counting_features(narrowed, accounts):
+        joined_items.append(narrowed.items.count())
+        return customer_features(narrowed, accounts)
+
+    monkeypatch.setattr(refresh, "customer_features", counting_features)
+    with settings(spark, NOTHING_IS_SMALL):
+        refresh_mart(table, shop, shop.orders.where(is_new))
+    assert 100 <= sum(joined_items) < 150
+    assert_rows(table.read(), build_mart(shop).collect())
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_sieve_loses_no_wanted_row_and_repeats_none(table, key_type):
+    keys = [None, *range(-300, 300, 2)]
+    sift = key_sieve(table("key bigint", zip(keys * 2)), "key", len(keys))
+    assert_rows(sift(table(f"key {key_type}", zip(keys))), zip(keys))

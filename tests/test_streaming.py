@@ -10,13 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from tallyglass.cli import main
 from tallyglass.plans.marketplace.refresh import mart_table
-from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED
+from tallyglass.plans.marketplace.tables import CANCELED, DELIVERED, Marketplace
 from tallyglass.sources.keyed_table import KeyedTable
 from tallyglass.sources.tables import read_table
 from tallyglass.streaming import customer_activity, order_status, unpaid_orders, venue_directory
 from tallyglass.streaming.runner import read_stream
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_matches_sql, assert_rows, settings, write_rows, write_sources
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    settings,
+    write_rows,
+    write_sources,
+)
 
 PARTS = 3
 
@@ -139,3 +146,27 @@ def test_the_mart_follows_each_orders_highest_version(spark, table, tmp_path, mo
         patch.setattr(order_status, "refresh_mart", crash)
         arrive(("a", 1, CANCELED, 3), ("a", 1, CANCELED, 3), ("b", 1, "new", 1), ("c", 2, None, 2))
     assert_rows(arrive(), [(1, 2, 1, Decimal("5.00"))])
+
+
+def test_a_bulky_batch_rewrites_the_orders_and_a_small_one_adds_to_them(spark, table, tmp_path):
+    folder = write_sources(tmp_path / "shop", shop_users=[(1, 1, "north")])
+    shop, mart = Marketplace.from_folder(spark, folder), mart_table(spark, str(tmp_path / "mart"))
+    orders = order_status.current_orders(mart)
+
+    def arrive(*versions):
+        rows = [(str(order), 1, status, None, number) for order, status, number in versions]
+        feed = table(order_status.FEED_SCHEMA, rows).write.mode("append")
+        feed.parquet(f"{folder}/{order_status.FEED}.parquet")
+        stream = read_stream(spark, folder, order_status.FEED, schema=order_status.FEED_SCHEMA)
+        order_status.start(stream, shop, mart).awaitTermination()
+        return mart.read().select("total_orders", "num_canceled_orders")
+
+    first = arrive(*((order, DELIVERED, 2) for order in range(19)), (19, DELIVERED, None))
+    assert_rows(first, [(20, 0)])
+    returns = [(order, CANCELED, 3) for order in range(5)] * 2
+    second = arrive(*returns, (5, CANCELED, 1), (6, CANCELED, 2), (19, CANCELED, None))
+    assert_rows(second, [(20, 6)])
+    assert "Exchange" not in plan_of(orders.read())
+    assert orders.stored_rows() == 20
+    assert_rows(arrive((0, DELIVERED, 2), (7, CANCELED, 3)), [(20, 7)])
+    assert (orders.stored_rows(), orders.next_version()) == (21, 3)
