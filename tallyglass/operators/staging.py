@@ -66,6 +66,15 @@ def stage(rows: DataFrame) -> Staged:
     return Staged(stored, size <= _small_table_bytes(rows), size == 0)
 
 
+def stage_counted(rows: DataFrame) -> tuple[Staged, int]:
+    """``stage``, with the number of rows from the same pass."""
+    measured = rows.observe("staged_size", sum_or_zero(_row_bytes(rows)), F.count("*"))
+    stored = checkpoint(measured)
+    metrics = measured._jdf.queryExecution().observedMetrics().apply("staged_size")
+    size, count = metrics.getLong(0), metrics.getLong(1)
+    return Staged(stored, size <= _small_table_bytes(rows), count == 0), count
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate from file sizes is small. Good for skipping tuning, and no more."""
     return _estimated_bytes(rows) <= _small_table_bytes(rows)

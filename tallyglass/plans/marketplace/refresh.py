@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators.joins import attach, key_sieve
-from tallyglass.operators.staging import Staged, checkpoint, stage
+from tallyglass.operators.reshape import inline_table
+from tallyglass.operators.staging import Staged, stage, stage_counted
 from tallyglass.plans.marketplace.mart import (
     CUSTOMER_KEYS,
     MART_SCHEMA,
@@ -37,17 +38,25 @@ def refresh_mart(
     sources rather than from increments, so repeating a refresh finds nothing to write.
     """
     before = table.read()
-    regions = stage(busiest_regions(shop, region_count)).for_lookup()
+    # A mart covers only a few regions. With their names in the plan, Spark drops the scans for
+    # those that enter, stay or leave whenever there are none.
+    busiest = _region_names(busiest_regions(shop, region_count)) - {None}
+    stored = _region_names(before.select("region").distinct())
+    regions = F.broadcast(inline_table(table.spark, zip(busiest), "region string"))
     residents = accounts_in(shop.users, regions)
-    stale = stage(_stale_customers(residents, before, arrived))
-    accounts = stage(attach(residents, stale, CUSTOMER_KEYS, "left_semi"))
-    recomputed = customer_features(_narrowed(shop, accounts), accounts.for_lookup())
+    staying = _in_regions(residents, busiest & stored)
+    entering = _in_regions(residents, busiest - stored)
+    leaving = _in_regions(before, stored - busiest)
+
+    stale = stage(_stale_customers(staying, arrived))
+    due = attach(staying, stale, CUSTOMER_KEYS, "left_semi").unionByName(entering)
+    accounts, account_count = stage_counted(due)
+    recomputed = customer_features(_narrowed(shop, accounts, account_count), accounts.for_lookup())
 
-    leaving = before.join(regions, "region", "left_anti")
     outdated = before.join(stale.for_lookup(), CUSTOMER_KEYS, "left_semi").unionByName(leaving)
-    changes = checkpoint(_differences(outdated, recomputed))
-    if not changes.isEmpty():
-        table.merge(changes)
+    changes = stage(_differences(outdated, recomputed))
+    if not changes.is_empty:
+        table.merge(changes.rows)
     return change_report(before, table.read())
 
 
@@ -70,15 +79,23 @@ def change_report(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _stale_customers(accounts: DataFrame, mart: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The customers who have ordered, and those whose region is new to the mart."""
-    stored_regions = stage(mart.select("region").distinct()).for_lookup()
-    entering = accounts.join(stored_regions, "region", "left_anti")
+def _region_names(regions: DataFrame) -> set[str | None]:
+    return {row.region for row in regions.collect()}
+
+
+def _in_regions(rows: DataFrame, names: set[str | None]) -> DataFrame:
+    """The rows of these regions, None being the unknown one."""
+    named = F.col("region").isin(sorted(names - {None}))
+    return rows.where(named | F.isnull("region") if None in names else named)
+
+
+def _stale_customers(accounts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The customers who have ordered through one of these accounts."""
     ordering = accounts.join(arrived.select("buyer_id").distinct(), "buyer_id", "left_semi")
-    return ordering.unionByName(entering).select(*CUSTOMER_KEYS).distinct()
+    return ordering.select(*CUSTOMER_KEYS).distinct()
 
 
-def _narrowed(shop: Marketplace, accounts: Staged) -> Marketplace:
+def _narrowed(shop: Marketplace, accounts: Staged, account_count: int) -> Marketplace:
     """The marketplace cut down to these accounts' orders, so that a refresh shuffles little else.
 
     Keys too many to broadcast are sieved. The few strangers that pass drop out of the mart's joins.
@@ -87,12 +104,12 @@ def _narrowed(shop: Marketplace, accounts: Staged) -> Marketplace:
     if accounts.is_small:
         orders = attach(orders, accounts, ["buyer_id"], "left_semi")
     else:
-        orders = key_sieve(accounts.rows, "buyer_id", accounts.rows.count())(orders)
-    own = stage(orders)
+        orders = key_sieve(accounts.rows, "buyer_id", account_count)(orders)
+    own, order_count = stage_counted(orders)
     if own.is_small:
         filtered = (child.join(own.for_lookup(), "order_id", "left_semi") for child in children)
     else:
-        filtered = map(key_sieve(own.rows, "order_id", own.rows.count()), children)
+        filtered = map(key_sieve(own.rows, "order_id", order_count), children)
     return Marketplace(shop.users, own.rows, *filtered)
 
 

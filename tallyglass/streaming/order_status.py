@@ -51,7 +51,8 @@ def start(
         return compared.where(F.isnull("known") | (F.col("version") > F.col("known")))
 
     def raised_orders(batch: DataFrame) -> DataFrame | None:
-        if batch.count() < _BULK_SHARE * orders.stored_rows():
+        bulk_rows = _BULK_SHARE * orders.stored_rows()
+        if bulk_rows and batch.count() < bulk_rows:
             return None
         stored = orders.read()
         # A stored version stands against its repeats, unless it has no number.

@@ -21,6 +21,7 @@ from tests.support import (
     assert_rows,
     plan_of,
     settings,
+    with_read_count,
     write_sources,
 )
 
@@ -181,6 +182,40 @@ def test_a_large_refresh_leaves_other_customers_items_behind(spark, tmp_path, mo
     assert_rows(table.read(), build_mart(shop).collect())
 
 
+def test_a_refresh_scans_nothing_for_regions_that_do_not_change(spark, tmp_path):
+    folder = write_sources(
+        tmp_path / "shop",
+        shop_users=[(n, n, "north") for n in range(10)],
+        shop_orders=[(f"order-{n}", n, DELIVERED, NOON) for n in range(10)],
+    )
+    shop, table = Marketplace.from_folder(spark, folder), mart_table(spark, str(tmp_path / "mart"))
+
+    def scans_of_users_and_arrivals():
+        users, users_read = with_read_count(shop.users)
+        arrived, arrivals_read = with_read_count(shop.orders)
+        refresh_mart(table, replace(shop, users=users), arrived)
+        return users_read.value / 10, arrivals_read.value / 10
+
+    assert scans_of_users_and_arrivals() == (2, 0)
+    assert scans_of_users_and_arrivals() == (3, 1)
+    assert_rows(table.read(), build_mart(shop).collect())
+
+
+def test_a_refresh_copes_with_null_keys_and_repeated_rows(spark, tmp_path, either_size):
+    buyers = [1, 2, 2, 2, 3, 4, None]
+    folder = write_sources(
+        tmp_path / "shop",
+        shop_users=[(1, 1, "north"), (1, 1, "north"), (2, 2, None), (3, None, "north"), (4, 4, "")],
+        shop_orders=[(f"order-{n}", buyer, DELIVERED, NOON) for n, buyer in enumerate(buyers)] * 2,
+    )
+    shop, table = Marketplace.from_folder(spark, folder), mart_table(spark, str(tmp_path / "mart"))
+    rebuilt = build_mart(shop)
+    table.replace(rebuilt.withColumn("region", F.nullif("region", F.lit(""))))
+    report = refresh_mart(table, shop, shop.orders).select("user_id", "region", "action")
+    assert_rows(report, [(1, "north", "keep"), (4, None, "delete"), (4, "", "insert")])
+    assert_rows(table.read(), rebuilt.collect())
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 def test_a_sieve_loses_no_wanted_row_and_repeats_none(table, key_type):
     keys = [None, *range(-300, 300, 2)]
