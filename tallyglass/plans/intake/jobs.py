csv_profile_job: drop the second pass over whole rows

Symptom: Unsplittable CSV files were parsed and shuffled twice, and every typed table was scanned and shuffled once more to look for repeated rows.
Evidence: At 10 times sf0.1 the job read 18,071,126 rows and shuffled 516 MB; 137 MB of that was the second parse and 122 MB the search for repeats.
Fix: Reuse what the first pass found: checkpoint the spread cells for both typing and casting, and skip the search where the profile shows a column in which no cell repeats.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1252 -> 1234 s, shuffle 5.29 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 4.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4504 -> 4371 s, shuffle 31.24 -> 16.85 GB, spill 1.53 -> 1.69 GB, read 40.26 -> 26.87 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 1124 -> 1374 s, shuffle 5.24 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 4.48 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -66,10 +66,9 @@ def run_profiles(
     kind = map_labels("data_type", {data_type: kind for kind, data_type in KINDS.items()})
     counts = materialize(labelled_union(per_table, "table_name").withColumn("kind", kind))
     profile = write_table(_column_profile(counts), output_dir, "column_profile")
-    repeats = {name: count_duplicates(rows, rows.columns) for name, rows in typed.items()}
     details = {
         "text_values": lambda: _text_values(counts, profile),
-        "repeated_rows": lambda: labelled_union(repeats, "table_name"),
+        "repeated_rows": lambda: _repeated_rows(typed, profile),
     }
     log_check("repeated_rows", write_tables(spark, output_dir, details)["repeated_rows"])
     return profile
@@ -91,6 +90,17 @@ def _column_profile(counts: DataFrame) -> DataFrame:
     return domains.join(described.select(*_COLUMN_KEYS, *statistics), _COLUMN_KEYS, "left")
 
 
+def _repeated_rows(tables: Mapping[str, DataFrame], profile: DataFrame) -> DataFrame:
+    # If no cell of some column repeats, not even a missing one, the table has no rows to compare.
+    unique_columns = profile.where("top_count <= 1 and missing <= 1").select("table_name")
+    keyed = {row.table_name for row in unique_columns.collect()}
+    repeats = {
+        name: count_duplicates(rows.limit(0) if name in keyed else rows, rows.columns)
+        for name, rows in tables.items()
+    }
+    return labelled_union(repeats, "table_name")
+
+
 def _text_values(counts: DataFrame, profile: DataFrame) -> DataFrame:
     # The profile has one row per column, so the schemas bound its size.
     sizes = F.broadcast(profile.select(*_COLUMN_KEYS, "row_count"))

@@ -26,7 +26,7 @@ from tallyglass.operators.cleaning import (
 )
 from tallyglass.operators.ranking import with_position
 from tallyglass.operators.reshape import aggregate_to_rows
-from tallyglass.operators.staging import looks_small, materialize
+from tallyglass.operators.staging import checkpoint, looks_small, materialize
 from tallyglass.sources.schemas import CSV_HEADERS, SCHEMAS
 from tallyglass.sources.scratch import new_location
 from tallyglass.sources.tables import read_table
@@ -156,8 +156,12 @@ def read_csv_inferred(
     Unlike Spark's own inference, this knows several missing-value words and does not take
     ``81d`` for a number.
     """
-    raw = _spread(read_csv(spark, path, multi_line=multi_line), multi_line)
-    cells = blank_missing_words(raw, missing_words)
+    scanned = read_csv(spark, path, multi_line=multi_line)
+    spread = _spread(scanned, multi_line)
+    cells = blank_missing_words(spread, missing_words)
+    if spread is not scanned:
+        # Or the cast would wait for the same few tasks to parse and shuffle the files again.
+        cells = checkpoint(cells)
     kinds = infer_kinds(cells).select("column_name", "kind").collect()
     return cells.withColumns({name: as_column(name).cast(KINDS[kind]) for name, kind in kinds})
 
