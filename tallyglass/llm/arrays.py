op1 quality scores: sort and rank less per document

Symptom: Scoring quality spent four fifths of its CPU in Python, much of it sorting terms and ranking distant examples.
Evidence: Over 0.51 GB it took 240 CPU seconds a GB, 192 of them in Python; the profile showed a sort of four entries per word in both passes, and a double-precision ranking of all 10,000 examples per text.
Fix: Order only what needs it: count style terms in a small grid, scramble each byte and place once for word hashes, and rank a single-precision shortlist whose margin keeps every voter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 323 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 3516 -> 1745 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 50 -> 21 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 296 -> 213 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 48 -> 48 MB.

@@ -62,8 +62,17 @@ def to_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     data, offsets = to_bytes(strings)
-    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return scramble(run_sums(scramble(places << 8 | data).view(np.int64), offsets))
+    lengths = np.diff(offsets)
+    placed_bytes = (np.arange(len(data)) - np.repeat(offsets[:-1], lengths)) << 8 | data
+    possible = 256 * lengths.max(initial=0)
+    # Short strings repeat the same bytes at the same places, so each pair is scrambled just once.
+    if possible < len(data):
+        mixed = scramble(np.arange(possible))[placed_bytes]
+    else:
+        mixed = scramble(placed_bytes)
+    sums, filled = np.zeros(len(strings), np.uint64), lengths > 0
+    sums[filled] = np.add.reduceat(mixed, offsets[:-1][filled])
+    return scramble(sums)
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ SPARSE_ROW = "struct<columns: array<int>, weights: array<float>>"
 
 def tally_document_frequencies(texts: pa.StringArray, table: np.ndarray) -> None:
     """Add to each term's slot the number of texts that hold it. Slot 0 counts the texts."""
-    table += np.bincount(_count_terms(texts)[1], minlength=TERM_SLOTS)
+    np.add.at(table, _count_terms(texts)[1], 1)
     table[0] += len(texts)
 
 
@@ -51,7 +51,8 @@ class TermWeights:
     def weigh(self, texts: pa.StringArray) -> pa.StructArray:
         """A ``SPARSE_ROW`` of TF-IDF weights per text, in which words and style count equally."""
         text, slot, count = _count_terms(texts)
-        known = self.column_of_slot[slot] >= 0
+        known = np.flatnonzero(self.column_of_slot[slot] >= 0)
+        known = known[np.argsort(text[known], kind="stable")]
         text, slot, count = text[known], slot[known], count[known]
         columns = self.column_of_slot[slot]
         weights = np.sqrt(count) * self.rarity[columns]
@@ -94,20 +95,43 @@ def _dense_blocks(rows: pa.StructArray, width: int) -> Iterator[np.ndarray]:
 
 
 def _count_terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct term slots and their counts, as three columns in order of text."""
+    """Each text's distinct term slots and their counts, as three columns.
+
+    The four kinds of term follow one another, so the slots of any one text come in rising order.
+    """
     words = Tokens.words(texts)
     text = owners_of(words.offsets)
     data, bounds = to_bytes(words.vocabulary)
     spelling = hash_strings(pc.utf8_lower(words.vocabulary)) % (TERM_SLOTS - _STYLE_SLOTS)
     shape = scramble(np.bitwise_or.reduceat(_character_kinds()[data], bounds[:-1]))
-    slots = [
-        np.diff(bounds).clip(max=_LONGEST_WORD)[words.ids],
-        _LONGEST_WORD + 1 + _recency(words.ids, text),
-        (128 + shape % (_STYLE_SLOTS - 128)).astype(np.int64)[words.ids],
-        (_STYLE_SLOTS + spelling).astype(np.int64)[words.ids],
+    recency = _recency(words.ids, text)
+    kinds = [
+        _count_slots(text, words.ids, np.diff(bounds).clip(max=_LONGEST_WORD)),
+        _count_slots(text, recency, _LONGEST_WORD + 1 + np.arange(recency.max(initial=0) + 1)),
+        _count_slots(text, words.ids, (128 + shape % (_STYLE_SLOTS - 128)).astype(np.int64)),
+        _count_slots(text, words.ids, (_STYLE_SLOTS + spelling).astype(np.int64)),
     ]
-    cells, counts = np.unique(text * TERM_SLOTS + np.stack(slots), return_counts=True)
-    return *np.divmod(cells, TERM_SLOTS), counts
+    return tuple(map(np.concatenate, zip(*kinds)))
+
+
+def _count_slots(
+    text: np.ndarray, ids: np.ndarray, slot_of_id: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a word's text and slot, in order, and their counts.
+
+    Few slots are counted in a grid by text, which needs no sort and is no larger than the words.
+    """
+    used = np.zeros(slot_of_id.max(initial=0) + 1, bool)
+    used[slot_of_id] = True
+    width = np.count_nonzero(used)
+    if not 0 < width * (text.max(initial=0) + 1) <= len(text):
+        cells, counts = np.unique(text * TERM_SLOTS + slot_of_id.take(ids), return_counts=True)
+        return *np.divmod(cells, TERM_SLOTS), counts
+    column_of_id = np.cumsum(used)[slot_of_id] - 1
+    grid = np.bincount(text * width + column_of_id.take(ids))
+    cells = np.flatnonzero(grid)
+    owner, column = np.divmod(cells, width)
+    return owner, np.flatnonzero(used)[column], grid[cells]
 
 
 def _character_kinds() -> np.ndarray:
@@ -120,8 +144,11 @@ def _character_kinds() -> np.ndarray:
 
 def _recency(ids: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The bit length of the distance to the word's last use in its text; 0 for a first use."""
-    word, place = np.divmod(np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids))), 2**32)
-    again = (np.diff(word) == 0) & (np.diff(text[place]) == 0)
+    uses = np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids)))
+    word, place = uses >> 32, uses & (2**32 - 1)
+    owner = text[place]
+    again = np.flatnonzero((word[1:] == word[:-1]) & (owner[1:] == owner[:-1]))
+    earlier, later = place[again], place[again + 1]
     recency = np.zeros(len(ids), np.int64)
-    recency[place[1:]] = again * np.frexp(np.diff(place))[1]
+    recency[later] = np.frexp(later - earlier)[1]
     return recency

@@ -13,6 +13,7 @@ from tallyglass.llm.batches import count_over_corpus, per_text
 from tallyglass.llm.examples import labelled_sample
 
 _COSINES_PER_BLOCK = 2**20
+_RUNS_PER_NEIGHBOUR = 4
 _TIE = 1e-9
 
 
@@ -35,16 +36,38 @@ class QualityModel:
         if not len(self.labels):
             return pa.array(np.full(len(texts), 0.5))
         vectors, step = self.embed(texts), max(1, _COSINES_PER_BLOCK // len(self.labels))
-        votes = [self._vote(vectors[start : start + step]) for start in range(0, len(texts), step)]
-        return pa.array(np.concatenate(votes))
-
-    def _vote(self, vectors: np.ndarray) -> np.ndarray:
-        cosines = vectors @ self.examples.T
+        rough, scores = self.examples.astype(np.float32), np.zeros(len(texts))
+        # A zero vector has no voters, but would tie with all examples and make each a contender.
+        placed = np.flatnonzero(vectors.any(axis=1))
+        for start in range(0, len(placed), step):
+            block = placed[start : start + step]
+            scores[block] = self._vote(vectors[block], self._contenders(vectors[block], rough))
+        return pa.array(scores)
+
+    def _contenders(self, vectors: np.ndarray, rough: np.ndarray) -> np.ndarray | slice:
+        """An index of all examples that vote on any of the vectors, and of few others.
+
+        Cosines with the ``rough``, single-precision examples take half the work. The margin covers
+        their rounding error, so no voter is missed.
+        """
+        if self.neighbours * len(vectors) >= len(rough):
+            return slice(None)
+        cosines = vectors.astype(np.float32) @ rough.T
+        run = max(1, len(rough) // (_RUNS_PER_NEIGHBOUR * self.neighbours))
+        peaks = np.maximum.reduceat(cosines, np.arange(0, len(rough), run), axis=1)
+        # Each peak is another example's, so the n-th nearest is at least as near as the n-th peak.
+        floor = np.sort(peaks, axis=1)[:, [-self.neighbours]]
+        margin = 2 * (rough.shape[1] + 2) * np.finfo(np.float32).eps
+        near = np.flatnonzero((cosines >= floor - margin).any(axis=0))
+        return near if 2 * len(near) < len(rough) else slice(None)
+
+    def _vote(self, vectors: np.ndarray, contenders: np.ndarray | slice) -> np.ndarray:
+        cosines = vectors @ self.examples[contenders].T
         last = -min(self.neighbours, len(self.labels))
         bar = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
         text, voter = np.nonzero(cosines >= bar)
         weights = cosines[text, voter]
-        good = np.bincount(text, weights * self.labels[voter], len(vectors))
+        good = np.bincount(text, weights * self.labels[contenders][voter], len(vectors))
         return np.round(good / np.bincount(text, weights, len(vectors)).clip(min=_TIE), 9)
 
 

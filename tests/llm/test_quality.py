@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.llm import corpus, latent_space, queries
+from tallyglass.llm.arrays import hash_strings, scramble
 from tallyglass.llm.batches import count_over_corpus
 from tallyglass.llm.quality import fit_quality_model, score_quality
 from tests.llm.support import TEXTS, assert_no_shuffle, made_up_text
@@ -51,6 +56,62 @@ def test_a_score_is_the_similarity_weighted_vote_of_the_nearest(documents, model
     assert model.score(texts).to_pylist() == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("spread", [0, 1e-8, 1e-7, 1e-2])
+def test_a_large_model_misses_no_voter_among_close_examples(documents, model, spread):
+    prose = [row.text for row in documents.limit(20).collect()]
+    texts, random = pa.array(["", *prose, " ", prose[0]]), np.random.default_rng(0)
+    examples = model.examples.repeat(20, axis=0)
+    examples += spread * random.standard_normal(examples.shape)
+    examples = random.permutation(examples / np.linalg.norm(examples, axis=1, keepdims=True))
+    large = replace(model, examples=examples, labels=random.integers(0, 2, len(examples)))
+    expected = []
+    for cosines in large.embed(texts) @ examples.T:
+        voters = cosines >= max(np.sort(cosines)[-large.neighbours] - 1e-9, 1e-9)
+        weights = cosines[voters]
+        expected.append(np.average(large.labels[voters], weights=weights) if len(weights) else 0)
+    assert large.score(texts).to_pylist() == pytest.approx(expected, abs=1e-8)
+    assert large.score(pa.array(["", " "])).to_pylist() == [0, 0]
+
+
+def test_only_the_closest_examples_of_a_large_model_are_ranked(documents, model):
+    texts = pa.array([row.text[:200] for row in documents.limit(100).collect()] + [""])
+    examples = np.random.default_rng(0).standard_normal((10_000, model.axes.shape[1]))
+    examples /= np.linalg.norm(examples, axis=1, keepdims=True)
+    large = replace(model, examples=examples, labels=np.arange(10_000) % 2)
+    tracemalloc.start()
+    try:
+        large.score(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Ranking every example takes 16 bytes a pair: a double, and its copy.
+    assert peak < 10 * len(texts) * len(examples)
+
+
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_terms_are_counted_alike_in_short_and_long_texts(repeats):
+    texts = ["", "a A bb a é 7! " * repeats, " \n", "bb " * repeats + "x" * 40 + " bb", ""]
+    owners, slots, counts = latent_space._count_terms(pa.array(texts))
+    for number, words in enumerate(map(str.split, texts)):
+        expected, last_use = Counter(), {}
+        for place, word in enumerate(words):
+            length, first_use, shape, spelling = latent_space._count_terms(pa.array([word]))[1]
+            recency = first_use + (place - last_use.get(word, place)).bit_length()
+            expected.update([length, recency, shape, spelling])
+            last_use[word] = place
+        own = owners == number
+        assert list(zip(slots[own], counts[own])) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("copies", [0, 1, 1000])
+def test_a_hash_does_not_depend_on_the_rest_of_the_batch(copies):
+    words = ["", "a", "", "né", "word", ""]
+    placed = [[at << 8 | byte for at, byte in enumerate(word.encode())] for word in words]
+    expected = scramble(np.array([scramble(np.array(each)).sum() for each in placed]))
+    found = hash_strings(pa.array(words * copies, pa.string()))
+    assert found.tolist() == expected.tolist() * copies
+
+
 def test_the_axes_hold_as_much_as_those_of_an_exact_decomposition(documents, model):
     rows = model.terms.weigh(pa.array([row.text for row in documents.limit(200).collect()]))
     dense = np.zeros((len(rows), len(model.axes)))
